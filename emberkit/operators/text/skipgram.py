@@ -1,0 +1,105 @@
+"""The gradient steps that one task takes on its shard of a corpus.
+
+The model is skip-gram with noise-contrastive estimation (Mnih and Kavukcuoglu, 2013): a vector
+should score the words around it above randomly drawn ones. A word uses the same vector as centre
+and as context. To keep the work in matrix products, the shard is cut into short rows of centres,
+each with a margin of context on either side, and the words of the other rows of a batch serve
+as noise.
+"""
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+NOISE_WORDS = 5
+
+_ROW = 24
+_ROWS_PER_BATCH = 16
+# A batch moves a word at most as far as this many of its occurrences would; keeps steps stable.
+_WORD_STRIDE = 8
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _across_rows(batch: np.ndarray) -> np.ndarray:
+    """Deal a batch's words out again, so that each row gets words from all the rows."""
+    return batch.swapaxes(0, 1).reshape(batch.shape)
+
+
+def _gradients(centres, contexts, pairs, bias, noise) -> tuple[np.ndarray, np.ndarray]:
+    """How ``centres`` and ``contexts`` should move, given the weights of the observed ``pairs``."""
+    drawn = _across_rows(contexts)
+    pull = pairs * _sigmoid(bias[:, None] - centres @ contexts.mT)
+    push = _sigmoid(centres @ drawn.mT - _across_rows(bias)[:, None])
+    push *= pairs.sum(axis=2, keepdims=True) * (_across_rows(noise)[:, None] / noise.shape[1])
+    rows, width, size = contexts.shape
+    pushed = (push.mT @ centres).reshape(width, rows, size).swapaxes(0, 1)
+    return pull @ contexts - push @ drawn, pull.mT @ centres - pushed
+
+
+def _apply(vectors, ids, moves, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add ``moves`` to the rows ``ids``; returns the distinct ids and how many moves each took."""
+    ids, moves = ids.ravel(), moves.reshape(ids.size, -1)
+    distinct, first, which, counts = np.unique_all(ids)
+    taken, totals = np.minimum(counts, stride), moves[first]
+    repeated, slots = np.flatnonzero(counts > 1), np.flatnonzero(counts[which] > 1)
+    shares = (taken / counts).astype(moves.dtype)[repeated, None]
+    totals[repeated] = ((which[slots] == repeated[:, None]) * shares) @ moves[slots]
+    vectors[distinct] += totals
+    return distinct, taken
+
+
+def train_shard(
+    vectors: np.ndarray,
+    noise: np.ndarray,
+    words: np.ndarray,
+    sentences: np.ndarray,
+    tags: np.ndarray | None,
+    window: int,
+    rates: tuple[float, float],
+    passes: int,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Train ``vectors`` in place, with a rate that falls from ``rates[0]`` to ``rates[1]``.
+
+    ``words`` holds each token's row of ``vectors`` and ``sentences`` its sentence's number.
+    ``tags`` gives each sentence a row of its own, which learns to predict the sentence's words.
+    With ``window`` 0, only the tags learn. ``noise`` is, per row, the ratio of its chance as a
+    noise word to its share of the corpus.
+
+    Returns for each row roughly how much of the way to its optimum it has covered, up to 1.
+    """
+    rows, middle = -(-len(words) // _ROW), slice(window, window + _ROW)
+    margins = (window, window + rows * _ROW - len(words))
+    word_rows, sentence_rows = (
+        sliding_window_view(np.pad(tokens, margins, constant_values=-1), _ROW + 2 * window)[::_ROW]
+        for tokens in (words, sentences)
+    )
+    gaps = np.abs(np.arange(_ROW)[:, None] + window - np.arange(_ROW + 2 * window))
+    reach = ((gaps > 0) * (window + 1 - gaps).clip(0) / max(window, 1)).astype(np.float32)
+    noise = (NOISE_WORDS * noise).astype(np.float32)
+    bias, travelled = np.log(noise), np.zeros(len(vectors))
+
+    count = -(-rows // _ROWS_PER_BATCH)
+    batches = [b for _ in range(passes) for b in np.array_split(random.permutation(rows), count)]
+    for batch, rate in zip(batches, np.linspace(*rates, len(batches), dtype=np.float32)):
+        ids, owners = word_rows[batch], sentence_rows[batch]
+        own = owners[:, middle, None]
+        together = ((own == owners[:, None]) & (own >= 0)) * rate
+        contexts, drawn = vectors[ids], (bias[ids], noise[ids] * (owners >= 0))
+        moves = 0
+        if tags is not None:
+            tag_ids = tags[owners[:, middle]]
+            tag_moves, moves = _gradients(vectors[tag_ids], contexts, together * (gaps == 0), *drawn)
+            _apply(vectors, tag_ids, tag_moves, 2 * _ROW)
+        if window:
+            as_centre, as_context = _gradients(contexts[:, middle], contexts, together * reach, *drawn)
+            as_context[:, middle] += as_centre
+            moved, taken = _apply(vectors, ids, as_context + moves, _WORD_STRIDE)
+            travelled[moved] += rate * taken
+
+    # A step closes a share of the gap that grows with the curvature, which the vectors' spread sets.
+    sample = vectors[random.choice(words, 2048)]
+    curvature = 2 * (window + 1) * np.linalg.eigvalsh(sample.T @ sample / len(sample))[-1]
+    return np.minimum(1, travelled * curvature)
