@@ -39,6 +39,13 @@ def advertiser_budgets(bids: DataFrame) -> DataFrame:
     return named.groupBy(*ADVERTISER).agg(budget.alias("budget"))
 
 
+def market_budgets(bids: DataFrame) -> DataFrame:
+    """``(market, total_budget)`` for every market, even one without a named advertiser."""
+    totals = advertiser_budgets(bids).groupBy("market").agg(F.sum("budget").alias("total"))
+    markets = bids.select("market").distinct().join(totals, "market", "left")
+    return markets.select("market", F.zeroifnull("total").alias("total_budget"))
+
+
 def bid_book(bids: DataFrame) -> DataFrame:
     """``(market, advertiser_id, keyword, line_no, bid, budget)``: each pair's first valid bid."""
     counting = (

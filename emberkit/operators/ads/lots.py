@@ -4,12 +4,13 @@ The log is reduced to lots: runs of consecutive queries for one keyword. Lots ar
 time order, so the sequential work depends on the number of keywords and not on the length of
 the log, and a join hands the outcome back to the single queries.
 
-A market with more lots and bids than a task may hold is sharded by keyword. Its shards sell
-independently; Spark then admits each advertiser's purchases in time order up to its budget and
-puts the rest up for sale again.
+A market with more lots and bids than a task may hold is sharded by keyword. Its shards sell one
+period of the log independently. Spark then admits each advertiser's purchases in time order up
+to its budget, brings the budgets up to date, and puts the rest up for sale in the next period.
 """
 
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ from emberkit.runtime import Stored, materialize, max_task_rows, spread
 _LARGEST_LOT = 100_000
 # A lot changes hands up to this many times, so that no bidder is drained by a single lot.
 _TURNS_PER_LOT = 64
+_PERIODS = 8
 _LOT = [*KEYWORD, "lot"]
 
 
@@ -90,33 +92,33 @@ def _sell(lots: DataFrame, bids: DataFrame) -> DataFrame:
     )
 
 
+def _admit(runs: DataFrame, bids: DataFrame) -> Stored:
+    """Add ``paid``: how many queries of each run its buyer can pay for, taken in time order."""
+    costed = materialize(runs.withColumn("cost", F.col("bid") * F.col("queries")))
+    summed = running_totals(costed, ["time", "first"], ADVERTISER, through="cost")
+    funds = in_ticks(bids).select(*ADVERTISER, "remaining").distinct()
+    left = F.greatest(F.col("remaining") - F.col("through") + F.col("cost"), F.lit(0))
+    paid = F.least("queries", quotient(left, F.col("bid")))
+    checked = summed.join(funds, ADVERTISER).withColumn("paid", paid)
+    return Stored(checked, refusals=F.count_if(F.col("paid") < F.col("queries")))
+
+
 def _sell_across_shards(lots: DataFrame, bids: DataFrame, shards: DataFrame) -> DataFrame:
-    """Sell until nothing is refused; every refusal closes a bid, so this ends."""
-    admitted = []
-    while True:
-        runs = _sell(*_shard(lots, bids, shards))
-        runs = materialize(runs.withColumn("cost", F.col("bid") * F.col("queries")))
-        runs = running_totals(runs, ["time", "first"], ADVERTISER, through="cost")
-        funds = in_ticks(bids).select(*ADVERTISER, "remaining").distinct()
-        left = F.greatest(F.col("remaining") - F.col("through") + F.col("cost"), F.lit(0))
-        paid = F.least("queries", quotient(left, F.col("bid")))
-        refused = F.col("paid") < F.col("queries")
-        checked = Stored(
-            runs.join(funds, ADVERTISER).withColumn("paid", paid), refusals=F.count_if(refused)
-        )
-        kept = checked.frame.where(F.col("paid") > 0).withColumns(
-            {"queries": F.col("paid"), "cost": F.col("bid") * F.col("paid")}
-        )
-        admitted.append(kept)
-        if not checked.metrics["refusals"]:
-            return reduce(DataFrame.unionByName, admitted)
-        bids = materialize(charge(bids, kept.withColumn("price", from_ticks("cost"))))
-        lots = checked.frame.where(refused).select(
-            *_LOT,
-            "time",
-            (F.col("first") + F.col("paid")).alias("first"),
-            (F.col("queries") - F.col("paid")).alias("queries"),
-        )
+    """Sell period by period, then until nothing is refused; each refusal closes a bid."""
+    timed = numbered(lots, ["time"], "turn", ["market"], size="turns")
+    timed = timed.withColumn("period", quotient(F.col("turn") * _PERIODS, F.col("turns")))
+    timed, admitted, refused = Stored(timed, ["period"]).frame, [], lots.limit(0)
+    for period in count():
+        due = timed.where(F.col("period") == period).select(lots.columns).union(refused)
+        checked = _admit(_sell(*_shard(due, bids, shards)), bids)
+        paid, queries = F.col("paid"), F.col("queries")
+        sold = {"queries": paid, "cost": paid * F.col("bid")}
+        admitted.append(checked.frame.where(paid > 0).withColumns(sold))
+        if period + 1 >= _PERIODS and not checked.metrics["refusals"]:
+            return reduce(DataFrame.union, admitted)
+        bids = materialize(charge(bids, admitted[-1].withColumn("price", from_ticks("cost"))))
+        rest = {"first": F.col("first") + paid, "queries": queries - paid}
+        refused = checked.frame.where(paid < queries).withColumns(rest).select(lots.columns)
 
 
 def allocate_in_lots(queries: DataFrame, bids: DataFrame, lots_per_keyword: int = 32) -> DataFrame:

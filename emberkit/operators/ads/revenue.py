@@ -122,20 +122,20 @@ def shuffled_revenue(
 def revenue_report(
     queries: DataFrame,
     bids: DataFrame,
-    budgets: DataFrame,
+    markets: DataFrame,
     policies: Sequence[str] = tuple(POLICIES),
     trials: int = 100,
     seed: int = 0,
 ) -> DataFrame:
     """Per market and policy: revenue in log order, and the mean over random orders.
 
-    ``competitive_ratio`` sets that mean against the total budget, which no policy can beat.
+    ``competitive_ratio`` sets that mean against the ``total_budget`` in ``markets``, which no
+    policy can beat.
     """
     key = ["market", "policy"]
     logged = allocate_each(queries, bids, policies).groupBy(*key).agg(F.sum("price").alias("sales"))
     shuffled = shuffled_revenue(queries, bids, policies, trials, seed).groupBy(*key)
     shuffled = shuffled.agg((F.sum("revenue").cast("double") / trials).alias("mean"))
-    markets = budgets.groupBy("market").agg(F.sum("budget").alias("total_budget"))
     markets = markets.withColumn("policy", F.explode(F.lit(list(policies))))
     mean, total = F.zeroifnull("mean"), F.col("total_budget")
     return (

@@ -26,8 +26,9 @@ from emberkit.operators.skew import split_by_size
 from emberkit.runtime import Stored, materialize, max_task_rows, spread
 
 _PARALLEL_PASSES = 4
+_MAX_LEVELS = 20
 # Sequential moves keep a graph in dictionaries, where an edge takes the room of this many rows.
-_ROWS_PER_EDGE = 40
+_ROWS_PER_EDGE = 5
 
 
 def _settle(neighbours: dict[int, Counter], arcs: int) -> dict[int, int]:
@@ -65,8 +66,8 @@ def _finish(edges):
         label = {v: community[c] for v, c in label.items()}
 
 
-def _parallel_moves(edges: DataFrame, level: int) -> DataFrame:
-    """``(network, vertex, community)`` after a few passes of simultaneous moves."""
+def _parallel_moves(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
+    """``(network, vertex, community)`` after a few passes, and how many vertices have moved."""
     arcs = both_directions(edges)
     alone = arcs.groupBy("network", F.col("src").alias("vertex")).agg(
         F.sum("weight").alias("volume"), F.max("arcs").alias("arcs")
@@ -90,12 +91,13 @@ def _parallel_moves(edges: DataFrame, level: int) -> DataFrame:
         others = F.col("total") - F.when(stays, F.col("volume")).otherwise(0)
         gain = F.col("links") - others * (F.col("volume") / F.col("arcs"))
         choice = F.max(F.struct(gain, stays, "option"))["option"].alias("community")
-        before, state = state, Stored(options.groupBy(*VERTEX, "volume", "arcs").agg(choice))
+        chosen = options.groupBy(*VERTEX, "volume", "arcs").agg(choice)
+        before, state = state, Stored(chosen, moved=F.count_if(F.expr("vertex <> community")))
         before.discard()
-    return state.frame.select(*VERTEX, "community")
+    return state.frame.select(*VERTEX, "community"), state.metrics["moved"]
 
 
-def _cluster(edges: DataFrame, level: int, rows_before: int | None = None) -> DataFrame:
+def _cluster(edges: DataFrame, level: int) -> DataFrame:
     """``(network, vertex, community)`` for weighted edges, where loops hold inner weight."""
     limit = max(1, max_task_rows(edges.sparkSession) // _ROWS_PER_EDGE)
     small, large = split_by_size(edges, ["network"], limit)
@@ -104,17 +106,16 @@ def _cluster(edges: DataFrame, level: int, rows_before: int | None = None) -> Da
     if large is None:
         return finished
 
-    large = Stored(large)
-    if large.rows == rows_before:
-        return finished
-    moved = _parallel_moves(large.frame, level)
-    ends = induced_subgraph(large.frame, moved)
+    large = materialize(large)
+    moved, moves = _parallel_moves(large, level)
+    if not moves or level == _MAX_LEVELS:
+        return finished.union(moved)
+    ends = induced_subgraph(large, moved)
     links = ends.select("network", "src_community", "dst_community", "arcs", "weight")
     contracted = unordered(links.toDF(*EDGE, "arcs", "weight")).groupBy(*EDGE, "arcs")
     contracted = materialize(contracted.agg(F.sum("weight").alias("weight")))
-    above = _cluster(contracted, level + 1, large.rows).toDF("network", "community", "merged")
-    merged = moved.join(above, ["network", "community"], "left")
-    return finished.union(merged.select(*VERTEX, F.coalesce("merged", "community")))
+    above = _cluster(contracted, level + 1).toDF("network", "community", "merged")
+    return finished.union(moved.join(above, ["network", "community"]).select(*VERTEX, "merged"))
 
 
 def louvain(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberkit.functions.numbers import quotient
 from emberkit.operators.graph.components import component_roots
 from emberkit.operators.graph.degrees import degrees
-from emberkit.operators.graph.distances import distance_sums, reach
+from emberkit.operators.graph.distances import HopSearch
 from emberkit.operators.graph.edges import VERTEX, both_directions, without_loops
 from emberkit.operators.ordering import numbered
 from emberkit.runtime import materialize
@@ -19,7 +19,7 @@ def exact_closeness(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     from 1 by falling closeness, nulls last and ties to the smaller id.
     """
     sources = materialize(numbered(vertices.select(*VERTEX), ["vertex"], "slot", ["network"]))
-    scored = distance_sums(both_directions(edges), sources).select(
+    scored = HopSearch(both_directions(edges)).distance_sums(sources).select(
         *VERTEX,
         (F.col("sources") - 1).alias("reachable"),
         F.col("hops").alias("distance_sum"),
@@ -37,11 +37,11 @@ def estimated_closeness(links: DataFrame, pivots: int = 128) -> DataFrame:
     true sum is known, is then corrected for every vertex. Components of at most ``pivots``
     vertices come out exact.
     """
-    arcs, component = both_directions(without_loops(links)), ["network", "root"]
-    roots = component_roots(links)
+    roots, component = component_roots(links), ["network", "root"]
+    search = HopSearch(both_directions(without_loops(links)), roots)
     busiest = F.max(F.struct("degree", "vertex"))["vertex"].alias("vertex")
     hubs = materialize(roots.join(degrees(links), VERTEX).groupBy(*component).agg(busiest))
-    depths = reach(arcs, hubs.withColumn("slot", F.lit(0))).select(*VERTEX, F.col("hops").alias("depth"))
+    depths = search.reach(hubs.withColumn("slot", F.lit(0))).select(*VERTEX, F.col("hops").alias("depth"))
 
     order = ["depth", F.xxhash64("vertex"), "vertex"]
     ranked = numbered(roots.join(depths, VERTEX), order, "rank", component, size="size")
@@ -54,7 +54,7 @@ def estimated_closeness(links: DataFrame, pivots: int = 128) -> DataFrame:
     scale = F.max("size") / F.count("slot")
     missed = F.sum("depth") - scale * F.sum(F.when(F.col("slot").isNotNull(), F.col("depth")))
     corrections = ranked.groupBy(*component).agg(scale.alias("scale"), missed.alias("missed"))
-    sums = distance_sums(arcs, ranked.dropna(subset="slot"))
+    sums = search.distance_sums(ranked.dropna(subset="slot"))
     reachable = F.col("size") - 1
     total = F.greatest(F.col("scale") * F.col("hops") + F.col("missed"), reachable)
     return ranked.join(sums, VERTEX).join(corrections, component).select(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberkit.operators.ordering import numbered
+
 VERTEX = ["network", "vertex"]
 EDGE = ["network", "src", "dst"]
 
@@ -76,6 +78,13 @@ def induced_subgraph(edges: DataFrame, kept: DataFrame) -> DataFrame:
     return with_src.join(at_end(kept, "dst"), ["network", "dst"])
 
 
+def number_vertices(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between named vertices as links between numbers, and ``(network, vertex, name)``."""
+    named = numbered(vertices(links), VERTEX, "number")
+    renamed = induced_subgraph(links, named).select("network", "src_number", "dst_number")
+    return renamed.toDF(*EDGE), named.select("network", "number", "vertex").toDF(*VERTEX, "name")
+
+
 def delete_vertices(links: DataFrame, deleted: DataFrame) -> DataFrame:
     """Complete ``links`` without the ``deleted`` vertices.
 

@@ -28,6 +28,11 @@ def _sorted_spans(frame: DataFrame, order: Order, by: Sequence[str]) -> Stored:
     return Stored(spans, last_span=F.max("_span"))
 
 
+def _single_span(spans: Stored) -> DataFrame:
+    """Rows so few that the sort left them in one span; windows over them need no shuffle."""
+    return spans.frame.coalesce(1)
+
+
 def _span_starts(spans: Stored) -> Column:
     """The number of rows in all earlier spans, looked up in a list with one entry per span."""
     if not spans.metrics["last_span"]:
@@ -51,7 +56,11 @@ def numbered(
     If ``size`` is given, a column of that name holds the number of rows in the group.
     """
     spans = _sorted_spans(frame, order, by)
-    if by:
+    if by and not spans.metrics["last_span"]:
+        group = Window.partitionBy(*by)
+        shifts = {"_shift": -F.min("_row").over(group), "_size": F.count("*").over(group)}
+        placed = _single_span(spans).withColumns(shifts)
+    elif by:
         group = Window.partitionBy(*by)
         runs = spans.frame.groupBy(*by, "_span").agg(
             F.count("*").alias("_rows"), F.min("_row").alias("_first")
@@ -79,7 +88,7 @@ def running_totals(
     Sums start again for every non-null ``by`` key. The summed columns must hold no nulls.
     """
     stored = _sorted_spans(frame, order, by)
-    spans = stored.frame
+    spans = stored.frame if stored.metrics["last_span"] else _single_span(stored)
     inside = Window.partitionBy(*by, "_span").orderBy("_row")
     inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(column).over(inside) for name, column in totals.items()}

@@ -15,10 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberkit.functions.numbers import bucket
-from emberkit.runtime import max_task_rows, spread, together
+from emberkit.runtime import Stored, max_task_rows, spread, together
 
 # Below this many pairs, a tile is not worth splitting to keep another core busy.
 _WORTHWHILE_PAIRS = 4_000_000
+_AXES = ("_down", "_across")
 
 
 def _even_grid(left: DataFrame, right: DataFrame, side: int) -> tuple[int, int]:
@@ -35,12 +36,28 @@ def _even_grid(left: DataFrame, right: DataFrame, side: int) -> tuple[int, int]:
     return down, across
 
 
+def _with_keyed_grid(
+    left: DataFrame, right: DataFrame, by: Sequence[str], side: int, split_right: bool
+) -> list[DataFrame]:
+    """Both tables with their key's block counts; only keys that need several tiles are joined."""
+    rows = left.select(*by, F.lit(True).alias("_left"))
+    if split_right:
+        rows = rows.union(right.select(*by, F.lit(False)))
+    sides = zip(_AXES, (F.col("_left"), ~F.col("_left")))
+    grid = rows.groupBy(*by).agg(*[F.ceil(F.count_if(on) / side).alias(axis) for axis, on in sides])
+    hot = Stored(grid.where(F.greatest(*_AXES) > 1))
+    if not hot.rows:
+        return [table.withColumns(dict.fromkeys(_AXES, F.lit(1))) for table in (left, right)]
+    counts = {axis: F.greatest(axis, F.lit(1)) for axis in _AXES}
+    return [table.join(hot.frame, list(by), "left").withColumns(counts) for table in (left, right)]
+
+
 def _place(frame: DataFrame, key: str, own: str, other: str) -> DataFrame:
     """Hash each row into one block along its ``own`` axis and copy it along the ``other``."""
     return frame.select(
         *[name for name in frame.columns if name not in (own, other)],
         bucket(F.col(own), key).alias(own),
-        F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        F.explode(F.sequence(F.lit(0), F.col(other).cast("bigint") - 1)).alias(other),
     )
 
 
@@ -65,14 +82,9 @@ def map_tiles(
     """
     side = min(side, max_task_rows(left.sparkSession))
     if by:
-        blocks = F.ceil(F.count("*") / side)
-        down = left.groupBy(*by).agg(blocks.alias("_down"))
-        across = right.groupBy(*by).agg(F.when(F.lit(split_right), blocks).otherwise(1).alias("_across"))
-        grid = down.join(across, list(by))
-        left, right = left.join(grid, list(by)), right.join(grid, list(by))
+        left, right = _with_keyed_grid(left, right, by, side, split_right)
     else:
-        counts = zip(("_down", "_across"), _even_grid(left, right, side))
-        grid = {axis: F.lit(count).cast("bigint") for axis, count in counts}
+        grid = dict(zip(_AXES, map(F.lit, _even_grid(left, right, side))))
         left, right = left.withColumns(grid), right.withColumns(grid)
 
     result = StructType([left.schema[name] for name in by] + StructType.fromDDL(schema).fields)
@@ -86,7 +98,7 @@ def map_tiles(
             reduced = reduced.append_column(name, pa.repeat(left_block[name][0], len(reduced)))
         return reduced.select(arrow_result.names).cast(arrow_result)
 
-    tile = [*by, "_down", "_across"]
+    tile = [*by, *_AXES]
     rows = spread(_place(left, ids[0], "_down", "_across"), *tile)
     columns = spread(_place(right, ids[1], "_across", "_down"), *tile)
     # Renaming gives the right side columns of its own when both sides stem from one table.

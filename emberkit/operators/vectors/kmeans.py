@@ -2,7 +2,7 @@
 
 Equal directions are merged into one weighted point. Each group's centres are started on a sample
 of bounded size, and Lloyd's iteration then runs over all points, in tiles, until hardly any
-moves. A group that the sample covers entirely is finished after one check.
+moves. A group that the sample covers entirely is finished at once.
 """
 
 import numpy as np
@@ -63,7 +63,10 @@ def _spread_starts(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -
 
 
 def _start(points: DataFrame, by: str, seed: int) -> DataFrame:
-    """``(by, point, label)`` for a sample; many centres are shared among several tasks."""
+    """``(by, point, label, similarity)`` for a sample; many centres are shared among tasks.
+
+    ``similarity`` is filled only where one task saw the whole group, so that its result is final.
+    """
     sample = min(_SAMPLE, max_task_rows(points.sparkSession))
     tasks = F.ceil(F.col("k") / min(_CENTRES_PER_TASK, sample))
     sampled = points.withColumns({"tasks": tasks, "task": F.col("point") % tasks})
@@ -74,10 +77,13 @@ def _start(points: DataFrame, by: str, seed: int) -> DataFrame:
         task, k, step = (block[name][0].as_py() for name in ("task", "k", "tasks"))
         names = np.arange(task, k, step)
         units, weights = matrix(block["direction"]), block["weight"].to_numpy()
-        labels, _ = lloyd(units, weights, _spread_starts(units, weights, len(names), seed), 200)
-        return block.select([by, "point"]).append_column("label", pa.array(names[labels]))
+        labels, centres = lloyd(units, weights, _spread_starts(units, weights, len(names), seed), 200)
+        partial = np.full(len(block), len(block) < block["points"][0].as_py())
+        similarity = pa.array(np.einsum("ij,ij->i", units, centres[labels]), mask=partial)
+        labelled = block.select([by, "point"]).append_column("label", pa.array(names[labels]))
+        return labelled.append_column("similarity", similarity)
 
-    schema = points.select(by, "point", F.col("point").alias("label")).schema
+    schema = f"{by} {dict(points.dtypes)[by]}, point bigint, label bigint, similarity double"
     return sampled.groupBy(by, "task").applyInArrow(cluster, schema)
 
 
@@ -98,7 +104,7 @@ def _assess(points: DataFrame, by: str, width: int) -> Stored:
     centres = members.groupBy(by, "label").agg(entrywise("sum", "scaled", width).alias("centre"))
     tiles = map_tiles(
         points.select(by, "point", "label", "direction"),
-        centres,
+        materialize(centres),
         _compare,
         "point bigint, closest bigint, closeness double, fit double",
         ids=("point", "label"),
@@ -128,6 +134,19 @@ def _move(assessed: DataFrame, by: str) -> DataFrame:
     return marked.select(by, "point", "direction", "weight", "first", label.alias("label"))
 
 
+def _refine(points: DataFrame, by: str, width: int, max_passes: int) -> DataFrame:
+    """Lloyd's iteration over all ``points``, of which only the sampled ones have a label yet."""
+    state = _assess(points, by, width)
+    for _ in range(max_passes):
+        if not state.metrics["unplaced"] and state.metrics["restless"] <= _SETTLED_SHARE:
+            break
+        moved = Stored(_move(state.frame, by))
+        state.discard()
+        state = _assess(moved.frame, by, width)
+        moved.discard()
+    return state.frame
+
+
 def cosine_kmeans(
     rows: DataFrame,
     sizes: DataFrame,
@@ -153,15 +172,14 @@ def cosine_kmeans(
     points = numbered(points, shuffled, "point", [by], size="points").join(sizes, by)
     points = points.withColumn("k", F.least(F.greatest("k", F.lit(1)), "points"))
 
-    state = _assess(materialize(points.join(_start(points, by, seed), [by, "point"], "left")), by, width)
-    for _ in range(max_passes):
-        if not state.metrics["unplaced"] and state.metrics["restless"] <= _SETTLED_SHARE:
-            break
-        moved = Stored(_move(state.frame, by))
-        state.discard()
-        state = _assess(moved.frame, by, width)
-        moved.discard()
+    started = points.join(_start(points, by, seed), [by, "point"], "left")
+    started = Stored(started, unfinished=F.count_if(F.col("similarity").isNull()))
+    points = started.frame
+    if started.metrics["unfinished"]:
+        unfinished = points.where(F.col("similarity").isNull()).drop("similarity")
+        refined = _refine(unfinished, by, width, max_passes)
+        points = points.dropna(subset="similarity").unionByName(refined, allowMissingColumns=True)
 
-    names = state.frame.groupBy(by, "label").agg(F.min("first").alias("cluster"))
-    named = state.frame.join(names, [by, "label"]).select(by, "direction", "cluster", "similarity")
+    names = points.groupBy(by, "label").agg(F.min("first").alias("cluster"))
+    named = points.join(names, [by, "label"]).select(by, "direction", "cluster", "similarity")
     return directed.join(named, [by, "direction"]).select(key, by, "cluster", "similarity")

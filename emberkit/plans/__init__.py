@@ -4,5 +4,6 @@ Each module holds the jobs of one subject. A ``run_*`` function takes DataFrames
 ``Output``. The other public functions are queries: they take a session and a folder of Parquet
 tables, and return a DataFrame. Queries that also write files take an optional ``out_dir``.
 
-``sql/<query>.sql`` states in DuckDB's SQL what a query returns, wherever SQL can.
+Beside each module, ``<module>_sql.py`` states in DuckDB's SQL what its queries return, wherever
+SQL can. The tests hold the queries to those statements.
 """

@@ -10,6 +10,7 @@ from emberkit.operators.ads.bids import (
     advertiser_budgets,
     bid_book,
     keyword_coverage,
+    market_budgets,
     open_bids,
     rejected_bids,
 )
@@ -26,7 +27,7 @@ def run_revenue_report(
 ) -> DataFrame:
     """Compare policies on a bid file and a log; reports revenue and ratio with two decimals."""
     opened = materialize(open_bids(bid_book(bids)))
-    revenue = revenue_report(queries, opened, advertiser_budgets(bids), policies)
+    revenue = revenue_report(queries, opened, market_budgets(bids), policies)
     revenue = output.table("revenue", revenue)
     figures = [F.col(name).cast("decimal(28,2)") for name in ("revenue", "competitive_ratio")]
     output.report("revenue", revenue.select("market", "policy", *figures))

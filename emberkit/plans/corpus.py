@@ -50,10 +50,9 @@ def word_vector_training(
 ) -> DataFrame:
     """Word vectors learned from the posts; word-list words are marked, to judge them by."""
     sentences = materialize(_sentences(spark, data_dir))
-    counts = materialize(word_counts(sentences))
     lexicon = sentiment_lexicon(read_table(spark, data_dir, "word_lists"))
-    vectors = learn_word_vectors(sentences, counts, Training())
-    described = counts.join(lexicon, "word", "left").join(vectors, "word")
+    marked = learn_word_vectors(sentences, Training()).join(lexicon, "word", "left")
+    described = marked.select("word", "occurrences", "sentiment", "vec")
     return Output(spark, out_dir).table("word_vectors", described)
 
 

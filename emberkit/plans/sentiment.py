@@ -17,7 +17,6 @@ from emberkit.operators.learning.bayes import (
 from emberkit.operators.learning.evaluation import compare_classifiers, confusion_matrix
 from emberkit.operators.learning.logistic import fit_logistic
 from emberkit.operators.ordering import collect_in_order
-from emberkit.operators.text.corpus import word_counts
 from emberkit.operators.text.embedding import (
     Training,
     infer_document_vectors,
@@ -31,13 +30,12 @@ from emberkit.operators.text.lexicon import (
     sentiment_lexicon,
     word_list,
 )
-from emberkit.plans.word_vectors import known_words
 from emberkit.runtime import materialize, small_table, together
 from emberkit.sources.outputs import Output
-from emberkit.sources.tables import WORD_VECTOR_WIDTH, read_table
+from emberkit.sources.tables import WORD_VECTOR_WIDTH, read_known_words, read_table
 
 LABELS = ("pos", "neg")
-JOINT_TRAINING = Training(size=100, window=10, epochs=5)
+JOINT_TRAINING = Training(size=100, window=10, epochs=5, min_count=1)
 
 _OUTCOMES = ["tp", "fn", "fp", "tn", "accuracy"]
 
@@ -137,7 +135,7 @@ def _labelled_sentences(posts: DataFrame) -> DataFrame:
 def run_doc_vector_models(posts: DataFrame, output: Output) -> DataFrame:
     """Learn document and word vectors together, without labels, and compare classifiers."""
     documents = _labelled_sentences(posts)
-    vectors, word_vectors = learn_document_vectors(documents, word_counts(documents, 1), JOINT_TRAINING)
+    vectors, word_vectors = learn_document_vectors(documents, JOINT_TRAINING)
     output.table("word_vectors", word_vectors)
     return _test_vectors(documents, vectors, JOINT_TRAINING.size, output)
 
@@ -173,7 +171,7 @@ def sentiment_pretrained_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The same two classifiers, over document vectors learned against pretrained word vectors."""
-    posts, vectors = read_table(spark, data_dir, "posts"), known_words(spark, data_dir)
+    posts, vectors = read_table(spark, data_dir, "posts"), read_known_words(spark, data_dir)
     return run_pretrained_models(posts, vectors, WORD_VECTOR_WIDTH, Output(spark, out_dir))
 
 
@@ -237,13 +235,13 @@ def logistic_word_weights(
 def mean_document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post as the mean of its pretrained word vectors."""
     documents = tokenised(read_table(spark, data_dir, "posts"))
-    return mean_vectors(documents, known_words(spark, data_dir), WORD_VECTOR_WIDTH)
+    return mean_vectors(documents, read_known_words(spark, data_dir), WORD_VECTOR_WIDTH)
 
 
 def gaussian_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test posts classified by Gaussian naive Bayes over their mean word vectors."""
     documents = labelled_documents(read_table(spark, data_dir, "posts"))
-    vectors = mean_vectors(documents, known_words(spark, data_dir), WORD_VECTOR_WIDTH)
+    vectors = mean_vectors(documents, read_known_words(spark, data_dir), WORD_VECTOR_WIDTH)
     vectors = materialize(vectors.withColumnRenamed("vec", "values"))
     model = fit_gaussian(_examples(vectors, "train"), WORD_VECTOR_WIDTH)
     return bayes_predictions(vectors.where(F.col("split") == "test"), model, "post_id", "label")
@@ -258,7 +256,7 @@ def frozen_document_vectors(
     """
     posts = read_table(spark, data_dir, "posts").select("post_id", "body").distinct()
     sentences = materialize(posts.select("post_id", tokens("body")).toDF("sentence_id", "words"))
-    vectors = infer_document_vectors(sentences, known_words(spark, data_dir), WORD_VECTOR_WIDTH)
+    vectors = infer_document_vectors(sentences, read_known_words(spark, data_dir), WORD_VECTOR_WIDTH)
     return Output(spark, out_dir).table("vectors", vectors.toDF("post_id", "vec"))
 
 

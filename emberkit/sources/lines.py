@@ -68,5 +68,9 @@ def scan_network_text(spark: SparkSession, path: str) -> DataFrame:
 
     Files outside such folders belong to the network with the empty name.
     """
+    scan = spark.read.text(path)
+    if "network" not in scan.columns:
+        return scan.withColumn("network", F.lit(""))
+    # Declared, so that a name such as 007 is not taken for a number.
     scan = spark.read.schema("value string, network string").text(path)
     return scan.withColumn("network", F.coalesce(F.url_decode("network"), F.lit("")))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberkit.functions.vectors import is_usable
+
 SCHEMAS = {
     "ad_bids": (
         "line_no bigint, market string, advertiser_id bigint, keyword string, "
@@ -44,3 +46,8 @@ WORD_VECTOR_WIDTH = 32
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name``, from the file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_known_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``word_vectors`` whose vector has a direction."""
+    return read_table(spark, data_dir, "word_vectors").where(is_usable("vec", WORD_VECTOR_WIDTH))
