@@ -1,6 +1,7 @@
 """Conversions between Arrow columns and NumPy arrays, for use inside tasks."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -17,6 +18,24 @@ def list_column(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(rows).ravel())
 
 
+def packed(rows: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as float32 bytes, which Spark copies whole and not entry by entry."""
+    data = pa.py_buffer(np.ascontiguousarray(rows, "<f4").tobytes())
+    fixed = pa.Array.from_buffers(pa.binary(4 * rows.shape[1]), len(rows), [None, data])
+    return fixed.cast(pa.binary())
+
+
+def unpacked(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
+    """The writable float32 matrix of a :func:`packed` column."""
+    return np.frombuffer(bytearray().join(vectors.to_pylist()), "<f4").reshape(-1, width)
+
+
+def random_bits(seeds: pa.Array, count: int) -> np.ndarray:
+    """For each 64-bit seed, a row of ``count`` unsigned 64-bit draws that depend on it alone."""
+    counters = seeds.to_numpy()[:, None] + np.arange(count)
+    return pd.util.hash_array(counters.ravel()).reshape(counters.shape)
+
+
 def unit_rows(rows: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1, without overflow; rows of zeros stay as they are."""
     largest = np.abs(rows).max(axis=1, keepdims=True, initial=0)

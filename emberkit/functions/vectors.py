@@ -11,12 +11,19 @@ from emberkit.functions.numbers import is_finite
 
 def all_finite(vector: Column | str) -> Column:
     """Whether no entry is null, NaN or infinite."""
-    return F.forall(vector, is_finite)
+    # array_contains() is compiled where forall() is interpreted, and gives null for a null entry.
+    nan, high, low = (F.lit(text).cast("float") for text in ("NaN", "Infinity", "-Infinity"))
+    found = F.array_contains(vector, nan) | F.array_contains(vector, high)
+    return (found | F.array_contains(vector, low)).eqNullSafe(False)
+
+
+def _not_all_zero(vector: Column | str) -> Column:
+    return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
 def is_usable(vector: Column | str, width: int) -> Column:
     """Whether ``vector`` has a direction: exactly ``width`` finite values, not all zero."""
-    usable = (F.size(vector) == width) & all_finite(vector) & F.exists(vector, lambda x: x != 0)
+    usable = (F.size(vector) == width) & all_finite(vector) & _not_all_zero(vector)
     return F.coalesce(usable, F.lit(False))
 
 
@@ -53,7 +60,7 @@ def divided(vector: Column | str, divisor: Column | str) -> Column:
 
 def unit(vector: Column | str) -> Column:
     """``vector`` scaled to length 1; null if it is null or zero."""
-    return F.when(F.exists(vector, lambda x: x != 0), divided(vector, norm(vector)))
+    return F.when(_not_all_zero(vector), divided(vector, norm(vector)))
 
 
 def entrywise(aggregate: str, column: str, width: int) -> Column:

@@ -10,17 +10,17 @@ ADVERTISER = ["market", "advertiser_id"]
 KEYWORD = ["market", "keyword"]
 
 # Tasks count money in whole ten-thousandths, which keeps it exact.
-_TICKS_PER_UNIT = 10_000
+TICKS_PER_UNIT = 10_000
 
 
 def to_ticks(amount: str) -> Column:
     """An amount of money as a whole number of ten-thousandths."""
-    return (F.col(amount) * _TICKS_PER_UNIT).cast("bigint")
+    return (F.col(amount) * TICKS_PER_UNIT).cast("bigint")
 
 
 def from_ticks(ticks: str) -> Column:
     """Ten-thousandths as an exact decimal amount."""
-    return F.col(ticks).cast("decimal(20,0)") / _TICKS_PER_UNIT
+    return F.col(ticks).cast("decimal(20,0)") / TICKS_PER_UNIT
 
 
 def _fault() -> Column:

@@ -1,13 +1,16 @@
 """The allocation policies, and the auction that applies one to a market's open bids."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heappop, heappush
-from math import e
 
+import numpy as np
 import pyarrow as pa
 
+from emberkit.operators.ads.bids import TICKS_PER_UNIT
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -21,13 +24,16 @@ class Policy:
     tolerance: float = 0
 
 
+def _scaled_bid(bid, remaining, budget):
+    """The trade-off function of Mehta, Saberi, Vazirani and Vazirani (2007)."""
+    exp = np.exp if isinstance(remaining, np.ndarray) else math.exp
+    return bid / TICKS_PER_UNIT * (1 - exp(-remaining / budget))
+
+
 POLICIES = {
     "greedy": Policy(lambda bid, remaining, budget: bid),
     "balance": Policy(lambda bid, remaining, budget: remaining),
-    # The trade-off function of Mehta, Saberi, Vazirani and Vazirani (2007).
-    "scaled_bid": Policy(
-        lambda bid, remaining, budget: bid / 10_000 * (1 - e ** (-remaining / budget)), 1e-12
-    ),
+    "scaled_bid": Policy(_scaled_bid, tolerance=1e-12),
 }
 
 

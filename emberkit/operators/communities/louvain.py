@@ -6,7 +6,7 @@ small, one task finishes it with ordinary sequential moves. Vertices only ever m
 so no community spans two components.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter, OrderedDict, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,20 +32,21 @@ _ROWS_PER_EDGE = 5
 
 
 def _settle(neighbours: dict[int, Counter], arcs: int) -> dict[int, int]:
-    """Move each vertex to its best community until none improves; returns the communities."""
+    """Move each vertex to its best community, and look again at the neighbours that it left."""
     volume = {v: around.total() for v, around in neighbours.items()}
-    community, totals, moved = {v: v for v in neighbours}, dict(volume), True
-    while moved:
-        moved = False
-        for v in sorted(neighbours):
-            own, links = community[v], defaultdict(int, {community[v]: 0})
-            for other, weight in neighbours[v].items():
-                if other != v:
-                    links[community[other]] += weight
-            totals[own] -= volume[v]
-            community[v] = max(links, key=lambda c: links[c] * arcs - totals[c] * volume[v])
-            totals[community[v]] += volume[v]
-            moved |= community[v] != own
+    community, totals = {v: v for v in neighbours}, dict(volume)
+    waiting = OrderedDict.fromkeys(sorted(neighbours))
+    while waiting:
+        v, _ = waiting.popitem(last=False)
+        own, links = community[v], defaultdict(int, {community[v]: 0})
+        for other, weight in neighbours[v].items():
+            if other != v:
+                links[community[other]] += weight
+        totals[own] -= volume[v]
+        community[v] = best = max(links, key=lambda c: links[c] * arcs - totals[c] * volume[v])
+        totals[best] += volume[v]
+        if best != own:
+            waiting.update((other, None) for other in neighbours[v] if community[other] != best)
     return community
 
 

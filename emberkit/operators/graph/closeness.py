@@ -9,7 +9,7 @@ from emberkit.operators.graph.degrees import degrees
 from emberkit.operators.graph.distances import HopSearch
 from emberkit.operators.graph.edges import VERTEX, both_directions, without_loops
 from emberkit.operators.ordering import numbered
-from emberkit.runtime import materialize
+from emberkit.runtime import Stored, materialize
 
 
 def exact_closeness(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -18,14 +18,17 @@ def exact_closeness(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``closeness`` is null for a vertex without neighbours. ``place`` ranks a network's vertices
     from 1 by falling closeness, nulls last and ties to the smaller id.
     """
-    sources = materialize(numbered(vertices.select(*VERTEX), ["vertex"], "slot", ["network"]))
-    scored = HopSearch(both_directions(edges)).distance_sums(sources).select(
+    slots = numbered(vertices.select(*VERTEX), ["vertex"], "slot", ["network"])
+    sources = Stored(slots, largest=F.zeroifnull(F.max("slot")) + 1)
+    sums = HopSearch(both_directions(edges)).distance_sums(sources.frame)
+    scored = sums.select(
         *VERTEX,
         (F.col("sources") - 1).alias("reachable"),
         F.col("hops").alias("distance_sum"),
         F.try_divide(F.lit(1), "hops").alias("closeness"),
     )
-    return numbered(scored, [F.desc_nulls_last("closeness"), "vertex"], "place", ["network"], 1)
+    order, largest = [F.desc_nulls_last("closeness"), "vertex"], sources.metrics["largest"]
+    return numbered(scored, order, "place", ["network"], start=1, at_most=largest)
 
 
 def estimated_closeness(links: DataFrame, pivots: int = 128) -> DataFrame:

@@ -5,13 +5,14 @@ similar size across the cluster, however they are grouped, and only one summary
 and span is needed to carry a count or a total from each span to the next.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberkit.runtime import Stored
+from emberkit.runtime import Stored, max_task_rows
 
 Order = Sequence[Column | str]
 
@@ -50,17 +51,27 @@ def numbered(
     by: Sequence[str] = (),
     start: int = 0,
     size: str | None = None,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Add column ``name``: each row's gapless number in ``order`` within its non-null ``by`` key.
 
-    If ``size`` is given, a column of that name holds the number of rows in the group.
+    If ``size`` is given, a column of that name holds the number of rows in the group. A caller
+    that knows every group to have ``at_most`` rows saves the stored sort if those fit a task.
     """
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*by)
+        number = F.row_number().over(group.orderBy(*order)).cast("bigint") + (start - 1)
+        sizes = [F.count("*").over(group).alias(size)] if size else []
+        return rows.select(*frame.columns, number.alias(name), *sizes)
+
+    if by and at_most <= max_task_rows(frame.sparkSession):
+        return by_window(frame)
     spans = _sorted_spans(frame, order, by)
     if by and not spans.metrics["last_span"]:
-        group = Window.partitionBy(*by)
-        shifts = {"_shift": -F.min("_row").over(group), "_size": F.count("*").over(group)}
-        placed = _single_span(spans).withColumns(shifts)
-    elif by:
+        return by_window(_single_span(spans))
+
+    if by:
         group = Window.partitionBy(*by)
         runs = spans.frame.groupBy(*by, "_span").agg(
             F.count("*").alias("_rows"), F.min("_row").alias("_first")

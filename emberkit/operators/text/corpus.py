@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberkit.functions.numbers import quotient, uniform
 from emberkit.functions.text import words
 from emberkit.operators.ordering import collect_in_order, running_totals
-from emberkit.runtime import Stored
+from emberkit.runtime import Stored, spread
 
 MIN_COUNT = 5
 NOISE_POWER = 0.75
@@ -108,7 +108,8 @@ def text_lines(texts: DataFrame, key: str) -> DataFrame:
     """``(key, line_no, line)``: the lines of all non-null ``text``, numbered in ``key`` order."""
     cut = texts.dropna(subset="text").select(key, F.split("text", "\n").alias("lines"))
     ends = running_totals(cut.select(key, F.size("lines").alias("count")), [key], end="count")
-    lines = cut.join(ends, key).select("*", F.posexplode("lines").alias("position", "line"))
+    placed = spread(cut, key).join(ends, key)
+    lines = placed.select("*", F.posexplode("lines").alias("position", "line"))
     number = F.col("end") - F.col("count") + F.col("position")
     return lines.select(key, number.alias("line_no"), "line")
 

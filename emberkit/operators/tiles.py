@@ -15,10 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberkit.functions.numbers import bucket
-from emberkit.runtime import Stored, max_task_rows, spread, together
+from emberkit.runtime import Stored, deal, max_task_rows, spread, together
 
 # Below this many pairs, a tile is not worth splitting to keep another core busy.
 _WORTHWHILE_PAIRS = 4_000_000
+# Each copy of a left row brings result rows of its own, and so costs more than a right row's.
+_LEFT_COPY_COST = 10
 _AXES = ("_down", "_across")
 
 
@@ -27,13 +29,10 @@ def _even_grid(left: DataFrame, right: DataFrame, side: int) -> tuple[int, int]:
     spark = left.sparkSession
     height, width = together(spark, left.count, right.count)
     down, across = max(1, math.ceil(height / side)), max(1, math.ceil(width / side))
-    wanted = min(2 * spark.sparkContext.defaultParallelism, height * width / _WORTHWHILE_PAIRS)
-    while down * across < wanted:
-        if height / down > width / across:
-            down += 1
-        else:
-            across += 1
-    return down, across
+    wanted = min(spark.sparkContext.defaultParallelism, height * width / _WORTHWHILE_PAIRS)
+    if _LEFT_COPY_COST * height > width:
+        return max(down, math.ceil(wanted / across)), across
+    return down, max(across, math.ceil(wanted / down))
 
 
 def _with_keyed_grid(
@@ -52,13 +51,16 @@ def _with_keyed_grid(
     return [table.join(hot.frame, list(by), "left").withColumns(counts) for table in (left, right)]
 
 
-def _place(frame: DataFrame, key: str, own: str, other: str) -> DataFrame:
-    """Hash each row into one block along its ``own`` axis and copy it along the ``other``."""
-    return frame.select(
-        *[name for name in frame.columns if name not in (own, other)],
-        bucket(F.col(own), key).alias(own),
-        F.explode(F.sequence(F.lit(0), F.col(other).cast("bigint") - 1)).alias(other),
-    )
+def _placed(left: DataFrame, right: DataFrame, ids: tuple[str, str]) -> list[DataFrame]:
+    """Hash each row into one block along its own axis, and copy it along the other."""
+    return [
+        table.select(
+            *table.drop(*_AXES).columns,
+            bucket(F.col(own), key).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other).cast("bigint") - 1)).alias(other),
+        )
+        for table, key, own, other in zip((left, right), ids, _AXES, reversed(_AXES))
+    ]
 
 
 def map_tiles(
@@ -82,10 +84,16 @@ def map_tiles(
     """
     side = min(side, max_task_rows(left.sparkSession))
     if by:
-        left, right = _with_keyed_grid(left, right, by, side, split_right)
+        tile, sides = [*by, *_AXES], _with_keyed_grid(left, right, by, side, split_right)
+        rows, columns = (spread(copies, *tile) for copies in _placed(*sides, ids))
     else:
-        grid = dict(zip(_AXES, map(F.lit, _even_grid(left, right, side))))
-        left, right = left.withColumns(grid), right.withColumns(grid)
+        tile, (down, across) = ["_tile"], _even_grid(left, right, side)
+        sides = (t.withColumns({"_down": F.lit(down), "_across": F.lit(across)}) for t in (left, right))
+        number = (F.col("_down") * across + F.col("_across")).cast("int")
+        rows, columns = (
+            deal(copies.withColumn("_tile", number), "_tile", down * across)
+            for copies in _placed(*sides, ids)
+        )
 
     result = StructType([left.schema[name] for name in by] + StructType.fromDDL(schema).fields)
     arrow_result = to_arrow_schema(result)
@@ -98,9 +106,6 @@ def map_tiles(
             reduced = reduced.append_column(name, pa.repeat(left_block[name][0], len(reduced)))
         return reduced.select(arrow_result.names).cast(arrow_result)
 
-    tile = [*by, *_AXES]
-    rows = spread(_place(left, ids[0], "_down", "_across"), *tile)
-    columns = spread(_place(right, ids[1], "_across", "_down"), *tile)
     # Renaming gives the right side columns of its own when both sides stem from one table.
     columns = columns.toDF(*columns.columns)
     return rows.groupBy(*tile).cogroup(columns.groupBy(*tile)).applyInArrow(run, result)

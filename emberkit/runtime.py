@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 MAX_TASK_ROWS_SETTING = "spark.emberkit.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 1_000_000
+_MOST_PARTITIONS = 100_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -60,6 +61,14 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
+def deal(frame: DataFrame, key: str, count: int) -> DataFrame:
+    """One partition for each value of ``key``, an int below ``count``.
+
+    Hashing a few heavy groups would give some tasks several of them and others none.
+    """
+    return frame.repartitionById(min(count, _MOST_PARTITIONS), key)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, in the shared folder named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext

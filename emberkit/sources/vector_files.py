@@ -27,9 +27,10 @@ def write_word_vectors(vectors: DataFrame, width: int, path: str, vocabulary_pat
     """
     spark, order = vectors.sparkSession, [F.desc_nulls_last("frequency"), "word"]
     values = F.transform(zero_non_finite("vec"), lambda x: F.format_string("%.6f", x.cast("double")))
-    lines = vectors.select(F.lit(1).alias("part"), "frequency", "word", F.concat_ws(" ", "word", values).alias("line"))
-    header = spark.sql("SELECT 0 AS part, ? AS line", [f"{vectors.count()} {width}"])
-    text = lines.unionByName(header, allowMissingColumns=True).orderBy("part", *order).select("line")
+    header = spark.sql("SELECT ? AS header", [f"{vectors.count()} {width}"])
+    rows = vectors.unionByName(header, allowMissingColumns=True)
+    line = F.coalesce("header", F.concat_ws(" ", "word", values))
+    text = rows.orderBy(F.asc_nulls_last("header"), *order).select(line)
     counted = vectors.dropna(subset="frequency").orderBy(*order)
     together(
         spark,

@@ -9,7 +9,7 @@ from emberkit.operators.graph.edges import has_edge, simple_edges, vertices
 from emberkit.operators.graph.walks import RandomWalks
 from emberkit.plans import networks, networks_sql
 from emberkit.runtime import small_table
-from emberkit.sources.tables import SCHEMAS, read_table
+from emberkit.sources.tables import SCHEMAS
 from tests.graphs import (
     components_of,
     hops_from,
@@ -149,18 +149,23 @@ def test_restart_walks_visit_as_often_as_expected(tables, graphs):
             assert sum(abs(visits[v] - expected[v]) for v in graph) <= 0.07 * expected.total()
 
 
-def test_joins_and_lookups_give_the_same_walks(spark, tables, graphs, limit_tasks):
-    def walks() -> list:
-        links = read_table(spark, tables.folder, "links")
-        walker = RandomWalks(vertices(links), simple_edges(links))
-        return sorted(walker.walk([1, 2], length=11, restart=0.2, seed=4).collect())
-
-    looked_up = walks()
-    for network, start, _, path in looked_up:
-        assert path[0] == start and len(path) == (11 if graphs[network][start] else 1)
-        assert all(b == start or b in graphs[network][a] for a, b in pairwise(path))
-    limit_tasks(1)
-    assert walks() == looked_up
+@pytest.mark.parametrize("task_rows", [1_000_000, 1], ids=["by lookups", "by joins"])
+def test_walks_step_evenly_and_restart_by_chance(spark, limit_tasks, task_rows):
+    limit_tasks(task_rows)
+    ring = [("n", f"{i:02}", f"{(i + 1) % 99:02}") for i in range(99)]
+    links = small_table(spark, [*ring, ("n", "lone", "lone")], "network string, src string, dst string")
+    walks = RandomWalks(vertices(links), simple_edges(links)).walk(range(30), 11, restart=0.2).collect()
+    assert Counter((walk.path[0] == walk.start, len(walk.path)) for walk in walks) == {
+        (True, 11): 2970,
+        (True, 1): 30,
+    }
+    # Two or more hops from its start, a walk's restart cannot be mistaken for a step.
+    moves = Counter()
+    for walk in (walk for walk in walks if walk.start != "lone"):
+        offsets = [(int(vertex) - int(walk.start) + 49) % 99 - 49 for vertex in walk.path]
+        moves.update(b - a if b else "restart" for a, b in pairwise(offsets) if abs(a) > 1)
+    shares = {move: count / moves.total() for move, count in moves.items()}
+    assert shares == pytest.approx({-1: 0.4, 1: 0.4, "restart": 0.2}, abs=0.025)
 
 
 def test_structural_communities_rival_sequential_moves(spark, tables, graphs, either_path, tmp_path):
