@@ -21,8 +21,17 @@ from emberkit.operators.graph.edges import VERTEX, number_vertices, simple_edges
 from emberkit.operators.text.corpus import rechunk, tagged_lines
 from emberkit.operators.text.embedding import Training, learn_word_vectors
 from emberkit.operators.text.lexicon import sentiment_lexicon
-from emberkit.operators.text.similarity import METHODS, grade_analogies, look_up, most_similar
-from emberkit.plans import ads, auctions, communities, listening, movies, networks, prices, sentiment
+from emberkit.operators.text.similarity import METHODS, grade_analogies, most_similar, with_vectors
+from emberkit.plans import (
+    ads,
+    auctions,
+    communities,
+    listening,
+    movies,
+    networks,
+    prices,
+    sentiment,
+)
 from emberkit.runtime import build_session, materialize, small_table
 from emberkit.sources import delimited
 from emberkit.sources.graph_files import EDGE_LIST_DIALECTS, read_edge_list
@@ -62,7 +71,12 @@ def _command(*options: tuple) -> Callable:
 def _settings_options(settings: type) -> list[tuple]:
     """One option for each field of a dataclass."""
     return [
-        _option(f"--{f.name.replace('_', '-')}", type=f.type, default=f.default, help="default: %(default)s")
+        _option(
+            f"--{f.name.replace('_', '-')}",
+            type=f.type,
+            default=f.default,
+            help="default: %(default)s",
+        )
         for f in fields(settings)
     ]
 
@@ -75,7 +89,9 @@ def table_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``emberkit.plans`` that takes a session and a folder of tables."""
     found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+        for name, function in inspect.getmembers(
+            importlib.import_module(module.name), inspect.isfunction
+        ):
             takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
             if takes_folder and function.__module__ == module.name and not name.startswith("_"):
                 found[name] = function
@@ -101,7 +117,9 @@ def query(spark: SparkSession, args: Arguments, output: Output) -> None:
 )
 def ad_revenue(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Report the revenue and competitive ratio of an ad allocation policy."""
-    bids, queries = delimited.read_bids(spark, args.bids), delimited.read_query_log(spark, args.queries)
+    bids, queries = (
+        delimited.read_bids(spark, args.bids), delimited.read_query_log(spark, args.queries)
+    )
     ads.run_revenue_report(bids, materialize(queries), output, [args.policy])
 
 
@@ -150,13 +168,16 @@ def recommend_artists(spark: SparkSession, args: Arguments, output: Output) -> N
 @_command(
     _option(
         "folder",
-        help="holds <train|test>_user_ratings.dat, movies.dat and movie_<directors|actors|genres>.dat",
+        help="holds <train|test>_user_ratings.dat, movies.dat "
+        "and movie_<directors|actors|genres>.dat",
     ),
     *_settings_options(movies.WalkSettings),
 )
 def predict_stars(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Predict movie ratings by embedding random walks."""
-    credits = {feed: f"{args.folder}/movie_{feed}.dat" for feed in ("directors", "actors", "genres")}
+    credits = {
+        feed: f"{args.folder}/movie_{feed}.dat" for feed in ("directors", "actors", "genres")
+    }
     catalog = delimited.read_catalog(spark, {"movies": f"{args.folder}/movies.dat", **credits})
     train, test = (
         delimited.read_ratings(spark, f"{args.folder}/{split}_user_ratings.dat", split)
@@ -260,7 +281,9 @@ def classify_sentiment(spark: SparkSession, args: Arguments, output: Output) ->
         sentiment.run_word_models(posts, lists, output)
     else:
         english = [("stop", word) for word in StopWordsRemover.loadDefaultStopWords("english")]
-        sentiment.run_word_models(posts, small_table(spark, english, "list_name string, line string"), output)
+        sentiment.run_word_models(
+            posts, small_table(spark, english, "list_name string, line string"), output
+        )
 
 
 _CORPUS = _option("corpus", help="plain or compressed text")
@@ -290,7 +313,9 @@ def train_words(spark: SparkSession, args: Arguments, output: Output) -> None:
         cut = tagged_tokens if args.layout == "tagged" else words
         sentences = read_lines(spark, args.corpus).select("line_no", cut("line"))
     sentences = materialize(sentences.toDF("sentence_id", "words"))
-    vectors = learn_word_vectors(sentences, _settings(Training, args)).toDF("word", "frequency", "vec")
+    vectors = learn_word_vectors(sentences, _settings(Training, args)).toDF(
+        "word", "frequency", "vec"
+    )
     write_word_vectors(vectors, args.size, output.path("vectors"), output.path("vocabulary"))
 
 
@@ -304,7 +329,9 @@ def train_words(spark: SparkSession, args: Arguments, output: Output) -> None:
 def similar_words(spark: SparkSession, args: Arguments, output: Output) -> None:
     """List the words most like some words and least like others."""
     (vectors, _), given = _known_words(spark, args.vectors), [*args.like, *args.unlike]
-    asked = materialize(look_up(small_table(spark, [(given,)], "words array<string>"), vectors))
+    asked = materialize(
+        with_vectors(small_table(spark, [(given,)], "words array<string>"), vectors)
+    )
     if unknown := [word for word, vec in zip(given, asked.first()["vecs"]) if vec is None]:
         raise ValueError(f"no vector for: {', '.join(unknown)}")
     like, unlike = range(len(args.like)), range(len(args.like), len(given))

@@ -1,9 +1,9 @@
 """Exact allocation of a query log, in arrival order.
 
 Every sale changes who wins the next query of its market, so markets run side by side and each
-market runs in order. A market too busy for one task is served in slices: the open bids are
-stored between slices, and keywords that nobody can pay for any more are filtered out by a join
-before they reach a task.
+market runs in order. Of a market too busy for one task, Spark first sets aside the queries that
+its budgets could never pay for, so the sequential work is bounded by the money and not by the
+log. The rest is served in slices, with the open bids stored from one slice to the next.
 """
 
 from functools import partial, reduce
@@ -24,7 +24,7 @@ from emberkit.operators.ads.bids import (
 )
 from emberkit.operators.ads.policies import POLICIES, Auction, Policy, policy_named
 from emberkit.operators.ordering import numbered
-from emberkit.operators.skew import split_by_size
+from emberkit.operators.skew import lookup, split_by_size
 from emberkit.runtime import Stored, max_task_rows, new_folder, spread, together
 
 SALES = f"query_no bigint, market string, advertiser_id bigint, price {MONEY}"
@@ -50,18 +50,29 @@ def _serve(terms: DataFrame, bids: DataFrame, policy: Policy) -> DataFrame:
     return served.withColumn("price", from_ticks("price").cast(MONEY))
 
 
+def _within_supply(terms: DataFrame, bids: DataFrame) -> DataFrame:
+    """The queries that any policy could possibly sell.
+
+    Budgets only fall, so once a keyword goes unsold it stays so. Its sales are therefore its
+    first queries, and no more of them than its bidders could pay for with all that they have.
+    """
+    affordable = F.floor(F.col("remaining") / F.col("bid"))
+    supply = bids.groupBy(*KEYWORD).agg(F.sum(affordable).alias("supply"))
+    ranked = numbered(lookup(terms, supply, KEYWORD), ["query_no"], "rank", KEYWORD)
+    return ranked.where(F.col("rank") < F.col("supply")).select(terms.columns)
+
+
 def _serve_in_slices(terms: DataFrame, bids: DataFrame, policy: Policy) -> DataFrame:
     """One row per query, for markets of any size."""
     spark = terms.sparkSession
-    contested = terms.join(bids.select(*KEYWORD).distinct(), KEYWORD, "semi")
-    turns = numbered(contested, ["query_no"], "turn", by=["market"])
+    turns = numbered(_within_supply(terms, bids), ["query_no"], "turn", by=["market"])
     turns = turns.select(*terms.columns, quotient("turn", max_task_rows(spark)).alias("slice"))
     log = Stored(turns, ["slice"], last=F.zeroifnull(F.max("slice")))
     still_open = Stored(bids.join(log.frame.select(*KEYWORD).distinct(), KEYWORD, "semi"))
     folder, reader = new_folder(spark, "sales"), spark.read.schema(SALES)
     for number in range(log.metrics["last"] + 1):
         arrivals = log.frame.where(F.col("slice") == number).drop("slice")
-        arrivals = arrivals.join(still_open.frame.select(*KEYWORD).distinct(), KEYWORD, "semi")
+        arrivals = arrivals.join(still_open.frame.select(*KEYWORD), KEYWORD, "semi")
         _serve(arrivals, still_open.frame, policy).write.parquet(f"{folder}/{number}")
         before = still_open
         still_open = Stored(charge(before.frame, reader.parquet(f"{folder}/{number}")))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.functions.text import strip
+from emberkit.operators.skew import lookup
 
 MONEY = "decimal(18,4)"
 ADVERTISER = ["market", "advertiser_id"]
@@ -53,7 +54,7 @@ def bid_book(bids: DataFrame) -> DataFrame:
         .groupBy(*ADVERTISER, "keyword")
         .agg(F.min("line_no").alias("line_no"), F.min_by("bid", "line_no").alias("bid"))
     )
-    return counting.join(advertiser_budgets(bids), ADVERTISER)
+    return lookup(counting, advertiser_budgets(bids), ADVERTISER)
 
 
 def rejected_bids(bids: DataFrame, book: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def keyword_coverage(queries: DataFrame, book: DataFrame) -> DataFrame:
 
 def open_bids(book: DataFrame) -> DataFrame:
     """The bids that can win at the start, each with its advertiser's ``remaining`` budget."""
-    opened = book.select(*ADVERTISER, "keyword", "bid", "budget", F.col("budget").alias("remaining"))
+    opened = book.select(
+        *ADVERTISER, "keyword", "bid", "budget", F.col("budget").alias("remaining")
+    )
     return opened.where(F.col("bid") <= F.col("remaining"))
 
 
@@ -95,7 +98,7 @@ def charge(bids: DataFrame, sales: DataFrame) -> DataFrame:
     """The open ``bids`` that are still affordable once every ``price`` in ``sales`` is paid."""
     spent = sales.groupBy(*ADVERTISER).agg(F.sum("price").alias("_spent"))
     remaining = (F.col("remaining") - F.zeroifnull("_spent")).cast(MONEY)
-    charged = bids.join(spent, ADVERTISER, "left").withColumn("remaining", remaining)
+    charged = lookup(bids, spent, ADVERTISER, "left").withColumn("remaining", remaining)
     return charged.drop("_spent").where(F.col("bid") <= F.col("remaining"))
 
 

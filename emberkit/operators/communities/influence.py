@@ -9,6 +9,7 @@ Spreading is therefore an earliest-arrival search that follows an arc once, not
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberkit.functions.numbers import uniform
 from emberkit.operators.graph.edges import VERTEX, both_directions, induced_subgraph
 from emberkit.runtime import Stored, materialize
 
@@ -40,11 +41,12 @@ def _hop(reached: DataFrame, arcs: DataFrame) -> DataFrame:
     wait = F.bit_count(later.bitwiseXOR(later - 1))
     arrival = F.when(stays, F.col("timestep")).otherwise(F.col("timestep") + wait)
     source = F.when(stays, F.col("source")).otherwise(F.col("vertex"))
-    earliest = F.min(F.struct(arrival.alias("timestep"), source.alias("source")))
-    unchanged = earliest["timestep"].eqNullSafe(F.min(F.when(stays, F.col("timestep"))))
+    unchanged = F.min(arrival).eqNullSafe(F.min(F.when(stays, F.col("timestep"))))
     offers = reached.join(arcs, VERTEX).where(stays | (F.col("fresh") & (later != 0)))
-    merged = offers.groupBy("network", "dst").agg(earliest.alias("first"), (~unchanged).alias("fresh"))
-    return merged.select("network", F.col("dst").alias("vertex"), "first.*", "fresh")
+    merged = offers.groupBy("network", "dst").agg(
+        F.min(arrival), F.min_by(source, arrival + uniform(0, source) / 2), ~unchanged
+    )
+    return merged.toDF(*VERTEX, "timestep", "source", "fresh")
 
 
 def spread_influence(

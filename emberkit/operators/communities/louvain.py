@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberkit.functions.numbers import bucket
+from emberkit.functions.numbers import bucket, uniform
 from emberkit.operators.graph.edges import (
     EDGE,
     VERTEX,
@@ -22,7 +22,7 @@ from emberkit.operators.graph.edges import (
     unordered,
     without_loops,
 )
-from emberkit.operators.skew import split_by_size
+from emberkit.operators.skew import lookup, split_by_size
 from emberkit.runtime import Stored, materialize, max_task_rows, spread
 
 _PARALLEL_PASSES = 4
@@ -78,8 +78,10 @@ def _parallel_moves(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
         # Neighbours that move together can miss each other, so only one half moves at a time.
         may_move = bucket(2, "src", F.lit(level), F.lit(turn // 2)) == turn % 2
         totals = state.frame.groupBy("network", "community").agg(F.sum("volume").alias("total"))
-        placed = state.frame.join(totals, ["network", "community"])
-        reached = without_loops(arcs).where(may_move).join(at_end(placed, "dst"), ["network", "dst"])
+        placed = lookup(state.frame, totals, ["network", "community"])
+        reached = (
+            without_loops(arcs).where(may_move).join(at_end(placed, "dst"), ["network", "dst"])
+        )
         offers = reached.select("network", "src", "dst_community", "dst_total", "weight")
         staying = placed.select(*VERTEX, "community", "total", F.lit(0).alias("links"))
         options = (
@@ -91,7 +93,9 @@ def _parallel_moves(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
         stays = F.col("option") == F.col("community")
         others = F.col("total") - F.when(stays, F.col("volume")).otherwise(0)
         gain = F.col("links") - others * (F.col("volume") / F.col("arcs"))
-        choice = F.max(F.struct(gain, stays, "option"))["option"].alias("community")
+        # Ties go to staying and otherwise by hash; a plain number keeps the aggregation unsorted.
+        tie_break = F.when(stays, 1).otherwise(uniform(level, "option")) * 1e-6
+        choice = F.max_by("option", gain + tie_break).alias("community")
         chosen = options.groupBy(*VERTEX, "volume", "arcs").agg(choice)
         before, state = state, Stored(chosen, moved=F.count_if(F.expr("vertex <> community")))
         before.discard()
@@ -116,16 +120,16 @@ def _cluster(edges: DataFrame, level: int) -> DataFrame:
     contracted = unordered(links.toDF(*EDGE, "arcs", "weight")).groupBy(*EDGE, "arcs")
     contracted = materialize(contracted.agg(F.sum("weight").alias("weight")))
     above = _cluster(contracted, level + 1).toDF("network", "community", "merged")
-    return finished.union(moved.join(above, ["network", "community"]).select(*VERTEX, "merged"))
+    return finished.union(lookup(moved, above, ["network", "community"]).select(*VERTEX, "merged"))
 
 
 def louvain(edges: DataFrame) -> DataFrame:
     """``(network, vertex, community)`` for the ends of ``edges``, named by smallest vertex."""
     arcs = edges.groupBy("network").agg((2 * F.count("*")).alias("arcs"))
-    weighted = edges.select(*EDGE, F.lit(1).cast("bigint").alias("weight")).join(arcs, "network")
+    weighted = lookup(edges.select(*EDGE, F.lit(1).cast("bigint").alias("weight")), arcs, "network")
     found = materialize(_cluster(materialize(weighted), 0))
     names = found.groupBy("network", "community").agg(F.min("vertex").alias("name"))
-    named = found.join(names, ["network", "community"])
+    named = lookup(found, names, ["network", "community"])
     return named.select(*VERTEX, F.col("name").alias("community"))
 
 

@@ -93,10 +93,16 @@ def _tarjan_vishkin(edges: DataFrame, labels: DataFrame) -> DataFrame:
     escapes = (F.col("low") < F.col("parent_first")) | (F.col("high") > F.col("parent_last"))
     upward = F.when(escapes, F.col("parent_first")).otherwise(F.col("first"))
     unrelated = (F.col("dst") > F.col("src_last")) | (F.col("src") > F.col("dst_last"))
-    same_block = placed.where(unrelated).select(*EDGE).union(children.select("network", "first", upward))
+    same_block = (
+        placed.where(unrelated).select(*EDGE).union(children.select("network", "first", upward))
+    )
 
-    blocks = children.join(component_roots(same_block).toDF("network", "first", "block"), ["network", "first"])
-    touching = blocks.select("network", F.explode(F.array("vertex", "parent")).alias("vertex"), "block")
+    blocks = children.join(
+        component_roots(same_block).toDF("network", "first", "block"), ["network", "first"]
+    )
+    touching = blocks.select(
+        "network", F.explode(F.array("vertex", "parent")).alias("vertex"), "block"
+    )
     meeting = touching.groupBy(*VERTEX).agg((F.min("block") < F.max("block")).alias("cuts"))
     return meeting.where("cuts").select(*VERTEX)
 
@@ -116,5 +122,7 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
         return found
 
     giants = Stored(giants).frame
-    in_giants = labels.join(giants.select("network", "component").distinct(), ["network", "component"], "semi")
+    in_giants = labels.join(
+        giants.select("network", "component").distinct(), ["network", "component"], "semi"
+    )
     return found.unionByName(_tarjan_vishkin(giants.select(*EDGE), in_giants))

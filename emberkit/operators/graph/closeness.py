@@ -9,6 +9,7 @@ from emberkit.operators.graph.degrees import degrees
 from emberkit.operators.graph.distances import HopSearch
 from emberkit.operators.graph.edges import VERTEX, both_directions, without_loops
 from emberkit.operators.ordering import numbered
+from emberkit.operators.skew import lookup
 from emberkit.runtime import Stored, materialize
 
 
@@ -44,7 +45,9 @@ def estimated_closeness(links: DataFrame, pivots: int = 128) -> DataFrame:
     search = HopSearch(both_directions(without_loops(links)), roots)
     busiest = F.max(F.struct("degree", "vertex"))["vertex"].alias("vertex")
     hubs = materialize(roots.join(degrees(links), VERTEX).groupBy(*component).agg(busiest))
-    depths = search.reach(hubs.withColumn("slot", F.lit(0))).select(*VERTEX, F.col("hops").alias("depth"))
+    depths = search.reach(hubs.withColumn("slot", F.lit(0))).select(
+        *VERTEX, F.col("hops").alias("depth")
+    )
 
     order = ["depth", F.xxhash64("vertex"), "vertex"]
     ranked = numbered(roots.join(depths, VERTEX), order, "rank", component, size="size")
@@ -60,6 +63,6 @@ def estimated_closeness(links: DataFrame, pivots: int = 128) -> DataFrame:
     sums = search.distance_sums(ranked.dropna(subset="slot"))
     reachable = F.col("size") - 1
     total = F.greatest(F.col("scale") * F.col("hops") + F.col("missed"), reachable)
-    return ranked.join(sums, VERTEX).join(corrections, component).select(
+    return lookup(ranked, corrections, component).join(sums, VERTEX).select(
         *VERTEX, reachable.alias("reachable"), F.try_divide(F.lit(1), total).alias("closeness")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.operators.graph.edges import EDGE, VERTEX
+from emberkit.operators.skew import lookup
 from emberkit.runtime import Stored, max_task_rows, task_count
 
 
@@ -92,7 +93,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     roots = levels.pop()
     for below in reversed(levels):
         above = roots.toDF("network", "root", "higher")
-        joined = below.join(above, ["network", "root"], "left")
+        joined = lookup(below, above, ["network", "root"], "left")
         roots = Stored(joined.select(*VERTEX, F.coalesce("higher", "root").alias("root"))).frame
     return roots
 
@@ -103,7 +104,7 @@ def components(links: DataFrame) -> DataFrame:
     summary = roots.groupBy("network", "root").agg(
         F.min("vertex").alias("component"), F.count("*").alias("size")
     )
-    return roots.join(summary, ["network", "root"]).select(*VERTEX, "component", "size")
+    return lookup(roots, summary, ["network", "root"]).select(*VERTEX, "component", "size")
 
 
 def cohesion(links: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.operators.ordering import numbered
+from emberkit.operators.skew import lookup
 
 VERTEX = ["network", "vertex"]
 EDGE = ["network", "src", "dst"]
@@ -74,8 +75,8 @@ def induced_subgraph(edges: DataFrame, kept: DataFrame) -> DataFrame:
 
     Any further column ``x`` of ``kept`` is attached as ``src_x`` and ``dst_x``.
     """
-    with_src = edges.join(at_end(kept, "src"), ["network", "src"])
-    return with_src.join(at_end(kept, "dst"), ["network", "dst"])
+    with_src = lookup(edges, at_end(kept, "src"), ["network", "src"])
+    return lookup(with_src, at_end(kept, "dst"), ["network", "dst"])
 
 
 def number_vertices(links: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,6 +18,7 @@ from emberkit.operators.graph.edges import (
 )
 from emberkit.operators.graph.lists import follow_to_end
 from emberkit.operators.ordering import numbered
+from emberkit.operators.skew import lookup
 from emberkit.runtime import Stored, materialize
 
 
@@ -27,19 +28,20 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     Every vertex takes the edge to its smallest neighbour, which cannot close a cycle. The pieces
     are contracted and the step repeats, at least halving the vertices each time.
     """
-    graph = Stored(edges.select(*EDGE, F.struct("src", "dst").alias("edge")))
+    # Columns a and b remember the edge that a link between two pieces stands for.
+    graph = Stored(edges.select(*EDGE, "src", "dst").toDF(*EDGE, "a", "b"))
     taken = [edges.select(*EDGE).limit(0)]
     while graph.rows:
-        picks = both_directions(graph.frame).groupBy("network", "src")
-        picks = picks.agg(F.min("dst").alias("dst"), F.min_by("edge", "dst").alias("edge"))
+        nearest = [F.min_by(name, "dst").alias(name) for name in ("dst", "a", "b")]
+        picks = both_directions(graph.frame).groupBy("network", "src").agg(*nearest)
         picks = materialize(unordered(picks).distinct())
-        taken.append(picks.select("network", "edge.*"))
+        taken.append(picks.select("network", "a", "b"))
         pieces = induced_subgraph(graph.frame, component_roots(picks))
-        pieces = pieces.select("network", "src_root", "dst_root", "edge").toDF(*EDGE, "edge")
-        between = unordered(without_loops(pieces)).groupBy(*EDGE).agg(F.min("edge").alias("edge"))
-        before, graph = graph, Stored(between)
+        pieces = pieces.select("network", "src_root", "dst_root", "a", "b").toDF(*EDGE, "a", "b")
+        any_one = [F.min_by(name, F.xxhash64("a", "b")).alias(name) for name in ("a", "b")]
+        before, graph = graph, Stored(unordered(without_loops(pieces)).groupBy(*EDGE).agg(*any_one))
         before.discard()
-    return reduce(DataFrame.unionByName, taken)
+    return reduce(DataFrame.union, taken)
 
 
 def preorder(forest: DataFrame, labels: DataFrame) -> DataFrame:
@@ -49,29 +51,23 @@ def preorder(forest: DataFrame, labels: DataFrame) -> DataFrame:
     over all trees, and its subtree holds the numbers up to ``last``. The order comes from an
     Euler tour, which walks around a tree and so passes every edge once down and once up.
     """
-    ranked = numbered(both_directions(forest), ["dst"], "turn", ["network", "src"], size="degree")
-    ranked = materialize(ranked.join(at_end(labels, "src"), ["network", "src"]))
-    after = (F.col("turn") + 1) % F.col("degree")
-    leaving = ranked.select("network", "src", "turn", F.struct("src", "dst").alias("leaving"))
-    # Having arrived over one edge, the tour leaves over the next; it ends when it would restart.
-    restarts = (F.col("turn") == 0) & (F.col("src") == F.col("src_component"))
-    steps = ranked.withColumn("turn", after).join(leaving, ["network", "src", "turn"])
-    tour = follow_to_end(
-        steps.select(
-            "network",
-            F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")).alias("item"),
-            F.when(~restarts, F.col("leaving")).alias("next"),
-        )
+    arcs = numbered(both_directions(forest), EDGE, "arc")
+    around = arcs.groupBy("network", "src").agg(
+        F.min("arc").alias("low"), F.max("arc").alias("high")
     )
+    # The tour enters a vertex against one of its arcs and leaves along the next; the root ends it.
+    wrapped = F.when(F.col("src") != F.col("src_component"), F.col("low"))
+    onward = F.when(F.col("arc") < F.col("high"), F.col("arc") + 1).otherwise(wrapped)
+    turns = lookup(arcs, around.join(at_end(labels, "src"), ["network", "src"]), ["network", "src"])
+    turns = turns.select("network", "dst", "src", "arc", onward).toDF(*EDGE, "back", "next")
+    steps = materialize(arcs.join(turns, EDGE))
+    ahead = follow_to_end(steps.select(F.col("arc").alias("item"), "next")).drop("last")
 
     # Of an edge's two arcs, the downward one comes first and so has more of the tour ahead.
-    by_edge = tour.groupBy("network", F.sort_array(F.array("item.src", "item.dst")))
-    descents = by_edge.agg(
-        F.max_by("item.dst", "length").alias("vertex"),
-        F.max_by("item.src", "length").alias("parent"),
-        F.max("length").alias("ahead"),
-        quotient(F.max("length") - F.min("length"), 2).alias("below"),
-    ).select(*VERTEX, "parent", "ahead", "below")
+    timed = steps.join(ahead.toDF("arc", "ahead"), "arc").join(ahead.toDF("back", "later"), "back")
+    below = quotient(F.col("ahead") - F.col("later"), 2)
+    descents = timed.where("ahead > later").select("network", "dst", "src", "ahead", below)
+    descents = descents.toDF(*VERTEX, "parent", "ahead", "below")
     everyone = labels.join(descents, VERTEX, "left")
     ordered = numbered(everyone, ["network", "component", F.desc_nulls_first("ahead")], "first")
     last = F.col("first") + F.coalesce("below", F.col("size") - 1)

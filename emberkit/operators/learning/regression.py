@@ -59,7 +59,9 @@ def linear_value(predictors: Sequence[str]) -> Column:
     return sum(terms, F.col("intercept"))
 
 
-def _descend(moments: Row, rate: float, penalty: float, tolerance: float, max_updates: int) -> tuple:
+def _descend(
+    moments: Row, rate: float, penalty: float, tolerance: float, max_updates: int
+) -> tuple:
     """``(start_error, updates, converged, b, m, error)``, from b = m = 0."""
     _, mean_x, mean_y, var_x, var_y, covariance = moments
 

@@ -34,14 +34,17 @@ def _single_span(spans: Stored) -> DataFrame:
     return spans.frame.coalesce(1)
 
 
-def _span_starts(spans: Stored) -> Column:
-    """The number of rows in all earlier spans, looked up in a list with one entry per span."""
+def _before_span(spans: Stored, amounts: Sequence[Column | str]) -> list[Column]:
+    """The sum of each amount over all earlier spans, looked up in a list with an entry per span."""
     if not spans.metrics["last_span"]:
-        return F.lit(0)
-    sizes = dict(spans.frame.groupBy("_span").count().collect())
-    earlier = (sizes.get(span, 0) for span in range(spans.metrics["last_span"]))
-    starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=0))
-    return F.expr(f"array({starts})[_span]")
+        return [F.lit(0)] * len(amounts)
+    sums = spans.frame.groupBy("_span").agg(*map(F.sum, amounts))
+    of_span, starts = {span: totals for span, *totals in sums.collect()}, []
+    for i, (_, kind) in enumerate(sums.dtypes[1:]):
+        earlier = (of_span[s][i] if s in of_span else 0 for s in range(spans.metrics["last_span"]))
+        listed = F.split(F.lit(" ".join(map(str, accumulate(earlier, initial=0)))), " ")
+        starts.append(listed.cast(f"array<{kind}>")[F.col("_span")])
+    return starts
 
 
 def numbered(
@@ -85,8 +88,8 @@ def numbered(
         )
         placed = spans.frame.join(shifts, [*by, "_span"])
     else:
-        total = F.lit(spans.rows).cast("bigint")
-        placed = spans.frame.withColumns({"_shift": _span_starts(spans), "_size": total})
+        (shift,), total = _before_span(spans, [F.lit(1)]), F.lit(spans.rows).cast("bigint")
+        placed = spans.frame.withColumns({"_shift": shift, "_size": total})
     number = (F.col("_row") + F.col("_shift") + start).alias(name)
     return placed.select(*frame.columns, number, *([F.col("_size").alias(size)] if size else []))
 
@@ -102,16 +105,23 @@ def running_totals(
     spans = stored.frame if stored.metrics["last_span"] else _single_span(stored)
     inside = Window.partitionBy(*by, "_span").orderBy("_row")
     inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(column).over(inside) for name, column in totals.items()}
-    if stored.metrics["last_span"]:
-        before = Window.partitionBy(*by).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-        runs = spans.groupBy(*by, "_span").agg(
-            *[F.sum(column).alias(name) for name, column in totals.items()]
+    if by and stored.metrics["last_span"]:
+        earlier = (
+            Window.partitionBy(*by).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
         )
-        carried = [F.sum(name).over(before).alias(f"_before_{name}") for name in totals]
-        spans = spans.join(runs.select(*by, "_span", *carried), [*by, "_span"])
-        sums = {name: total + F.zeroifnull(f"_before_{name}") for name, total in sums.items()}
-    return spans.select(*frame.columns, *[total.alias(name) for name, total in sums.items()])
+        sums = [
+            F.sum(F.sum(column)).over(earlier).alias(f"_{name}") for name, column in totals.items()
+        ]
+        spans = spans.join(spans.groupBy(*by, "_span").agg(*sums), [*by, "_span"])
+        carried = [F.zeroifnull(f"_{name}") for name in totals]
+    else:
+        carried = _before_span(stored, list(totals.values()))
+    running = (
+        F.sum(column).over(inside) + carry for column, carry in zip(totals.values(), carried)
+    )
+    return spans.select(
+        *frame.columns, *[total.alias(name) for total, name in zip(running, totals)]
+    )
 
 
 def top_per_group(frame: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:

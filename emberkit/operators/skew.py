@@ -5,11 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberkit.runtime import materialize, max_task_rows, spread
+from emberkit.functions.numbers import bucket
+from emberkit.runtime import Stored, is_broadcast, materialize, max_task_rows, spread
 
 _LONGEST_SEQUENCE = 10_000
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, with a ``table`` that has few rows per key.
+
+    ``how`` is "inner", "left" or "semi". A table whose size allows it is broadcast. Otherwise
+    ``rows`` is first counted, and the keys with more rows than a task may hold are salted.
+    Adaptive execution cannot be relied on for this: it does not split a join with an aggregate.
+    """
+    on = [on] if isinstance(on, str) else on
+    if rows.isStreaming or is_broadcast(table) or is_broadcast(table := materialize(table)):
+        return rows.join(table, on, how)
+    salts = F.ceil(F.count("*") / max_task_rows(rows.sparkSession)).alias("_salts")
+    hot = Stored(rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1))
+    if not hot.rows:
+        return rows.join(table, on, how)
+    # Rows with a null key match nothing, so they can take any salt.
+    keyless = F.exists(F.array(*[F.isnull(name) for name in on]), lambda missing: missing)
+    count = F.coalesce("_salts", F.lit(1))
+    salt = F.when(keyless, F.xxhash64(*rows.columns)).otherwise(bucket(count, *rows.columns))
+    salted = rows.join(hot.frame, on, "left").select(*rows.columns, salt.alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt")
+    copies = table.join(hot.frame, on, "left").select(*table.columns, every_salt)
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def split_by_size(
     frame: DataFrame, by: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from emberkit.functions.numbers import quotient, uniform
 from emberkit.functions.text import words
 from emberkit.operators.ordering import collect_in_order, running_totals
+from emberkit.operators.skew import lookup
 from emberkit.runtime import Stored, spread
 
 MIN_COUNT = 5
@@ -28,7 +29,9 @@ def vocabulary(counts: DataFrame, sample: float = 0.0001) -> DataFrame:
     count = F.col("occurrences")
     stored = Stored(counts, total=F.sum(count), mass=F.sum(count**NOISE_POWER))
     threshold = sample * (stored.metrics["total"] or 0)
-    keep = F.least((F.sqrt(F.try_divide(count, F.lit(threshold))) + 1) * threshold / count, F.lit(1))
+    keep = F.least(
+        (F.sqrt(F.try_divide(count, F.lit(threshold))) + 1) * threshold / count, F.lit(1)
+    )
     noise = count**NOISE_POWER / F.lit(stored.metrics["mass"])
     ranked = running_totals(
         stored.frame.withColumns({"one": F.lit(1), "noise_probability": noise}),
@@ -49,7 +52,7 @@ def vocabulary(counts: DataFrame, sample: float = 0.0001) -> DataFrame:
 def subsample(sentences: DataFrame, vocab: DataFrame, seed: int = 1) -> DataFrame:
     """``(sentence_id, in_vocabulary, kept)``: known words, each kept with its own chance."""
     placed = sentences.select("sentence_id", F.posexplode_outer("words").alias("position", "word"))
-    rated = placed.join(vocab.select("word", "keep_probability"), "word", "left")
+    rated = lookup(placed, vocab.select("word", "keep_probability"), "word", "left")
     survives = uniform(seed, "sentence_id", "position") < F.col("keep_probability")
     return rated.groupBy("sentence_id").agg(
         F.count("keep_probability").alias("in_vocabulary"),
@@ -67,7 +70,7 @@ def context_pairs(sentences: DataFrame, known: DataFrame, window: int = 5) -> Da
     in_sentence = Window.partitionBy("sentence_id").orderBy("position")
     following = F.array(*[F.lead("word", gap).over(in_sentence) for gap in range(1, window + 1)])
     pairs = (
-        placed.join(known, "word", "semi")
+        lookup(placed, known, "word", "semi")
         .withColumn("following", following)
         .select("word", F.posexplode("following").alias("between", "other"))
         .dropna(subset="other")

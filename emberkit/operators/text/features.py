@@ -3,7 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberkit.operators.ordering import numbered
+from emberkit.operators.ordering import collect_in_order, numbered
+from emberkit.operators.skew import lookup
+
+
+def remove_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Replace ``words`` by their ``token_count`` and by ``kept``, those that are no stop word.
+
+    The other columns must tell the documents apart.
+    """
+    keys, marked = (
+        documents.drop("words").columns, stop_words.distinct().withColumn("stop", F.lit(True))
+    )
+    placed = documents.select(*keys, F.posexplode_outer("words").alias("position", "word"))
+    kept = collect_in_order("position", F.when(F.col("stop").isNull(), F.col("word")))
+    by_document = lookup(placed, marked, "word", "left").groupBy(*keys)
+    return by_document.agg(F.count("word").alias("token_count"), kept.alias("kept"))
 
 
 def discriminative_words(
@@ -16,7 +31,9 @@ def discriminative_words(
     ``200 / min_percent`` times the mean document length of words can qualify, however large the
     corpus, so models over them stay small.
     """
-    by_class = [F.count_if(F.col("label") == label).alias(f"{label}_docs") for label in ("pos", "neg")]
+    by_class = [
+        F.count_if(F.col("label") == label).alias(f"{label}_docs") for label in ("pos", "neg")
+    ]
     all_pos, all_neg = train.agg(*by_class).first()
     held = train.select("label", F.explode(F.array_distinct("words")).alias("word"))
     pos, neg = F.col("pos_docs"), F.col("neg_docs")
@@ -38,5 +55,5 @@ def encode_words(documents: DataFrame, features: DataFrame) -> DataFrame:
     """
     keys = documents.drop("words").columns
     held = documents.select(*keys, F.explode_outer(F.array_distinct("words")).alias("word"))
-    matched = held.join(features.select("word", "index"), "word", "left")
+    matched = lookup(held, features.select("word", "index"), "word", "left")
     return matched.groupBy(*keys).agg(F.sort_array(F.collect_list("index")).alias("indices"))

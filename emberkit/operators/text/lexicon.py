@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberkit.operators.skew import lookup
+
 SENTIMENTS = ("positive", "negative")
 
 
@@ -16,7 +18,9 @@ def word_list(lists: DataFrame, *names: str) -> DataFrame:
 def sentiment_lexicon(lists: DataFrame) -> DataFrame:
     """``(word, sentiment)``; a word that is in both lists is positive."""
     listed = lists.where(F.col("list_name").isin(*SENTIMENTS) & (F.col("line") != ""))
-    sentiment = F.when(F.bool_or(F.col("list_name") == "positive"), "positive").otherwise("negative")
+    sentiment = F.when(
+        F.bool_or(F.col("list_name") == "positive"), "positive"
+    ).otherwise("negative")
     return listed.groupBy(F.col("line").alias("word")).agg(sentiment.alias("sentiment"))
 
 
@@ -26,7 +30,7 @@ def classify_pieces(posts: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     Every post has exactly one row in which ``opens_post`` is true, even if it has no body.
     """
     pieces = F.posexplode(F.split(F.coalesce("body", F.lit("")), " ")).alias("position", "word")
-    matched = posts.select(*keep, pieces).join(lexicon, "word", "left")
+    matched = lookup(posts.select(*keep, pieces), lexicon, "word", "left")
     marked = matched.select(*keep, "sentiment", (F.col("position") == 0).alias("opens_post"))
     return marked.where(F.col("opens_post") | F.col("sentiment").isNotNull())
 

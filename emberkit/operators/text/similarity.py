@@ -22,7 +22,11 @@ METHODS = ("add", "multiply")
 def word_groups(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by its lower-cased ``words``, for the lines that open no section."""
     lowered = F.transform(words("line"), lambda word: F.lower(word))
-    return lines.where(~F.col("line").startswith(SECTION_MARK)).withColumn("words", lowered).drop("line")
+    return (
+        lines.where(~F.col("line").startswith(SECTION_MARK))
+        .withColumn("words", lowered)
+        .drop("line")
+    )
 
 
 def questions(lines: DataFrame) -> DataFrame:
@@ -30,7 +34,7 @@ def questions(lines: DataFrame) -> DataFrame:
     return word_groups(lines).where(F.size("words") == 4)
 
 
-def look_up(groups: DataFrame, vectors: DataFrame) -> DataFrame:
+def with_vectors(groups: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add ``vecs`` to distinct rows with ``words``: each word's vector, or null if unknown."""
     placed = groups.select("*", F.posexplode("words").alias("position", "word"))
     found = placed.join(vectors.select("word", "vec"), "word", "left").groupBy(*groups.columns)
@@ -59,9 +63,9 @@ def most_similar(
 ) -> DataFrame:
     """The ``k`` words most like the ``positive`` and least like the ``negative`` ones of each row.
 
-    ``groups`` comes from :func:`look_up`, and the two lists name positions in its ``words``. Rows
-    with an unknown word there are left out, and those words are never the answer. The result has
-    the rows' columns but ``vecs``, then ``place``, ``word`` and ``score``.
+    ``groups`` comes from :func:`with_vectors`, and the two lists name positions in its ``words``.
+    Rows with an unknown word there are left out, and those words are never the answer. The result
+    has the rows' columns but ``vecs``, then ``place``, ``word`` and ``score``.
 
     Method "add" scores by cosine with the signed sum of the unit vectors. Method "multiply"
     multiplies and divides the single similarities instead (Levy and Goldberg, 2014).
@@ -73,7 +77,9 @@ def most_similar(
     def score(asked: np.ndarray, offered: np.ndarray) -> np.ndarray:
         terms = unit_rows(asked.reshape(-1, offered.shape[1])).reshape(len(asked), len(used), -1)
         if method == "add":
-            return unit_rows(terms[:, :split].sum(axis=1) - terms[:, split:].sum(axis=1)) @ offered.T
+            return unit_rows(
+                terms[:, :split].sum(axis=1) - terms[:, split:].sum(axis=1)
+            ) @ offered.T
         likeness = (1 + terms.swapaxes(0, 1) @ offered.T) / 2
         return likeness[:split].prod(axis=0) / (likeness[split:].prod(axis=0) + 0.000001)
 
@@ -91,11 +97,13 @@ def most_similar(
         decimals=DECIMALS,
     )
     answers = best(found.where(~F.array_contains(F.split("query", " "), F.col("item"))), k)
-    return asked.join(answers, "query").select("group.*", "place", F.col("item").alias("word"), "score")
+    return asked.join(answers, "query").select(
+        "group.*", "place", F.col("item").alias("word"), "score"
+    )
 
 
 def answer_analogies(asked: DataFrame, vectors: DataFrame, method: str, k: int) -> DataFrame:
-    """:func:`most_similar` for looked-up questions: like b and c, and unlike a."""
+    """:func:`most_similar` for questions with vectors: like b and c, and unlike a."""
     return most_similar(asked, vectors, positive=(1, 2), negative=(0,), method=method, k=k)
 
 
@@ -106,8 +114,10 @@ def grade_analogies(lines: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     opens = F.col("line").startswith(SECTION_MARK).cast("int")
     marked = lines.select("line_no", "line", opens.alias("opens"))
-    marked = materialize(running_totals(marked, ["line_no"], section_no="opens").where("section_no > 0"))
-    asked = look_up(questions(marked), vectors).where(F.get("vecs", 3).isNotNull())
+    marked = materialize(
+        running_totals(marked, ["line_no"], section_no="opens").where("section_no > 0")
+    )
+    asked = with_vectors(questions(marked), vectors).where(F.get("vecs", 3).isNotNull())
     answers = answer_analogies(materialize(asked), vectors, "add", k=1)
     verdicts = answers.select("section_no", (F.col("word") == F.get("words", 3)).alias("right"))
 
@@ -132,7 +142,7 @@ def grade_analogies(lines: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def odd_ones_out(groups: DataFrame, width: int) -> DataFrame:
-    """``(..., size, word, similarity)``: the known word furthest from its looked-up group's mean."""
+    """``(..., size, word, similarity)``: the known word furthest from its group's mean."""
     known = F.filter(F.arrays_zip("words", "vecs"), lambda entry: entry["vecs"].isNotNull())
     origin = F.array_repeat(F.lit(0.0), width)
     total = F.aggregate("known", origin, lambda so_far, entry: add(so_far, unit(entry["vecs"])))
@@ -148,7 +158,7 @@ def odd_ones_out(groups: DataFrame, width: int) -> DataFrame:
 
 
 def pair_and_set_similarity(asked: DataFrame) -> DataFrame:
-    """For looked-up questions, the cosine of a and b, and that of their mean with c and d's."""
+    """For each question, the cosine of a and b, and that of their mean with c and d's."""
     a, b, c, d = (F.get("vecs", i) for i in range(4))
     return asked.select(
         *asked.drop("words", "vecs").columns,

@@ -91,15 +91,19 @@ def train_shard(
         moves = 0
         if tags is not None:
             tag_ids = tags[owners[:, middle]]
-            tag_moves, moves = _gradients(vectors[tag_ids], contexts, together * (gaps == 0), *drawn)
+            tag_moves, moves = _gradients(
+                vectors[tag_ids], contexts, together * (gaps == 0), *drawn
+            )
             _apply(vectors, tag_ids, tag_moves, 2 * _ROW)
         if window:
-            as_centre, as_context = _gradients(contexts[:, middle], contexts, together * reach, *drawn)
+            as_centre, as_context = _gradients(
+                contexts[:, middle], contexts, together * reach, *drawn
+            )
             as_context[:, middle] += as_centre
             moved, taken = _apply(vectors, ids, as_context + moves, _WORD_STRIDE)
             travelled[moved] += rate * taken
 
-    # A step closes a share of the gap that grows with the curvature, which the vectors' spread sets.
+    # The share of the way that a step covers grows with the curvature, set by the vectors' spread.
     sample = vectors[random.choice(words, 2048)]
     curvature = 2 * (window + 1) * np.linalg.eigvalsh(sample.T @ sample / len(sample))[-1]
     return np.minimum(1, travelled * curvature)

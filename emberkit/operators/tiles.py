@@ -88,7 +88,9 @@ def map_tiles(
         rows, columns = (spread(copies, *tile) for copies in _placed(*sides, ids))
     else:
         tile, (down, across) = ["_tile"], _even_grid(left, right, side)
-        sides = (t.withColumns({"_down": F.lit(down), "_across": F.lit(across)}) for t in (left, right))
+        sides = (
+            t.withColumns({"_down": F.lit(down), "_across": F.lit(across)}) for t in (left, right)
+        )
         number = (F.col("_down") * across + F.col("_across")).cast("int")
         rows, columns = (
             deal(copies.withColumn("_tile", number), "_tile", down * across)

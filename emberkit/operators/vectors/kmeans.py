@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emberkit.functions.arrays import matrix, sum_rows_by, unit_rows
 from emberkit.functions.vectors import entrywise, unit
 from emberkit.operators.ordering import numbered
+from emberkit.operators.skew import lookup
 from emberkit.operators.tiles import map_tiles
 from emberkit.runtime import Stored, materialize, max_task_rows
 
@@ -77,7 +78,9 @@ def _start(points: DataFrame, by: str, seed: int) -> DataFrame:
         task, k, step = (block[name][0].as_py() for name in ("task", "k", "tasks"))
         names = np.arange(task, k, step)
         units, weights = matrix(block["direction"]), block["weight"].to_numpy()
-        labels, centres = lloyd(units, weights, _spread_starts(units, weights, len(names), seed), 200)
+        labels, centres = lloyd(
+            units, weights, _spread_starts(units, weights, len(names), seed), 200
+        )
         partial = np.full(len(block), len(block) < block["points"][0].as_py())
         similarity = pa.array(np.einsum("ij,ij->i", units, centres[labels]), mask=partial)
         labelled = block.select([by, "point"]).append_column("label", pa.array(names[labels]))
@@ -130,7 +133,9 @@ def _move(assessed: DataFrame, by: str) -> DataFrame:
     anchors = anchors.agg(F.min(F.struct("gain", "point"))["point"].alias("point"))
     stays = F.col("anchor") | (F.col("gain") <= _IMPROVEMENT)
     label = F.when(stays, F.col("label")).otherwise(F.col("closest"))
-    marked = assessed.join(anchors.select(by, "point", F.lit(True).alias("anchor")), [by, "point"], "left")
+    marked = assessed.join(
+        anchors.select(by, "point", F.lit(True).alias("anchor")), [by, "point"], "left"
+    )
     return marked.select(by, "point", "direction", "weight", "first", label.alias("label"))
 
 
@@ -181,5 +186,5 @@ def cosine_kmeans(
         points = points.dropna(subset="similarity").unionByName(refined, allowMissingColumns=True)
 
     names = points.groupBy(by, "label").agg(F.min("first").alias("cluster"))
-    named = points.join(names, [by, "label"]).select(by, "direction", "cluster", "similarity")
-    return directed.join(named, [by, "direction"]).select(key, by, "cluster", "similarity")
+    named = lookup(points, names, [by, "label"]).select(by, "direction", "cluster", "similarity")
+    return lookup(directed, named, [by, "direction"]).select(key, by, "cluster", "similarity")

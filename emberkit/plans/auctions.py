@@ -94,7 +94,9 @@ def encode_auctions(auctions: DataFrame) -> EncodedAuctions:
 
 
 def _feature_subsets(encoded: EncodedAuctions, scores: DataFrame) -> dict[str, list[int]]:
-    significant = sorted(index for (index,) in scores.where("significant").select("index").collect())
+    significant = sorted(
+        index for (index,) in scores.where("significant").select("index").collect()
+    )
     subsets = (list(range(encoded.width)), [NUMERIC.index("open_price")], significant)
     return dict(zip(MODELS, subsets))
 

@@ -56,7 +56,9 @@ WITH named AS (
 ),
 seen AS (SELECT DISTINCT unnest(own) AS name FROM named WHERE split = 'train'),
 encoded AS (
-    SELECT *, (SELECT coalesce(list(name ORDER BY name), []) FROM seen WHERE name IS NOT NULL) AS known
+    SELECT *, (
+        SELECT coalesce(list(name ORDER BY name), []) FROM seen WHERE name IS NOT NULL
+    ) AS known
     FROM named
 )
 SELECT auction_no, split,

@@ -42,14 +42,17 @@ FROM lines
 """
 
 WORD_CHUNKS = f"""
-WITH stream AS (SELECT word, row_number() OVER (ORDER BY post_id, position) - 1 AS i FROM ({_WORDS}))
+WITH stream AS (
+    SELECT word, row_number() OVER (ORDER BY post_id, position) - 1 AS i FROM ({_WORDS})
+)
 SELECT i // 1000 AS chunk_no, count(*)::INT AS size, list(word ORDER BY i) AS words
 FROM stream GROUP BY chunk_no
 """
 
 TAGGED_TOKENS = rf"""
 WITH pieces AS (
-    SELECT post_id, generate_subscripts(parts, 1) AS position, string_split(unnest(parts), '/') AS halves
+    SELECT post_id, generate_subscripts(parts, 1) AS position,
+           string_split(unnest(parts), '/') AS halves
     FROM (SELECT DISTINCT post_id, {words("tagged")} AS parts FROM posts)
 )
 SELECT post_id, list(lower(halves[1]) || '/' || left(halves[2], 2) ORDER BY position) AS tokens

@@ -59,7 +59,9 @@ WITH guesses AS (
     SELECT movie_id, floor(avg(stars) + 0.5) AS guess
     FROM ({LATEST_RATINGS}) WHERE split = 'train' GROUP BY movie_id
 ),
-cases AS (SELECT stars, guess FROM ({VALID_RATINGS}) JOIN guesses USING (movie_id) WHERE split = 'test'),
+cases AS (
+    SELECT stars, guess FROM ({VALID_RATINGS}) JOIN guesses USING (movie_id) WHERE split = 'test'
+),
 cells AS (SELECT (i // 5 + 1)::INT AS actual, (i % 5 + 1)::INT AS predicted FROM range(25) r(i))
 SELECT actual, predicted,
        (SELECT count(*) FROM cases WHERE stars = actual AND guess = predicted) AS cases,

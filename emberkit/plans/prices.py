@@ -71,7 +71,9 @@ def price_window_validation(
     )
     # A folder named after an empty split reads back as null.
     written = kept.fillna("", "split").unionByName(rejected)
-    return written.groupBy("symbol", "split", "horizon", "status").agg(F.count("*").alias("windows"))
+    return written.groupBy("symbol", "split", "horizon", "status").agg(
+        F.count("*").alias("windows")
+    )
 
 
 def price_kernel_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

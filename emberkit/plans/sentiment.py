@@ -16,14 +16,18 @@ from emberkit.operators.learning.bayes import (
 )
 from emberkit.operators.learning.evaluation import compare_classifiers, confusion_matrix
 from emberkit.operators.learning.logistic import fit_logistic
-from emberkit.operators.ordering import collect_in_order
 from emberkit.operators.text.embedding import (
     Training,
     infer_document_vectors,
     learn_document_vectors,
     mean_vectors,
 )
-from emberkit.operators.text.features import discriminative_words, encode_words, number_words
+from emberkit.operators.text.features import (
+    discriminative_words,
+    encode_words,
+    number_words,
+    remove_stop_words,
+)
 from emberkit.operators.text.lexicon import (
     classify_pieces,
     sentiment_counts,
@@ -81,7 +85,9 @@ def _fit_and_test(
     spark, fitters = output.spark, {"bayes": fit_bayes, "logistic": fit_logistic}
 
     def verdict(name: str) -> Column | None:
-        model, path = fitters[name](_examples(documents, "train"), width), output.path(f"models/{name}")
+        model, path = fitters[name](
+            _examples(documents, "train"), width
+        ), output.path(f"models/{name}")
         if model is None:
             return None
         model.save(spark, path)
@@ -89,7 +95,9 @@ def _fit_and_test(
 
     verdicts = zip(fitters, together(spark, *[partial(verdict, name) for name in fitters]))
     fitted = {name: column for name, column in verdicts if column is not None}
-    comparison = output.table("comparison", compare_classifiers(_examples(documents, "test"), fitted))
+    comparison = output.table(
+        "comparison", compare_classifiers(_examples(documents, "test"), fitted)
+    )
     output.report("comparison", comparison)
     return comparison
 
@@ -110,7 +118,9 @@ def run_word_models(posts: DataFrame, lists: DataFrame, output: Output) -> DataF
     )
 
 
-def _test_vectors(documents: DataFrame, vectors: DataFrame, width: int, output: Output) -> DataFrame:
+def _test_vectors(
+    documents: DataFrame, vectors: DataFrame, width: int, output: Output
+) -> DataFrame:
     """Save document vectors and compare classifiers on them.
 
     A vector grows with its document's length, so the classifiers see only its direction.
@@ -178,11 +188,7 @@ def sentiment_pretrained_models(
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's number of tokens, and those of them that are no stop words."""
     posts, lists = _inputs(spark, data_dir)
-    stop_words = word_list(lists, "stop").distinct().withColumn("stop", F.lit(True))
-    placed = tokenised(posts).select("post_id", F.posexplode("words").alias("position", "word"))
-    kept = collect_in_order("position", F.when(F.col("stop").isNull(), F.col("word")))
-    by_post = placed.join(stop_words, "word", "left").groupBy("post_id")
-    return by_post.agg(F.count("*").alias("token_count"), kept.alias("kept"))
+    return remove_stop_words(tokenised(posts), word_list(lists, "stop"))
 
 
 def sentiment_feature_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +227,9 @@ def logistic_word_weights(
     encoded, features, width = word_features(*_inputs(spark, data_dir))
     model = fit_logistic(_with_ones(materialize(_examples(encoded, "train"))), width)
     if model is None:
-        return small_table(spark, [], "word string, documents bigint, weight double, intercept double")
+        return small_table(
+            spark, [], "word string, documents bigint, weight double, intercept double"
+        )
     output = Output(spark, out_dir)
     model.save(spark, output.path("model"))
     return output.table("words", features).select(
@@ -256,7 +264,9 @@ def frozen_document_vectors(
     """
     posts = read_table(spark, data_dir, "posts").select("post_id", "body").distinct()
     sentences = materialize(posts.select("post_id", tokens("body")).toDF("sentence_id", "words"))
-    vectors = infer_document_vectors(sentences, read_known_words(spark, data_dir), WORD_VECTOR_WIDTH)
+    vectors = infer_document_vectors(
+        sentences, read_known_words(spark, data_dir), WORD_VECTOR_WIDTH
+    )
     return Output(spark, out_dir).table("vectors", vectors.toDF("post_id", "vec"))
 
 

@@ -27,7 +27,8 @@ FROM (SELECT *, {_IS_STOP_WORD} AS stop FROM ({_TOKENS})) GROUP BY post_id
 
 FEATURE_WORDS = f"""
 WITH train AS ({_TRAIN_WORDS})
-SELECT word, count(*) FILTER (label = 'pos') AS pos_docs, count(*) FILTER (label = 'neg') AS neg_docs
+SELECT word, count(*) FILTER (label = 'pos') AS pos_docs,
+       count(*) FILTER (label = 'neg') AS neg_docs
 FROM train WHERE NOT {_IS_STOP_WORD} GROUP BY word
 HAVING (pos_docs >= 2 * neg_docs OR neg_docs >= 2 * pos_docs)
    AND (100 * pos_docs >= (SELECT count(DISTINCT post_id) FROM train WHERE label = 'pos')
@@ -35,7 +36,9 @@ HAVING (pos_docs >= 2 * neg_docs OR neg_docs >= 2 * pos_docs)
 """
 
 BINARY_FEATURES = f"""
-WITH features AS (SELECT word, (row_number() OVER (ORDER BY word) - 1)::INT AS i FROM ({FEATURE_WORDS}))
+WITH features AS (
+    SELECT word, (row_number() OVER (ORDER BY word) - 1)::INT AS i FROM ({FEATURE_WORDS})
+)
 SELECT post_id, split, label, (SELECT count(*) FROM features)::INT AS width,
        list_sort(list_distinct(list(i))) AS indices
 FROM ({_TOKENS}) LEFT JOIN features USING (word)
@@ -59,7 +62,8 @@ scores AS (
                + (SELECT coalesce(sum(ln(1 - p)), 0) FROM chances) AS pos_score,
            (SELECT ln(n_neg / (n_pos + n_neg)) FROM sizes) + coalesce(sum(ln(q / (1 - q))), 0)
                + (SELECT coalesce(sum(ln(1 - q)), 0) FROM chances) AS neg_score
-    FROM (SELECT DISTINCT post_id, split, label, word FROM ({_TOKENS})) LEFT JOIN chances USING (word)
+    FROM (SELECT DISTINCT post_id, split, label, word FROM ({_TOKENS}))
+    LEFT JOIN chances USING (word)
     GROUP BY post_id, split, label
 )
 SELECT *, if(pos_score - neg_score > 1e-9, 'pos', 'neg') AS predicted
@@ -90,7 +94,8 @@ model AS (
     FROM train GROUP BY label, i
 ),
 classes AS (
-    SELECT post_id, label, class, ln(prior) - sum(ln(2 * pi() * v) + (x - mean) ** 2 / v) / 2 AS score
+    SELECT post_id, label, class,
+           ln(prior) - sum(ln(2 * pi() * v) + (x - mean) ** 2 / v) / 2 AS score
     FROM entries JOIN model USING (i) WHERE split = 'test' GROUP BY post_id, label, class, prior
 )
 SELECT post_id, label, max(score) FILTER (class = 'pos') AS pos_score,
@@ -108,11 +113,13 @@ classes AS (
     SELECT post_id, CASE
         WHEN piece = '' THEN NULL
         WHEN piece IN (SELECT line FROM word_lists WHERE list_name = 'positive') THEN 1
-        WHEN piece IN (SELECT line FROM word_lists WHERE list_name = 'negative') THEN -1 END AS class
+        WHEN piece IN (SELECT line FROM word_lists WHERE list_name = 'negative') THEN -1
+    END AS class
     FROM pieces
 ),
 counts AS (
-    SELECT post_id, count(*) FILTER (class = 1) AS positive, count(*) FILTER (class = -1) AS negative
+    SELECT post_id, count(*) FILTER (class = 1) AS positive,
+           count(*) FILTER (class = -1) AS negative
     FROM classes GROUP BY post_id
 )
 SELECT * FROM posts JOIN counts USING (post_id)
@@ -121,10 +128,13 @@ SELECT * FROM posts JOIN counts USING (post_id)
 LEXICON_CONFUSION = f"""
 WITH cases AS (
     SELECT DISTINCT post_id, label,
-           CASE sign(positive - negative) WHEN 1 THEN 'pos' WHEN -1 THEN 'neg' ELSE 'neutral' END AS verdict
+           CASE sign(positive - negative)
+               WHEN 1 THEN 'pos' WHEN -1 THEN 'neg' ELSE 'neutral' END AS verdict
     FROM ({SCORED_POSTS})
 ),
-cells AS (SELECT label, unnest(['pos', 'neg', 'neutral']) AS verdict FROM unnest(['pos', 'neg']) l(label))
+cells AS (
+    SELECT label, unnest(['pos', 'neg', 'neutral']) AS verdict FROM unnest(['pos', 'neg']) l(label)
+)
 SELECT label, verdict, count(post_id) AS posts
 FROM cells LEFT JOIN cases USING (label, verdict) GROUP BY ALL
 """

@@ -6,7 +6,8 @@ from emberkit.plans.sentiment_sql import BAYES_SCORES, SCORED_POSTS
 _WORD_COUNTS = "sum(p.positive)::BIGINT AS positive, sum(p.negative)::BIGINT AS negative"
 
 SENTIMENT_TOTALS = f"""
-SELECT unnest(['positive', 'negative']) AS sentiment, coalesce(unnest([positive, negative]), 0) AS words
+SELECT unnest(['positive', 'negative']) AS sentiment,
+       coalesce(unnest([positive, negative]), 0) AS words
 FROM (SELECT {_WORD_COUNTS} FROM ({SCORED_POSTS}) p)
 """
 
@@ -21,7 +22,8 @@ FROM intervals WINDOW w AS (ORDER BY interval_start)
 """
 
 SENTIMENT_WINDOWS = f"""
-SELECT time_bucket(INTERVAL 10 SECONDS, posted_at) AS window_start, count(*) AS posts, {_WORD_COUNTS}
+SELECT time_bucket(INTERVAL 10 SECONDS, posted_at) AS window_start,
+       count(*) AS posts, {_WORD_COUNTS}
 FROM (SELECT DISTINCT * FROM ({SCORED_POSTS})) p
 WHERE posted_at BETWEEN received_at - INTERVAL 10 MINUTES AND received_at + INTERVAL 10 MINUTES
 GROUP BY window_start

@@ -31,7 +31,9 @@ pairs AS (
     WHERE a.word IN (SELECT line FROM word_lists WHERE list_name IN ('positive', 'negative'))
 )
 SELECT word,
-       row_number() OVER (PARTITION BY word ORDER BY round(similarity, 9) DESC, neighbour)::INT AS place,
+       row_number() OVER (
+           PARTITION BY word ORDER BY round(similarity, 9) DESC, neighbour
+       )::INT AS place,
        neighbour, similarity
 FROM pairs QUALIFY place <= 10
 """
@@ -48,7 +50,9 @@ scores AS (
     FROM questions JOIN known ON word NOT IN (ws[1], ws[2], ws[3])
 )
 SELECT line_no, method,
-       row_number() OVER (PARTITION BY line_no, method ORDER BY round(score, 9) DESC, word)::INT AS place,
+       row_number() OVER (
+           PARTITION BY line_no, method ORDER BY round(score, 9) DESC, word
+       )::INT AS place,
        word, score
 FROM scores QUALIFY place <= 10
 """
@@ -81,7 +85,9 @@ SELECT *, correct / nullif(correct + incorrect, 0) AS accuracy FROM counts
 
 ODD_WORDS = f"""
 WITH known AS MATERIALIZED ({KNOWN_WORDS}),
-entries AS (SELECT * FROM (SELECT line_no, unnest(ws) AS word FROM ({_GROUPS})) JOIN known USING (word)),
+entries AS (
+    SELECT * FROM (SELECT line_no, unnest(ws) AS word FROM ({_GROUPS})) JOIN known USING (word)
+),
 lists AS (SELECT line_no, count(*)::INT AS size, list(u) AS us FROM entries GROUP BY line_no),
 sums AS (SELECT *, [list_sum([w[i] FOR w IN us]) FOR i IN range(1, 33)] AS total FROM lists)
 SELECT line_no, size, word, coalesce({cosine("u", "total")}, 0) AS similarity

@@ -69,6 +69,12 @@ def deal(frame: DataFrame, key: str, count: int) -> DataFrame:
     return frame.repartitionById(min(count, _MOST_PARTITIONS), key)
 
 
+def is_broadcast(frame: DataFrame) -> bool:
+    """Whether the planner finds ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, in the shared folder named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -106,7 +106,9 @@ def read_catalog(spark: SparkSession, feeds: Mapping[str, str]) -> DataFrame:
 
 def read_ratings(spark: SparkSession, path: str, split: str) -> DataFrame:
     """``ratings`` from tab-separated text with a header: user, movie, rating, anything else."""
-    fields = read_delimited(spark, path, "user_id bigint, movie_id bigint, rating double", "\t", True)
+    fields = read_delimited(
+        spark, path, "user_id bigint, movie_id bigint, rating double", "\t", True
+    )
     return in_file_order(fields).withColumn("split", F.lit(split))
 
 
@@ -127,5 +129,7 @@ def read_labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_word_lists(spark: SparkSession, lists: Mapping[str, str]) -> DataFrame:
     """``word_lists`` from ``{list name: path}`` of text with one entry per line."""
-    named = (read_lines(spark, path).withColumn("list_name", F.lit(name)) for name, path in lists.items())
+    named = (
+        read_lines(spark, path).withColumn("list_name", F.lit(name)) for name, path in lists.items()
+    )
     return reduce(DataFrame.union, named)

@@ -26,7 +26,9 @@ def write_word_vectors(vectors: DataFrame, width: int, path: str, vocabulary_pat
     files whose names sort in line order; only the first holds the header.
     """
     spark, order = vectors.sparkSession, [F.desc_nulls_last("frequency"), "word"]
-    values = F.transform(zero_non_finite("vec"), lambda x: F.format_string("%.6f", x.cast("double")))
+    values = F.transform(
+        zero_non_finite("vec"), lambda x: F.format_string("%.6f", x.cast("double"))
+    )
     header = spark.sql("SELECT ? AS header", [f"{vectors.count()} {width}"])
     rows = vectors.unionByName(header, allowMissingColumns=True)
     line = F.coalesce("header", F.concat_ws(" ", "word", values))

@@ -16,10 +16,14 @@ def text_messages(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """A stream of ``(body)``: the values of a topic. Needs Spark's Kafka connector."""
     source = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    return source.option("subscribe", topic).load().select(F.col("value").cast("string").alias("body"))
+    return (
+        source.option("subscribe", topic).load().select(F.col("value").cast("string").alias("body"))
+    )
 
 
-def replay(table: DataFrame, job: StreamJob, order: Column | None = None, batches: int = 3) -> DataFrame:
+def replay(
+    table: DataFrame, job: StreamJob, order: Column | None = None, batches: int = 3
+) -> DataFrame:
     """Feed a stored table to ``job`` as a file stream, and return the job's result.
 
     The rows arrive in ``batches`` deliveries: by the numeric column ``order`` if given, else in
@@ -35,7 +39,9 @@ def replay(table: DataFrame, job: StreamJob, order: Column | None = None, batche
         delivery = sum(((order > cut).cast("int") for cut in cuts or []), F.lit(0))
 
     folder = new_folder(spark, "replay")
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    table.withColumn(
+        "delivery", delivery
+    ).write.partitionBy("delivery").parquet(f"{folder}/waiting")
     files, inbox = hadoop_path(spark, f"{folder}/inbox")
     files.mkdirs(inbox)
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberkit.operators.prices.forecast import (
-    ESTIMATES,
-    forecast,
-    horizon_estimates,
-    merge_samples,
-)
+from emberkit.operators.prices.forecast import ESTIMATES, forecast, horizon_estimates, merge_samples
 from emberkit.operators.prices.windows import usable_windows
 from emberkit.streaming.jobs import StreamJob
 from emberkit.streaming.sinks import BatchTable
@@ -34,7 +29,9 @@ class LiveForecast(StreamJob):
     def _forecast(self, windows: DataFrame, batch_id: int) -> None:
         waiting = self._samples.latest(batch_id).where(~F.col("complete"))
         arrived = horizon_estimates(windows, self._history)
-        self._samples.append(merge_samples(arrived.union(waiting.select(arrived.columns))), batch_id)
+        self._samples.append(
+            merge_samples(arrived.union(waiting.select(arrived.columns))), batch_id
+        )
         completed = self._samples.latest(batch_id + 1).where("complete")
         self._forecasts.append(forecast(completed, self._blends), batch_id)
 

@@ -52,7 +52,9 @@ class SentimentTotals(StreamJob):
 
     def result(self) -> DataFrame:
         totals = [F.zeroifnull(F.max(f"{name}_total")).alias(name) for name in SENTIMENTS]
-        return self.history.latest().agg(*totals).unpivot([], list(SENTIMENTS), "sentiment", "words")
+        return (
+            self.history.latest().agg(*totals).unpivot([], list(SENTIMENTS), "sentiment", "words")
+        )
 
 
 class _WordCounts(UpsertJob):
@@ -71,7 +73,9 @@ class SentimentHistory(_WordCounts):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         start = from_epoch_seconds(floor_seconds("received_at", INTERVAL_SECONDS))
-        pieces = classify_pieces(stream.withColumn("interval_start", start), self._lexicon, self.KEYS)
+        pieces = classify_pieces(
+            stream.withColumn("interval_start", start), self._lexicon, self.KEYS
+        )
         return pieces.groupBy(*self.KEYS).agg(*sentiment_counts())
 
     def result(self) -> DataFrame:
@@ -109,7 +113,9 @@ class SentimentWindows(_WordCounts):
 
     def __init__(self, lexicon: DataFrame, folder: str):
         super().__init__(lexicon, folder)
-        self.set_aside = KeyedTable(self.spark, f"{folder}/set_aside", SCHEMAS["posts"], ["post_id"])
+        self.set_aside = KeyedTable(
+            self.spark, f"{folder}/set_aside", SCHEMAS["posts"], ["post_id"]
+        )
         drift = F.abs(epoch_seconds("posted_at") - epoch_seconds("received_at"))
         self._on_time = F.coalesce(drift <= CLOCK_TOLERANCE_SECONDS, F.lit(False))
 
@@ -123,11 +129,17 @@ class SentimentWindows(_WordCounts):
             .withWatermark("start", f"{delay} seconds")
             .dropDuplicates(["post_id", "start"])
         )
-        counts = classify_pieces(posts, self._lexicon, ["start"]).groupBy("start").agg(*sentiment_counts())
+        counts = (
+            classify_pieces(posts, self._lexicon, ["start"])
+            .groupBy("start")
+            .agg(*sentiment_counts())
+        )
         return counts.withColumn("window_start", from_epoch_seconds(F.unix_seconds("start")))
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        late = self._each_batch(stream.where(~self._on_time), self.set_aside.upsert, "append", "late")
+        late = self._each_batch(
+            stream.where(~self._on_time), self.set_aside.upsert, "append", "late"
+        )
         return [*super().writers(stream), late]
 
 
@@ -141,11 +153,15 @@ class PostLabels(StreamJob):
         self._labels = BatchTable(self.spark, f"{folder}/labels", schema)
 
     def _label(self, posts: DataFrame, batch_id: int) -> None:
-        encoded = encode_words(posts.select("post_id", tokens("body").alias("words")), self._features)
+        encoded = encode_words(
+            posts.select("post_id", tokens("body").alias("words")), self._features
+        )
         self._labels.append(bayes_predictions(encoded, self._model, "post_id"), batch_id)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        new_posts = stream.select("post_id", "body").where(has_token("body")).dropDuplicates(["post_id"])
+        new_posts = (
+            stream.select("post_id", "body").where(has_token("body")).dropDuplicates(["post_id"])
+        )
         return [self._each_batch(new_posts, self._label, "append")] if self._model else []
 
     def result(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from emberkit.runtime import MAX_TASK_ROWS_SETTING, build_session, max_task_rows
+from emberkit.runtime import MAX_TASK_ROWS_SETTING, build_session
 from tests.made_up import write_tables
 from tests.support import Tables
 
@@ -52,17 +52,29 @@ def sample_tables(spark) -> Tables:
 
 
 @pytest.fixture
-def limit_tasks(spark):
-    """Lowers, for one test, the number of rows that a task may hold."""
-    before = max_task_rows(spark)
-    yield lambda rows: spark.conf.set(MAX_TASK_ROWS_SETTING, rows)
-    spark.conf.set(MAX_TASK_ROWS_SETTING, before)
+def settings(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(key: str, value) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def limit_tasks(settings):
+    """Lowers the number of rows that a task may hold."""
+    return lambda rows: settings(MAX_TASK_ROWS_SETTING, rows)
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Stops Spark, for one test, from merging small partitions into one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    yield
-    spark.conf.unset(setting)
+def many_partitions(settings):
+    """Stops Spark from merging small partitions into one."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -60,7 +60,9 @@ def modularity_of(graph: dict, community: dict) -> float:
     return inner / volume.total() - sum((v / volume.total()) ** 2 for v in volume.values())
 
 
-def sequential_communities(weights: dict, attrs: dict, alpha: float) -> dict[int, int]:
+def sequential_communities(
+    weights: dict, attrs: dict, alpha: float, passes: int = 16
+) -> dict[int, int]:
     """Local moves over ``{vertex: {neighbour: weight}}``, with every sum taken afresh."""
     ids = sorted(weights)
     row, count = {vertex: i for i, vertex in enumerate(ids)}, len(ids)
@@ -68,14 +70,16 @@ def sequential_communities(weights: dict, attrs: dict, alpha: float) -> dict[int
     usable = np.array([np.any(attrs.get(vertex)) for vertex in ids], bool)
     units = np.array([unit(attrs[v]) if ok else np.zeros(24) for v, ok in zip(ids, usable)])
     community, arcs = np.arange(count), max(1, degree.sum())
-    for _ in range(16):
+    for _ in range(passes):
         before = community.copy()
         for i, vertex in enumerate(ids):
             links = np.zeros(count)
             for other, weight in weights[vertex].items():
                 links[community[row[other]]] += weight
             sizes = np.bincount(community, minlength=count)
-            gains = alpha * (links - np.bincount(community, degree, count) * degree[i] / arcs) / arcs
+            gains = alpha * (
+                links - np.bincount(community, degree, count) * degree[i] / arcs
+            ) / arcs
             if usable[i]:
                 likeness = np.bincount(community, usable / (2 - units @ units[i]), count)
                 gains += (1 - alpha) * likeness / sizes.clip(1) ** 2

@@ -1,4 +1,4 @@
-"""Small tables for the tests. Everything here is made up, including the deliberately broken rows."""
+"""Small tables for the tests. All of it is made up, including the deliberately broken rows."""
 
 import math
 from datetime import datetime, timedelta
@@ -30,7 +30,15 @@ def ad_bids(random: Random) -> list[tuple]:
     for market, advertiser in product(("north", "south"), range(14)):
         budget = Decimal(random.choice([3, 10, 10, 25, 60]))
         for keyword in random.sample(range(16), 5):
-            rows.append((market, BIG + advertiser, f"term {keyword}", Decimal(random.randint(1, 9)) / 10, budget))
+            rows.append(
+                (
+                    market,
+                    BIG + advertiser,
+                    f"term {keyword}",
+                    Decimal(random.randint(1, 9)) / 10,
+                    budget,
+                )
+            )
             budget = random.choice([None, None, Decimal(99)])
     one = Decimal(1)
     return _numbered(
@@ -86,7 +94,17 @@ def auctions(random: Random) -> list[tuple]:
         closing = opening * (1 + competitive * random.random()) + random.random()
         day = "Holiday" if i > 390 else random.choice(["Mon", "Sat", "Sun", "Fri", None])
         levels = category, random.choice(["US", "GBP", "Mon"])
-        rows.append((*levels, random.randint(1, 40_000), random.randint(-1, 9), day, closing, opening, competitive))
+        rows.append(
+            (
+                *levels,
+                random.randint(1, 40_000),
+                random.randint(-1, 9),
+                day,
+                closing,
+                opening,
+                competitive,
+            )
+        )
     for column, bad in [(2, None), (3, None), (5, NAN), (5, None), (6, INF), (7, -1), (7, None)]:
         rows.insert(random.randrange(300), (*rows[0][:column], bad, *rows[0][column + 1 :]))
     return _numbered([*rows, rows[-1]])
@@ -114,7 +132,11 @@ def media_catalog(random: Random) -> list[tuple]:
         for feed in random.choices(["directors", "actors", "actors"], k=4):
             rows.append((feed, movie, None, f" person:{random.randrange(20)}\tSome Name"))
     rows += [("movies", 1, None, " "), ("movies", 30, None, None), ("movies", None, None, "Lost")]
-    rows += [("directors", 2, None, WIDE_SPACE), ("actors", 99, None, "extra"), ("genres", 3, None, "m3")]
+    rows += [
+        ("directors", 2, None, WIDE_SPACE),
+        ("actors", 99, None, "extra"),
+        ("genres", 3, None, "m3"),
+    ]
     return _numbered([*rows, ("actors", None, None, "nobody")])
 
 
@@ -122,10 +144,16 @@ def ratings(random: Random) -> list[tuple]:
     values = [0.0, 0.5, 1.5, 2.5, 3.0, 3.49, 3.5, 4.0, 4.5, 10.0, 1e300, NAN, -INF, None]
     users, movies = [None, *range(BIG, BIG + 25)], [None, *range(1, 27)]
     rows = [
-        (random.choice(["train"] * 3 + ["test"]), *map(random.choice, (users, movies, values)), None)
+        (
+            random.choice(["train"] * 3 + ["test"]),
+            *map(random.choice, (users, movies, values)),
+            None,
+        )
         for _ in range(600)
     ]
-    return _numbered([*rows, ("test", 1, 1, 4.0, None), ("train", 2, 99, 4.0, None), ("other", 3, 1, 1.0, None)])
+    return _numbered(
+        [*rows, ("test", 1, 1, 4.0, None), ("train", 2, 99, 4.0, None), ("other", 3, 1, 1.0, None)]
+    )
 
 
 def members(random: Random) -> list[tuple]:
@@ -163,20 +191,40 @@ def links(random: Random) -> list[tuple]:
 
 def posts(random: Random) -> list[tuple]:
     rows, now = [], datetime(2024, 3, 1)
-    odd_bodies = [None, "", " ", "a 🙂b", "the the", f"GOOD1{WIDE_SPACE}bad2\tgood3\nÉÉÉ  good4,", "🙂🙂🙂 both"]
+    odd_bodies = [
+        None,
+        "",
+        " ",
+        "a 🙂b",
+        "the the",
+        f"GOOD1{WIDE_SPACE}bad2\tgood3\nÉÉÉ  good4,",
+        "🙂🙂🙂 both",
+    ]
     odd_bodies.append(" ".join(random.choices(PLAIN, k=2300)))
     tags = [None, "The/at-tl Dog/NN ./. a/b/c /x y/ z/N1 w/é", "-- x", ""]
     for i in range(330):
         label = random.choice(["pos", "neg"])
         own, other = (GOOD, BAD) if label == "pos" else (BAD, GOOD)
-        body = " ".join(random.choices(own * 4 + other + PLAIN * 3 + ["the"] * 40 + [f"rare{i}"], k=14))
+        body = " ".join(
+            random.choices(own * 4 + other + PLAIN * 3 + ["the"] * 40 + [f"rare{i}"], k=14)
+        )
         now += timedelta(seconds=random.choice([0, 0.25, 5, 10, 90]))
         drift = random.choice([0, 1, -1, -300, 600, -600, -600.001, 601, -86_400, None])
         posted = None if drift is None else now + timedelta(seconds=drift)
         split = random.choice(["train"] * 5 + ["test"] * 3 + [None])
         body = odd_bodies[i // 20 % len(odd_bodies)] if i % 20 == 0 else body
         label = random.choice([label] * 20 + ["unsure", None])
-        rows.append((random.choice([1, 1, 1, None, i % 9]), now, posted, split, label, body, random.choice(tags)))
+        rows.append(
+            (
+                random.choice([1, 1, 1, None, i % 9]),
+                now,
+                posted,
+                split,
+                label,
+                body,
+                random.choice(tags),
+            )
+        )
     rows = _numbered(rows)
     return rows + rows[::7] + rows[3:4] * 40
 
@@ -228,7 +276,9 @@ def documents(random: Random) -> list[tuple]:
 def write_table(folder: Path, name: str, rows: list[tuple]) -> Path:
     """Write ``rows``, shuffled, as table ``name``; returns ``folder``."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    records = [dict(zip(schema.names, row, strict=True)) for row in Random(1).sample(rows, len(rows))]
+    records = [
+        dict(zip(schema.names, row, strict=True)) for row in Random(1).sample(rows, len(rows))
+    ]
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return folder
 

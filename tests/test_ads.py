@@ -23,7 +23,9 @@ class Markets:
     def __init__(self, tables: Tables):
         book = tables.sql(f"SELECT market, keyword, advertiser_id, bid FROM ({ads_sql.BID_BOOK})")
         self.bidders = grouped(book, 2)
-        stated = tables.sql("SELECT market, advertiser_id, budget FROM ad_bids ORDER BY line_no DESC")
+        stated = tables.sql(
+            "SELECT market, advertiser_id, budget FROM ad_bids ORDER BY line_no DESC"
+        )
         self.budgets = {(m, a): budget or Decimal(0) for m, a, budget in stated if a is not None}
         log = tables.sql("SELECT query_no, market, keyword FROM ad_queries ORDER BY query_no")
         self.log = [(number, market, term and term.strip()) for number, market, term in log]
@@ -38,7 +40,9 @@ class Markets:
                     scaled = float(bid) * (1 - math.exp((budget - remaining) / budget - 1))
                     by_policy = {"greedy": bid, "balance": remaining, "scaled_bid": scaled}
                     scores[advertiser, bid] = by_policy[policy]
-            tied = [offer for offer, score in scores.items() if max(scores.values()) - score <= 1e-12]
+            tied = [
+                offer for offer, score in scores.items() if max(scores.values()) - score <= 1e-12
+            ]
             winner, price = min(tied, default=(None, Decimal("0.0000")))
             if tied:
                 left[market, winner] -= price
@@ -91,7 +95,9 @@ def test_unknown_policy_is_rejected():
 
 
 def test_advertiser_spend(tables, markets):
-    offers = grouped([(m, a, bid) for (m, _), bids in markets.bidders.items() for a, bid in bids], 2)
+    offers = grouped(
+        [(m, a, bid) for (m, _), bids in markets.bidders.items() for a, bid in bids], 2
+    )
     expected = {}
     for policy in POLICIES:
         wins = grouped([(m, a, number, price) for number, m, a, price in markets.serve(policy)], 2)
@@ -137,7 +143,9 @@ def assert_close_to_balance(tables: Tables, markets: Markets) -> None:
             assert all(left[market, a] < bid for a, bid in markets.bidders[market, term])
 
     found = grouped((market, price) for _, market, _, price in sales)
-    for market, prices in grouped((m, price) for _, m, _, price in markets.serve("balance")).items():
+    for market, prices in grouped(
+        (m, price) for _, m, _, price in markets.serve("balance")
+    ).items():
         if len(prices) >= 500:
             assert float(sum(found[market])) == pytest.approx(float(sum(prices)), rel=0.05)
             assert sum(map(bool, found[market])) == pytest.approx(sum(map(bool, prices)), rel=0.05)
@@ -155,9 +163,18 @@ def test_sharded_lots_come_close_to_balance(tables, markets, limit_tasks):
 def test_large_lots_come_close_to_balance(spark, tmp_path):
     random = Random(2)
     bids = [
-        (i, "m", i // 4, f"k{random.randrange(12)}", Decimal(random.randint(1, 9)) / 10, Decimal(30 * i))
+        (
+            i,
+            "m",
+            i // 4,
+            f"k{random.randrange(12)}",
+            Decimal(random.randint(1, 9)) / 10,
+            Decimal(30 * i),
+        )
         for i in range(48)
     ]
-    log = [(i, "m", f"k{random.choice([0, i // 4000, random.randrange(12)])}") for i in range(20_000)]
+    log = [
+        (i, "m", f"k{random.choice([0, i // 4000, random.randrange(12)])}") for i in range(20_000)
+    ]
     tables = Tables(spark, write_table(write_table(tmp_path, "ad_bids", bids), "ad_queries", log))
     assert_close_to_balance(tables, Markets(tables))

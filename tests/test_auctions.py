@@ -29,7 +29,9 @@ class Study:
             f"SELECT auction_no, split = 'train', features, competitive, active "
             f"FROM ({auctions_sql.DUMMY_FEATURES}) JOIN auctions USING (auction_no) ORDER BY 1"
         )
-        self.numbers, self.train, self.x, self.y = (np.array([r[i] for r in rows]) for i in range(4))
+        self.numbers, self.train, self.x, self.y = (
+            np.array([r[i] for r in rows]) for i in range(4)
+        )
         self.names = [*auctions.NUMERIC, *sorted({name for row in rows for name in row[4]})]
         self.scores = [self._score(i) for i in range(len(self.names))]
         self.columns = {
@@ -90,7 +92,9 @@ def test_weights_reach_the_minimum(tables, study):
     for model, columns in study.columns.items():
         weights = {feature: weight for feature, weight, _ in found[model]}
         names = [study.names[i] for i in columns]
-        theta, examples = np.array([weights[n] for n in [*names, "intercept"]]), study.examples(model)
+        theta, examples = np.array(
+            [weights[n] for n in [*names, "intercept"]]
+        ), study.examples(model)
         lowest = logistic_objective(*examples, logistic_optimum(*examples))
         assert logistic_objective(*examples, theta) == pytest.approx(lowest, rel=1e-8)
         strongest = sorted(names, key=lambda name: (-abs(weights[name]), name))
@@ -137,8 +141,12 @@ def descend_over_points(x: np.ndarray, y: np.ndarray) -> tuple:
 
 
 def test_line_fit_equals_descent_over_the_points(tables):
-    points = tables.sql("SELECT open_price, close_price FROM auctions WHERE isfinite(open_price + close_price)")
-    assert_same_rows(tables.run(auctions.line_fit_descent), [descend_over_points(*np.array(points).T)])
+    points = tables.sql(
+        "SELECT open_price, close_price FROM auctions WHERE isfinite(open_price + close_price)"
+    )
+    assert_same_rows(
+        tables.run(auctions.line_fit_descent), [descend_over_points(*np.array(points).T)]
+    )
 
 
 @pytest.mark.parametrize("scale", [0.1, 1e4], ids=["too slow", "overflows"])

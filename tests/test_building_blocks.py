@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 from random import Random
@@ -10,11 +11,11 @@ from emberkit.functions.numbers import stars
 from emberkit.functions.text import WHITE_SPACE, strip, tokens, words
 from emberkit.functions.times import floor_seconds, from_epoch_seconds
 from emberkit.operators.ordering import numbered, running_totals, top_per_group
-from emberkit.operators.skew import split_by_size
+from emberkit.operators.skew import lookup, split_by_size
 from emberkit.operators.tiles import map_tiles
-from emberkit.runtime import Stored, new_folder, small_table
+from emberkit.runtime import MAX_TASK_ROWS_SETTING, Stored, new_folder, small_table
 from emberkit.sources.outputs import Output
-from tests.support import grouped
+from tests.support import assert_same_rows, grouped
 
 # Key "hot" holds two thirds of the rows.
 SKEWED = [(Random(i).choice(["hot", "hot", f"k{i % 7}"]), 3 * i) for i in range(600)]
@@ -39,6 +40,19 @@ def test_top_per_group_is_cut_before_the_shuffle(skewed, capsys):
     assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, skewed, settings, how):
+    rows = skewed.union(small_table(spark, [(None, 1)], "key string, x bigint"))
+    table = small_table(spark, [("hot", 1), ("k1", 2), ("unused", 3)], "key string, y int")
+    expected = rows.join(table, "key", how).collect()
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.enabled", False)
+    settings(MAX_TASK_ROWS_SETTING, 10)
+    found = lookup(rows, table, "key", how).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert max(Counter(row.task for row in found).values()) < 200
+
+
 def test_split_by_size(skewed):
     small, large = split_by_size(skewed, ["key"], 100)
     assert {row.key for row in large.collect()} == {"hot"}
@@ -51,7 +65,9 @@ def test_tiles_stay_small_and_cover_each_pair_once(skewed, limit_tasks):
         return {"height": [len(left)], "width": [len(right)]}
 
     limit_tasks(50)
-    tiles = map_tiles(skewed, skewed, measure, "height int, width int", ids=("x", "x"), side=999, by=["key"])
+    tiles = map_tiles(
+        skewed, skewed, measure, "height int, width int", ids=("x", "x"), side=999, by=["key"]
+    )
     found = grouped(tiles.collect())
     assert max(max(shape) for shape in found["hot"]) < 80
     pairs = {key: sum(height * width for height, width in shapes) for key, shapes in found.items()}

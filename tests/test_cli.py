@@ -61,7 +61,9 @@ def test_query(spark, shell, tables):
 
 
 def test_ad_revenue_follows_the_order_of_the_log(shell):
-    bids = shell.write("bids.csv", ["a,k,b,c", '1,"red, dry",2.0,2', "1,white,1.5,", "2,white,0.25,10"])
+    bids = shell.write(
+        "bids.csv", ["a,k,b,c", '1,"red, dry",2.0,2', "1,white,1.5,", "2,white,0.25,10"]
+    )
     shell.run("ad-revenue", "greedy", bids, shell.write("log.txt", ["white", "red, dry", "white"]))
     assert shell.report("revenue", "policy", "revenue") == [("greedy", "1.75")]
 
@@ -78,7 +80,9 @@ def test_price_forecast(shell):
 
 def test_auction_models(shell):
     rows = [f"Books,US,10,7,Mon,{5 + 20 * (i % 2)},5,{i % 2}" for i in range(20)]
-    shell.run("auction-models", shell.write("auctions.csv", ["a,b,c,d,e,f,g,h", *rows, "Books,US,x"]))
+    shell.run(
+        "auction-models", shell.write("auctions.csv", ["a,b,c,d,e,f,g,h", *rows, "Books,US,x"])
+    )
     assert ("reduced", "8", "1.0") in shell.report("models", "model", "validation_rows", "accuracy")
     assert shell.report("significant_predictors", "feature") == [("close_price",)]
 
@@ -90,7 +94,9 @@ def test_line_fit(shell):
 
 
 def test_artist_commands(spark, shell):
-    plays = shell.write("plays.txt", [f"{user} {artist} 3" for user, artist in product(range(9), range(9))])
+    plays = shell.write(
+        "plays.txt", [f"{user} {artist} 3" for user, artist in product(range(9), range(9))]
+    )
     aliases = shell.write("aliases.txt", ["8\t0"])
     artists = shell.write("artists.txt", [f"{i}\tBand {i}" for i in range(9)])
     shell.run("recommend-artists", plays, aliases, artists, "--count", 20)
@@ -103,7 +109,9 @@ def test_artist_commands(spark, shell):
 def test_predict_stars(shell):
     for name in ("movies", "movie_directors", "movie_actors", "movie_genres"):
         shell.write(f"in/{name}.dat", ["id\tname", "1\tfirst", "2\tsecond"])
-    shell.write("in/train_user_ratings.dat", ["u\tm\tr\tday", "7\t1\t4.5\t1", "8\t1\t5\t1", "8\t2\t2\t1"])
+    shell.write(
+        "in/train_user_ratings.dat", ["u\tm\tr\tday", "7\t1\t4.5\t1", "8\t1\t5\t1", "8\t2\t2\t1"]
+    )
     shell.write("in/test_user_ratings.dat", ["u\tm\tr\tday", "7\t2\t2\t1", "9\t2\t2\t1"])
     shell.run("predict-stars", shell.folder / "in", "--walks", 3, "--length", 8, "--size", 4)
     assert shell.report("confusion", "cases") == [("0",)] * 24 + [("1",)]
@@ -133,10 +141,23 @@ def test_community_commands(shell):
 
 @pytest.mark.parametrize("method", ["words", "pretrained"])
 def test_classify_sentiment(shell, method):
-    for split, (label, word) in product(("train", "test"), {"pos": "queen", "neg": "stone"}.items()):
-        shell.write(f"in/{split}-{label}.txt", [f"the {word} {word} " + "man " * (i % 2) for i in range(12)])
-    shell.run("classify-sentiment", shell.folder / "in", method, "--vectors", shell.write("v.txt", VECTORS))
-    assert shell.report("comparison", "model", "accuracy") == [("bayes", "1.0"), ("logistic", "1.0")]
+    for split, (label, word) in product(
+        ("train", "test"), {"pos": "queen", "neg": "stone"}.items()
+    ):
+        shell.write(
+            f"in/{split}-{label}.txt", [f"the {word} {word} " + "man " * (i % 2) for i in range(12)]
+        )
+    shell.run(
+        "classify-sentiment",
+        shell.folder / "in",
+        method,
+        "--vectors",
+        shell.write("v.txt", VECTORS),
+    )
+    assert shell.report("comparison", "model", "accuracy") == [
+        ("bayes", "1.0"),
+        ("logistic", "1.0"),
+    ]
 
 
 def test_corpus_commands(spark, shell):

@@ -1,15 +1,18 @@
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
+from emberkit.operators.communities import blocks
 from emberkit.operators.communities.influence import influence_curves, spread_influence
+from emberkit.operators.communities.moves import local_moves
 from emberkit.plans import communities, communities_sql
 from emberkit.plans.vector_sql import is_usable
 from emberkit.runtime import small_table
 from emberkit.sources.tables import SCHEMAS
-from tests.graphs import hops_from, modularity_of, read_graphs, sequential_communities
+from tests.graphs import hops_from, read_graphs, sequential_communities
 from tests.neighbours import assert_near_neighbours
 from tests.support import assert_same_rows, grouped, text_of, unit
 
@@ -17,7 +20,10 @@ from tests.support import assert_same_rows, grouped, text_of, unit
 @pytest.fixture(scope="module")
 def friends(tables) -> dict[str, dict[int, set]]:
     links = read_graphs(tables)
-    people = {n: set(ids) for n, ids in grouped(tables.sql("SELECT network, member_id FROM members")).items()}
+    people = {
+        n: set(ids)
+        for n, ids in grouped(tables.sql("SELECT network, member_id FROM members")).items()
+    }
     return {n: {m: links[n].get(m, set()) & ids for m in ids} for n, ids in people.items()}
 
 
@@ -34,7 +40,9 @@ def dorms(tables) -> dict[int, str | None]:
 @pytest.fixture(scope="module")
 def first_levels(friends, attrs) -> dict[tuple, dict[int, int]]:
     return {
-        (alpha, network): sequential_communities({v: dict.fromkeys(graph[v], 1) for v in graph}, attrs, alpha)
+        (alpha, network): sequential_communities(
+            {v: dict.fromkeys(graph[v], 1) for v in graph}, attrs, alpha
+        )
         for network, graph in friends.items()
         for alpha in communities.ALPHAS
     }
@@ -69,7 +77,9 @@ def test_exact_closeness(tables, friends):
         ranking = sorted(graph, key=lambda member: (sum(hops[member]) or np.inf, member))
         for place, member in enumerate(ranking, 1):
             total = sum(hops[member])
-            expected.append((member, network, len(hops[member]) - 1, total, 1 / total if total else None, place))
+            expected.append(
+                (member, network, len(hops[member]) - 1, total, 1 / total if total else None, place)
+            )
     assert_same_rows(tables.run(communities.closeness_centrality), expected)
 
 
@@ -85,17 +95,26 @@ def test_attributed_communities_and_their_files(tables, first_levels, tmp_path):
     assert sorted(text_of(tmp_path / "communities/alpha=0.5")) == sorted(lines)
 
 
-def test_oversize_networks_are_clustered_in_pieces(tables, friends, first_levels, limit_tasks, caplog):
-    network, graph = max(friends.items(), key=lambda item: len(item[1]))
-    limit_tasks(7 * len(graph))
-    rows = tables.run(communities.attributed_communities)
-    assert "in pieces" in caplog.text
-    found = grouped([(row.alpha, row.network, row.member_id, row.community) for row in rows], 2)
-    for key, expected in first_levels.items():
-        assert sorted(member for member, _ in found[key]) == sorted(expected)
-        assert 10 * len(expected) > 7 * len(graph) or dict(found[key]) == expected
-    exact = modularity_of(graph, first_levels[1, network])
-    assert modularity_of(graph, dict(found[1, network])) >= exact - 0.1
+def test_oversize_networks_get_the_same_communities(spark, limit_tasks, monkeypatch):
+    random, ids = Random(0), range(0, 28, 2)
+    attrs = {v: [float(i in (v % 3, 3 + random.randrange(2))) for i in range(24)] for v in ids[1:]}
+    pairs = [pair for pair in combinations(ids, 2) if random.random() < 0.2]
+    vertices = [(str(alpha), v, attrs.get(v), alpha) for alpha in communities.ALPHAS for v in ids]
+    edges = [(str(alpha), *pair, 1) for alpha in communities.ALPHAS for pair in pairs]
+    limit_tasks(60)
+    monkeypatch.setattr(blocks, "BLOCK_SIZE", 7)
+    monkeypatch.setattr(blocks, "SHORTLIST", 1)
+    found = local_moves(
+        small_table(
+            spark, vertices, "network string, vertex bigint, attrs array<double>, alpha double"
+        ),
+        small_table(spark, edges, f"{SCHEMAS['links']}, weight bigint"),
+        max_passes=2,
+    )
+    found = grouped(found.select("network", "vertex", "community").collect())
+    weights = {v: {a + b - v: 1 for a, b in pairs if v in (a, b)} for v in ids}
+    for alpha in communities.ALPHAS:
+        assert dict(found[str(alpha)]) == sequential_communities(weights, attrs, alpha, passes=2)
 
 
 def test_second_level(tables, friends, attrs, first_levels):
@@ -104,7 +123,9 @@ def test_second_level(tables, friends, attrs, first_levels):
         groups = grouped((community, member) for member, community in first.items())
         weights, means = {}, {}
         for name, ids in groups.items():
-            weights[name] = Counter(first[f] for m in ids for f in friends[network][m] if first[f] != name)
+            weights[name] = Counter(
+                first[f] for m in ids for f in friends[network][m] if first[f] != name
+            )
             if usable := [attrs[member] for member in ids if member in attrs]:
                 means[name] = np.mean(usable, axis=0)
         second = sequential_communities(weights, means, alpha)
@@ -125,9 +146,13 @@ def test_kmeans_settles_with_k_clusters(tables, friends, attrs, dorms, limit_tas
         k = max(1, len({dorms[member] for member in graph} - {None}))
         assert len(clusters) == min(k, len(directions))
         assert all(name == min(ids) for name, ids in clusters.items())
-        centres = {name: unit(unit([attrs[m] for m in ids]).mean(axis=0)) for name, ids in clusters.items()}
+        centres = {
+            name: unit(unit([attrs[m] for m in ids]).mean(axis=0)) for name, ids in clusters.items()
+        }
         for row in own:
-            cosines = {name: centre @ unit(attrs[row.member_id]) for name, centre in centres.items()}
+            cosines = {
+                name: centre @ unit(attrs[row.member_id]) for name, centre in centres.items()
+            }
             assert row.similarity == pytest.approx(cosines[row.cluster], abs=1e-9)
             restless += max(cosines.values()) > row.similarity + 1e-6
     assert restless <= 0.01 * len(rows)
@@ -170,7 +195,9 @@ def test_influence_spreads_as_fast_as_tossing_every_coin(spark):
         for run in runs:
             for v in list(run):
                 inside = random.random() < 0.7
-                turned_to = [u for u in (v - 1, v + 1) if (2 * u // size == 2 * v // size) == inside]
+                turned_to = [
+                    u for u in (v - 1, v + 1) if (2 * u // size == 2 * v // size) == inside
+                ]
                 run.update(u for u in turned_to if 0 <= u < size and random.random() < 0.75)
 
 
@@ -178,7 +205,9 @@ def test_influence_comparison(spark, tables, friends, first_levels, tmp_path):
     curves = grouped(sorted(tables.run(communities.influence_comparison, tmp_path)), 2)
     written = spark.read.parquet(f"{tmp_path}/clusterings")
     clusters = grouped(written.select("network", "clustering", "community").collect(), 2)
-    assert set(curves) == {(network, kind) for network in friends for kind in ("graph", "attributes")}
+    assert set(curves) == {
+        (network, kind) for network in friends for kind in ("graph", "attributes")
+    }
     for (network, kind), curve in curves.items():
         timesteps, members, influenced, coverage = zip(*curve)
         size = len(friends[network])

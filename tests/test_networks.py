@@ -5,7 +5,9 @@ from random import Random
 import numpy as np
 import pytest
 
+from emberkit.operators.graph import distances
 from emberkit.operators.graph.edges import has_edge, simple_edges, vertices
+from emberkit.operators.graph.lists import follow_to_end
 from emberkit.operators.graph.walks import RandomWalks
 from emberkit.plans import networks, networks_sql
 from emberkit.runtime import small_table
@@ -29,10 +31,11 @@ def graphs(tables) -> dict:
 
 
 @pytest.fixture(params=["fits a task", "oversize"])
-def either_path(request, graphs, limit_tasks):
+def either_path(request, graphs, limit_tasks, monkeypatch):
     """Runs a test twice: as it is, and with the largest networks too large for a task."""
     if request.param == "oversize":
         limit_tasks(max(sum(map(len, graph.values())) for graph in graphs.values()) // 6)
+        monkeypatch.setattr(distances, "HOPS_BEFORE_JUMPING", 6)
 
 
 def test_simple_graph(tables):
@@ -69,6 +72,17 @@ def test_components(tables, graphs, either_path):
     assert_same_rows(tables.run(networks.connected_components), expected_components(graphs))
 
 
+def test_lists_are_followed_to_their_ends(spark, limit_tasks):
+    ids = Random(0).sample(range(-(10**12), 10**12), 1000)
+    lists = [ids[:900], ids[900:901], ids[901:]]
+    links = [pair for items in lists for pair in pairwise([*items, None])]
+    limit_tasks(200)
+    found = follow_to_end(small_table(spark, links, "item bigint, next bigint")).collect()
+    assert_same_rows(
+        found, [(x, items[-1], len(items) - i) for items in lists for i, x in enumerate(items)]
+    )
+
+
 def expected_flags(graphs: dict) -> list[tuple]:
     return [(n, v, int(is_cut_vertex(graph, v))) for n, graph in graphs.items() for v in graph]
 
@@ -103,7 +117,10 @@ def test_landmark_distances(tables, either_path):
     assert_same_rows(tables.run(networks.landmark_distances), expected_distances(tables))
 
 
-def test_an_oversize_ring_is_crossed_without_a_step_per_hop(spark, tmp_path, limit_tasks):
+def test_an_oversize_ring_is_crossed_without_a_step_per_hop(
+    spark, tmp_path, limit_tasks, monkeypatch
+):
+    monkeypatch.setattr(distances, "HOPS_BEFORE_JUMPING", 2)
     ids = Random(0).sample(range(10**9), 3000)
     links = [("ring", *pair) for pair in pairwise([*ids, ids[1000]])]
     tables = Tables(spark, write_table(tmp_path, "links", links))
@@ -153,8 +170,12 @@ def test_restart_walks_visit_as_often_as_expected(tables, graphs):
 def test_walks_step_evenly_and_restart_by_chance(spark, limit_tasks, task_rows):
     limit_tasks(task_rows)
     ring = [("n", f"{i:02}", f"{(i + 1) % 99:02}") for i in range(99)]
-    links = small_table(spark, [*ring, ("n", "lone", "lone")], "network string, src string, dst string")
-    walks = RandomWalks(vertices(links), simple_edges(links)).walk(range(30), 11, restart=0.2).collect()
+    links = small_table(
+        spark, [*ring, ("n", "lone", "lone")], "network string, src string, dst string"
+    )
+    walks = (
+        RandomWalks(vertices(links), simple_edges(links)).walk(range(30), 11, restart=0.2).collect()
+    )
     assert Counter((walk.path[0] == walk.start, len(walk.path)) for walk in walks) == {
         (True, 11): 2970,
         (True, 1): 30,
@@ -168,14 +189,18 @@ def test_walks_step_evenly_and_restart_by_chance(spark, limit_tasks, task_rows):
     assert shares == pytest.approx({-1: 0.4, 1: 0.4, "restart": 0.2}, abs=0.025)
 
 
-def test_structural_communities_rival_sequential_moves(spark, tables, graphs, either_path, tmp_path):
+def test_structural_communities_rival_sequential_moves(
+    spark, tables, graphs, either_path, tmp_path
+):
     found = grouped(tables.run(networks.large_network_communities, tmp_path))
     report = spark.read.csv(f"{tmp_path}/reports/modularity", header=True, inferSchema=True)
     report = grouped(report.collect())
     for network, graph in graphs.items():
         community = dict(found[network])
         assert community.keys() == graph.keys()
-        assert all(name == min(ids) for name, ids in grouped(p[::-1] for p in found[network]).items())
+        assert all(
+            name == min(ids) for name, ids in grouped(p[::-1] for p in found[network]).items()
+        )
         assert all(community[v] in part for part in components_of(graph) for v in part)
         if sum(map(len, graph.values())) >= 200:
             weights = {vertex: dict.fromkeys(around, 1) for vertex, around in graph.items()}

@@ -14,7 +14,8 @@ def blended(tables) -> tuple[list, list]:
     samples = tables.sql(
         f"""
         SELECT symbol, split, sample_no, list(estimate ORDER BY horizon), arg_max(y, horizon)
-        FROM ({prices_sql.KERNEL_ESTIMATES}) JOIN price_windows USING (symbol, split, horizon, sample_no)
+        FROM ({prices_sql.KERNEL_ESTIMATES})
+        JOIN price_windows USING (symbol, split, horizon, sample_no)
         WHERE horizon IN (90, 180, 360) GROUP BY ALL HAVING count(estimate) = 3
         """
     )
@@ -64,7 +65,9 @@ def test_approximation_stays_close_on_a_long_history(spark, tmp_path, limit_task
     windows = read_table(spark, str(write_table(tmp_path, "price_windows", rows)), "price_windows")
     limit_tasks(1500)
     sides = prices.current_and_history(windows, "test")
-    exact, rough = (sorted(f(*sides).collect()) for f in (kernel_estimates, approximate_kernel_estimates))
+    exact, rough = (
+        sorted(f(*sides).collect()) for f in (kernel_estimates, approximate_kernel_estimates)
+    )
     assert [row[:5] for row in rough] == [row[:5] for row in exact]
     errors = [abs(a.estimate - b.estimate) for a, b in zip(exact, rough)]
     assert 0 < np.quantile(errors, 0.95) <= 0.1 * y[200:].std()

@@ -12,10 +12,8 @@ from emberkit.sources.lines import read_lines, read_word_stream
 
 
 @pytest.fixture
-def small_splits(spark, many_partitions):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def small_splits(settings, many_partitions):
+    settings("spark.sql.files.maxPartitionBytes", 700)
 
 
 def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, small_splits):
@@ -28,7 +26,9 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, small_s
 
 def test_an_unbroken_stream_of_words_is_cut_into_chunks(spark, tmp_path, small_splits):
     stream = [f"w{i}" for i in range(2500)]
-    (tmp_path / "stream.txt").write_text(" " + " ".join(stream).replace("7 ", "7\n").replace("3 ", "3  "))
+    (tmp_path / "stream.txt").write_text(
+        " " + " ".join(stream).replace("7 ", "7\n").replace("3 ", "3  ")
+    )
     chunks = sorted(rechunk(read_word_stream(spark, str(tmp_path))).collect())
     assert [chunk.words for chunk in chunks] == [stream[:1000], stream[1000:2000], stream[2000:]]
 

@@ -59,5 +59,7 @@ def test_neighbours_among_shapeless_vectors_and_many_copies(spark, count):
     vectors = np.random.default_rng(0).normal(size=(count, 16))
     vectors[: count // 3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    found = approximate_neighbours(small_table(spark, rows, "id bigint, v array<double>"), "id", "v")
+    found = approximate_neighbours(
+        small_table(spark, rows, "id bigint, v array<double>"), "id", "v"
+    )
     assert_near_neighbours(found.collect(), dict(rows))
