@@ -165,24 +165,19 @@ def recommend_artists(spark: SparkSession, args: Arguments, output: Output) -> N
     listening.run_recommendations(plays, materialize(catalog), output, args.count)
 
 
+_MOVIE_FEEDS = ("movies", "directors", "actors", "genres")
+
+
 @_command(
-    _option(
-        "folder",
-        help="holds <train|test>_user_ratings.dat, movies.dat "
-        "and movie_<directors|actors|genres>.dat",
-    ),
+    *[_option(split, help="tab-separated ratings with a header") for split in ("train", "test")],
+    *[_option(feed, help="tab-separated with a header: movie, name") for feed in _MOVIE_FEEDS],
     *_settings_options(movies.WalkSettings),
 )
 def predict_stars(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Predict movie ratings by embedding random walks."""
-    credits = {
-        feed: f"{args.folder}/movie_{feed}.dat" for feed in ("directors", "actors", "genres")
-    }
-    catalog = delimited.read_catalog(spark, {"movies": f"{args.folder}/movies.dat", **credits})
-    train, test = (
-        delimited.read_ratings(spark, f"{args.folder}/{split}_user_ratings.dat", split)
-        for split in ("train", "test")
-    )
+    catalog = delimited.read_catalog(spark, {feed: getattr(args, feed) for feed in _MOVIE_FEEDS})
+    train = delimited.read_ratings(spark, args.train, "train")
+    test = delimited.read_ratings(spark, args.test, "test")
     settings = _settings(movies.WalkSettings, args)
     movies.run_star_prediction(materialize(catalog), train, test, settings, output)
 

@@ -10,8 +10,9 @@ STARS = (1, 2, 3, 4, 5)
 
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and the infinities; never null itself."""
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.coalesce(F.abs(value) < math.inf, F.lit(False))
+    value = F.col(value) if isinstance(value, str) else value
+    # Spark orders NaN above infinity, so the upper bound rules out both.
+    return F.coalesce((value > -math.inf) & (value < math.inf), F.lit(False))
 
 
 def stars(rating: Column | str) -> Column:

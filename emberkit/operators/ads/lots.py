@@ -32,7 +32,7 @@ from emberkit.runtime import Stored, materialize, max_task_rows, spread
 
 _LARGEST_LOT = 100_000
 # A lot changes hands up to this many times, so that no bidder is drained by a single lot.
-_TURNS_PER_LOT = 64
+_TURNS_PER_LOT = 8
 _PERIODS = 8
 _LOT = [*KEYWORD, "lot"]
 
@@ -121,11 +121,11 @@ def _sell_across_shards(lots: DataFrame, bids: DataFrame, shards: DataFrame) ->
         refused = checked.frame.where(paid < queries).withColumns(rest).select(lots.columns)
 
 
-def allocate_in_lots(queries: DataFrame, bids: DataFrame, lots_per_keyword: int = 32) -> DataFrame:
+def allocate_in_lots(queries: DataFrame, bids: DataFrame, lots_per_keyword: int = 512) -> DataFrame:
     """``(query_no, market, advertiser_id, price)``, close to the balance policy.
 
     Nobody overspends, and a query stays unserved only if none of its bidders could pay for it
-    at the end. More ``lots_per_keyword`` bring the result closer to the exact one.
+    at the end. The gap to the exact policy falls in proportion as ``lots_per_keyword`` rises.
     """
     terms = search_terms(queries)
     ranked = numbered(terms.dropna(subset="keyword"), ["query_no"], "rank", KEYWORD, size="demand")

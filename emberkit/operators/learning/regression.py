@@ -13,17 +13,18 @@ from emberkit.functions.numbers import is_finite
 from emberkit.functions.vectors import all_finite, dot
 from emberkit.runtime import small_table
 
-# Predictors count as dependent if their correlation matrix has an eigenvalue below this.
+# A predictor is constant if it varies by less than this share of its mean, and predictors are
+# dependent if their correlation matrix has an eigenvalue below it.
 _SINGULAR = 1e-12
 
 
-def _solve(covariances: pa.Array) -> pa.Array:
+def _solve(covariances: pa.Array, means: pa.Array) -> pa.Array:
     """Weights from flattened ``[cov(x, x) | cov(x, y)]`` matrices; NaN where not unique."""
     flat = matrix(covariances)
     width = math.isqrt(flat.shape[1])
     systems = flat.reshape(-1, width, width + 1)
     spreads = np.sqrt(np.einsum("nii->ni", systems[:, :, :width]))
-    scales = 1 / np.where(spreads > 0, spreads, np.inf)
+    scales = 1 / np.where(spreads > _SINGULAR * np.abs(matrix(means)), spreads, np.inf)
     correlations = np.nan_to_num(systems[:, :, :width] * scales[:, :, None] * scales[:, None, :])
     unique = np.linalg.eigvalsh(correlations)[:, 0] > _SINGULAR
     weights = np.full((len(flat), width), np.nan)
@@ -46,7 +47,8 @@ def fit_least_squares(
         F.array(*[F.avg(x) for x in predictors]).alias("means"),
         F.array(*covariances).alias("covariances"),
     )
-    solved = moments.withColumn("solved", F.arrow_udf(_solve, "array<double>")("covariances"))
+    solve = F.arrow_udf(_solve, "array<double>")
+    solved = moments.withColumn("solved", solve("covariances", "means"))
     unique = (F.col("rows") > len(predictors)) & all_finite("solved")
     return solved.withColumn("weights", F.when(unique, F.col("solved"))).select(
         *by, "rows", (F.col("level") - dot("weights", "means")).alias("intercept"), "weights"

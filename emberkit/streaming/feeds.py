@@ -1,12 +1,18 @@
 """Where streams come from: a folder of files, a Kafka topic, or the replay of a stored table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import bucket
-from emberkit.runtime import hadoop_path, new_folder
+from emberkit.runtime import task_count
+from emberkit.sources.parts import finished_parts, new_attempt
 from emberkit.streaming.jobs import StreamJob
 
+_WORTHWHILE_ROWS = 20_000
+
 
 def text_messages(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``(body)``: the lines of the text files that appear in ``folder``."""
@@ -21,35 +27,40 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     )
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams started inside ``count`` partitions; they cannot adapt that later."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def replay(
     table: DataFrame, job: StreamJob, order: Column | None = None, batches: int = 3
 ) -> DataFrame:
     """Feed a stored table to ``job`` as a file stream, and return the job's result.
 
-    The rows arrive in ``batches`` deliveries: by the numeric column ``order`` if given, else in
-    no particular order. The job stops after each delivery and resumes from its checkpoint for
-    the next, which also keeps a delivery of many files together and in its turn.
+    The rows arrive in ``batches`` deliveries: equal ranges of the numeric column ``order`` if
+    given, else in no particular order. The job stops after each delivery and resumes from its
+    checkpoint for the next, which also keeps a delivery of many files together and in its turn.
+    An interrupted replay into the same folder goes on with the deliveries that are missing.
     """
-    spark = table.sparkSession
+    spark, inbox = table.sparkSession, f"{job.folder}/inbox"
     if order is None:
-        delivery = bucket(batches, *table.columns)
+        rows, delivery = table.count(), bucket(batches, *table.columns)
     else:
-        shares = [turn / batches for turn in range(1, batches)]
-        (cuts,) = table.agg(F.percentile_approx(order, shares)).first()
-        delivery = sum(((order > cut).cast("int") for cut in cuts or []), F.lit(0))
-
-    folder = new_folder(spark, "replay")
-    table.withColumn(
-        "delivery", delivery
-    ).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    files, inbox = hadoop_path(spark, f"{folder}/inbox")
-    files.mkdirs(inbox)
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    stream = reader.parquet(f"{folder}/inbox")
-    for turn in range(batches):
-        _, waiting = hadoop_path(spark, f"{folder}/waiting/delivery={turn}")
-        if files.exists(waiting):
-            if not files.rename(waiting, inbox.suffix(f"/{turn}")):
-                raise OSError(f"could not deliver {waiting.toString()}")
-            job.run_available(stream)
+        rows, low, high = table.agg(F.count("*"), F.min(order), F.max(order)).first()
+        cuts = [low + (high - low) * turn // batches for turn in range(1, batches) if rows]
+        delivery = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+
+    delivered = finished_parts(spark, inbox)
+    with _state_partitions(spark, task_count(spark, rows, _WORTHWHILE_ROWS)):
+        for turn in range(batches):
+            if turn not in delivered:
+                table.where(delivery == turn).write.parquet(new_attempt(inbox, turn))
+            reader = spark.readStream.schema(table.schema)
+            job.run_available(reader.parquet(inbox, recursiveFileLookup=True))
     return job.result()

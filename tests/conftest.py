@@ -46,9 +46,10 @@ def tables(spark, pytestconfig, tmp_path_factory) -> Tables:
 
 
 @pytest.fixture(scope="session")
-def sample_tables(spark) -> Tables:
+def sample_tables(spark, pytestconfig) -> Tables:
     """Tables with enough signal in them to judge what a model has learned."""
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    name = pytestconfig.getoption("tables", None) or "sf0.01"
+    return Tables(spark, Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture

@@ -107,13 +107,11 @@ def test_artist_commands(spark, shell):
 
 
 def test_predict_stars(shell):
-    for name in ("movies", "movie_directors", "movie_actors", "movie_genres"):
-        shell.write(f"in/{name}.dat", ["id\tname", "1\tfirst", "2\tsecond"])
-    shell.write(
-        "in/train_user_ratings.dat", ["u\tm\tr\tday", "7\t1\t4.5\t1", "8\t1\t5\t1", "8\t2\t2\t1"]
-    )
-    shell.write("in/test_user_ratings.dat", ["u\tm\tr\tday", "7\t2\t2\t1", "9\t2\t2\t1"])
-    shell.run("predict-stars", shell.folder / "in", "--walks", 3, "--length", 8, "--size", 4)
+    names = shell.write("names.tsv", ["id\tname", "1\tfirst", "2\tsecond"])
+    header = "user\tmovie\trating\tday"
+    train = shell.write("train.tsv", [header, "7\t1\t4.5\t1", "8\t1\t5\t1", "8\t2\t2\t1"])
+    test = shell.write("test.tsv", [header, "7\t2\t2\t1", "9\t2\t2\t1"])
+    shell.run("predict-stars", train, test, *[names] * 4, "--walks", 3, "--length", 8, "--size", 4)
     assert shell.report("confusion", "cases") == [("0",)] * 24 + [("1",)]
 
 
@@ -181,6 +179,6 @@ def test_word_vector_commands(shell):
 
 def test_count_sentiment(shell, caplog):
     shell.write("in/messages.txt", ["up and up", "down"])
-    lists = shell.write("positive.txt", ["up"]), shell.write("negative.txt", ["down"])
+    lists = shell.write("praise", ["up"]), shell.write("blame", ["down"])
     shell.run("count-sentiment", shell.folder / "in", *lists, "--interval", 0.2, "--duration", 1)
     assert "'positive_total': 2, 'negative_total': 1" in caplog.text
