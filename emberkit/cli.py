@@ -117,9 +117,8 @@ def query(spark: SparkSession, args: Arguments, output: Output) -> None:
 )
 def ad_revenue(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Report the revenue and competitive ratio of an ad allocation policy."""
-    bids, queries = (
-        delimited.read_bids(spark, args.bids), delimited.read_query_log(spark, args.queries)
-    )
+    bids = delimited.read_bids(spark, args.bids)
+    queries = delimited.read_query_log(spark, args.queries)
     ads.run_revenue_report(bids, materialize(queries), output, [args.policy])
 
 
@@ -323,13 +322,15 @@ def train_words(spark: SparkSession, args: Arguments, output: Output) -> None:
 )
 def similar_words(spark: SparkSession, args: Arguments, output: Output) -> None:
     """List the words most like some words and least like others."""
-    (vectors, _), given = _known_words(spark, args.vectors), [*args.like, *args.unlike]
+    vectors, _ = _known_words(spark, args.vectors)
+    given = [*args.like, *args.unlike]
     asked = materialize(
         with_vectors(small_table(spark, [(given,)], "words array<string>"), vectors)
     )
     if unknown := [word for word, vec in zip(given, asked.first()["vecs"]) if vec is None]:
         raise ValueError(f"no vector for: {', '.join(unknown)}")
-    like, unlike = range(len(args.like)), range(len(args.like), len(given))
+    like = range(len(args.like))
+    unlike = range(len(args.like), len(given))
     found = most_similar(asked, vectors, like, unlike, args.method, args.count)
     output.report("similar_words", found.drop("words").orderBy("place"))
 

@@ -51,7 +51,8 @@ def tagged_tokens(text: Column | str) -> Column:
     """
 
     def shorten(piece: Column) -> Column:
-        word, tag = F.substring_index(piece, "/", 1), F.substring_index(piece, "/", -1)
+        word = F.substring_index(piece, "/", 1)
+        tag = F.substring_index(piece, "/", -1)
         return F.concat_ws("/", F.lower(word), F.substring(tag, 1, 2))
 
     well_formed = r"\A[^/]*/\p{L}(\p{L}[^/]*)?\z"

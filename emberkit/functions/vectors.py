@@ -45,7 +45,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def norm(vector: Column | str) -> Column:
     """The Euclidean length."""
-    return F.aggregate(vector, F.lit(0.0), lambda length, x: F.hypot(length, x))
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
 def cosine(left: Column | str, right: Column | str) -> Column:

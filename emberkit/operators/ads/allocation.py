@@ -69,7 +69,8 @@ def _serve_in_slices(terms: DataFrame, bids: DataFrame, policy: Policy) -> DataF
     turns = turns.select(*terms.columns, quotient("turn", max_task_rows(spark)).alias("slice"))
     log = Stored(turns, ["slice"], last=F.zeroifnull(F.max("slice")))
     still_open = Stored(bids.join(log.frame.select(*KEYWORD).distinct(), KEYWORD, "semi"))
-    folder, reader = new_folder(spark, "sales"), spark.read.schema(SALES)
+    folder = new_folder(spark, "sales")
+    reader = spark.read.schema(SALES)
     for number in range(log.metrics["last"] + 1):
         arrivals = log.frame.where(F.col("slice") == number).drop("slice")
         arrivals = arrivals.join(still_open.frame.select(*KEYWORD), KEYWORD, "semi")

@@ -107,7 +107,9 @@ def _sell_across_shards(lots: DataFrame, bids: DataFrame, shards: DataFrame) ->
     """Sell period by period, then until nothing is refused; each refusal closes a bid."""
     timed = numbered(lots, ["time"], "turn", ["market"], size="turns")
     timed = timed.withColumn("period", quotient(F.col("turn") * _PERIODS, F.col("turns")))
-    timed, admitted, refused = Stored(timed, ["period"]).frame, [], lots.limit(0)
+    timed = Stored(timed, ["period"]).frame
+    admitted = []
+    refused = lots.limit(0)
     for period in count():
         due = timed.where(F.col("period") == period).select(lots.columns).union(refused)
         checked = _admit(_sell(*_shard(due, bids, shards)), bids)

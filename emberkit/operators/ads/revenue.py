@@ -31,7 +31,8 @@ class _Trials:
         self._bidders = np.bincount(keyword)
         self._first_bid = np.cumsum(self._bidders) - self._bidders
         self.demand = bids["demand"].to_numpy()[self._first_bid]
-        self._bid, self._budget = bids["bid"].to_numpy(), bids["budget"].to_numpy()
+        self._bid = bids["bid"].to_numpy()
+        self._budget = bids["budget"].to_numpy()
         _, first_row, self._advertiser = np.unique(
             bids["advertiser_id"].to_numpy(), return_index=True, return_inverse=True
         )

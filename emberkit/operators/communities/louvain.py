@@ -97,7 +97,8 @@ def _parallel_moves(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
         tie_break = F.when(stays, 1).otherwise(uniform(level, "option")) * 1e-6
         choice = F.max_by("option", gain + tie_break).alias("community")
         chosen = options.groupBy(*VERTEX, "volume", "arcs").agg(choice)
-        before, state = state, Stored(chosen, moved=F.count_if(F.expr("vertex <> community")))
+        before = state
+        state = Stored(chosen, moved=F.count_if(F.expr("vertex <> community")))
         before.discard()
     return state.frame.select(*VERTEX, "community"), state.metrics["moved"]
 

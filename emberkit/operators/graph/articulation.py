@@ -15,16 +15,19 @@ from emberkit.operators.graph.components import component_roots, components
 from emberkit.operators.graph.edges import EDGE, VERTEX, both_directions, induced_subgraph
 from emberkit.operators.graph.forests import preorder, spanning_forest
 from emberkit.operators.graph.packing import pack_components
-from emberkit.operators.skew import split_by_size
-from emberkit.runtime import Stored, materialize, spread
+from emberkit.operators.skew import lookup, split_by_size
+from emberkit.runtime import materialize, spread
 
 
 def _search_depth_first(edges):
     """Hopcroft and Tarjan's test, with an explicit stack so that depth is no limit."""
     ids, src = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
     order, bounds = adjacency(src, len(ids))
-    neighbours, bounds = np.roll(src, len(edges))[order].tolist(), bounds.tolist()
-    depth, low, blocks = [-1] * len(ids), [0] * len(ids), [1] * len(ids)
+    neighbours = np.roll(src, len(edges))[order].tolist()
+    bounds = bounds.tolist()
+    depth = [-1] * len(ids)
+    low = [0] * len(ids)
+    blocks = [1] * len(ids)
     for root in range(len(ids)):
         if depth[root] >= 0:
             continue
@@ -70,11 +73,12 @@ def _subtree_reach(tree: DataFrame, arcs: DataFrame) -> DataFrame:
         .groupBy("level", F.expr("src >> level").alias("block"))
         .agg(*extremes)
     )
-    start, stop = F.expr("((first - 1) >> level) + 1"), F.expr("(last + 1) >> level")
+    start = F.expr("((first - 1) >> level) + 1")
+    stop = F.expr("(last + 1) >> level")
     odd_ends = F.array(F.when(start % 2 == 1, start), F.when(stop % 2 == 1, stop - 1))
     pieces = tree.withColumn("level", level).where(start < stop)
     pieces = pieces.select("first", "level", F.explode(odd_ends).alias("block"))
-    return pieces.join(blocks, ["level", "block"]).groupBy("first").agg(*extremes)
+    return lookup(pieces.dropna(), blocks, ["level", "block"]).groupBy("first").agg(*extremes)
 
 
 def _tarjan_vishkin(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -89,20 +93,16 @@ def _tarjan_vishkin(edges: DataFrame, labels: DataFrame) -> DataFrame:
     reach = _subtree_reach(tree, both_directions(placed.select("src", "dst")))
 
     parents = ranges.toDF("network", "parent", "parent_first", "parent_last")
-    children = materialize(tree.join(parents, ["network", "parent"]).join(reach, "first"))
+    children = materialize(lookup(tree, parents, ["network", "parent"]).join(reach, "first"))
     escapes = (F.col("low") < F.col("parent_first")) | (F.col("high") > F.col("parent_last"))
     upward = F.when(escapes, F.col("parent_first")).otherwise(F.col("first"))
     unrelated = (F.col("dst") > F.col("src_last")) | (F.col("src") > F.col("dst_last"))
-    same_block = (
-        placed.where(unrelated).select(*EDGE).union(children.select("network", "first", upward))
-    )
+    across = placed.where(unrelated).select(*EDGE)
+    same_block = across.union(children.select("network", "first", upward))
 
-    blocks = children.join(
-        component_roots(same_block).toDF("network", "first", "block"), ["network", "first"]
-    )
-    touching = blocks.select(
-        "network", F.explode(F.array("vertex", "parent")).alias("vertex"), "block"
-    )
+    blocks = component_roots(same_block).select("vertex", "root").toDF("first", "block")
+    ends = F.explode(F.array("vertex", "parent")).alias("vertex")
+    touching = children.join(blocks, "first").select("network", ends, "block")
     meeting = touching.groupBy(*VERTEX).agg((F.min("block") < F.max("block")).alias("cuts"))
     return meeting.where("cuts").select(*VERTEX)
 
@@ -121,8 +121,7 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     if giants is None:
         return found
 
-    giants = Stored(giants).frame
-    in_giants = labels.join(
-        giants.select("network", "component").distinct(), ["network", "component"], "semi"
-    )
+    giants = materialize(giants)
+    component = ["network", "component"]
+    in_giants = lookup(labels, giants.select(*component).distinct(), component, "semi")
     return found.unionByName(_tarjan_vishkin(giants.select(*EDGE), in_giants))

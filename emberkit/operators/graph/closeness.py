@@ -28,7 +28,8 @@ def exact_closeness(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         F.col("hops").alias("distance_sum"),
         F.try_divide(F.lit(1), "hops").alias("closeness"),
     )
-    order, largest = [F.desc_nulls_last("closeness"), "vertex"], sources.metrics["largest"]
+    order = [F.desc_nulls_last("closeness"), "vertex"]
+    largest = sources.metrics["largest"]
     return numbered(scored, order, "place", ["network"], start=1, at_most=largest)
 
 

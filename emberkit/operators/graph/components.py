@@ -40,7 +40,8 @@ def _local_roots(edges: pa.Table, level: int) -> pa.Table:
     network_codes = np.tile(networks.indices.to_numpy().astype(np.int64), 2)
     ends, keys = pd.factorize(network_codes * len(ids) + id_codes)
     by_hash = np.argsort(pd.util.hash_array(ids[keys % len(ids)] ^ (level << 40)))
-    network, vertex = keys[by_hash] // len(ids), ids[keys[by_hash] % len(ids)]
+    network = keys[by_hash] // len(ids)
+    vertex = ids[keys[by_hash] % len(ids)]
     root = _lowest_connected(*np.split(np.argsort(by_hash)[ends], 2), len(keys))
     names = networks.dictionary.take(network)
     return pa.table({"network": names, "vertex": vertex, "root": vertex[root]})

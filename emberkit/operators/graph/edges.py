@@ -111,7 +111,8 @@ def graph_sizes(links: DataFrame) -> DataFrame:
     ``rejected`` counts the links that lack an end; they add to no other count but ``links``.
     """
     whole = F.col("src").isNotNull() & F.col("dst").isNotNull()
-    low, high = F.when(whole, F.least("src", "dst")), F.when(whole, F.greatest("src", "dst"))
+    low = F.when(whole, F.least("src", "dst"))
+    high = F.when(whole, F.greatest("src", "dst"))
     pairs = links.groupBy("network", low.alias("low"), high.alias("high")).count()
     ends = pairs.select("*", F.posexplode(F.array("low", "high")).alias("end", "vertex"))
     rows = F.when(F.col("end") == 0, F.col("count"))

@@ -39,7 +39,8 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
         pieces = induced_subgraph(graph.frame, component_roots(picks))
         pieces = pieces.select("network", "src_root", "dst_root", "a", "b").toDF(*EDGE, "a", "b")
         any_one = [F.min_by(name, F.xxhash64("a", "b")).alias(name) for name in ("a", "b")]
-        before, graph = graph, Stored(unordered(without_loops(pieces)).groupBy(*EDGE).agg(*any_one))
+        before = graph
+        graph = Stored(unordered(without_loops(pieces)).groupBy(*EDGE).agg(*any_one))
         before.discard()
     return reduce(DataFrame.union, taken)
 

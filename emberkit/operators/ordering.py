@@ -39,7 +39,8 @@ def _before_span(spans: Stored, amounts: Sequence[Column | str]) -> list[Column]
     if not spans.metrics["last_span"]:
         return [F.lit(0)] * len(amounts)
     sums = spans.frame.groupBy("_span").agg(*map(F.sum, amounts))
-    of_span, starts = {span: totals for span, *totals in sums.collect()}, []
+    of_span = {span: totals for span, *totals in sums.collect()}
+    starts = []
     for i, (_, kind) in enumerate(sums.dtypes[1:]):
         earlier = (of_span[s][i] if s in of_span else 0 for s in range(spans.metrics["last_span"]))
         listed = F.split(F.lit(" ".join(map(str, accumulate(earlier, initial=0)))), " ")
@@ -88,7 +89,8 @@ def numbered(
         )
         placed = spans.frame.join(shifts, [*by, "_span"])
     else:
-        (shift,), total = _before_span(spans, [F.lit(1)]), F.lit(spans.rows).cast("bigint")
+        (shift,) = _before_span(spans, [F.lit(1)])
+        total = F.lit(spans.rows).cast("bigint")
         placed = spans.frame.withColumns({"_shift": shift, "_size": total})
     number = (F.col("_row") + F.col("_shift") + start).alias(name)
     return placed.select(*frame.columns, number, *([F.col("_size").alias(size)] if size else []))

@@ -146,7 +146,8 @@ def approximate_kernel_estimates(
 
 def similar_windows(current: DataFrame, history: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` history windows most correlated with each ``current`` window of one split."""
-    shape, number = F.col("changes").alias("vec"), F.col("sample_no")
+    shape = F.col("changes").alias("vec")
+    number = F.col("sample_no")
     found = candidates(
         current.select(*SERIES, number.alias("query"), shape, F.lit(k).alias("wanted")),
         history.select(*SERIES, F.struct(number, "y").alias("item"), shape),

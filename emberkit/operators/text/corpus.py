@@ -1,5 +1,7 @@
 """Counting, thinning and re-cutting a corpus, as needed before word vectors are learned."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,19 +62,38 @@ def subsample(sentences: DataFrame, vocab: DataFrame, seed: int = 1) -> DataFram
     )
 
 
+def _neighbourhoods(sentences: DataFrame, known: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    """A row per ``known`` word, with in ``others`` the known words at ``offsets`` from it."""
+    placed = sentences.select("sentence_id", F.posexplode("words").alias("position", "word"))
+    in_sentence = Window.partitionBy("sentence_id").orderBy("position")
+    others = F.array(*[F.lead("word", offset).over(in_sentence) for offset in offsets])
+    return lookup(placed, known, "word", "semi").withColumn("others", others)
+
+
+def context_groups(sentences: DataFrame, known: DataFrame, window: int = 5) -> DataFrame:
+    """``(sentence_id, position, centre, context)``: each ``known`` word with those around it.
+
+    ``context`` lists in text order up to ``window`` known words on either side. ``position``
+    counts all the sentence's words, from 0.
+    """
+    offsets = [offset for offset in range(-window, window + 1) if offset]
+    return _neighbourhoods(sentences, known, offsets).select(
+        "sentence_id",
+        "position",
+        F.col("word").alias("centre"),
+        F.array_compact("others").alias("context"),
+    )
+
+
 def context_pairs(sentences: DataFrame, known: DataFrame, window: int = 5) -> DataFrame:
     """``(centre, context, pairs, weight)`` of ``known`` words at most ``window`` places apart.
 
     Other words are removed first. ``weight`` is the expected count when each centre's reach is
     drawn uniformly from 1 to ``window``. Pairs are counted in one order and mirrored afterwards.
     """
-    placed = sentences.select("sentence_id", F.posexplode("words").alias("position", "word"))
-    in_sentence = Window.partitionBy("sentence_id").orderBy("position")
-    following = F.array(*[F.lead("word", gap).over(in_sentence) for gap in range(1, window + 1)])
     pairs = (
-        lookup(placed, known, "word", "semi")
-        .withColumn("following", following)
-        .select("word", F.posexplode("following").alias("between", "other"))
+        _neighbourhoods(sentences, known, range(1, window + 1))
+        .select("word", F.posexplode("others").alias("between", "other"))
         .dropna(subset="other")
         .groupBy(F.least("word", "other").alias("low"), F.greatest("word", "other").alias("high"))
         .agg(F.count("*").alias("count"), F.sum(window - F.col("between")).alias("reaches"))
@@ -94,9 +115,12 @@ def rechunk(sentences: DataFrame, size: int = 1000) -> DataFrame:
     filled = sentences.where(F.size("words") > 0)
     lengths = filled.select("sentence_id", F.size("words").alias("length"))
     ends = running_totals(lengths, ["sentence_id"], end="length")
-    start, end, boundary = F.col("end") - F.col("length"), F.col("end"), F.col("chunk_no") * size
+    start = F.col("end") - F.col("length")
+    end = F.col("end")
+    boundary = F.col("chunk_no") * size
     chunks = F.explode(F.sequence(quotient(start, size), quotient(end - 1, size)))
-    first, stop = F.greatest(start, boundary), F.least(end, boundary + size)
+    first = F.greatest(start, boundary)
+    stop = F.least(end, boundary + size)
     piece = F.slice("words", (first - start + 1).cast("int"), (stop - first).cast("int"))
     return (
         filled.join(ends, "sentence_id")

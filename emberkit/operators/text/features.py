@@ -12,9 +12,8 @@ def remove_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     The other columns must tell the documents apart.
     """
-    keys, marked = (
-        documents.drop("words").columns, stop_words.distinct().withColumn("stop", F.lit(True))
-    )
+    keys = documents.drop("words").columns
+    marked = stop_words.distinct().withColumn("stop", F.lit(True))
     placed = documents.select(*keys, F.posexplode_outer("words").alias("position", "word"))
     kept = collect_in_order("position", F.when(F.col("stop").isNull(), F.col("word")))
     by_document = lookup(placed, marked, "word", "left").groupBy(*keys)

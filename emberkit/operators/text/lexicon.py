@@ -18,9 +18,8 @@ def word_list(lists: DataFrame, *names: str) -> DataFrame:
 def sentiment_lexicon(lists: DataFrame) -> DataFrame:
     """``(word, sentiment)``; a word that is in both lists is positive."""
     listed = lists.where(F.col("list_name").isin(*SENTIMENTS) & (F.col("line") != ""))
-    sentiment = F.when(
-        F.bool_or(F.col("list_name") == "positive"), "positive"
-    ).otherwise("negative")
+    praises = F.bool_or(F.col("list_name") == "positive")
+    sentiment = F.when(praises, "positive").otherwise("negative")
     return listed.groupBy(F.col("line").alias("word")).agg(sentiment.alias("sentiment"))
 
 

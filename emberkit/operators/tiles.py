@@ -28,7 +28,8 @@ def _even_grid(left: DataFrame, right: DataFrame, side: int) -> tuple[int, int]:
     """Block counts for two whole tables: at most ``side`` rows each, and enough for all cores."""
     spark = left.sparkSession
     height, width = together(spark, left.count, right.count)
-    down, across = max(1, math.ceil(height / side)), max(1, math.ceil(width / side))
+    down = max(1, math.ceil(height / side))
+    across = max(1, math.ceil(width / side))
     wanted = min(spark.sparkContext.defaultParallelism, height * width / _WORTHWHILE_PAIRS)
     if _LEFT_COPY_COST * height > width:
         return max(down, math.ceil(wanted / across)), across
@@ -84,10 +85,12 @@ def map_tiles(
     """
     side = min(side, max_task_rows(left.sparkSession))
     if by:
-        tile, sides = [*by, *_AXES], _with_keyed_grid(left, right, by, side, split_right)
+        tile = [*by, *_AXES]
+        sides = _with_keyed_grid(left, right, by, side, split_right)
         rows, columns = (spread(copies, *tile) for copies in _placed(*sides, ids))
     else:
-        tile, (down, across) = ["_tile"], _even_grid(left, right, side)
+        tile = ["_tile"]
+        down, across = _even_grid(left, right, side)
         sides = (
             t.withColumns({"_down": F.lit(down), "_across": F.lit(across)}) for t in (left, right)
         )

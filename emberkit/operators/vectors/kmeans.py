@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.functions.arrays import matrix, sum_rows_by, unit_rows
-from emberkit.functions.vectors import entrywise, unit
+from emberkit.functions.vectors import divided, entrywise, unit
 from emberkit.operators.ordering import numbered
 from emberkit.operators.skew import lookup
 from emberkit.operators.tiles import map_tiles
@@ -77,7 +77,8 @@ def _start(points: DataFrame, by: str, seed: int) -> DataFrame:
         block = block.sort_by("point")
         task, k, step = (block[name][0].as_py() for name in ("task", "k", "tasks"))
         names = np.arange(task, k, step)
-        units, weights = matrix(block["direction"]), block["weight"].to_numpy()
+        units = matrix(block["direction"])
+        weights = block["weight"].to_numpy()
         labels, centres = lloyd(
             units, weights, _spread_starts(units, weights, len(names), seed), 200
         )
@@ -92,8 +93,10 @@ def _start(points: DataFrame, by: str, seed: int) -> DataFrame:
 
 def _compare(points, centres):
     """Each point's closest centre in this tile, and its cosine with its own if that is here."""
-    units, middles = matrix(points["direction"]), unit_rows(matrix(centres["centre"]))
-    names, labels = centres["label"].to_numpy(), points["label"].fill_null(-1).to_numpy()
+    units = matrix(points["direction"])
+    middles = unit_rows(matrix(centres["centre"]))
+    names = centres["label"].to_numpy()
+    labels = points["label"].fill_null(-1).to_numpy()
     closest, closeness = nearest_centres(units, middles)
     own = np.searchsorted(names, labels).clip(max=len(names) - 1)
     fit = pa.array(np.einsum("ij,ij->i", units, middles[own]), mask=names[own] != labels)
@@ -168,8 +171,11 @@ def cosine_kmeans(
     if it has fewer. A cluster is named after its smallest ``key``, and ``similarity`` is the
     row's cosine with the mean of its cluster's unit vectors.
     """
-    direction = F.transform(unit(vector), lambda x: F.rint(x * 1e12) / 1e12 + 0.0)
-    directed = rows.select(by, key, direction.alias("direction"))
+    # Dividing by the largest entry first rules out overflow, and makes multiples exactly equal.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    scaled = rows.select(by, key, divided(vector, largest).alias("scaled"))
+    direction = F.transform(unit("scaled"), lambda x: F.rint(x * 1e12) / 1e12 + 0.0)
+    directed = scaled.select(by, key, direction.alias("direction"))
     points = directed.groupBy(by, "direction").agg(
         F.count("*").alias("weight"), F.min(key).alias("first")
     )

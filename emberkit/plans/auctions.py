@@ -120,7 +120,8 @@ def _weights(
 
 def run_auction_models(auctions: DataFrame, output: Output) -> DataFrame:
     """Fit and compare the three models; reports their weights and the significant predictors."""
-    spark, encoded = auctions.sparkSession, encode_auctions(auctions)
+    spark = auctions.sparkSession
+    encoded = encode_auctions(auctions)
     scores, (variance,), _ = together(
         spark,
         lambda: materialize(chi2_scores(encoded.train, encoded.features)),
@@ -162,7 +163,8 @@ def auction_ordered_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Valid auctions split 60/40 in file order; invalid ones are set aside with a reason."""
-    auctions, output = read_table(spark, data_dir, "auctions"), Output(spark, out_dir)
+    auctions = read_table(spark, data_dir, "auctions")
+    output = Output(spark, out_dir)
     split = _split(auctions)
     together(
         spark,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from emberkit.functions.text import tagged_tokens, words
 from emberkit.operators.text.corpus import (
+    context_groups,
     context_pairs,
     rechunk,
     subsample,
@@ -45,6 +46,13 @@ def context_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return context_pairs(sentences, materialize(word_counts(sentences)))
 
 
+def context_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the posts with the words around it, as bag-of-words learning sees them."""
+    sentences = _sentences(spark, data_dir)
+    groups = context_groups(sentences, materialize(word_counts(sentences)))
+    return groups.withColumnRenamed("sentence_id", "post_id")
+
+
 def word_vector_training(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

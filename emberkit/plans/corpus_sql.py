@@ -31,6 +31,17 @@ FROM reaching a JOIN closed b ON b.post_id = a.post_id AND b.place = a.place + g
 GROUP BY ALL
 """
 
+CONTEXT_GROUPS = f"""
+WITH frequent AS (SELECT * FROM ({_WORDS}) QUALIFY count(*) OVER (PARTITION BY word) >= 5)
+SELECT post_id, (position - 1)::INT AS position, word AS centre,
+       coalesce(list(word) OVER around, []) AS context
+FROM frequent
+WINDOW around AS (
+    PARTITION BY post_id ORDER BY frequent.position
+    ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW
+)
+"""
+
 NUMBERED_SENTENCES = f"""
 WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS position, unnest(parts) AS line

@@ -33,3 +33,13 @@ SELECT network, src AS vertex,
 FROM (SELECT network, src, dst FROM complete UNION SELECT network, dst, src FROM complete)
 GROUP BY network, src
 """
+
+GRAPH_SIZES = """
+WITH complete AS (SELECT * FROM links WHERE src IS NOT NULL AND dst IS NOT NULL),
+ends AS (SELECT network, unnest([src, dst]) AS vertex FROM complete)
+SELECT network, count(*) AS links, count(*) FILTER (src IS NULL OR dst IS NULL) AS rejected,
+       (SELECT count(DISTINCT vertex) FROM ends WHERE ends.network = l.network) AS vertices,
+       count(*) FILTER (src = dst) AS self_loops,
+       count(DISTINCT (least(src, dst), greatest(src, dst))) FILTER (src <> dst) AS edges
+FROM links l GROUP BY network
+"""

@@ -63,7 +63,8 @@ def price_window_validation(
 ) -> DataFrame:
     """Windows counted by status; the usable ones are kept and the others set aside."""
     checked = read_table(spark, data_dir, "price_windows").withColumn("status", window_status())
-    output, is_usable = Output(spark, out_dir), F.col("status") == USABLE
+    output = Output(spark, out_dir)
+    is_usable = F.col("status") == USABLE
     kept, rejected = together(
         spark,
         lambda: output.table("windows", checked.where(is_usable), ["split", "horizon"]),

@@ -82,7 +82,8 @@ def _fit_and_test(
     documents: DataFrame, width: int, fit_bayes: Callable, output: Output
 ) -> DataFrame:
     """Fit Bayes and logistic models, save them, and test the reloaded ones."""
-    spark, fitters = output.spark, {"bayes": fit_bayes, "logistic": fit_logistic}
+    spark = output.spark
+    fitters = {"bayes": fit_bayes, "logistic": fit_logistic}
 
     def verdict(name: str) -> Column | None:
         model, path = fitters[name](
@@ -181,7 +182,8 @@ def sentiment_pretrained_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The same two classifiers, over document vectors learned against pretrained word vectors."""
-    posts, vectors = read_table(spark, data_dir, "posts"), read_known_words(spark, data_dir)
+    posts = read_table(spark, data_dir, "posts")
+    vectors = read_known_words(spark, data_dir)
     return run_pretrained_models(posts, vectors, WORD_VECTOR_WIDTH, Output(spark, out_dir))
 
 

@@ -70,9 +70,11 @@ def stream_post_classification(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Every post labelled as it arrives, by a naive Bayes model that was saved beforehand."""
-    posts, lists = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "word_lists")
+    posts = read_table(spark, data_dir, "posts")
+    lists = read_table(spark, data_dir, "word_lists")
     encoded, features, width = word_features(posts, lists)
-    model, output = fit_word_bayes(encoded, width), Output(spark, out_dir)
+    model = fit_word_bayes(encoded, width)
+    output = Output(spark, out_dir)
     if model is not None:
         model.save(spark, output.path("model"))
         model = BernoulliBayes.load(spark, output.path("model"))

@@ -25,7 +25,8 @@ def write_word_vectors(vectors: DataFrame, width: int, path: str, vocabulary_pat
     Values get six decimals, and those that are not finite become 0. The text is spread over
     files whose names sort in line order; only the first holds the header.
     """
-    spark, order = vectors.sparkSession, [F.desc_nulls_last("frequency"), "word"]
+    spark = vectors.sparkSession
+    order = [F.desc_nulls_last("frequency"), "word"]
     values = F.transform(
         zero_non_finite("vec"), lambda x: F.format_string("%.6f", x.cast("double"))
     )
@@ -51,7 +52,8 @@ def read_word_vectors(
     header's.
     """
     lines = read_lines(spark, path).select("line_no", words("line").alias("fields"))
-    is_header, widths = F.col("line_no") == 0, F.struct(F.size("fields") - 1, "line_no")
+    is_header = F.col("line_no") == 0
+    widths = F.struct(F.size("fields") - 1, "line_no")
     header, *extremes = lines.agg(
         F.max(F.when(is_header, F.col("fields"))),
         F.min(F.when(~is_header, widths)),

@@ -50,7 +50,8 @@ def replay(
     """
     spark, inbox = table.sparkSession, f"{job.folder}/inbox"
     if order is None:
-        rows, delivery = table.count(), bucket(batches, *table.columns)
+        rows = table.count()
+        delivery = bucket(batches, *table.columns)
     else:
         rows, low, high = table.agg(F.count("*"), F.min(order), F.max(order)).first()
         cuts = [low + (high - low) * turn // batches for turn in range(1, batches) if rows]

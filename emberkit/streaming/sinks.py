@@ -20,7 +20,9 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.columns = StructType.fromDDL(schema).names
-        self._spark, self._folder, self._schema = spark, folder, f"{schema}, batch_id bigint"
+        self._spark = spark
+        self._folder = folder
+        self._schema = f"{schema}, batch_id bigint"
 
     def batches(self) -> dict[int, str]:
         """The path of each batch that was written completely."""

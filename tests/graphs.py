@@ -65,7 +65,8 @@ def sequential_communities(
 ) -> dict[int, int]:
     """Local moves over ``{vertex: {neighbour: weight}}``, with every sum taken afresh."""
     ids = sorted(weights)
-    row, count = {vertex: i for i, vertex in enumerate(ids)}, len(ids)
+    row = {vertex: i for i, vertex in enumerate(ids)}
+    count = len(ids)
     degree = np.array([len(weights[vertex]) for vertex in ids])
     usable = np.array([np.any(attrs.get(vertex)) for vertex in ids], bool)
     units = np.array([unit(attrs[v]) if ok else np.zeros(24) for v, ok in zip(ids, usable)])

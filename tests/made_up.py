@@ -16,7 +16,8 @@ from emberkit.sources.tables import SCHEMAS
 
 BIG = 6_000_000_000
 NAN, INF = math.nan, math.inf
-WIDE_SPACE, NO_BREAK = "\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE}"
+WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
+NO_BREAK = "\N{NO-BREAK SPACE}"
 GOOD, BAD, PLAIN = ([f"{stem}{i}" for i in range(15)] for stem in ("good", "bad", "plain"))
 
 
@@ -142,7 +143,8 @@ def media_catalog(random: Random) -> list[tuple]:
 
 def ratings(random: Random) -> list[tuple]:
     values = [0.0, 0.5, 1.5, 2.5, 3.0, 3.49, 3.5, 4.0, 4.5, 10.0, 1e300, NAN, -INF, None]
-    users, movies = [None, *range(BIG, BIG + 25)], [None, *range(1, 27)]
+    users = [None, *range(BIG, BIG + 25)]
+    movies = [None, *range(1, 27)]
     rows = [
         (
             random.choice(["train"] * 3 + ["test"]),

@@ -7,8 +7,11 @@ from tests.support import grouped, unit
 
 def assert_near_neighbours(rows: list[tuple], vectors: dict, recall: float = 0.9) -> None:
     """``rows`` are ``(key, place, neighbour, cosine)``."""
-    index, units = {key: i for i, key in enumerate(vectors)}, unit(list(vectors.values()))
-    lists, count, good = grouped(sorted(rows)), min(10, len(vectors) - 1), 0
+    index = {key: i for i, key in enumerate(vectors)}
+    units = unit(list(vectors.values()))
+    lists = grouped(sorted(rows))
+    count = min(10, len(vectors) - 1)
+    good = 0
     assert lists.keys() == vectors.keys()
     for key, entries in lists.items():
         places, others, cosines = zip(*entries)

@@ -27,7 +27,8 @@ class Tables:
 
     def check(self, query: Callable[..., DataFrame], statement: str, *out_dir: Path) -> list[Row]:
         """Assert that a query returns the columns and rows of a SQL statement."""
-        result, expected = query(self.spark, self.folder, *out_dir), self._duckdb.sql(statement)
+        result = query(self.spark, self.folder, *out_dir)
+        expected = self._duckdb.sql(statement)
         assert result.columns == expected.columns
         rows = result.collect()
         assert_same_rows(rows, expected.fetchall())
@@ -51,7 +52,8 @@ def _sort_key(row: tuple) -> str:
 
 def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple], tolerance=1e-9) -> None:
     """Assert that two sets of rows are equal in any order, with a tolerance for floats."""
-    found, expected = sorted(found, key=_sort_key), sorted(expected, key=_sort_key)
+    found = sorted(found, key=_sort_key)
+    expected = sorted(expected, key=_sort_key)
     for one, other in zip(found, expected):
         assert _close(one, other, tolerance), f"found {one}, expected {other}"
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
@@ -86,7 +88,8 @@ def logistic_objective(features: np.ndarray, labels: np.ndarray, theta: np.ndarr
 def logistic_optimum(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The minimum of :func:`logistic_objective`, by many short steps and checked by its slope."""
     design = np.column_stack([features, np.ones(len(features))])
-    theta, penalty = np.zeros(design.shape[1]), np.diag([1.0] * features.shape[1] + [0.0])
+    theta = np.zeros(design.shape[1])
+    penalty = np.diag([1.0] * features.shape[1] + [0.0])
     for _ in range(80):
         chances = logistic_chances(features, theta)
         slope = design.T @ (chances - labels) + penalty @ theta

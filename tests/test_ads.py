@@ -35,7 +35,8 @@ class Markets:
         for number, market, term in log or self.log:
             scores = {}
             for advertiser, bid in self.bidders[market, term]:
-                remaining, budget = left[market, advertiser], self.budgets[market, advertiser]
+                remaining = left[market, advertiser]
+                budget = self.budgets[market, advertiser]
                 if remaining >= bid:
                     scaled = float(bid) * (1 - math.exp((budget - remaining) / budget - 1))
                     by_policy = {"greedy": bid, "balance": remaining, "scaled_bid": scaled}

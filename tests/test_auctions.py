@@ -151,7 +151,8 @@ def test_line_fit_equals_descent_over_the_points(tables):
 
 @pytest.mark.parametrize("scale", [0.1, 1e4], ids=["too slow", "overflows"])
 def test_line_fit_that_does_not_converge(spark, scale):
-    x, y = scale * np.array([1.0, 2.0, 4.0]), np.array([3.0, 5.0, 8.0])
+    x = scale * np.array([1.0, 2.0, 4.0])
+    y = np.array([3.0, 5.0, 8.0])
     points = small_table(spark, list(zip(x, y)), "x double, y double")
     with np.errstate(over="ignore"):
         expected = descend_over_points(x, y)

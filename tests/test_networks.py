@@ -49,6 +49,10 @@ def test_degree_distribution_is_also_written_as_csv(tables, tmp_path):
     assert len(lines) - lines.count(lines[0]) == len(rows)
 
 
+def test_network_sizes(tables):
+    tables.check(networks.network_sizes, networks_sql.GRAPH_SIZES)
+
+
 def test_power_law_fit(tables):
     tables.check(networks.degree_power_law_fit, networks_sql.POWER_LAW_FIT)
 
@@ -155,7 +159,8 @@ def test_closeness_estimate_copes_with_long_tails(spark, tmp_path):
 def test_restart_walks_visit_as_often_as_expected(tables, graphs):
     found = grouped(tables.run(networks.restart_walk_visits))
     for network, graph in graphs.items():
-        visits, expected = dict(found[network]), Counter(dict.fromkeys(graph, 10))
+        visits = dict(found[network])
+        expected = Counter(dict.fromkeys(graph, 10))
         here = {v: 10 for v in graph if graph[v]}
         for _ in range(39):
             here = {v: 1.5 + 0.85 * sum(here[u] / len(graph[u]) for u in graph[v]) for v in here}

@@ -21,7 +21,9 @@ def blended(tables) -> tuple[list, list]:
     )
     samples, forecasts, report = grouped(samples, 2), [], []
     for (symbol,) in tables.sql("SELECT DISTINCT symbol FROM price_windows"):
-        fitting, test, fit = samples[symbol, "train2"], samples[symbol, "test"], None
+        fitting = samples[symbol, "train2"]
+        test = samples[symbol, "test"]
+        fit = None
         design = np.array([[1, *estimates] for _, estimates, _ in fitting])
         if fitting and np.linalg.matrix_rank(design, tol=1e-9) == 4:
             fit = np.linalg.lstsq(design, [actual for *_, actual in fitting])[0].tolist()
