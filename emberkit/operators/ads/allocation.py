@@ -23,7 +23,7 @@ from emberkit.operators.ads.bids import (
     search_terms,
 )
 from emberkit.operators.ads.policies import POLICIES, Auction, Policy, policy_named
-from emberkit.operators.ordering import numbered
+from emberkit.operators.ordering import numbered, running_totals
 from emberkit.operators.skew import lookup, split_by_size
 from emberkit.runtime import Stored, max_task_rows, new_folder, spread, together
 
@@ -51,23 +51,32 @@ def _serve(terms: DataFrame, bids: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _within_supply(terms: DataFrame, bids: DataFrame) -> DataFrame:
-    """The queries that any policy could possibly sell.
+    """The queries that any policy could possibly sell, with their number of ``bidders``.
 
     Budgets only fall, so once a keyword goes unsold it stays so. Its sales are therefore its
     first queries, and no more of them than its bidders could pay for with all that they have.
     """
-    affordable = F.floor(F.col("remaining") / F.col("bid"))
-    supply = bids.groupBy(*KEYWORD).agg(F.sum(affordable).alias("supply"))
+    affordable = F.sum(F.floor(F.col("remaining") / F.col("bid")))
+    supply = bids.groupBy(*KEYWORD).agg(affordable.alias("supply"), F.count("*").alias("bidders"))
     ranked = numbered(lookup(terms, supply, KEYWORD), ["query_no"], "rank", KEYWORD)
-    return ranked.where(F.col("rank") < F.col("supply")).select(terms.columns)
+    return ranked.where(F.col("rank") < F.col("supply")).select(*terms.columns, "bidders")
+
+
+def _slices(terms: DataFrame, bids: DataFrame) -> DataFrame:
+    """The queries within supply, numbered by ``slice`` so that they and their bids fit a task."""
+    limit = max_task_rows(terms.sparkSession)
+    books = bids.groupBy("market").agg((F.count("*") <= limit).alias("book_fits"))
+    load = F.when(F.col("book_fits"), 1).otherwise(F.col("bidders"))
+    loaded = lookup(_within_supply(terms, bids), books, "market").withColumn("load", load)
+    summed = running_totals(loaded, ["query_no"], ["market"], through="load")
+    number = quotient(F.col("through") - F.col("load"), limit)
+    return summed.select(*terms.columns, number.alias("slice"))
 
 
 def _serve_in_slices(terms: DataFrame, bids: DataFrame, policy: Policy) -> DataFrame:
     """One row per query, for markets of any size."""
     spark = terms.sparkSession
-    turns = numbered(_within_supply(terms, bids), ["query_no"], "turn", by=["market"])
-    turns = turns.select(*terms.columns, quotient("turn", max_task_rows(spark)).alias("slice"))
-    log = Stored(turns, ["slice"], last=F.zeroifnull(F.max("slice")))
+    log = Stored(_slices(terms, bids), ["slice"], last=F.zeroifnull(F.max("slice")))
     still_open = Stored(bids.join(log.frame.select(*KEYWORD).distinct(), KEYWORD, "semi"))
     folder = new_folder(spark, "sales")
     reader = spark.read.schema(SALES)
@@ -80,8 +89,7 @@ def _serve_in_slices(terms: DataFrame, bids: DataFrame, policy: Policy) -> DataF
         before.discard()
         if not still_open.rows:
             break
-    sales = reader.parquet(f"{folder}/*").drop("market")
-    return terms.join(sales, "query_no", "left").select(
+    return terms.join(reader.parquet(f"{folder}/*"), ["query_no", "market"], "left").select(
         "query_no", "market", "advertiser_id", F.zeroifnull("price").cast(MONEY).alias("price")
     )
 
@@ -89,11 +97,12 @@ def _serve_in_slices(terms: DataFrame, bids: DataFrame, policy: Policy) -> DataF
 def allocate(queries: DataFrame, bids: DataFrame, policy: str) -> DataFrame:
     """``(query_no, market, advertiser_id, price)`` for every query, under the named policy.
 
-    ``bids`` are open bids (see ``open_bids``). The winner pays its bid and nobody overspends.
-    A query that nobody can pay for has no advertiser and price 0.
+    ``bids`` are open bids (see ``open_bids``), and are read more than once. The winner pays its
+    bid and nobody overspends. A query that nobody can pay for has no advertiser and price 0.
     """
     rule = policy_named(policy)
-    calm, busy = split_by_size(search_terms(queries), ["market"])
+    load = queries.select("market").union(bids.select("market"))
+    calm, busy = split_by_size(search_terms(queries), ["market"], measure=load)
     served = _serve(calm, bids, rule)
     return served if busy is None else served.unionByName(_serve_in_slices(busy, bids, rule))
 

@@ -4,9 +4,10 @@ The log is reduced to lots: runs of consecutive queries for one keyword. Lots ar
 time order, so the sequential work depends on the number of keywords and not on the length of
 the log, and a join hands the outcome back to the single queries.
 
-A market with more lots and bids than a task may hold is sharded by keyword. Its shards sell one
-period of the log independently. Spark then admits each advertiser's purchases in time order up
-to its budget, brings the budgets up to date, and puts the rest up for sale in the next period.
+A market with more lots and bids than a task may hold is sold in consecutive periods. Outdated
+budgets bias the result, so periods are only sharded by keyword once they are very short. Their
+shards then sell independently; Spark admits each advertiser's purchases in time order up to its
+budget, and puts the rest up for sale again in the next period.
 """
 
 from functools import reduce
@@ -28,32 +29,21 @@ from emberkit.operators.ads.bids import (
 )
 from emberkit.operators.ads.policies import POLICIES, Auction
 from emberkit.operators.ordering import numbered, running_totals
+from emberkit.operators.skew import lookup
 from emberkit.runtime import Stored, materialize, max_task_rows, spread
 
+MOST_PERIODS = 256
+
 _LARGEST_LOT = 100_000
 # A lot changes hands up to this many times, so that no bidder is drained by a single lot.
 _TURNS_PER_LOT = 8
-_PERIODS = 8
 _LOT = [*KEYWORD, "lot"]
 
 
-class _ShardAuction(Auction):
-    """Ranks bidders as if the other shards were spending at the same pace as this one."""
-
-    def __init__(self, bids: pa.Table):
-        columns = (bids[name].to_pylist() for name in ("advertiser_id", "remaining", "share"))
-        self._start = {advertiser: (left, share) for advertiser, left, share in zip(*columns)}
-        super().__init__(bids, POLICIES["balance"])
-
-    def _score(self, advertiser: int, bid: int, budget: int) -> float:
-        start, share = self._start[advertiser]
-        return start - int((start - self._remaining[advertiser]) / share)
-
-
 def _sell_lots(lots, bids):
     """Cut each lot into the runs of queries that its buyers get."""
     lots = lots.sort_by([("time", "ascending"), ("first", "ascending")])
-    auction, runs = _ShardAuction(bids), []
+    auction, runs = Auction(bids, POLICIES["balance"]), []
     columns = (lots[name].to_pylist() for name in ("keyword", "first", "queries"))
     for row, (keyword, first, queries) in enumerate(zip(*columns)):
         end, turn = first + queries, max(1, queries // _TURNS_PER_LOT)
@@ -64,31 +54,20 @@ def _sell_lots(lots, bids):
             runs.append((row, first, sold, advertiser, bid))
             first += sold
     row, *values = (pa.array([run[i] for run in runs], pa.int64()) for i in range(5))
-    kept = lots.select([*_LOT, "time"]).take(row)
+    kept = lots.select([*_LOT, "time", "shard"]).take(row)
     names = [*kept.column_names, "first", "queries", "advertiser_id", "bid"]
     return pa.table([*kept.columns, *values], names=names)
 
 
-def _shard(lots: DataFrame, bids: DataFrame, shards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ``shard`` to both, and to bids the shard's ``share`` of the advertiser's demand."""
-    lots = lots.join(shards, "market").withColumn("shard", bucket(F.col("shards"), "keyword"))
-    demand = lots.groupBy(*KEYWORD, "shard").agg(F.sum("queries").alias("demand"))
-    bids = bids.join(demand, KEYWORD)
-    here = bids.groupBy(*ADVERTISER, "shard").agg(F.sum("demand").alias("here"))
-    overall = here.groupBy(*ADVERTISER).agg(F.sum("here").alias("overall"))
-    shares = here.join(overall, ADVERTISER).select(
-        *ADVERTISER, "shard", (F.col("here") / F.col("overall")).alias("share")
-    )
-    return lots, bids.join(shares, [*ADVERTISER, "shard"])
-
-
 def _sell(lots: DataFrame, bids: DataFrame) -> DataFrame:
+    """The runs that each ``shard`` of ``lots`` sells, as if it had the budgets to itself."""
     key = ["market", "shard"]
-    shards = spread(lots, *key).groupBy(*key).cogroup(in_ticks(bids).groupBy(*key))
+    wanted = in_ticks(lookup(bids, lots.select(*KEYWORD, "shard").distinct(), KEYWORD))
+    shards = spread(lots, *key).groupBy(*key).cogroup(wanted.groupBy(*key))
     return shards.applyInArrow(
         _sell_lots,
-        "market string, keyword string, lot bigint, time bigint, first bigint, queries bigint, "
-        "advertiser_id bigint, bid bigint",
+        "market string, keyword string, lot bigint, time bigint, shard bigint, "
+        "first bigint, queries bigint, advertiser_id bigint, bid bigint",
     )
 
 
@@ -103,24 +82,29 @@ def _admit(runs: DataFrame, bids: DataFrame) -> Stored:
     return Stored(checked, refusals=F.count_if(F.col("paid") < F.col("queries")))
 
 
-def _sell_across_shards(lots: DataFrame, bids: DataFrame, shards: DataFrame) -> DataFrame:
+def _sell_in_periods(lots: DataFrame, bids: DataFrame, loads: DataFrame) -> DataFrame:
     """Sell period by period, then until nothing is refused; each refusal closes a bid."""
-    timed = numbered(lots, ["time"], "turn", ["market"], size="turns")
-    timed = timed.withColumn("period", quotient(F.col("turn") * _PERIODS, F.col("turns")))
-    timed = Stored(timed, ["period"]).frame
+    timed = lookup(numbered(lots, ["time"], "turn", ["market"], size="turns"), loads, "market")
+    periods = F.least("tasks", F.lit(MOST_PERIODS))
+    places = {
+        "shard": bucket(F.ceil(F.col("tasks") / periods), "keyword"),
+        "period": quotient(F.col("turn") * periods, F.col("turns")),
+    }
+    columns = [*lots.columns, "shard"]
+    placed = Stored(timed.withColumns(places), ["period"], last=F.zeroifnull(F.max("period")))
     admitted = []
-    refused = lots.limit(0)
+    refused = placed.frame.select(columns).where(F.lit(False))
     for period in count():
-        due = timed.where(F.col("period") == period).select(lots.columns).union(refused)
-        checked = _admit(_sell(*_shard(due, bids, shards)), bids)
+        due = placed.frame.where(F.col("period") == period).select(columns).union(refused)
+        checked = _admit(_sell(due, bids), bids)
         paid, queries = F.col("paid"), F.col("queries")
         sold = {"queries": paid, "cost": paid * F.col("bid")}
         admitted.append(checked.frame.where(paid > 0).withColumns(sold))
-        if period + 1 >= _PERIODS and not checked.metrics["refusals"]:
+        if period >= placed.metrics["last"] and not checked.metrics["refusals"]:
             return reduce(DataFrame.union, admitted)
         bids = materialize(charge(bids, admitted[-1].withColumn("price", from_ticks("cost"))))
         rest = {"first": F.col("first") + paid, "queries": queries - paid}
-        refused = checked.frame.where(paid < queries).withColumns(rest).select(lots.columns)
+        refused = checked.frame.where(paid < queries).withColumns(rest).select(columns)
 
 
 def allocate_in_lots(queries: DataFrame, bids: DataFrame, lots_per_keyword: int = 512) -> DataFrame:
@@ -143,12 +127,11 @@ def allocate_in_lots(queries: DataFrame, bids: DataFrame, lots_per_keyword: int
 
     load = lots.select("market").unionByName(bids.select("market")).groupBy("market")
     needed = F.ceil(F.count("*") / max_task_rows(queries.sparkSession))
-    shards = Stored(load.agg(needed.alias("shards")), split=F.count_if(F.col("shards") > 1))
-    if shards.metrics["split"]:
-        runs = _sell_across_shards(lots, bids, shards.frame)
+    loads = Stored(load.agg(needed.alias("tasks")), oversize=F.count_if(F.col("tasks") > 1))
+    if loads.metrics["oversize"]:
+        runs = _sell_in_periods(lots, bids, loads.frame)
     else:
-        whole = {"shard": F.lit(0), "share": F.lit(1.0)}
-        runs = _sell(lots.withColumns(whole), bids.withColumns(whole))
+        runs = _sell(lots.withColumn("shard", F.lit(0).cast("bigint")), bids)
 
     runs = runs.select(
         *[F.col(name).alias(f"sold_{name}") for name in _LOT],

@@ -61,9 +61,6 @@ class Auction:
             entry = (-policy.score(bid, left, budget), advertiser, bid, budget)
             heappush(self._heaps[keyword], entry)
 
-    def _score(self, advertiser: int, bid: int, budget: int) -> float:
-        return self._policy.score(bid, self._remaining[advertiser], budget)
-
     def sell(self, keyword: str, most: int = 1) -> tuple[int | None, int, int]:
         """Sell up to ``most`` queries to the best bidder: ``(advertiser, bid, queries sold)``."""
         heap, leaders = self._heaps.get(keyword), []
@@ -71,7 +68,7 @@ class Auction:
             rank, advertiser, bid, budget = entry = heappop(heap)
             if self._remaining[advertiser] < bid:
                 continue
-            current = -self._score(advertiser, bid, budget)
+            current = -self._policy.score(bid, self._remaining[advertiser], budget)
             if current == rank:
                 leaders.append(entry)
             else:

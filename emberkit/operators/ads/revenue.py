@@ -2,7 +2,8 @@
 
 A uniformly random order of a log depends only on how often each keyword occurs. So the log is
 counted once and never copied per trial: tasks draw their orders from the counts, a stretch at a
-time, and advance many trials together as the rows of one array.
+time, and advance many trials together as the rows of one array. Only a market whose bids do not fit
+a task has its log copied, shuffled and allocated like any other.
 """
 
 import zlib
@@ -18,6 +19,7 @@ from emberkit.functions.arrays import concatenated_ranges
 from emberkit.operators.ads.allocation import allocate_each
 from emberkit.operators.ads.bids import KEYWORD, from_ticks, in_ticks, search_terms
 from emberkit.operators.ads.policies import POLICIES, Policy
+from emberkit.operators.skew import lookup, split_by_size
 from emberkit.runtime import max_task_rows, spread
 
 _STRETCH = 16_384
@@ -88,13 +90,9 @@ def _run_trials(bids: pa.Table, policy: Policy, seeds: Sequence[Sequence[int]])
     return market.revenue()
 
 
-def shuffled_revenue(
+def _trials_from_counts(
     queries: DataFrame, bids: DataFrame, policies: Sequence[str], trials: int, seed: int
 ) -> DataFrame:
-    """``(market, policy, trial, revenue)`` with each market's whole log in a random order.
-
-    Every policy sees the same orders. Markets in which nothing can be sold have no rows.
-    """
     demand = search_terms(queries).groupBy(*KEYWORD).agg(F.count("*").alias("demand"))
     wanted = in_ticks(bids).join(demand, KEYWORD).drop("remaining")
     # Busy markets share their trials among more tasks, down to one trial for each.
@@ -120,6 +118,37 @@ def shuffled_revenue(
     return results.withColumn("revenue", from_ticks("revenue"))
 
 
+def _trials_from_copies(
+    queries: DataFrame, bids: DataFrame, policies: Sequence[str], trials: int, seed: int
+) -> DataFrame:
+    """Each trial becomes a market of its own, in which queries arrive in the order of a hash."""
+
+    def per_trial(rows: DataFrame) -> DataFrame:
+        copies = rows.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
+        return copies.withColumn("market", F.concat_ws(":", "trial", "market")).drop("trial")
+
+    logs = per_trial(lookup(queries, bids.select("market").distinct(), "market", "semi"))
+    shuffled = logs.withColumn("query_no", F.xxhash64(F.lit(seed), "market", "query_no"))
+    sales = allocate_each(shuffled, per_trial(bids), policies)
+    trial, market = (F.split("market", ":", 2)[i] for i in (0, 1))
+    by_trial = sales.groupBy(market.alias("market"), "policy", trial.cast("bigint").alias("trial"))
+    return by_trial.agg(F.sum("price").alias("revenue"))
+
+
+def shuffled_revenue(
+    queries: DataFrame, bids: DataFrame, policies: Sequence[str], trials: int, seed: int
+) -> DataFrame:
+    """``(market, policy, trial, revenue)`` with each market's whole log in a random order.
+
+    Markets in which nothing can be sold may have no rows.
+    """
+    small, large = split_by_size(bids, ["market"])
+    found = _trials_from_counts(queries, small, policies, trials, seed)
+    if large is None:
+        return found
+    return found.unionByName(_trials_from_copies(queries, large, policies, trials, seed))
+
+
 def revenue_report(
     queries: DataFrame,
     bids: DataFrame,

@@ -36,14 +36,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
 
 
 def split_by_size(
-    frame: DataFrame, by: Sequence[str], limit: int | None = None
+    frame: DataFrame, by: Sequence[str], limit: int | None = None, measure: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups (None if none).
 
-    ``limit`` defaults to what one task may hold. ``frame`` is read more than once.
+    ``limit`` defaults to what one task may hold. Sizes are counted in ``measure`` if it is given,
+    else in ``frame``, which is read more than once.
     """
     limit = limit or max_task_rows(frame.sparkSession)
-    oversize = frame.groupBy(*by).count().where(F.col("count") > limit).select(*by)
+    sizes = (frame if measure is None else measure).groupBy(*by).count()
+    oversize = sizes.where(F.col("count") > limit).select(*by)
     if oversize.isEmpty():
         return frame, None
     oversize = materialize(oversize)

@@ -50,9 +50,13 @@ def ad_bid_book(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return book
 
 
+def _open_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(open_bids(bid_book(read_table(spark, data_dir, "ad_bids"))))
+
+
 def _allocation(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
-    bids = open_bids(bid_book(read_table(spark, data_dir, "ad_bids")))
-    return allocate(read_table(spark, data_dir, "ad_queries"), bids, policy)
+    queries = read_table(spark, data_dir, "ad_queries")
+    return allocate(queries, _open_bids(spark, data_dir), policy)
 
 
 def ad_greedy_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +76,7 @@ def ad_scaled_bid_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_balance_allocation_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close to the balance policy, for markets too busy to serve one query after another."""
-    bids = materialize(open_bids(bid_book(read_table(spark, data_dir, "ad_bids"))))
-    return allocate_in_lots(read_table(spark, data_dir, "ad_queries"), bids)
+    return allocate_in_lots(read_table(spark, data_dir, "ad_queries"), _open_bids(spark, data_dir))
 
 
 def ad_advertiser_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,13 @@ from random import Random
 
 import pytest
 
+from emberkit.operators.ads import lots
+from emberkit.operators.ads.bids import bid_book, open_bids
 from emberkit.operators.ads.policies import POLICIES, policy_named
+from emberkit.operators.ads.revenue import shuffled_revenue
 from emberkit.plans import ads, ads_sql, streams
+from emberkit.runtime import small_table
+from emberkit.sources.tables import SCHEMAS
 from tests.made_up import write_table
 from tests.support import Tables, assert_same_rows, grouped
 
@@ -129,7 +134,21 @@ def test_revenue_report(tables, markets, limit_tasks):
     assert_same_rows(tables.run(ads.ad_revenue_report), report)
 
 
-def assert_close_to_balance(tables: Tables, markets: Markets) -> None:
+@pytest.mark.parametrize("task_rows", [1_000_000, 3], ids=["from counts", "from copies"])
+def test_trials_draw_all_orders_alike(spark, limit_tasks, task_rows):
+    # The budget pays for one query only, so a trial earns the bid on whichever comes first.
+    bids = [(bid, "m", 1, f"k{bid}", Decimal(bid), Decimal(8)) for bid in (5, 6, 7, 8)]
+    log = small_table(
+        spark, [(1, "m", "k5"), (2, "m", "k5"), (3, "m", "k8")], SCHEMAS["ad_queries"]
+    )
+    opened = open_bids(bid_book(small_table(spark, bids, SCHEMAS["ad_bids"])))
+    limit_tasks(task_rows)
+    trials = shuffled_revenue(log, opened, ["greedy"], trials=600, seed=0).collect()
+    assert Counter(int(row.revenue) for row in trials) == pytest.approx({5: 400, 8: 200}, abs=45)
+
+
+def lawful_sales(tables: Tables, markets: Markets) -> list:
+    """The approximate allocation, checked for overspending and for missed sales."""
     sales = sorted(tables.run(ads.ad_balance_allocation_approx))
     left = dict(markets.budgets)
     for (number, market, term), sale in zip(markets.log, sales, strict=True):
@@ -142,8 +161,11 @@ def assert_close_to_balance(tables: Tables, markets: Markets) -> None:
         if sale.advertiser_id is None:
             assert sale.price == 0
             assert all(left[market, a] < bid for a, bid in markets.bidders[market, term])
+    return sales
+
 
-    found = grouped((market, price) for _, market, _, price in sales)
+def assert_close_to_balance(tables: Tables, markets: Markets) -> None:
+    found = grouped((market, price) for _, market, _, price in lawful_sales(tables, markets))
     for market, prices in grouped(
         (m, price) for _, m, _, price in markets.serve("balance")
     ).items():
@@ -156,11 +178,17 @@ def test_lots_come_close_to_balance(tables, markets):
     assert_close_to_balance(tables, markets)
 
 
-def test_sharded_lots_come_close_to_balance(tables, markets, limit_tasks):
+def test_lots_of_oversize_markets_come_close_to_balance(tables, markets, limit_tasks):
     limit_tasks(100)
     assert_close_to_balance(tables, markets)
 
 
+def test_shards_that_share_budgets_do_not_overspend(tables, markets, limit_tasks, monkeypatch):
+    limit_tasks(100)
+    monkeypatch.setattr(lots, "MOST_PERIODS", 1)
+    lawful_sales(tables, markets)
+
+
 def test_large_lots_come_close_to_balance(spark, tmp_path):
     random = Random(2)
     bids = [
