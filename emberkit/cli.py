@@ -89,9 +89,8 @@ def table_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``emberkit.plans`` that takes a session and a folder of tables."""
     found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(
-            importlib.import_module(module.name), inspect.isfunction
-        ):
+        functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in functions:
             takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
             if takes_folder and function.__module__ == module.name and not name.startswith("_"):
                 found[name] = function

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import uniform
 from emberkit.operators.graph.edges import VERTEX, both_directions, induced_subgraph
-from emberkit.runtime import Stored, materialize
+from emberkit.operators.skew import lookup
+from emberkit.runtime import Stored, is_broadcast, materialize
 
 TIMESTEPS = 16
 INSIDE_CHANCE = 0.7
@@ -42,7 +43,8 @@ def _hop(reached: DataFrame, arcs: DataFrame) -> DataFrame:
     arrival = F.when(stays, F.col("timestep")).otherwise(F.col("timestep") + wait)
     source = F.when(stays, F.col("source")).otherwise(F.col("vertex"))
     unchanged = F.min(arrival).eqNullSafe(F.min(F.when(stays, F.col("timestep"))))
-    offers = reached.join(arcs, VERTEX).where(stays | (F.col("fresh") & (later != 0)))
+    pairs = reached.join(arcs, VERTEX) if is_broadcast(arcs) else lookup(arcs, reached, VERTEX)
+    offers = pairs.where(stays | (F.col("fresh") & (later != 0)))
     merged = offers.groupBy("network", "dst").agg(
         F.min(arrival), F.min_by(source, arrival + uniform(0, source) / 2), ~unchanged
     )

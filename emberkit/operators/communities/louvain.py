@@ -79,17 +79,15 @@ def _parallel_moves(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
         may_move = bucket(2, "src", F.lit(level), F.lit(turn // 2)) == turn % 2
         totals = state.frame.groupBy("network", "community").agg(F.sum("volume").alias("total"))
         placed = lookup(state.frame, totals, ["network", "community"])
-        reached = (
-            without_loops(arcs).where(may_move).join(at_end(placed, "dst"), ["network", "dst"])
+        reached = lookup(
+            without_loops(arcs).where(may_move), at_end(placed, "dst"), ["network", "dst"]
         )
         offers = reached.select("network", "src", "dst_community", "dst_total", "weight")
         staying = placed.select(*VERTEX, "community", "total", F.lit(0).alias("links"))
-        options = (
-            staying.union(offers)
-            .groupBy(*VERTEX, F.col("community").alias("option"), "total")
-            .agg(F.sum("links").alias("links"))
-            .join(state.frame, VERTEX)
+        by_option = staying.union(offers).groupBy(
+            *VERTEX, F.col("community").alias("option"), "total"
         )
+        options = lookup(by_option.agg(F.sum("links").alias("links")), state.frame, VERTEX)
         stays = F.col("option") == F.col("community")
         others = F.col("total") - F.when(stays, F.col("volume")).otherwise(0)
         gain = F.col("links") - others * (F.col("volume") / F.col("arcs"))

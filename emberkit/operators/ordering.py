@@ -43,6 +43,7 @@ def _before_span(spans: Stored, amounts: Sequence[Column | str]) -> list[Column]
     starts = []
     for i, (_, kind) in enumerate(sums.dtypes[1:]):
         earlier = (of_span[s][i] if s in of_span else 0 for s in range(spans.metrics["last_span"]))
+        # Sent as one text, since a list literal costs a call to the JVM for each entry.
         listed = F.split(F.lit(" ".join(map(str, accumulate(earlier, initial=0)))), " ")
         starts.append(listed.cast(f"array<{kind}>")[F.col("_span")])
     return starts

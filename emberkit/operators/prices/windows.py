@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberkit.functions.numbers import is_finite, quotient
 from emberkit.functions.vectors import all_finite
 from emberkit.operators.ordering import collect_in_order, numbered
+from emberkit.operators.skew import number_copies
 
 HISTORY, FITTING, TEST = "train1", "train2", "test"
 HORIZONS = (90, 180, 360)
@@ -42,7 +43,8 @@ def sliding_windows(points: DataFrame, order: Sequence[str], length: int) -> Dat
     very long series is spread over the cluster.
     """
     block = max(_WINDOWS_PER_BLOCK, length)
-    placed = numbered(points, order, "index", ["series"])
+    # Numbering the copies of a point lets the sort cut a long run of them apart.
+    placed = numbered(number_copies(points, "copy"), [*order, "copy"], "index", ["series"])
     # Block b holds the windows that start at its indexes, and so needs `length` points beyond.
     earliest = quotient(F.greatest(F.col("index") - length, F.lit(0)), block)
     blocks = (

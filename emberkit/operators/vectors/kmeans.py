@@ -180,7 +180,7 @@ def cosine_kmeans(
         F.count("*").alias("weight"), F.min(key).alias("first")
     )
     shuffled = [F.xxhash64(F.lit(seed), "first"), "first"]
-    points = numbered(points, shuffled, "point", [by], size="points").join(sizes, by)
+    points = lookup(numbered(points, shuffled, "point", [by], size="points"), sizes, by)
     points = points.withColumn("k", F.least(F.greatest("k", F.lit(1)), "points"))
 
     started = points.join(_start(points, by, seed), [by, "point"], "left")

@@ -86,9 +86,8 @@ def _fit_and_test(
     fitters = {"bayes": fit_bayes, "logistic": fit_logistic}
 
     def verdict(name: str) -> Column | None:
-        model, path = fitters[name](
-            _examples(documents, "train"), width
-        ), output.path(f"models/{name}")
+        model = fitters[name](_examples(documents, "train"), width)
+        path = output.path(f"models/{name}")
         if model is None:
             return None
         model.save(spark, path)

@@ -28,9 +28,11 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def _each_batch(
-        self, rows: DataFrame, handle: Callable[
-            [DataFrame, int], None
-        ], mode: str, name: str = "main"
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str,
+        name: str = "main",
     ) -> DataStreamWriter:
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")

@@ -78,9 +78,8 @@ def sequential_communities(
             for other, weight in weights[vertex].items():
                 links[community[row[other]]] += weight
             sizes = np.bincount(community, minlength=count)
-            gains = alpha * (
-                links - np.bincount(community, degree, count) * degree[i] / arcs
-            ) / arcs
+            expected = np.bincount(community, degree, count) * degree[i] / arcs
+            gains = alpha * (links - expected) / arcs
             if usable[i]:
                 likeness = np.bincount(community, usable / (2 - units @ units[i]), count)
                 gains += (1 - alpha) * likeness / sizes.clip(1) ** 2

@@ -92,9 +92,8 @@ def test_weights_reach_the_minimum(tables, study):
     for model, columns in study.columns.items():
         weights = {feature: weight for feature, weight, _ in found[model]}
         names = [study.names[i] for i in columns]
-        theta, examples = np.array(
-            [weights[n] for n in [*names, "intercept"]]
-        ), study.examples(model)
+        theta = np.array([weights[name] for name in [*names, "intercept"]])
+        examples = study.examples(model)
         lowest = logistic_objective(*examples, logistic_optimum(*examples))
         assert logistic_objective(*examples, theta) == pytest.approx(lowest, rel=1e-8)
         strongest = sorted(names, key=lambda name: (-abs(weights[name]), name))
