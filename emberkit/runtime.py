@@ -51,14 +51,18 @@ def task_count(spark: SparkSession, rows: int, worthwhile: int = 100_000) -> int
     return max(1, busy, math.ceil(rows / max_task_rows(spark)))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
     """Partition by ``keys`` over the whole cluster, ahead of work that is heavy for its size.
 
     Adaptive execution merges partitions by bytes alone, which would put such work on few cores.
+    If the work is known to cover ``rows`` rows, it gets no more partitions than they are worth.
     """
     spark = frame.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, spark.sparkContext.defaultParallelism)
+    if rows is not None:
+        partitions = min(partitions, task_count(spark, rows))
+    return frame.repartition(partitions, *keys)
 
 
 def deal(frame: DataFrame, key: str, count: int) -> DataFrame:
