@@ -21,7 +21,7 @@ from emberkit.operators.skew import lookup
 from emberkit.runtime import Stored, max_task_rows, task_count
 
 
-def _lowest_connected(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
     """For each number below ``count``, the lowest number that the pairs connect it to."""
     root = np.arange(count)
     while len(src):
@@ -42,7 +42,7 @@ def _local_roots(edges: pa.Table, level: int) -> pa.Table:
     by_hash = np.argsort(pd.util.hash_array(ids[keys % len(ids)] ^ (level << 40)))
     network = keys[by_hash] // len(ids)
     vertex = ids[keys[by_hash] % len(ids)]
-    root = _lowest_connected(*np.split(np.argsort(by_hash)[ends], 2), len(keys))
+    root = lowest_connected(*np.split(np.argsort(by_hash)[ends], 2), len(keys))
     names = networks.dictionary.take(network)
     return pa.table({"network": names, "vertex": vertex, "root": vertex[root]})
 
