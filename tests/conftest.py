@@ -55,6 +55,12 @@ def sample_tables(spark, pytestconfig) -> Tables:
     return Tables(spark, Path(os.environ["TEST_DATA_DIR"], name))
 
 
+@pytest.fixture(scope="session")
+def large_tables(spark) -> Tables:
+    """Tables large enough for the quality bars that need many examples."""
+    return Tables(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
