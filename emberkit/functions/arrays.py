@@ -5,6 +5,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The five primes of XXH64.
+_PRIMES = np.array(
+    [
+        0x9E3779B185EBCA87,
+        0xC2B2AE3D27D4EB4F,
+        0x165667B19E3779F9,
+        0x85EBCA77C2B2AE63,
+        0x27D4EB2F165667C5,
+    ],
+    np.uint64,
+)
+
 
 def matrix(vectors: pa.ChunkedArray | pa.Array, dtype: type = np.float64) -> np.ndarray:
     """A column of equally long lists as a writable matrix with one row per list."""
@@ -36,6 +48,23 @@ def random_bits(seeds: pa.Array, count: int) -> np.ndarray:
     return pd.util.hash_array(counters.ravel()).reshape(counters.shape)
 
 
+def hash_longs(*values: np.ndarray | int) -> np.ndarray:
+    """Spark's ``xxhash64`` of 64-bit integers, so that a task draws exactly as a column does."""
+
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return bits << by | bits >> 64 - by
+
+    p1, p2, p3, p4, p5 = _PRIMES
+    state = np.array([42], np.uint64)
+    for value in values:
+        lane = np.atleast_1d(np.asarray(value, np.int64)).view(np.uint64)
+        state = rotated((state + p5 + 8) ^ rotated(lane * p2, 31) * p1, 27) * p1 + p4
+        state = (state ^ state >> 33) * p2
+        state = (state ^ state >> 29) * p3
+        state ^= state >> 32
+    return state.view(np.int64)
+
+
 def unit_rows(rows: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1, without overflow; rows of zeros stay as they are."""
     largest = np.abs(rows).max(axis=1, keepdims=True, initial=0)

@@ -29,6 +29,12 @@ def uniform(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
+def long_hash(*values: Column | str | int) -> Column:
+    """A 64-bit hash of non-null whole numbers, which tasks can repeat with ``hash_longs``."""
+    columns = (F.col(value) if isinstance(value, str) else F.lit(value) for value in values)
+    return F.xxhash64(*(column.cast("bigint") for column in columns))
+
+
 def bucket(buckets: Column | int, *keys: Column | str) -> Column:
     """A number below ``buckets``, spread evenly and fixed by ``keys``."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))

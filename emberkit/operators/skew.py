@@ -35,20 +35,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def oversize_groups(
+    rows: DataFrame, by: Sequence[str], limit: int | None = None
+) -> DataFrame | None:
+    """The keys with more than ``limit`` rows, by default what a task may hold; None if none."""
+    limit = limit or max_task_rows(rows.sparkSession)
+    oversize = rows.groupBy(*by).count().where(F.col("count") > limit).select(*by)
+    return None if oversize.isEmpty() else materialize(oversize)
+
+
 def split_by_size(
     frame: DataFrame, by: Sequence[str], limit: int | None = None, measure: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and those of larger groups (None if none).
+    """The rows outside :func:`oversize_groups`, and those inside them (None if none).
 
-    ``limit`` defaults to what one task may hold. Sizes are counted in ``measure`` if it is given,
-    else in ``frame``, which is read more than once.
+    Sizes are counted in ``measure`` if it is given, else in ``frame``, which is read twice.
     """
-    limit = limit or max_task_rows(frame.sparkSession)
-    sizes = (frame if measure is None else measure).groupBy(*by).count()
-    oversize = sizes.where(F.col("count") > limit).select(*by)
-    if oversize.isEmpty():
+    oversize = oversize_groups(frame if measure is None else measure, by, limit)
+    if oversize is None:
         return frame, None
-    oversize = materialize(oversize)
     return frame.join(oversize, list(by), "anti"), frame.join(oversize, list(by), "semi")
 
 

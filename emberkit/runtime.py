@@ -3,8 +3,9 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +18,15 @@ from pyspark.sql.types import StructType
 MAX_TASK_ROWS_SETTING = "spark.emberkit.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 1_000_000
 _MOST_PARTITIONS = 100_000
+_SCRATCH_PROPERTY = "emberkit.scratch"
+
+# State that grows with a stream belongs on disk, and not on the executors' heap.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -27,6 +37,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STREAM_DEFAULTS,
 }
 
 
@@ -97,6 +108,29 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path for intermediate data, which lasts as long as the enclosing :func:`scratch`."""
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    return f"{scope}/{label}-{uuid.uuid4().hex}" if scope else new_folder(spark, label)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables made inside in one new folder, and free it at the end.
+
+    Write or collect results before leaving. Threads and streams started inside belong to it.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        files, path = hadoop_path(spark, folder)
+        files.delete(path, True)
+
+
 class Stored:
     """An intermediate result, written as a table to the shared folder.
 
@@ -107,7 +141,7 @@ class Stored:
 
     def __init__(self, frame: DataFrame, partition_by: Sequence[str] = (), **metrics: Column):
         spark = frame.sparkSession
-        self._path = new_folder(spark, "table")
+        self._path = scratch_folder(spark, "table")
         seen = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
         observed = frame.observe(seen, F.count("*").alias("rows"), *named)

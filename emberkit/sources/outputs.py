@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberkit.runtime import new_folder
+from emberkit.runtime import hadoop_path, new_folder
 
 log = logging.getLogger("emberkit")
 
@@ -26,6 +26,11 @@ class Output:
         """The path of output ``name``."""
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether output ``name`` was written to its end, by this run or an earlier one."""
+        files, marker = hadoop_path(self.spark, f"{self.path(name)}/_SUCCESS")
+        return files.exists(marker)
+
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return a reader of it."""
         frame.write.partitionBy(*partition_by).parquet(self.path(name))

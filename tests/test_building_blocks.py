@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from emberkit.functions.numbers import stars
+from emberkit.functions.arrays import hash_longs
+from emberkit.functions.numbers import long_hash, stars
 from emberkit.functions.text import WHITE_SPACE, strip, tokens, words
 from emberkit.functions.times import floor_seconds, from_epoch_seconds
 from emberkit.operators.ordering import numbered, running_totals, top_per_group
@@ -111,3 +112,10 @@ def test_intervals_start_on_whole_steps_also_before_1970(spark):
     moment = spark.sql("SELECT TIMESTAMP_NTZ '1969-12-31 23:59:49.999999' AS t")
     (start,) = moment.select(from_epoch_seconds(floor_seconds("t", 10))).first()
     assert start.isoformat() == "1969-12-31T23:59:40"
+
+
+def test_tasks_hash_whole_numbers_as_columns_do(spark):
+    numbers = [0, 1, -1, 2**63 - 1, -(2**63), 123_456_789]
+    table = small_table(spark, [(number,) for number in numbers], "n bigint")
+    hashed = dict(table.select("n", long_hash(7, "n")).collect())
+    assert hashed == dict(zip(numbers, hash_longs(7, numbers)))
