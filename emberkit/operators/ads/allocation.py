@@ -1,95 +1,48 @@
 """Exact allocation of a query log, in arrival order.
 
 Every sale changes who wins the next query of its market, so markets run side by side and each
-market runs in order. Of a market too busy for one task, Spark first sets aside the queries that
-its budgets could never pay for, so the sequential work is bounded by the money and not by the
-log. The rest is served in slices, with the open bids stored from one slice to the next.
+market runs in order. A market too busy for one task gets the same result in slices.
 """
 
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberkit.functions.numbers import quotient
-from emberkit.operators.ads.bids import (
-    ADVERTISER,
-    KEYWORD,
-    MONEY,
-    charge,
-    from_ticks,
-    in_ticks,
-    search_terms,
-)
-from emberkit.operators.ads.policies import POLICIES, Auction, Policy, policy_named
-from emberkit.operators.ordering import numbered, running_totals
-from emberkit.operators.skew import lookup, split_by_size
-from emberkit.runtime import Stored, max_task_rows, new_folder, spread, together
+from emberkit.operators.ads.auction import UNSOLD, Book, sell_in_order
+from emberkit.operators.ads.bids import ADVERTISER, MONEY, from_ticks, in_ticks, search_terms
+from emberkit.operators.ads.policies import POLICIES, Policy, policy_named
+from emberkit.operators.ads.slices import sell_in_slices, within_supply
+from emberkit.operators.skew import oversize_groups
+from emberkit.runtime import spread, together
 
 SALES = f"query_no bigint, market string, advertiser_id bigint, price {MONEY}"
 
 
-def _serve(terms: DataFrame, bids: DataFrame, policy: Policy) -> DataFrame:
-    """One row per query, for markets whose ``terms`` fit a task."""
+def _serve(terms: DataFrame, bids: DataFrame, key: list[str], policy: Policy) -> DataFrame:
+    """One row per query; the ``terms`` and ``bids`` of each ``key`` must fit a task."""
 
     def serve_market(log, market_bids):
-        log = log.sort_by("query_no")
-        auction = Auction(market_bids, policy)
-        sales = [auction.sell(keyword) for keyword in log["keyword"].to_pylist()]
-        winners = pa.array([sale[0] for sale in sales], pa.int64())
-        prices = pa.array([sale[1] for sale in sales], pa.int64())
-        served = log.select(["query_no", "market"]).append_column("advertiser_id", winners)
-        return served.append_column("price", prices)
-
-    asked_for = in_ticks(bids.join(terms.select(*KEYWORD).distinct(), KEYWORD, "semi"))
-    markets = spread(terms, "market").groupBy("market").cogroup(asked_for.groupBy("market"))
+        log, book = log.sort_by("query_no"), Book(market_bids)
+        keywords = book.numbers(log["keyword"])
+        winners = np.full(len(log), UNSOLD)
+        winners[keywords >= 0] = sell_in_order(book, keywords[keywords >= 0], policy)
+        won = book.bids.select(["advertiser_id", "bid"]).take(pa.array(winners, mask=winners < 0))
+        columns = [log["query_no"], log["market"], won["advertiser_id"], won["bid"].fill_null(0)]
+        return pa.table(columns, ["query_no", "market", "advertiser_id", "price"])
+
+    markets = spread(terms, *key).groupBy(*key).cogroup(in_ticks(bids).groupBy(*key))
     served = markets.applyInArrow(
         serve_market, "query_no bigint, market string, advertiser_id bigint, price bigint"
     )
     return served.withColumn("price", from_ticks("price").cast(MONEY))
 
 
-def _within_supply(terms: DataFrame, bids: DataFrame) -> DataFrame:
-    """The queries that any policy could possibly sell, with their number of ``bidders``.
-
-    Budgets only fall, so once a keyword goes unsold it stays so. Its sales are therefore its
-    first queries, and no more of them than its bidders could pay for with all that they have.
-    """
-    affordable = F.sum(F.floor(F.col("remaining") / F.col("bid")))
-    supply = bids.groupBy(*KEYWORD).agg(affordable.alias("supply"), F.count("*").alias("bidders"))
-    ranked = numbered(lookup(terms, supply, KEYWORD), ["query_no"], "rank", KEYWORD)
-    return ranked.where(F.col("rank") < F.col("supply")).select(*terms.columns, "bidders")
-
-
-def _slices(terms: DataFrame, bids: DataFrame) -> DataFrame:
-    """The queries within supply, numbered by ``slice`` so that they and their bids fit a task."""
-    limit = max_task_rows(terms.sparkSession)
-    books = bids.groupBy("market").agg((F.count("*") <= limit).alias("book_fits"))
-    load = F.when(F.col("book_fits"), 1).otherwise(F.col("bidders"))
-    loaded = lookup(_within_supply(terms, bids), books, "market").withColumn("load", load)
-    summed = running_totals(loaded, ["query_no"], ["market"], through="load")
-    number = quotient(F.col("through") - F.col("load"), limit)
-    return summed.select(*terms.columns, number.alias("slice"))
-
-
-def _serve_in_slices(terms: DataFrame, bids: DataFrame, policy: Policy) -> DataFrame:
-    """One row per query, for markets of any size."""
-    spark = terms.sparkSession
-    log = Stored(_slices(terms, bids), ["slice"], last=F.zeroifnull(F.max("slice")))
-    still_open = Stored(bids.join(log.frame.select(*KEYWORD).distinct(), KEYWORD, "semi"))
-    folder = new_folder(spark, "sales")
-    reader = spark.read.schema(SALES)
-    for number in range(log.metrics["last"] + 1):
-        arrivals = log.frame.where(F.col("slice") == number).drop("slice")
-        arrivals = arrivals.join(still_open.frame.select(*KEYWORD), KEYWORD, "semi")
-        _serve(arrivals, still_open.frame, policy).write.parquet(f"{folder}/{number}")
-        before = still_open
-        still_open = Stored(charge(before.frame, reader.parquet(f"{folder}/{number}")))
-        before.discard()
-        if not still_open.rows:
-            break
-    return terms.join(reader.parquet(f"{folder}/*"), ["query_no", "market"], "left").select(
+def with_unsold(terms: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per query: its sale if it has one, or else no advertiser and price 0."""
+    return terms.join(sales, ["query_no", "market"], "left").select(
         "query_no", "market", "advertiser_id", F.zeroifnull("price").cast(MONEY).alias("price")
     )
 
@@ -100,11 +53,14 @@ def allocate(queries: DataFrame, bids: DataFrame, policy: str) -> DataFrame:
     ``bids`` are open bids (see ``open_bids``), and are read more than once. The winner pays its
     bid and nobody overspends. A query that nobody can pay for has no advertiser and price 0.
     """
-    rule = policy_named(policy)
-    load = queries.select("market").union(bids.select("market"))
-    calm, busy = split_by_size(search_terms(queries), ["market"], measure=load)
-    served = _serve(calm, bids, rule)
-    return served if busy is None else served.unionByName(_serve_in_slices(busy, bids, rule))
+    serve, terms = partial(_serve, policy=policy_named(policy)), search_terms(queries)
+    busy = oversize_groups(queries.select("market").union(bids.select("market")), ["market"])
+    if busy is None:
+        return serve(terms, bids, ["market"])
+    calm = serve(terms.join(busy, "market", "anti"), bids.join(busy, "market", "anti"), ["market"])
+    terms = terms.join(busy, "market", "semi")
+    sales = sell_in_slices(within_supply(terms, bids), bids, serve, F.lit(1))
+    return calm.unionByName(with_unsold(terms, sales))
 
 
 def allocate_each(queries: DataFrame, bids: DataFrame, policies=tuple(POLICIES)) -> DataFrame:

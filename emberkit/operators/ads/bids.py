@@ -94,12 +94,17 @@ def open_bids(book: DataFrame) -> DataFrame:
     return opened.where(F.col("bid") <= F.col("remaining"))
 
 
-def charge(bids: DataFrame, sales: DataFrame) -> DataFrame:
-    """The open ``bids`` that are still affordable once every ``price`` in ``sales`` is paid."""
-    spent = sales.groupBy(*ADVERTISER).agg(F.sum("price").alias("_spent"))
-    remaining = (F.col("remaining") - F.zeroifnull("_spent")).cast(MONEY)
+def spending(sales: DataFrame) -> DataFrame:
+    """``(market, advertiser_id, price)``: each advertiser's ``sales`` as one."""
+    paid = sales.dropna(subset="advertiser_id").groupBy(*ADVERTISER)
+    return paid.agg(F.sum("price").cast(MONEY).alias("price"))
+
+
+def charge(bids: DataFrame, spent: DataFrame) -> DataFrame:
+    """The open ``bids`` that are still affordable after the :func:`spending` in ``spent``."""
+    remaining = (F.col("remaining") - F.zeroifnull("price")).cast(MONEY)
     charged = lookup(bids, spent, ADVERTISER, "left").withColumn("remaining", remaining)
-    return charged.drop("_spent").where(F.col("bid") <= F.col("remaining"))
+    return charged.drop("price").where(F.col("bid") <= F.col("remaining"))
 
 
 def in_ticks(bids: DataFrame) -> DataFrame:

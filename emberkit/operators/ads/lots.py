@@ -1,146 +1,95 @@
 """Balance allocation for markets too busy to serve query by query.
 
-The log is reduced to lots: runs of consecutive queries for one keyword. Lots are auctioned in
-time order, so the sequential work depends on the number of keywords and not on the length of
-the log, and a join hands the outcome back to the single queries.
-
-A market with more lots and bids than a task may hold is sold in consecutive periods. Outdated
-budgets bias the result, so periods are only sharded by keyword once they are very short. Their
-shards then sell independently; Spark admits each advertiser's purchases in time order up to its
-budget, and puts the rest up for sale again in the next period.
+The log is reduced to lots: runs of consecutive queries for one keyword. A lot is sold at once, and
+exactly as the balance policy would sell its queries if no other keyword came between them. Lots
+start as single queries and grow with the queries before them, so at any time only a small share of
+the log so far is out of turn, however early the budgets run out. The sequential work thus grows
+with the logarithm of a keyword's queries, and a join hands the outcome back to each of them.
 """
 
-from functools import reduce
-from itertools import count
+from collections import Counter
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberkit.functions.numbers import bucket, quotient
-from emberkit.operators.ads.bids import (
-    ADVERTISER,
-    KEYWORD,
-    MONEY,
-    charge,
-    from_ticks,
-    in_ticks,
-    search_terms,
-)
-from emberkit.operators.ads.policies import POLICIES, Auction
-from emberkit.operators.ordering import numbered, running_totals
-from emberkit.operators.skew import lookup
-from emberkit.runtime import Stored, materialize, max_task_rows, spread
-
-MOST_PERIODS = 256
+from emberkit.operators.ads.allocation import with_unsold
+from emberkit.operators.ads.auction import UNSOLD, Auction, Book, sell_by_levelling
+from emberkit.operators.ads.bids import KEYWORD, MONEY, from_ticks, in_ticks, search_terms
+from emberkit.operators.ads.policies import POLICIES
+from emberkit.operators.ads.slices import sell_in_slices, within_supply
+from emberkit.runtime import materialize, max_task_rows, spread
 
-_LARGEST_LOT = 100_000
-# A lot changes hands up to this many times, so that no bidder is drained by a single lot.
-_TURNS_PER_LOT = 8
-_LOT = [*KEYWORD, "lot"]
+# Up to this many queries, single sales reach the same result sooner than levelling.
+_SMALL_LOT = 128
+_LONGEST_RUN = 10_000
 
 
 def _sell_lots(lots, bids):
     """Cut each lot into the runs of queries that its buyers get."""
-    lots = lots.sort_by([("time", "ascending"), ("first", "ascending")])
-    auction, runs = Auction(bids, POLICIES["balance"]), []
-    columns = (lots[name].to_pylist() for name in ("keyword", "first", "queries"))
-    for row, (keyword, first, queries) in enumerate(zip(*columns)):
-        end, turn = first + queries, max(1, queries // _TURNS_PER_LOT)
-        while first < end:
-            advertiser, bid, sold = auction.sell(keyword, min(turn, end - first))
-            if not sold:
-                break
-            runs.append((row, first, sold, advertiser, bid))
+    lots, book, runs = lots.sort_by("query_no"), Book(bids), []
+    auction = Auction(book, POLICIES["balance"])
+    columns = book.numbers(lots["keyword"]), lots["first"].to_numpy(), lots["queries"].to_numpy()
+    for keyword, first, queries in np.column_stack(columns).tolist():
+        if keyword < 0:
+            continue
+        if queries <= _SMALL_LOT:
+            shares = Counter(auction.sell(keyword) for _ in range(queries))
+            del shares[UNSOLD]
+        else:
+            shares = sell_by_levelling(book, keyword, queries)
+        for bid, sold in sorted(shares.items()):
+            runs.append((bid, first, sold))
             first += sold
-    row, *values = (pa.array([run[i] for run in runs], pa.int64()) for i in range(5))
-    kept = lots.select([*_LOT, "time", "shard"]).take(row)
-    names = [*kept.column_names, "first", "queries", "advertiser_id", "bid"]
-    return pa.table([*kept.columns, *values], names=names)
+    bid, first, sold = np.array(runs, np.int64).reshape(-1, 3).T
+    bought = book.bids.select([*KEYWORD, "advertiser_id", "bid"]).take(bid)
+    return bought.append_column("first", [first]).append_column("queries", [sold])
 
 
-def _sell(lots: DataFrame, bids: DataFrame) -> DataFrame:
-    """The runs that each ``shard`` of ``lots`` sells, as if it had the budgets to itself."""
-    key = ["market", "shard"]
-    wanted = in_ticks(lookup(bids, lots.select(*KEYWORD, "shard").distinct(), KEYWORD))
-    shards = spread(lots, *key).groupBy(*key).cogroup(wanted.groupBy(*key))
-    return shards.applyInArrow(
+def _sell(lots: DataFrame, bids: DataFrame, key: list[str]) -> DataFrame:
+    """``(market, keyword, advertiser_id, bid, first, queries, price)`` for each run."""
+    markets = spread(lots, *key).groupBy(*key).cogroup(in_ticks(bids).groupBy(*key))
+    runs = markets.applyInArrow(
         _sell_lots,
-        "market string, keyword string, lot bigint, time bigint, shard bigint, "
-        "first bigint, queries bigint, advertiser_id bigint, bid bigint",
+        "market string, keyword string, advertiser_id bigint, bid bigint, first bigint, "
+        "queries bigint",
+    ).withColumn("bid", from_ticks("bid").cast(MONEY))
+    return runs.withColumn("price", (F.col("bid") * F.col("queries")).cast(MONEY))
+
+
+def _single_sales(runs: DataFrame) -> DataFrame:
+    """``(market, keyword, rank, advertiser_id, price)``; a long run is shared among tasks."""
+    runs = runs.withColumn("last", F.col("first") + F.col("queries") - 1)
+    pieces = runs.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_LONGEST_RUN))))
+    ranks = F.sequence("first", F.least("last", F.col("first") + (_LONGEST_RUN - 1)))
+    return spread(pieces, *KEYWORD, "first").select(
+        *KEYWORD, F.explode(ranks).alias("rank"), "advertiser_id", F.col("bid").alias("price")
     )
 
 
-def _admit(runs: DataFrame, bids: DataFrame) -> Stored:
-    """Add ``paid``: how many queries of each run its buyer can pay for, taken in time order."""
-    costed = materialize(runs.withColumn("cost", F.col("bid") * F.col("queries")))
-    summed = running_totals(costed, ["time", "first"], ADVERTISER, through="cost")
-    funds = in_ticks(bids).select(*ADVERTISER, "remaining").distinct()
-    left = F.greatest(F.col("remaining") - F.col("through") + F.col("cost"), F.lit(0))
-    paid = F.least("queries", quotient(left, F.col("bid")))
-    checked = summed.join(funds, ADVERTISER).withColumn("paid", paid)
-    return Stored(checked, refusals=F.count_if(F.col("paid") < F.col("queries")))
-
-
-def _sell_in_periods(lots: DataFrame, bids: DataFrame, loads: DataFrame) -> DataFrame:
-    """Sell period by period, then until nothing is refused; each refusal closes a bid."""
-    timed = lookup(numbered(lots, ["time"], "turn", ["market"], size="turns"), loads, "market")
-    periods = F.least("tasks", F.lit(MOST_PERIODS))
-    places = {
-        "shard": bucket(F.ceil(F.col("tasks") / periods), "keyword"),
-        "period": quotient(F.col("turn") * periods, F.col("turns")),
-    }
-    columns = [*lots.columns, "shard"]
-    placed = Stored(timed.withColumns(places), ["period"], last=F.zeroifnull(F.max("period")))
-    admitted = []
-    refused = placed.frame.select(columns).where(F.lit(False))
-    for period in count():
-        due = placed.frame.where(F.col("period") == period).select(columns).union(refused)
-        checked = _admit(_sell(due, bids), bids)
-        paid, queries = F.col("paid"), F.col("queries")
-        sold = {"queries": paid, "cost": paid * F.col("bid")}
-        admitted.append(checked.frame.where(paid > 0).withColumns(sold))
-        if period >= placed.metrics["last"] and not checked.metrics["refusals"]:
-            return reduce(DataFrame.union, admitted)
-        bids = materialize(charge(bids, admitted[-1].withColumn("price", from_ticks("cost"))))
-        rest = {"first": F.col("first") + paid, "queries": queries - paid}
-        refused = checked.frame.where(paid < queries).withColumns(rest).select(columns)
-
-
-def allocate_in_lots(queries: DataFrame, bids: DataFrame, lots_per_keyword: int = 512) -> DataFrame:
+def allocate_in_lots(queries: DataFrame, bids: DataFrame, precision: int = 8) -> DataFrame:
     """``(query_no, market, advertiser_id, price)``, close to the balance policy.
 
     Nobody overspends, and a query stays unserved only if none of its bidders could pay for it
-    at the end. The gap to the exact policy falls in proportion as ``lots_per_keyword`` rises.
+    at the end. A lot holds at most one in ``2 ** precision`` of its keyword's queries so far.
     """
     terms = search_terms(queries)
-    ranked = numbered(terms.dropna(subset="keyword"), ["query_no"], "rank", KEYWORD, size="demand")
-    lot_size = F.least(F.ceil(F.col("demand") / lots_per_keyword), F.lit(_LARGEST_LOT))
-    ranked = ranked.withColumn("lot", quotient("rank", lot_size))
+    ranked = within_supply(terms, bids)
+    coarseness = F.greatest(F.length(F.bin("rank")) - 1 - precision, F.lit(0))
+    lot = F.call_function("shiftright", F.col("rank"), coarseness)
     # A lot is timed by a randomly chosen query of it, so that it is neither early nor late.
-    lots = ranked.groupBy(*_LOT).agg(
-        F.min_by("query_no", F.xxhash64("query_no")).alias("time"),
+    lots = ranked.groupBy(*KEYWORD, "bidders", coarseness, lot).agg(
+        F.min_by("query_no", F.xxhash64("query_no")).alias("query_no"),
         F.min("rank").alias("first"),
         F.count("*").alias("queries"),
     )
-    lots = materialize(lots.join(bids.select(*KEYWORD).distinct(), KEYWORD, "semi"))
+    lots = materialize(lots.select(*KEYWORD, "bidders", "query_no", "first", "queries"))
 
-    load = lots.select("market").unionByName(bids.select("market")).groupBy("market")
-    needed = F.ceil(F.count("*") / max_task_rows(queries.sparkSession))
-    loads = Stored(load.agg(needed.alias("tasks")), oversize=F.count_if(F.col("tasks") > 1))
-    if loads.metrics["oversize"]:
-        runs = _sell_in_periods(lots, bids, loads.frame)
+    buyers = F.least("queries", "bidders")
+    load = lots.select("market", buyers.alias("rows")).union(bids.select("market", F.lit(1)))
+    heaviest = load.groupBy("market").agg(F.sum("rows").alias("rows")).agg(F.max("rows")).first()[0]
+    if (heaviest or 0) <= max_task_rows(queries.sparkSession):
+        runs = _sell(lots, bids, ["market"])
     else:
-        runs = _sell(lots.withColumn("shard", F.lit(0).cast("bigint")), bids)
-
-    runs = runs.select(
-        *[F.col(name).alias(f"sold_{name}") for name in _LOT],
-        *["first", "queries", "advertiser_id", "bid"],
-    )
-    in_run = [F.col(name) == F.col(f"sold_{name}") for name in _LOT]
-    in_run.append(F.col("rank").between(F.col("first"), F.col("first") + F.col("queries") - 1))
-    every_query = ranked.join(runs, in_run, "left").unionByName(
-        terms.where(F.col("keyword").isNull()), allowMissingColumns=True
-    )
-    price = F.zeroifnull(from_ticks("bid")).cast(MONEY)
-    return every_query.select("query_no", "market", "advertiser_id", price.alias("price"))
+        runs = sell_in_slices(lots, bids, _sell, buyers)
+    return with_unsold(terms, ranked.join(_single_sales(runs), [*KEYWORD, "rank"]))

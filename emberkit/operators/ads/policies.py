@@ -1,13 +1,10 @@
-"""The allocation policies, and the auction that applies one to a market's open bids."""
+"""The allocation policies."""
 
 import math
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from heapq import heappop, heappush
 
 import numpy as np
-import pyarrow as pa
 
 from emberkit.operators.ads.bids import TICKS_PER_UNIT
 
@@ -22,6 +19,7 @@ class Policy:
 
     score: Callable
     tolerance: float = 0
+    by_price_alone: bool = False
 
 
 def _scaled_bid(bid, remaining, budget):
@@ -31,7 +29,7 @@ def _scaled_bid(bid, remaining, budget):
 
 
 POLICIES = {
-    "greedy": Policy(lambda bid, remaining, budget: bid),
+    "greedy": Policy(lambda bid, remaining, budget: bid, by_price_alone=True),
     "balance": Policy(lambda bid, remaining, budget: remaining),
     "scaled_bid": Policy(_scaled_bid, tolerance=1e-12),
 }
@@ -42,42 +40,3 @@ def policy_named(name: str) -> Policy:
     if name not in POLICIES:
         raise ValueError(f"unknown policy {name!r}: choose from {', '.join(POLICIES)}")
     return POLICIES[name]
-
-
-class Auction:
-    """Sells keywords one after another against the open bids of one market.
-
-    Each keyword keeps its bidders in a heap. Scores only fall, so an outdated entry can only be
-    too high, and it is enough to refresh the entries that reach the top.
-    """
-
-    def __init__(self, bids: pa.Table, policy: Policy):
-        self._policy = policy
-        self._remaining: dict[int, int] = {}
-        self._heaps: dict[str, list] = defaultdict(list)
-        columns = ("keyword", "advertiser_id", "bid", "remaining", "budget")
-        for keyword, advertiser, bid, left, budget in zip(*(bids[c].to_pylist() for c in columns)):
-            self._remaining[advertiser] = left
-            entry = (-policy.score(bid, left, budget), advertiser, bid, budget)
-            heappush(self._heaps[keyword], entry)
-
-    def sell(self, keyword: str, most: int = 1) -> tuple[int | None, int, int]:
-        """Sell up to ``most`` queries to the best bidder: ``(advertiser, bid, queries sold)``."""
-        heap, leaders = self._heaps.get(keyword), []
-        while heap and (not leaders or heap[0][0] < leaders[0][0] + self._policy.tolerance):
-            rank, advertiser, bid, budget = entry = heappop(heap)
-            if self._remaining[advertiser] < bid:
-                continue
-            current = -self._policy.score(bid, self._remaining[advertiser], budget)
-            if current == rank:
-                leaders.append(entry)
-            else:
-                heappush(heap, (current, advertiser, bid, budget))
-        if not leaders:
-            return None, 0, 0
-        for entry in leaders:
-            heappush(heap, entry)
-        advertiser, bid = min(entry[1:3] for entry in leaders)
-        sold = min(most, self._remaining[advertiser] // bid)
-        self._remaining[advertiser] -= sold * bid
-        return advertiser, bid, sold

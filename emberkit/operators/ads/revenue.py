@@ -1,135 +1,61 @@
 """Revenue and competitive ratio of the allocation policies.
 
-A uniformly random order of a log depends only on how often each keyword occurs. So the log is
-counted once and never copied per trial: tasks draw their orders from the counts, a stretch at a
-time, and advance many trials together as the rows of one array. Only a market whose bids do not fit
-a task has its log copied, shuffled and allocated like any other.
+In a trial, a market's queries arrive in the order of a hash of the seed, the trial and the query's
+number. Each trial of a busy market is allocated as a market of its own. A small market is not
+copied: one task sorts its log by the same hash for every trial, and sells all of them in step.
 """
 
-import zlib
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberkit.functions.arrays import concatenated_ranges
+from emberkit.functions.arrays import hash_longs
+from emberkit.functions.numbers import long_hash
 from emberkit.operators.ads.allocation import allocate_each
-from emberkit.operators.ads.bids import KEYWORD, from_ticks, in_ticks, search_terms
-from emberkit.operators.ads.policies import POLICIES, Policy
-from emberkit.operators.skew import lookup, split_by_size
+from emberkit.operators.ads.auction import Book, revenue_of_orders
+from emberkit.operators.ads.bids import from_ticks, in_ticks, search_terms
+from emberkit.operators.ads.policies import POLICIES
+from emberkit.operators.skew import oversize_groups
 from emberkit.runtime import max_task_rows, spread
 
-_STRETCH = 16_384
+# This many trials of a query or a bid take the room of one narrow row.
+_TRIALS_PER_ROW = 10
 
 
-class _Trials:
-    """One market's budgets in several trials at once; ``bids`` is sorted by keyword and bidder."""
-
-    def __init__(self, bids: pa.Table, policy: Policy, trials: int):
-        keyword = pc.dictionary_encode(bids["keyword"].combine_chunks()).indices.to_numpy()
-        self._bidders = np.bincount(keyword)
-        self._first_bid = np.cumsum(self._bidders) - self._bidders
-        self.demand = bids["demand"].to_numpy()[self._first_bid]
-        self._bid = bids["bid"].to_numpy()
-        self._budget = bids["budget"].to_numpy()
-        _, first_row, self._advertiser = np.unique(
-            bids["advertiser_id"].to_numpy(), return_index=True, return_inverse=True
-        )
-        self._opening = self._budget[first_row]
-        self._remaining = np.tile(self._opening, (trials, 1))
-        self._policy = policy
-
-    def sellable(self) -> np.ndarray:
-        """For each trial and keyword, whether some bidder can still pay."""
-        affordable = self._remaining[:, self._advertiser] >= self._bid
-        return np.logical_or.reduceat(affordable, self._first_bid, axis=1)
-
-    def sell(self, trials: np.ndarray, keywords: np.ndarray) -> None:
-        """Sell one query in each of ``trials``."""
-        bidders = self._bidders[keywords]
-        bids = concatenated_ranges(self._first_bid[keywords], bidders)
-        accounts = (trials * len(self._opening)).repeat(bidders) + self._advertiser[bids]
-        remaining = self._remaining.reshape(-1)
-        price, left = self._bid[bids], remaining[accounts]
-        scores = np.where(left >= price, self._policy.score(price, left, self._budget[bids]), -1)
-        starts = bidders.cumsum() - bidders
-        best = np.maximum.reduceat(scores, starts)
-        tied = (scores >= (best - self._policy.tolerance).repeat(bidders)).nonzero()[0]
-        winners = tied[tied.searchsorted(starts[best >= 0])]
-        remaining[accounts[winners]] -= price[winners]
-
-    def revenue(self) -> np.ndarray:
-        """What each trial has earned so far."""
-        return (self._opening - self._remaining).sum(axis=1)
-
-
-def _next_stretch(waiting: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Take the keywords of the next queries out of the ``waiting`` counts, in random order."""
-    arriving = random.binomial(waiting, min(1.0, _STRETCH / max(1, waiting.sum())))
-    waiting -= arriving
-    return random.permutation(np.repeat(np.arange(len(waiting)), arriving))
-
-
-def _run_trials(bids: pa.Table, policy: Policy, seeds: Sequence[Sequence[int]]) -> np.ndarray:
-    by_keyword = bids.sort_by([("keyword", "ascending"), ("advertiser_id", "ascending")])
-    market = _Trials(by_keyword, policy, len(seeds))
-    randoms = [np.random.default_rng(seed) for seed in seeds]
-    waiting = np.tile(market.demand, (len(seeds), 1))
-    while waiting.any():
-        stretches = [_next_stretch(counts, random) for counts, random in zip(waiting, randoms)]
-        arrivals = np.full((max(map(len, stretches)), len(seeds)), -1)
-        for trial, stretch in enumerate(stretches):
-            arrivals[: len(stretch), trial] = stretch
-        for keywords in arrivals:
-            trials = (keywords >= 0).nonzero()[0]
-            market.sell(trials, keywords[trials])
-        waiting *= market.sellable()
-    return market.revenue()
-
-
-def _trials_from_counts(
+def _trials_in_step(
     queries: DataFrame, bids: DataFrame, policies: Sequence[str], trials: int, seed: int
 ) -> DataFrame:
-    demand = search_terms(queries).groupBy(*KEYWORD).agg(F.count("*").alias("demand"))
-    wanted = in_ticks(bids).join(demand, KEYWORD).drop("remaining")
-    # Busy markets share their trials among more tasks, down to one trial for each.
-    load = F.sum("demand") / max_task_rows(queries.sparkSession)
-    groups = wanted.groupBy("market").agg(F.least(F.ceil(load), F.lit(trials)).alias("groups"))
-    work = (
-        wanted.join(groups, "market")
-        .withColumn("policy", F.explode(F.lit(list(policies))))
-        .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    def run(key, log, market_bids):
+        book, policy = Book(market_bids), POLICIES[key[1].as_py()]
+        keywords = book.numbers(log["keyword"])
+        numbers, keywords = log["query_no"].to_numpy()[keywords >= 0], keywords[keywords >= 0]
+        orders = [keywords[hash_longs(seed, trial, numbers).argsort()] for trial in range(trials)]
+        revenue = revenue_of_orders(book, np.column_stack(orders), policy)
+        labels = {"market": pa.repeat(key[0], trials), "policy": pa.repeat(key[1], trials)}
+        return pa.table({**labels, "trial": np.arange(trials), "revenue": revenue})
+
+    each = F.explode(F.lit(list(policies)))
+    logs, books = (
+        spread(rows.withColumn("policy", each), "market", "policy").groupBy("market", "policy")
+        for rows in (search_terms(queries), in_ticks(bids))
     )
-
-    def run(key, market_bids):
-        market, policy, group = (part.as_py() for part in key)
-        own = np.arange(group, trials, market_bids["groups"][0].as_py())
-        seeds = [(seed, zlib.crc32(market.encode()), trial) for trial in own]
-        revenue = _run_trials(market_bids, POLICIES[policy], seeds)
-        labels = {"market": [market] * len(own), "policy": [policy] * len(own)}
-        return pa.table({**labels, "trial": own, "revenue": revenue})
-
-    task = ["market", "policy", "group"]
     schema = "market string, policy string, trial bigint, revenue bigint"
-    results = spread(work, *task).groupBy(*task).applyInArrow(run, schema)
+    results = logs.cogroup(books).applyInArrow(run, schema)
     return results.withColumn("revenue", from_ticks("revenue"))
 
 
-def _trials_from_copies(
+def _trials_as_markets(
     queries: DataFrame, bids: DataFrame, policies: Sequence[str], trials: int, seed: int
 ) -> DataFrame:
-    """Each trial becomes a market of its own, in which queries arrive in the order of a hash."""
-
     def per_trial(rows: DataFrame) -> DataFrame:
         copies = rows.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
-        return copies.withColumn("market", F.concat_ws(":", "trial", "market")).drop("trial")
+        return copies.withColumn("market", F.concat_ws(":", "trial", "market"))
 
-    logs = per_trial(lookup(queries, bids.select("market").distinct(), "market", "semi"))
-    shuffled = logs.withColumn("query_no", F.xxhash64(F.lit(seed), "market", "query_no"))
-    sales = allocate_each(shuffled, per_trial(bids), policies)
+    logs = per_trial(queries).withColumn("query_no", long_hash(seed, "trial", "query_no"))
+    sales = allocate_each(logs, per_trial(bids).drop("trial"), policies)
     trial, market = (F.split("market", ":", 2)[i] for i in (0, 1))
     by_trial = sales.groupBy(market.alias("market"), "policy", trial.cast("bigint").alias("trial"))
     return by_trial.agg(F.sum("price").alias("revenue"))
@@ -140,13 +66,18 @@ def shuffled_revenue(
 ) -> DataFrame:
     """``(market, policy, trial, revenue)`` with each market's whole log in a random order.
 
-    Markets in which nothing can be sold may have no rows.
+    Markets without queries may have no rows.
     """
-    small, large = split_by_size(bids, ["market"])
-    found = _trials_from_counts(queries, small, policies, trials, seed)
-    if large is None:
-        return found
-    return found.unionByName(_trials_from_copies(queries, large, policies, trials, seed))
+    limit = max_task_rows(queries.sparkSession) * _TRIALS_PER_ROW // max(trials, _TRIALS_PER_ROW)
+    load = queries.select("market").union(bids.select("market"))
+    busy = oversize_groups(load, ["market"], max(1, limit))
+    if busy is None:
+        return _trials_in_step(queries, bids, policies, trials, seed)
+    small, large = (
+        [rows.join(busy, "market", how) for rows in (queries, bids)] for how in ("anti", "semi")
+    )
+    found = _trials_in_step(*small, policies, trials, seed)
+    return found.unionByName(_trials_as_markets(*large, policies, trials, seed))
 
 
 def revenue_report(

@@ -3,11 +3,15 @@ from collections import Counter
 from decimal import Decimal
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from emberkit.operators.ads import lots
+from emberkit.functions.arrays import hash_longs
+from emberkit.operators.ads.auction import UNSOLD, Book, sell_by_levelling, sell_in_order
 from emberkit.operators.ads.bids import bid_book, open_bids
-from emberkit.operators.ads.policies import POLICIES, policy_named
+from emberkit.operators.ads.policies import POLICIES, Policy, policy_named
 from emberkit.operators.ads.revenue import shuffled_revenue
 from emberkit.plans import ads, ads_sql, streams
 from emberkit.runtime import small_table
@@ -114,7 +118,7 @@ def test_advertiser_spend(tables, markets):
     assert grouped(tables.run(ads.ad_advertiser_spend), 3) == expected
 
 
-def test_revenue_report(tables, markets, limit_tasks):
+def test_revenue_report(tables, markets):
     report = tables.run(ads.ad_revenue_report)
     assert len(report) == 3 * len(tables.sql("SELECT DISTINCT market FROM ad_bids"))
     orders = [Random(seed).sample(markets.log, len(markets.log)) for seed in range(10)]
@@ -130,11 +134,14 @@ def test_revenue_report(tables, markets, limit_tasks):
             else:
                 assert row.competitive_ratio is None
 
-    limit_tasks(len(markets.log) // 3)
+
+def test_oversize_markets_get_the_same_trials(tables, markets, limit_tasks):
+    report = tables.run(ads.ad_revenue_report)
+    limit_tasks(2 * len(markets.log))
     assert_same_rows(tables.run(ads.ad_revenue_report), report)
 
 
-@pytest.mark.parametrize("task_rows", [1_000_000, 3], ids=["from counts", "from copies"])
+@pytest.mark.parametrize("task_rows", [1_000_000, 3], ids=["in step", "in slices"])
 def test_trials_draw_all_orders_alike(spark, limit_tasks, task_rows):
     # The budget pays for one query only, so a trial earns the bid on whichever comes first.
     bids = [(bid, "m", 1, f"k{bid}", Decimal(bid), Decimal(8)) for bid in (5, 6, 7, 8)]
@@ -145,6 +152,8 @@ def test_trials_draw_all_orders_alike(spark, limit_tasks, task_rows):
     limit_tasks(task_rows)
     trials = shuffled_revenue(log, opened, ["greedy"], trials=600, seed=0).collect()
     assert Counter(int(row.revenue) for row in trials) == pytest.approx({5: 400, 8: 200}, abs=45)
+    for row in trials:
+        assert row.revenue == (5, 5, 8)[hash_longs(0, row.trial, [1, 2, 3]).argmin()]
 
 
 def lawful_sales(tables: Tables, markets: Markets) -> list:
@@ -183,13 +192,57 @@ def test_lots_of_oversize_markets_come_close_to_balance(tables, markets, limit_t
     assert_close_to_balance(tables, markets)
 
 
-def test_shards_that_share_budgets_do_not_overspend(tables, markets, limit_tasks, monkeypatch):
-    limit_tasks(100)
-    monkeypatch.setattr(lots, "MOST_PERIODS", 1)
-    lawful_sales(tables, markets)
+def test_lots_keep_their_bound_among_thousands_of_bidders(spark, tmp_path):
+    random, bids, log = Random(4), [], []
+
+    def add_market(name: str, bidders: int, keywords: int, budget: int) -> None:
+        for bidder in range(bidders):
+            for keyword in random.sample(range(keywords), min(3, keywords)):
+                price = Decimal(random.randint(1, 9)) / 10
+                bids.append((len(bids), name, bidder, f"k{keyword}", price, Decimal(budget)))
+        for _ in range(100_000):
+            log.append((len(log), name, f"k{int(keywords * random.random() ** 2)}"))
+
+    for bidders in (1_000, 2_000, 5_000):
+        add_market(f"{bidders} on one keyword", bidders, 1, 100)
+    add_market("shared budgets", 2_000, 20, 100)
+    add_market("budgets that run out", 2_000, 20, 15)
+    add_market("budgets that run out at once", 200, 20, 2)
+    tables = Tables(spark, write_table(write_table(tmp_path, "ad_bids", bids), "ad_queries", log))
+    found, exact = (
+        query(spark, tables.folder).groupBy("market").agg(F.sum("price"), F.count("advertiser_id"))
+        for query in (ads.ad_balance_allocation_approx, ads.ad_balance_allocation)
+    )
+    for close, true in zip(sorted(found.collect()), sorted(exact.collect()), strict=True):
+        assert [*map(float, close[1:])] == pytest.approx([*map(float, true[1:])], rel=0.01)
 
 
-def test_large_lots_come_close_to_balance(spark, tmp_path):
+def one_keyword(prices: list[int], budgets: list[int]) -> Book:
+    columns = {"advertiser_id": range(len(prices)), "keyword": ["k"] * len(prices), "bid": prices}
+    return Book(pa.table({**columns, "budget": budgets, "remaining": budgets}))
+
+
+@pytest.mark.parametrize("queries", [1, 7, 300, 10_000])
+def test_levelling_equals_single_sales(queries):
+    random = Random(queries)
+    terms = random.choices([2, 3, 10], k=40), random.choices([1, 50, 50, 97], k=40)
+    singly = sell_in_order(one_keyword(*terms), np.zeros(queries, int), POLICIES["balance"])
+    assert sell_by_levelling(one_keyword(*terms), 0, queries) == Counter(singly[singly != UNSOLD])
+
+
+@pytest.mark.parametrize("bidders", [10, 2_000])
+def test_a_sale_scores_few_bids_however_many_are_tied(bidders):
+    scored, scaled = [], POLICIES["scaled_bid"]
+    counting = Policy(lambda *terms: scored.append(1) or scaled.score(*terms), scaled.tolerance)
+    book = one_keyword([5_000] * bidders, [10**8] * bidders)
+    winners = sell_in_order(book, np.zeros(8_000, int), counting)
+    assert winners.tolist() == [turn % bidders for turn in range(8_000)]
+    assert len(scored) <= bidders + 2 * 8_000
+
+
+@pytest.mark.parametrize("task_rows", [1_000_000, 6_000], ids=["at once", "oversize"])
+def test_large_lots_come_close_to_balance(spark, tmp_path, limit_tasks, task_rows):
+    limit_tasks(task_rows)
     random = Random(2)
     bids = [
         (
