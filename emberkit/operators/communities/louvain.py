@@ -1,18 +1,21 @@
 """Communities by structure alone: the Louvain method, with moves made in parallel.
 
-While a network is large, half of its vertices at a time move to their best neighbouring
-community, all at once and by joins, and the result is contracted. Once the contracted graph is
-small, one task finishes it with ordinary sequential moves. Vertices only ever move along edges,
-so no community spans two components.
+On each level, half of the vertices at a time move to their best neighbouring community, all at
+once, and the result is contracted. Levels follow until no vertex moves at all. A level is computed
+by joins, or by array operations in a task once the graph fits one. Both make the very same moves.
+Vertices only ever move along edges, so no community spans two components.
 """
 
-from collections import Counter, OrderedDict, defaultdict
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberkit.functions.numbers import bucket, uniform
+from emberkit.functions.arrays import hash_longs
+from emberkit.functions.numbers import long_hash
+from emberkit.operators.communities.contraction import named_by_smallest
 from emberkit.operators.graph.edges import (
     EDGE,
     VERTEX,
@@ -25,60 +28,65 @@ from emberkit.operators.graph.edges import (
 from emberkit.operators.skew import lookup, split_by_size
 from emberkit.runtime import Stored, materialize, max_task_rows, spread
 
-_PARALLEL_PASSES = 4
-_MAX_LEVELS = 20
-# Sequential moves keep a graph in dictionaries, where an edge takes the room of this many rows.
-_ROWS_PER_EDGE = 5
-
-
-def _settle(neighbours: dict[int, Counter], arcs: int) -> dict[int, int]:
-    """Move each vertex to its best community, and look again at the neighbours that it left."""
-    volume = {v: around.total() for v, around in neighbours.items()}
-    community, totals = {v: v for v in neighbours}, dict(volume)
-    waiting = OrderedDict.fromkeys(sorted(neighbours))
-    while waiting:
-        v, _ = waiting.popitem(last=False)
-        own, links = community[v], defaultdict(int, {community[v]: 0})
-        for other, weight in neighbours[v].items():
-            if other != v:
-                links[community[other]] += weight
-        totals[own] -= volume[v]
-        community[v] = best = max(links, key=lambda c: links[c] * arcs - totals[c] * volume[v])
-        totals[best] += volume[v]
-        if best != own:
-            waiting.update((other, None) for other in neighbours[v] if community[other] != best)
-    return community
-
-
-def _finish(edges):
-    """Alternate sequential moves and contraction on one small graph."""
-    edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
-    rows = list(zip(*(edges[name].to_pylist() for name in ("src", "dst", "weight"))))
-    label = {v: v for src, dst, _ in rows for v in (src, dst)}
-    while True:
-        neighbours = defaultdict(Counter)
-        for src, dst, weight in rows:
-            neighbours[label[src]][label[dst]] += weight
-            neighbours[label[dst]][label[src]] += weight
-        community = _settle(neighbours, edges["arcs"][0].as_py())
-        if len(set(community.values())) == len(community):
-            network = pa.repeat(edges["network"][0], len(label))
-            return pa.table([network, list(label), list(label.values())], [*VERTEX, "community"])
-        label = {v: community[c] for v, c in label.items()}
-
-
-def _parallel_moves(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
-    """``(network, vertex, community)`` after a few passes, and how many vertices have moved."""
+# Neighbours that move together can miss each other, so each half of the vertices has its own turn.
+_TURNS_PER_LEVEL = 6
+# While a task makes moves, an edge takes the room of this many narrow rows.
+_ROWS_PER_EDGE = 2
+
+
+def _gain(links, total, stays, volume, arcs):
+    """What a community is worth to a vertex, for arrays or columns; ``stays`` is 1 for its own."""
+    return links - (total - stays * volume) * (volume / arcs)
+
+
+def _level_in_task(
+    ids: np.ndarray, ends: np.ndarray, weight: np.ndarray, level: int
+) -> np.ndarray | None:
+    """Each vertex's community after one level, or None if none moves. ``ends`` has two rows."""
+    (src, dst), weight, size = np.hstack([ends, ends[::-1]]), np.tile(weight, 2), len(ids)
+    volume, arcs = np.bincount(src, weight), weight.sum()
+    community, moved, luck = np.arange(size), False, hash_longs(level, ids)
+    for turn in range(_TURNS_PER_LEVEL):
+        asked = (hash_longs(level, turn // 2, ids) % 2 == turn % 2)[src] & (src != dst)
+        offers = np.append(np.arange(size) * size + community, (src * size + community[dst])[asked])
+        offers, which = np.unique(offers, return_inverse=True)
+        vertex, option = np.divmod(offers, size)
+        links = np.bincount(which[size:], weight[asked], len(offers))
+        stays = option == community[vertex]
+        gain = _gain(links, np.bincount(community, volume)[option], stays, volume[vertex], arcs)
+        ranked = option[np.lexsort((luck[option], stays, gain, vertex))]
+        before, community = community, ranked[np.diff(vertex, append=size) > 0]
+        moved |= (community != before).any()
+    return community if moved else None
+
+
+def _levels_in_task(edges: pa.Table, first_level: int) -> pa.Table:
+    ids, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+    vertices, label, weight = ids, np.arange(len(ids)), edges["weight"].to_numpy()
+    for level in count(first_level):
+        community = _level_in_task(ids, ends, weight, level)
+        if community is None:
+            network = pa.repeat(edges["network"][0], len(vertices))
+            return pa.table([network, vertices, ids[label]], [*VERTEX, "community"])
+        ids, community = np.unique(ids[community], return_inverse=True)
+        low, high = np.sort(community[ends], axis=0)
+        pairs, which = np.unique(low * len(ids) + high, return_inverse=True)
+        label, weight = community[label], np.bincount(which, weight)
+        ends = np.stack(np.divmod(pairs, len(ids)))
+
+
+def _level_by_joins(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
+    """``(network, vertex, community)`` after one level, and how many moves were made."""
     arcs = both_directions(edges)
     alone = arcs.groupBy("network", F.col("src").alias("vertex")).agg(
         F.sum("weight").alias("volume"), F.max("arcs").alias("arcs")
     )
-    state = Stored(alone.withColumn("community", F.col("vertex")))
-    for turn in range(_PARALLEL_PASSES):
-        # Neighbours that move together can miss each other, so only one half moves at a time.
-        may_move = bucket(2, "src", F.lit(level), F.lit(turn // 2)) == turn % 2
-        totals = state.frame.groupBy("network", "community").agg(F.sum("volume").alias("total"))
-        placed = lookup(state.frame, totals, ["network", "community"])
+    state, moves = Stored(alone.withColumn("community", F.col("vertex"))), 0
+    for turn in range(_TURNS_PER_LEVEL):
+        may_move = F.pmod(long_hash(level, turn // 2, "src"), 2) == turn % 2
+        current = state.frame.drop("previous")
+        totals = current.groupBy("network", "community").agg(F.sum("volume").alias("total"))
+        placed = lookup(current, totals, ["network", "community"])
         reached = lookup(
             without_loops(arcs).where(may_move), at_end(placed, "dst"), ["network", "dst"]
         )
@@ -87,18 +95,16 @@ def _parallel_moves(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
         by_option = staying.union(offers).groupBy(
             *VERTEX, F.col("community").alias("option"), "total"
         )
-        options = lookup(by_option.agg(F.sum("links").alias("links")), state.frame, VERTEX)
-        stays = F.col("option") == F.col("community")
-        others = F.col("total") - F.when(stays, F.col("volume")).otherwise(0)
-        gain = F.col("links") - others * (F.col("volume") / F.col("arcs"))
-        # Ties go to staying and otherwise by hash; a plain number keeps the aggregation unsorted.
-        tie_break = F.when(stays, 1).otherwise(uniform(level, "option")) * 1e-6
-        choice = F.max_by("option", gain + tie_break).alias("community")
-        chosen = options.groupBy(*VERTEX, "volume", "arcs").agg(choice)
-        before = state
-        state = Stored(chosen, moved=F.count_if(F.expr("vertex <> community")))
+        options = lookup(by_option.agg(F.sum("links").alias("links")), current, VERTEX)
+        stays = (F.col("option") == F.col("community")).cast("int")
+        gain = _gain(F.col("links"), F.col("total"), stays, F.col("volume"), F.col("arcs"))
+        choice = F.max_by("option", F.struct(gain, stays, long_hash(level, "option")))
+        chosen = options.groupBy(*VERTEX, "volume", "arcs", F.col("community").alias("previous"))
+        before, chosen = state, chosen.agg(choice.alias("community"))
+        state = Stored(chosen, moves=F.count_if(F.col("community") != F.col("previous")))
+        moves += state.metrics["moves"]
         before.discard()
-    return state.frame.select(*VERTEX, "community"), state.metrics["moved"]
+    return state.frame.select(*VERTEX, "community"), moves
 
 
 def _cluster(edges: DataFrame, level: int) -> DataFrame:
@@ -106,13 +112,14 @@ def _cluster(edges: DataFrame, level: int) -> DataFrame:
     limit = max(1, max_task_rows(edges.sparkSession) // _ROWS_PER_EDGE)
     small, large = split_by_size(edges, ["network"], limit)
     schema = "network string, vertex bigint, community bigint"
-    finished = spread(small, "network").groupBy("network").applyInArrow(_finish, schema)
+    networks = spread(small, "network").groupBy("network")
+    finished = networks.applyInArrow(lambda graph: _levels_in_task(graph, level), schema)
     if large is None:
         return finished
 
     large = materialize(large)
-    moved, moves = _parallel_moves(large, level)
-    if not moves or level == _MAX_LEVELS:
+    moved, moves = _level_by_joins(large, level)
+    if not moves:
         return finished.union(moved)
     ends = induced_subgraph(large, moved)
     links = ends.select("network", "src_community", "dst_community", "arcs", "weight")
@@ -126,10 +133,7 @@ def louvain(edges: DataFrame) -> DataFrame:
     """``(network, vertex, community)`` for the ends of ``edges``, named by smallest vertex."""
     arcs = edges.groupBy("network").agg((2 * F.count("*")).alias("arcs"))
     weighted = lookup(edges.select(*EDGE, F.lit(1).cast("bigint").alias("weight")), arcs, "network")
-    found = materialize(_cluster(materialize(weighted), 0))
-    names = found.groupBy("network", "community").agg(F.min("vertex").alias("name"))
-    named = lookup(found, names, ["network", "community"])
-    return named.select(*VERTEX, F.col("name").alias("community"))
+    return named_by_smallest(materialize(_cluster(materialize(weighted), 0))).drop("size")
 
 
 def modularity(edges: DataFrame, assignment: DataFrame) -> DataFrame:

@@ -74,6 +74,7 @@ def map_tiles(
     side: int,
     by: Sequence[str] = (),
     split_right: bool = True,
+    symmetric: bool = False,
 ) -> DataFrame:
     """Call ``reduce_tile`` so that each left row meets each right row of its ``by`` key once.
 
@@ -82,12 +83,14 @@ def map_tiles(
     ids, and returns the columns of ``schema``. The ``by`` columns are added to its result.
     Both inputs are read twice, to be counted and to be tiled. A caller that has itself bounded
     the right rows of each ``by`` key can keep them in one block with ``split_right=False``.
+    With ``symmetric``, both inputs are one keyed table, and two blocks meet only one way round.
     """
     side = min(side, max_task_rows(left.sparkSession))
     if by:
         tile = [*by, *_AXES]
         sides = _with_keyed_grid(left, right, by, side, split_right)
-        rows, columns = (spread(copies, *tile) for copies in _placed(*sides, ids))
+        needed = F.col("_down") <= F.col("_across") if symmetric else F.lit(True)
+        rows, columns = (spread(copies.where(needed), *tile) for copies in _placed(*sides, ids))
     else:
         tile = ["_tile"]
         down, across = _even_grid(left, right, side)

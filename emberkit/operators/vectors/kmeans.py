@@ -1,8 +1,8 @@
 """K-means under cosine distance, for many groups at once and with a k for each.
 
-Equal directions are merged into one weighted point. Each group's centres are started on a sample
-of bounded size, and Lloyd's iteration then runs over all points, in tiles, until hardly any
-moves. A group that the sample covers entirely is finished at once.
+Equal directions are merged into one weighted point. A group's first k points in a seeded order are
+its first centres, and Lloyd's iteration runs over all points until hardly any would move. A group
+that fits a task is iterated there, and a larger one in tiles, by the same rule and to the same end.
 """
 
 import numpy as np
@@ -17,12 +17,14 @@ from emberkit.operators.skew import lookup
 from emberkit.operators.tiles import map_tiles
 from emberkit.runtime import Stored, materialize, max_task_rows
 
-_SAMPLE = 20_000
-_CENTRES_PER_TASK = 2_048
+MAX_PASSES = 500
+
+_POINTS_PER_TASK = 20_000
 _PAIRS_AT_ONCE = 2_000_000
-# A point changes cluster only for a cosine that is higher by more than rounding noise.
-_IMPROVEMENT = 1e-9
+# Cosines are compared in whole billionths, so that rounding noise decides no tie.
+_GRADES = 1e9
 _SETTLED_SHARE = 0.002
+_UNPLACED = -1
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,127 +34,95 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray
     return closest, np.einsum("ij,ij->i", points, centres[closest])
 
 
-def lloyd(
-    points: np.ndarray, weights: np.ndarray, starts: np.ndarray, passes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """``(labels, centres)`` of unit ``points`` from the rows ``starts``; no cluster ends empty."""
-    k = len(starts)
-    labels, _ = nearest_centres(points, points[starts])
-    labels[starts] = np.arange(k)
-    for remaining in reversed(range(passes)):
-        centres = unit_rows(sum_rows_by(labels, points * weights[:, None], k))
-        closest, closeness = nearest_centres(points, centres)
-        gains = closeness - np.einsum("ij,ij->i", points, centres[labels])
-        by_cluster = np.lexsort((gains, labels))
-        gains[by_cluster[np.searchsorted(labels[by_cluster], np.arange(k))]] = 0
-        if not remaining or gains.max() <= _IMPROVEMENT:
-            break
-        labels = np.where(gains > _IMPROVEMENT, closest, labels)
-    return labels, centres
-
-
-def _spread_starts(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """``k`` different rows, each drawn far from those before it (k-means++)."""
-    random, starts = np.random.default_rng(seed), []
-    distances = np.full(len(points), 2.0)
-    for _ in range(k):
-        chances = distances * weights
-        starts.append(random.choice(len(points), p=chances / chances.sum()))
-        distances = np.minimum(distances, np.maximum(1 - points @ points[starts[-1]], 1e-18))
-        distances[starts[-1]] = 0
-    return np.array(starts)
-
-
-def _start(points: DataFrame, by: str, seed: int) -> DataFrame:
-    """``(by, point, label, similarity)`` for a sample; many centres are shared among tasks.
-
-    ``similarity`` is filled only where one task saw the whole group, so that its result is final.
-    """
-    sample = min(_SAMPLE, max_task_rows(points.sparkSession))
-    tasks = F.ceil(F.col("k") / min(_CENTRES_PER_TASK, sample))
-    sampled = points.withColumns({"tasks": tasks, "task": F.col("point") % tasks})
-    sampled = sampled.where(F.col("point") < F.col("tasks") * sample)
-
-    def cluster(block):
-        block = block.sort_by("point")
-        task, k, step = (block[name][0].as_py() for name in ("task", "k", "tasks"))
-        names = np.arange(task, k, step)
-        units = matrix(block["direction"])
-        weights = block["weight"].to_numpy()
-        labels, centres = lloyd(
-            units, weights, _spread_starts(units, weights, len(names), seed), 200
-        )
-        partial = np.full(len(block), len(block) < block["points"][0].as_py())
-        similarity = pa.array(np.einsum("ij,ij->i", units, centres[labels]), mask=partial)
-        labelled = block.select([by, "point"]).append_column("label", pa.array(names[labels]))
-        return labelled.append_column("similarity", similarity)
-
-    schema = f"{by} {dict(points.dtypes)[by]}, point bigint, label bigint, similarity double"
-    return sampled.groupBy(by, "task").applyInArrow(cluster, schema)
-
-
-def _compare(points, centres):
-    """Each point's closest centre in this tile, and its cosine with its own if that is here."""
-    units = matrix(points["direction"])
-    middles = unit_rows(matrix(centres["centre"]))
-    names = centres["label"].to_numpy()
-    labels = points["label"].fill_null(-1).to_numpy()
-    closest, closeness = nearest_centres(units, middles)
+def _assess(units: np.ndarray, centres: np.ndarray, own: np.ndarray) -> dict[str, np.ndarray]:
+    """Each point's ``closest`` centre, its ``grade`` there, and its cosine with its ``own``."""
+    pieces = np.array_split(units, 1 + len(units) * len(centres) // _PAIRS_AT_ONCE)
+    graded = (np.rint(piece @ centres.T * _GRADES) for piece in pieces)
+    closest, grade = map(np.concatenate, zip(*((g.argmax(axis=1), g.max(axis=1)) for g in graded)))
+    similarity = np.einsum("ij,ij->i", units, centres[own])
+    return {"closest": closest, "grade": grade, "similarity": similarity}
+
+
+def _unsettled() -> ArithmeticError:
+    return ArithmeticError(f"k-means did not settle in {MAX_PASSES} passes")
+
+
+def _cluster_in_task(points):
+    """Add each point's final ``label`` and ``similarity``, for one whole group."""
+    points = points.sort_by("point")
+    units, weights = matrix(points["direction"]), points["weight"].to_numpy()
+    labels = points["label"].to_numpy()
+    for _ in range(MAX_PASSES):
+        placed = labels != _UNPLACED
+        sums = sum_rows_by(labels[placed], (units * weights[:, None])[placed], labels.max() + 1)
+        found = _assess(units, unit_rows(sums), labels)
+        gains = np.where(placed, found["grade"] - np.rint(found["similarity"] * _GRADES), np.inf)
+        if placed.all() and weights[gains > 0].sum() <= _SETTLED_SHARE * weights.sum():
+            settled = points.drop_columns("label").append_column("label", [labels])
+            return settled.append_column("similarity", [found["similarity"]])
+        by_content = np.lexsort((gains, labels))
+        gains[by_content[np.diff(labels[by_content], prepend=_UNPLACED) > 0]] = 0
+        labels = np.where(gains > 0, found["closest"], labels)
+    raise _unsettled()
+
+
+def _assess_tile(points, centres):
+    """:func:`_assess` for some of a group's centres, which need not include a point's own."""
+    names, labels = centres["label"].to_numpy(), points["label"].to_numpy()
     own = np.searchsorted(names, labels).clip(max=len(names) - 1)
-    fit = pa.array(np.einsum("ij,ij->i", units, middles[own]), mask=names[own] != labels)
-    return {"point": points["point"], "closest": names[closest], "closeness": closeness, "fit": fit}
+    found = _assess(matrix(points["direction"]), unit_rows(matrix(centres["centre"])), own)
+    return {
+        "point": points["point"],
+        "closest": names[found["closest"]],
+        "grade": found["grade"],
+        "similarity": pa.array(found["similarity"], mask=names[own] != labels),
+    }
 
 
-def _assess(points: DataFrame, by: str, width: int) -> Stored:
-    """The points with their ``similarity`` to their own centre, and the ``gain`` from moving."""
+def _assess_in_tiles(points: DataFrame, by: str, width: int) -> DataFrame:
+    """Add ``similarity`` to the own centre, the ``closest`` one and the ``gain`` from moving."""
     scaled = F.transform("direction", lambda x: x * F.col("weight"))
-    members = points.where(F.col("label").isNotNull()).withColumn("scaled", scaled)
+    members = points.where(F.col("label") != _UNPLACED).withColumn("scaled", scaled)
     centres = members.groupBy(by, "label").agg(entrywise("sum", "scaled", width).alias("centre"))
     tiles = map_tiles(
         points.select(by, "point", "label", "direction"),
         materialize(centres),
-        _compare,
-        "point bigint, closest bigint, closeness double, fit double",
+        _assess_tile,
+        "point bigint, closest bigint, grade double, similarity double",
         ids=("point", "label"),
-        side=_SAMPLE,
+        side=_POINTS_PER_TASK,
         by=[by],
     )
     verdicts = tiles.groupBy(by, "point").agg(
-        F.max(F.struct("closeness", "closest"))["closest"].alias("closest"),
-        F.max("fit").alias("similarity"),
-        (F.max("closeness") - F.max("fit")).alias("gain"),
-    )
-    restless = F.sum(F.when(F.col("gain") > _IMPROVEMENT, F.col("weight"))) / F.sum("weight")
-    return Stored(
-        points.join(verdicts, [by, "point"]),
-        restless=F.zeroifnull(restless),
-        unplaced=F.count_if(F.col("label").isNull()),
-    )
-
-
-def _move(assessed: DataFrame, by: str) -> DataFrame:
-    """Send points to their closest centres; each cluster keeps its most content point."""
-    anchors = assessed.where(F.col("label").isNotNull()).groupBy(by, "label")
-    anchors = anchors.agg(F.min(F.struct("gain", "point"))["point"].alias("point"))
-    stays = F.col("anchor") | (F.col("gain") <= _IMPROVEMENT)
-    label = F.when(stays, F.col("label")).otherwise(F.col("closest"))
-    marked = assessed.join(
-        anchors.select(by, "point", F.lit(True).alias("anchor")), [by, "point"], "left"
+        F.min(F.struct(-F.col("grade"), "closest"))["closest"].alias("closest"),
+        F.max("similarity").alias("similarity"),
+        (F.max("grade") - F.rint(F.max("similarity") * _GRADES)).alias("gain"),
     )
-    return marked.select(by, "point", "direction", "weight", "first", label.alias("label"))
+    return points.join(verdicts, [by, "point"])
 
 
-def _refine(points: DataFrame, by: str, width: int, max_passes: int) -> DataFrame:
-    """Lloyd's iteration over all ``points``, of which only the sampled ones have a label yet."""
-    state = _assess(points, by, width)
-    for _ in range(max_passes):
-        if not state.metrics["unplaced"] and state.metrics["restless"] <= _SETTLED_SHARE:
-            break
-        moved = Stored(_move(state.frame, by))
+def _cluster_in_tiles(points: DataFrame, by: str, width: int) -> DataFrame:
+    """What :func:`_cluster_in_task` returns, for groups of any size."""
+    gain, columns, state = F.col("gain"), points.columns, Stored(points)
+    restless = F.sum(F.when(gain > 0, F.col("weight"))) > _SETTLED_SHARE * F.sum("weight")
+    for _ in range(MAX_PASSES):
+        assessed = Stored(_assess_in_tiles(state.frame, by, width))
         state.discard()
-        state = _assess(moved.frame, by, width)
-        moved.discard()
-    return state.frame
+        groups = assessed.frame.groupBy(by).agg((F.some(gain.isNull()) | restless).alias("open"))
+        unsettled = Stored(groups.where("open"))
+        if not unsettled.rows:
+            return assessed.frame.select(*columns, "similarity")
+        # Each cluster keeps its most content point, so that none ends empty.
+        anchors = assessed.frame.where(gain.isNotNull()).groupBy(by, "label")
+        anchors = anchors.agg(F.min(F.struct(gain, "point"))["point"].alias("point"))
+        anchors = anchors.select(by, "point", F.lit(True).alias("anchor"))
+        marked = lookup(assessed.frame, unsettled.frame, by, "left")
+        marked = marked.join(anchors, [by, "point"], "left")
+        moves = F.col("open") & F.isnull("anchor") & (gain.isNull() | (gain > 0))
+        label = F.when(moves, F.col("closest")).otherwise(F.col("label"))
+        state = Stored(marked.withColumn("label", label).select(columns))
+        assessed.discard()
+    raise _unsettled()
 
 
 def cosine_kmeans(
@@ -163,7 +133,6 @@ def cosine_kmeans(
     vector: str,
     width: int,
     seed: int = 0,
-    max_passes: int = 100,
 ) -> DataFrame:
     """``(key, by, cluster, similarity)`` for ``rows``, whose ``vector`` must have a direction.
 
@@ -181,15 +150,15 @@ def cosine_kmeans(
     )
     shuffled = [F.xxhash64(F.lit(seed), "first"), "first"]
     points = lookup(numbered(points, shuffled, "point", [by], size="points"), sizes, by)
-    points = points.withColumn("k", F.least(F.greatest("k", F.lit(1)), "points"))
-
-    started = points.join(_start(points, by, seed), [by, "point"], "left")
-    started = Stored(started, unfinished=F.count_if(F.col("similarity").isNull()))
-    points = started.frame
-    if started.metrics["unfinished"]:
-        unfinished = points.where(F.col("similarity").isNull()).drop("similarity")
-        refined = _refine(unfinished, by, width, max_passes)
-        points = points.dropna(subset="similarity").unionByName(refined, allowMissingColumns=True)
+    starts = F.col("point") < F.greatest("k", F.lit(1))
+    points = points.withColumn("label", F.when(starts, F.col("point")).otherwise(_UNPLACED))
+
+    fits = F.col("points") <= min(_POINTS_PER_TASK, max_task_rows(rows.sparkSession))
+    schema = points.schema.toNullable().add("similarity", "double")
+    found = points.where(fits).groupBy(by).applyInArrow(_cluster_in_task, schema)
+    if not points.where(~fits).isEmpty():
+        found = found.unionByName(_cluster_in_tiles(points.where(~fits), by, width))
+    points = materialize(found)
 
     names = points.groupBy(by, "label").agg(F.min("first").alias("cluster"))
     named = lookup(points, names, [by, "label"]).select(by, "direction", "cluster", "similarity")

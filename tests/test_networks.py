@@ -171,16 +171,19 @@ def test_restart_walks_visit_as_often_as_expected(tables, graphs):
             assert sum(abs(visits[v] - expected[v]) for v in graph) <= 0.07 * expected.total()
 
 
-@pytest.mark.parametrize("task_rows", [1_000_000, 1], ids=["by lookups", "by joins"])
-def test_walks_step_evenly_and_restart_by_chance(spark, limit_tasks, task_rows):
-    limit_tasks(task_rows)
+def test_walks_step_evenly_and_alike_by_lookups_and_by_joins(spark, limit_tasks):
     ring = [("n", f"{i:02}", f"{(i + 1) % 99:02}") for i in range(99)]
     links = small_table(
         spark, [*ring, ("n", "lone", "lone")], "network string, src string, dst string"
     )
-    walks = (
-        RandomWalks(vertices(links), simple_edges(links)).walk(range(30), 11, restart=0.2).collect()
-    )
+
+    def walked() -> list:
+        graph = RandomWalks(vertices(links), simple_edges(links))
+        return sorted(graph.walk(range(30), 11, restart=0.2).collect())
+
+    walks = walked()
+    limit_tasks(1)
+    assert walked() == walks
     assert Counter((walk.path[0] == walk.start, len(walk.path)) for walk in walks) == {
         (True, 11): 2970,
         (True, 1): 30,
@@ -194,9 +197,13 @@ def test_walks_step_evenly_and_restart_by_chance(spark, limit_tasks, task_rows):
     assert shares == pytest.approx({-1: 0.4, 1: 0.4, "restart": 0.2}, abs=0.025)
 
 
-def test_structural_communities_rival_sequential_moves(
-    spark, tables, graphs, either_path, tmp_path
-):
+def test_oversize_networks_get_the_same_structural_communities(tables, graphs, limit_tasks):
+    in_tasks = tables.run(networks.large_network_communities)
+    limit_tasks(max(sum(map(len, graph.values())) for graph in graphs.values()) // 3)
+    assert_same_rows(tables.run(networks.large_network_communities), in_tasks)
+
+
+def test_structural_communities_rival_sequential_moves(spark, tables, graphs, tmp_path):
     found = grouped(tables.run(networks.large_network_communities, tmp_path))
     report = spark.read.csv(f"{tmp_path}/reports/modularity", header=True, inferSchema=True)
     report = grouped(report.collect())
