@@ -15,9 +15,13 @@ def new_attempt(folder: str, part: int) -> str:
     return f"{folder}/{part:08d}/attempt-{uuid.uuid4().hex}"
 
 
-def finished_parts(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The path of one attempt that Spark marked as successful, for each part that has one."""
-    files, markers = hadoop_path(spark, f"{folder}/*/attempt-*/_SUCCESS")
+def finished_parts(spark: SparkSession, folder: str, only: int | None = None) -> dict[int, str]:
+    """The path of one attempt that Spark marked as successful, for each part that has one.
+
+    Asking for ``only`` one part lists no other.
+    """
+    parts = "*" if only is None else f"{only:08d}"
+    files, markers = hadoop_path(spark, f"{folder}/{parts}/attempt-*/_SUCCESS")
     finished = {}
     for marker in sorted(status.getPath().toString() for status in files.globStatus(markers) or []):
         if found := _FINISHED_ATTEMPT.search(marker):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberkit.operators.ads.allocation import SALES, allocate
-from emberkit.operators.ads.bids import charge
+from emberkit.operators.ads.bids import ADVERTISER, MONEY, charge, spending
 from emberkit.streaming.jobs import StreamJob
 from emberkit.streaming.sinks import BatchTable
 
@@ -12,20 +12,22 @@ from emberkit.streaming.sinks import BatchTable
 class AdServer(StreamJob):
     """Allocates queries that arrive in order, exactly as if they were one stored log.
 
-    The bids still open after each batch are stored under its number. A batch that runs again
-    starts from those of the batch before, so nobody is charged twice.
+    What each advertiser has spent by the end of a batch is stored under the batch's number. A
+    batch that runs again starts from the batch before, so nobody is charged twice.
     """
 
     def __init__(self, bids: DataFrame, policy: str, folder: str):
         super().__init__(bids.sparkSession, folder)
         self._opening, self._policy = bids, policy
         self._sales = BatchTable(self.spark, f"{folder}/allocations", SALES)
-        self._open = BatchTable(self.spark, f"{folder}/open_bids", bids.schema.toDDL())
+        schema = f"market string, advertiser_id bigint, price {MONEY}"
+        self._spent = BatchTable(self.spark, f"{folder}/spent", schema)
 
     def _serve(self, queries: DataFrame, batch_id: int) -> None:
-        bids = self._open.latest(batch_id).drop("batch_id") if batch_id else self._opening
-        self._sales.append(allocate(queries, bids, self._policy), batch_id)
-        self._open.append(charge(bids, self._sales.latest(batch_id + 1)), batch_id)
+        spent = self._spent.batch(batch_id - 1).drop("batch_id")
+        self._sales.append(allocate(queries, charge(self._opening, spent), self._policy), batch_id)
+        paid = self._sales.batch(batch_id).select(*ADVERTISER, "price")
+        self._spent.append(spending(paid.union(spent)), batch_id)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         return [self._each_batch(stream, self._serve, "append")]

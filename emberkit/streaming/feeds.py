@@ -1,13 +1,10 @@
 """Where streams come from: a folder of files, a Kafka topic, or the replay of a stored table."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import bucket
-from emberkit.runtime import task_count
+from emberkit.runtime import STREAM_DEFAULTS, task_count
 from emberkit.sources.parts import finished_parts, new_attempt
 from emberkit.streaming.jobs import StreamJob
 
@@ -27,15 +24,18 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     )
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams started inside ``count`` partitions; they cannot adapt that later."""
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", count)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A copy of ``spark`` to read streams from, so that their settings affect no other job.
+
+    Its streams keep their state in RocksDB unless another store is set, and in ``partitions``
+    partitions, which they cannot adapt later.
+    """
+    session = spark.newSession()
+    sized = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    wanted = {**STREAM_DEFAULTS, **spark.conf.getAll, **sized}
+    for key, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
 
 
 def replay(
@@ -58,10 +58,10 @@ def replay(
         delivery = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
 
     delivered = finished_parts(spark, inbox)
-    with _state_partitions(spark, task_count(spark, rows, _WORTHWHILE_ROWS)):
-        for turn in range(batches):
-            if turn not in delivered:
-                table.where(delivery == turn).write.parquet(new_attempt(inbox, turn))
-            reader = spark.readStream.schema(table.schema)
-            job.run_available(reader.parquet(inbox, recursiveFileLookup=True))
+    session = stream_session(spark, task_count(spark, rows, _WORTHWHILE_ROWS))
+    for turn in range(batches):
+        if turn not in delivered:
+            table.where(delivery == turn).write.parquet(new_attempt(inbox, turn))
+        reader = session.readStream.schema(table.schema)
+        job.run_available(reader.parquet(inbox, recursiveFileLookup=True))
     return job.result()

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from emberkit.runtime import scratch
 from emberkit.streaming.sinks import KeyedTable
 
 _POLL_SECONDS = 0.1
@@ -34,7 +35,11 @@ class StreamJob(ABC):
         mode: str,
         name: str = "main",
     ) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch(self.spark):
+                handle(batch, batch_id)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
 
     def run_available(self, stream: DataFrame) -> None:

@@ -27,12 +27,12 @@ class LiveForecast(StreamJob):
         self._forecasts = BatchTable(self.spark, f"{folder}/forecasts", forecasts)
 
     def _forecast(self, windows: DataFrame, batch_id: int) -> None:
-        waiting = self._samples.latest(batch_id).where(~F.col("complete"))
+        waiting = self._samples.batch(batch_id - 1).where(~F.col("complete"))
         arrived = horizon_estimates(windows, self._history)
         self._samples.append(
             merge_samples(arrived.union(waiting.select(arrived.columns))), batch_id
         )
-        completed = self._samples.latest(batch_id + 1).where("complete")
+        completed = self._samples.batch(batch_id).where("complete")
         self._forecasts.append(forecast(completed, self._blends), batch_id)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:

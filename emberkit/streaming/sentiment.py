@@ -37,7 +37,7 @@ class SentimentTotals(StreamJob):
         self.history = BatchTable(self.spark, f"{folder}/history", schema)
 
     def _count(self, messages: DataFrame, batch_id: int) -> None:
-        before = self.history.latest(batch_id).first()
+        before = self.history.batch(batch_id - 1).first()
         totals = {
             f"{name}_total": F.col(name) + (before[f"{name}_total"] if before else 0)
             for name in SENTIMENTS
@@ -45,16 +45,15 @@ class SentimentTotals(StreamJob):
         counts = classify_pieces(messages, self._lexicon).agg(*sentiment_counts())
         self.history.append(counts.withColumns(totals), batch_id)
         if log.isEnabledFor(logging.INFO):
-            log.info("%s", self.history.latest().first().asDict())
+            log.info("%s", self.history.batch(batch_id).first().asDict())
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         return [self._each_batch(stream.select("body"), self._count, "append")]
 
     def result(self) -> DataFrame:
         totals = [F.zeroifnull(F.max(f"{name}_total")).alias(name) for name in SENTIMENTS]
-        return (
-            self.history.latest().agg(*totals).unpivot([], list(SENTIMENTS), "sentiment", "words")
-        )
+        latest = self.history.batch(self.history.last_id())
+        return latest.agg(*totals).unpivot([], list(SENTIMENTS), "sentiment", "words")
 
 
 class _WordCounts(UpsertJob):

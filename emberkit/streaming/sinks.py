@@ -24,27 +24,30 @@ class BatchTable:
         self._folder = folder
         self._schema = f"{schema}, batch_id bigint"
 
-    def batches(self) -> dict[int, str]:
-        """The path of each batch that was written completely."""
-        return finished_parts(self._spark, self._folder)
+    def path(self, batch_id: int) -> str | None:
+        """Where the batch was written completely, if it was. No other batch is listed."""
+        return finished_parts(self._spark, self._folder, batch_id).get(batch_id)
+
+    def last_id(self) -> int:
+        """The number of the last complete batch, or -1. This lists all batches."""
+        return max(finished_parts(self._spark, self._folder), default=-1)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write ``rows`` as batch ``batch_id``, unless that batch is there already."""
-        if batch_id in self.batches():
+        if self.path(batch_id):
             # A stateful query commits its state only when the batch is read to the end.
             rows.write.format("noop").mode("append").save()
         else:
             stamped = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
             stamped.write.parquet(new_attempt(self._folder, batch_id))
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of all batches later than ``after``."""
-        return self._scan(path for batch_id, path in self.batches().items() if batch_id > after)
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._scan(finished_parts(self._spark, self._folder).values())
 
-    def latest(self, before: float = float("inf")) -> DataFrame:
-        """The rows of the last batch earlier than ``before``; none if there is no such batch."""
-        earlier = sorted(item for item in self.batches().items() if item[0] < before)
-        return self._scan(path for _, path in earlier[-1:])
+    def batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of the given batches, as far as they exist."""
+        return self._scan(filter(None, map(self.path, batch_ids)))
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         if paths := list(paths):
@@ -57,7 +60,8 @@ class KeyedTable:
 
     A batch writes only its own rows, so its cost does not grow with the table. Reading merges
     the last snapshot with the changes since; a new snapshot is made every ``snapshot_every``
-    batches, after which the older folders are no longer read.
+    batches, after which the older folders are no longer read. In an ``additive`` table, a later
+    row's values are added to those before.
     """
 
     def __init__(
@@ -67,21 +71,30 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 50,
+        additive: bool = False,
     ):
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
         self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
-        self._keys, self._snapshot_every = list(keys), snapshot_every
+        self._keys, self._snapshot_every, self._additive = list(keys), snapshot_every, additive
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the current rows of their keys; a replayed batch changes nothing."""
+        """Merge ``rows``, at most one per key, into the table; a replayed batch changes nothing."""
         self._changes.append(rows, batch_id)
         if (batch_id + 1) % self._snapshot_every == 0:
-            self._snapshots.append(self.read(), batch_id)
+            self._snapshots.append(self._as_of(batch_id), batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        covered = max(self._snapshots.batches(), default=-1)
-        versions = self._snapshots.latest(covered + 1).union(self._changes.read(after=covered))
-        values = [name for name in self._changes.columns if name not in self._keys]
-        newest = [F.max_by(name, "batch_id").alias(name) for name in values]
-        return versions.groupBy(*self._keys).agg(*newest).select(*self._changes.columns)
+        return self._as_of(self._changes.last_id())
+
+    def _as_of(self, batch_id: int) -> DataFrame:
+        due = range(batch_id - (batch_id + 1) % self._snapshot_every, -1, -self._snapshot_every)
+        covered = next(filter(self._snapshots.path, due), -1)
+        changes = self._changes.batch(*range(covered + 1, batch_id + 1))
+        merged = [
+            (F.sum(name) if self._additive else F.max_by(name, "batch_id")).alias(name)
+            for name in self._changes.columns
+            if name not in self._keys
+        ]
+        versions = self._snapshots.batch(covered).union(changes)
+        return versions.groupBy(*self._keys).agg(*merged).select(*self._changes.columns)

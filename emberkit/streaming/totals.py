@@ -1,26 +1,37 @@
 """Tables kept current from a stream, by the same aggregations that the batch jobs use."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from emberkit.operators.graph.degrees import degrees
 from emberkit.operators.graph.edges import simple_edges
 from emberkit.operators.recommend.movies import latest_ratings
-from emberkit.operators.recommend.plays import canonical_plays, pair_totals
-from emberkit.streaming.jobs import UpsertJob
+from emberkit.operators.recommend.plays import PAIR, canonical_plays, pair_totals
+from emberkit.streaming.jobs import StreamJob, UpsertJob
+from emberkit.streaming.sinks import KeyedTable
 
 
-class PlayTotals(UpsertJob):
-    """Plays per listener and canonical artist, from a stream of submissions."""
+class PlayTotals(StreamJob):
+    """Plays per listener and canonical artist, from a stream of submissions.
 
-    SCHEMA = "user_id bigint, artist_id bigint, entries bigint, total_plays bigint"
-    KEYS = ("user_id", "artist_id")
+    Each batch is summed as a table, where the join with the aliases can split a hot artist, and is
+    then added to the stored totals. Those are the only state.
+    """
 
     def __init__(self, aliases: DataFrame, folder: str):
         super().__init__(aliases.sparkSession, folder)
         self._aliases = aliases
+        schema = "user_id bigint, artist_id bigint, entries bigint, total_plays bigint"
+        self.table = KeyedTable(self.spark, f"{folder}/table", schema, PAIR, additive=True)
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return pair_totals(canonical_plays(stream, self._aliases))
+    def _add(self, plays: DataFrame, batch_id: int) -> None:
+        self.table.upsert(pair_totals(canonical_plays(plays, self._aliases)), batch_id)
+
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        return [self._each_batch(stream, self._add, "append")]
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class LatestRatings(UpsertJob):
