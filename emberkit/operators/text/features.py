@@ -1,11 +1,24 @@
 """Choosing the words that tell two classes apart, and encoding documents by them."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.operators.ordering import collect_in_order, numbered
 from emberkit.operators.skew import lookup
 
+# A word list up to this long is applied to each document in place, without a shuffle.
+SHORT_LIST = 1_024
+
+
+def _as_constant(listed: DataFrame, order: str) -> Column | None:
+    """The words of a short list as one array, sorted by ``order``; None for a longer list."""
+    rows = listed.dropna(subset="word").orderBy(order).limit(SHORT_LIST + 1).collect()
+    if len(rows) > SHORT_LIST:
+        return None
+    return F.from_json(F.lit(json.dumps([row.word for row in rows])), "array<string>")
+
 
 def remove_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Replace ``words`` by their ``token_count`` and by ``kept``, those that are no stop word.
@@ -13,6 +26,11 @@ def remove_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     The other columns must tell the documents apart.
     """
     keys = documents.drop("words").columns
+    if (stop := _as_constant(stop_words, "word")) is not None:
+        words = F.array_compact(F.coalesce("words", F.array()))
+        kept = F.filter(words, lambda word: ~F.array_contains(stop, word))
+        count = F.size(words).cast("bigint")
+        return documents.select(*keys, count.alias("token_count"), kept.alias("kept"))
     marked = stop_words.distinct().withColumn("stop", F.lit(True))
     placed = documents.select(*keys, F.posexplode_outer("words").alias("position", "word"))
     kept = collect_in_order("position", F.when(F.col("stop").isNull(), F.col("word")))
@@ -53,6 +71,10 @@ def encode_words(documents: DataFrame, features: DataFrame) -> DataFrame:
     The other columns must tell the documents apart.
     """
     keys = documents.drop("words").columns
+    if (known := _as_constant(features, "index")) is not None:
+        found = F.array_intersect(known, F.coalesce("words", F.array()))
+        numbers = F.transform(found, lambda word: (F.array_position(known, word) - 1).cast("int"))
+        return documents.select(*keys, numbers.alias("indices"))
     held = documents.select(*keys, F.explode_outer(F.array_distinct("words")).alias("word"))
     matched = lookup(held, features.select("word", "index"), "word", "left")
     return matched.groupBy(*keys).agg(F.sort_array(F.collect_list("index")).alias("indices"))

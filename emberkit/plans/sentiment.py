@@ -15,19 +15,15 @@ from emberkit.operators.learning.bayes import (
     fit_gaussian,
 )
 from emberkit.operators.learning.evaluation import compare_classifiers, confusion_matrix
-from emberkit.operators.learning.logistic import fit_logistic
-from emberkit.operators.text.embedding import (
-    Training,
-    infer_document_vectors,
-    learn_document_vectors,
-    mean_vectors,
-)
+from emberkit.operators.learning.logistic import LogisticModel, fit_logistic
+from emberkit.operators.text.embedding import Training, learn_document_vectors, mean_vectors
 from emberkit.operators.text.features import (
     discriminative_words,
     encode_words,
     number_words,
     remove_stop_words,
 )
+from emberkit.operators.text.frozen import infer_document_vectors
 from emberkit.operators.text.lexicon import (
     classify_pieces,
     sentiment_counts,
@@ -118,17 +114,28 @@ def run_word_models(posts: DataFrame, lists: DataFrame, output: Output) -> DataF
     )
 
 
+def run_saved_word_models(posts: DataFrame, saved: Output) -> DataFrame:
+    """``(post_id, bayes, logistic, pos_chance)`` by the models that ``run_word_models`` saved."""
+    if not saved.has("models/bayes") or not saved.has("models/logistic"):
+        raise ValueError(f"{saved.folder} holds no fitted models")
+    bayes = BernoulliBayes.load(saved.spark, saved.path("models/bayes"))
+    logistic = LogisticModel.load(saved.spark, saved.path("models/logistic"))
+    words = saved.spark.read.parquet(saved.path("words"))
+    verdicts = [
+        F.when(model.predicts_one(), "pos").otherwise("neg").alias(name)
+        for name, model in (("bayes", bayes), ("logistic", logistic))
+    ]
+    encoded = _with_ones(encode_words(tokenised(posts), words))
+    return encoded.select("post_id", *verdicts, logistic.probability().alias("pos_chance"))
+
+
 def _test_vectors(
     documents: DataFrame, vectors: DataFrame, width: int, output: Output
 ) -> DataFrame:
-    """Save document vectors and compare classifiers on them.
-
-    A vector grows with its document's length, so the classifiers see only its direction.
-    """
+    """Save document vectors, and compare classifiers on exactly what was saved."""
     described = documents.drop("words").join(vectors, "sentence_id")
     reloaded = output.table("vectors", described.withColumnRenamed("sentence_id", "post_id"))
-    values = F.coalesce(unit("vec"), F.col("vec").cast("array<double>")).alias("values")
-    dense = materialize(reloaded.select("split", "label", values))
+    dense = reloaded.select("split", "label", F.col("vec").cast("array<double>").alias("values"))
     dense = dense.withColumn("indices", F.sequence(F.lit(0), F.lit(width - 1)))
     return _fit_and_test(dense, width, fit_gaussian, output).select(
         "model",
@@ -143,11 +150,15 @@ def _labelled_sentences(posts: DataFrame) -> DataFrame:
 
 
 def run_doc_vector_models(posts: DataFrame, output: Output) -> DataFrame:
-    """Learn document and word vectors together, without labels, and compare classifiers."""
+    """Learn document and word vectors together, without labels, and compare classifiers.
+
+    A vector grows with its document's length, so only its direction is kept.
+    """
     documents = _labelled_sentences(posts)
     vectors, word_vectors = learn_document_vectors(documents, JOINT_TRAINING)
     output.table("word_vectors", word_vectors)
-    return _test_vectors(documents, vectors, JOINT_TRAINING.size, output)
+    directions = vectors.withColumn("vec", F.coalesce(unit("vec").cast("array<float>"), "vec"))
+    return _test_vectors(documents, directions, JOINT_TRAINING.size, output)
 
 
 def run_pretrained_models(
@@ -170,6 +181,20 @@ def sentiment_word_models(
     return run_word_models(*_inputs(spark, data_dir), Output(spark, out_dir))
 
 
+def saved_model_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every post labelled by the word models in ``out_dir``, which are fitted only if missing.
+
+    There are no rows if the training posts lack a class, so that no model can be fitted.
+    """
+    (posts, lists), saved = _inputs(spark, data_dir), Output(spark, out_dir)
+    if not saved.has("comparison"):
+        run_word_models(posts, lists, saved)
+    if not saved.has("models/bayes"):
+        schema = "post_id bigint, bayes string, logistic string, pos_chance double"
+        return small_table(spark, [], schema)
+    return run_saved_word_models(posts, saved)
+
+
 def sentiment_doc_vector_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
