@@ -32,10 +32,10 @@ from emberkit.plans import (
     prices,
     sentiment,
 )
-from emberkit.runtime import build_session, materialize, small_table
+from emberkit.runtime import build_session, materialize, scratch, small_table
 from emberkit.sources import delimited
 from emberkit.sources.graph_files import EDGE_LIST_DIALECTS, read_edge_list
-from emberkit.sources.lines import read_lines, read_word_stream
+from emberkit.sources.lines import read_lines, read_tagged_sentences, read_word_stream
 from emberkit.sources.outputs import Output
 from emberkit.sources.vector_files import read_word_vectors, write_word_vectors
 from emberkit.streaming.feeds import kafka_messages, text_messages
@@ -163,6 +163,21 @@ def recommend_artists(spark: SparkSession, args: Arguments, output: Output) -> N
     listening.run_recommendations(plays, materialize(catalog), output, args.count)
 
 
+@_command(
+    _option("saved", help="the output folder of recommend-artists"),
+    _option("artists", help="tab-separated text: id, name"),
+    _option("users", type=int, nargs="+", help="listener ids"),
+    _option("--count", type=int, default=5, help="artists per listener"),
+)
+def recommend_to(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Recommend named artists to chosen listeners, from saved factors."""
+    catalog = delimited.read_catalog(spark, {"artists": args.artists})
+    users = small_table(spark, [(user,) for user in args.users], "user_id bigint")
+    saved = Output(spark, args.saved)
+    picks = listening.run_saved_recommendations(users, catalog, saved, args.count)
+    output.report("recommendations", picks.orderBy("user_id", "place"))
+
+
 _MOVIE_FEEDS = ("movies", "directors", "actors", "genres")
 
 
@@ -209,11 +224,12 @@ def articulation(spark: SparkSession, args: Arguments, output: Output) -> None:
     output.report("articulation_points", _with_names(networks.articulation_flags(links), names))
 
 
-@_command(_NAMED_EDGES)
+@_command(_NAMED_EDGES, _option("--directed", action="store_true", help="follow edges one way"))
 def closeness(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Rank the vertices of a graph by exact closeness."""
     links, names = number_vertices(read_edge_list(spark, args.edges, ids="string"))
-    ranking = _with_names(exact_closeness(names, materialize(simple_edges(links))), names)
+    edges = materialize(links if args.directed else simple_edges(links))
+    ranking = _with_names(exact_closeness(names, edges, args.directed), names)
     output.report("closeness", ranking.orderBy("network", "place"))
 
 
@@ -279,13 +295,30 @@ def classify_sentiment(spark: SparkSession, args: Arguments, output: Output) ->
         )
 
 
+@_command(
+    _option("saved", help="the output folder of classify-sentiment with method words"),
+    _option("texts", help="text with one document per line"),
+)
+def label_texts(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Label new texts with saved sentiment models."""
+    posts = read_lines(spark, args.texts).toDF("post_id", "body")
+    labels = sentiment.run_saved_word_models(posts, Output(spark, args.saved))
+    output.table("labels", labels.withColumnRenamed("post_id", "line_no"))
+
+
 _CORPUS = _option("corpus", help="plain or compressed text")
 
 
-@_command(_CORPUS)
+@_command(
+    _CORPUS,
+    _option("--tagged", action="store_true", help="WORD/TAG pieces; lines are numbered per file"),
+)
 def number_sentences(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Write each line of a corpus as a sentence that is tagged with its line number."""
-    output.table("sentences", tagged_lines(read_lines(spark, args.corpus)))
+    if args.tagged:
+        output.table("sentences", read_tagged_sentences(spark, args.corpus))
+    else:
+        output.table("sentences", tagged_lines(read_lines(spark, args.corpus)))
 
 
 @_command(
@@ -373,7 +406,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     output = Output(spark, args.out)
     try:
-        args.run(spark, args, output)
+        with scratch(spark):
+            args.run(spark, args, output)
     except ValueError as refusal:
         _parser.error(str(refusal))
     log.info("output is in %s", output.folder)

@@ -7,21 +7,24 @@ from emberkit.functions.numbers import quotient
 from emberkit.operators.graph.components import component_roots
 from emberkit.operators.graph.degrees import degrees
 from emberkit.operators.graph.distances import HopSearch
-from emberkit.operators.graph.edges import VERTEX, both_directions, without_loops
+from emberkit.operators.graph.edges import EDGE, VERTEX, both_directions, without_loops
 from emberkit.operators.ordering import numbered
 from emberkit.operators.skew import lookup
 from emberkit.runtime import Stored, materialize
 
 
-def exact_closeness(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def exact_closeness(vertices: DataFrame, edges: DataFrame, directed: bool = False) -> DataFrame:
     """``(network, vertex, reachable, distance_sum, closeness, place)``, searching from everywhere.
 
     ``closeness`` is null for a vertex without neighbours. ``place`` ranks a network's vertices
-    from 1 by falling closeness, nulls last and ties to the smaller id.
+    from 1 by falling closeness, nulls last and ties to the smaller id. If ``directed``, a vertex
+    reaches others only along edges from ``src`` to ``dst``.
     """
     slots = numbered(vertices.select(*VERTEX), ["vertex"], "slot", ["network"])
     sources = Stored(slots, largest=F.zeroifnull(F.max("slot")) + 1)
-    sums = HopSearch(both_directions(edges)).distance_sums(sources.frame)
+    # Searches run backwards, so that a vertex hears from all those that it can reach.
+    arcs = edges.select("network", "dst", "src").toDF(*EDGE) if directed else both_directions(edges)
+    sums = HopSearch(arcs).distance_sums(sources.frame)
     scored = sums.select(
         *VERTEX,
         (F.col("sources") - 1).alias("reachable"),

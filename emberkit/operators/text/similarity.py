@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberkit.functions.arrays import unit_rows
 from emberkit.functions.text import strip, words
-from emberkit.functions.vectors import add, cosine, unit
+from emberkit.functions.vectors import add, cosine, entrywise, unit
 from emberkit.operators.ordering import collect_in_order, running_totals
 from emberkit.operators.vectors.nearest import best, candidates
 from emberkit.runtime import materialize
@@ -53,6 +53,25 @@ def nearest_words(asked: DataFrame, vectors: DataFrame, k: int = 10) -> DataFram
     return ranked.toDF("word", "place", "neighbour", "similarity")
 
 
+def nearest_to_lists(terms: DataFrame, vectors: DataFrame, width: int, k: int = 10) -> DataFrame:
+    """``(question, place, word, score)`` for questions of any number of words.
+
+    ``terms`` holds ``(question, word, sign)``, with sign 1 for a word that the answer should
+    resemble and -1 for one that it should not. Answers are scored by their cosine with the signed
+    sum of unit vectors. Unknown words are ignored, and a question's words never answer it.
+    """
+    signed = F.transform(unit("vec"), lambda x: x * F.col("sign")).alias("signed")
+    known = terms.join(vectors, "word").select(F.col("question").alias("query"), signed)
+    asked = known.groupBy("query").agg(
+        entrywise("sum", "signed", width).alias("vec"), (F.count("*") + k).alias("wanted")
+    )
+    items = vectors.withColumnRenamed("word", "item")
+    found = candidates(materialize(asked), items, decimals=DECIMALS)
+    given = terms.select("question", "word").toDF("query", "item")
+    ranked = best(found.join(given, ["query", "item"], "anti"), k)
+    return ranked.selectExpr("query AS question", "place", "item AS word", "score")
+
+
 def most_similar(
     groups: DataFrame,
     vectors: DataFrame,

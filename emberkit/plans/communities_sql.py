@@ -32,6 +32,17 @@ FROM people LEFT JOIN friends ON src = member_id
 WHERE dorm IS NOT NULL GROUP BY ALL
 """
 
+DORM_HUB_FRIENDSHIPS = f"""
+WITH {_PEOPLE_AND_FRIENDS},
+counted AS (SELECT *, (SELECT count(*) FROM friends WHERE src = member_id) AS degree FROM people),
+paired AS (
+    SELECT member_id, network, dorm,
+           first(member_id) OVER (PARTITION BY network, dorm ORDER BY -degree, member_id) AS hub_id
+    FROM counted WHERE dorm IS NOT NULL
+)
+SELECT *, EXISTS (FROM friends WHERE src = member_id AND dst = hub_id) AS linked FROM paired
+"""
+
 DORM_GAINS = f"""
 WITH {_PEOPLE_AND_FRIENDS},
 counted AS (SELECT *, (SELECT count(*) FROM friends WHERE src = member_id) AS degree FROM people),

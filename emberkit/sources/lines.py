@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberkit.functions.text import words
+from emberkit.functions.text import tagged_tokens, words
 from emberkit.operators.ordering import running_totals
 from emberkit.runtime import materialize
 
@@ -40,6 +40,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return in_file_order(spark.read.text(path)).withColumnRenamed("value", "line")
 
 
+def read_tagged_sentences(spark: SparkSession, path: str) -> DataFrame:
+    """``(tag, words)`` of files with a sentence of ``WORD/TAG`` pieces on each line.
+
+    A tag names the file and the line in it from 0, as in ``news_SENT_7``. Lines without a usable
+    piece are counted but left out.
+    """
+    scan = spark.read.text(path).withColumn("file", F.col("_metadata.file_name"))
+    tag = F.concat_ws("_SENT_", "file", "line_no").alias("tag")
+    sentences = in_file_order(scan, by=["file"]).select(tag, tagged_tokens("value").alias("words"))
+    return sentences.where(F.size("words") > 0)
+
+
 def read_word_stream(spark: SparkSession, path: str) -> DataFrame:
     """``(sentence_id, words)`` of a corpus that is one endless line of words.
 

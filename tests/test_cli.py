@@ -102,6 +102,8 @@ def test_artist_commands(spark, shell):
     shell.run("recommend-artists", plays, aliases, artists, "--count", 20)
     names = spark.read.parquet(f"{shell.out}/recommendations").select("name").collect()
     assert sorted(names) == sorted([(f"Band {i}",) for i in range(8)] * 9)
+    shell.run("recommend-to", shell.out, artists, 4, 99, "--count", 2)
+    assert shell.report("recommendations", "user_id", "place") == [("4", "1"), ("4", "2")]
     shell.run("rank-sweep", plays, aliases, "--ranks", 2)
     assert shell.report("ranks", "model_rank", "chosen") == [("2", "true")]
 
@@ -158,6 +160,19 @@ def test_classify_sentiment(shell, method):
     ]
 
 
+def test_new_texts_are_labelled_and_only_outputs_remain(spark, shell, settings):
+    settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    settings("spark.checkpoint.dir", str(shell.folder / "shared"))
+    for split, label in product(("train", "test"), ("pos", "neg")):
+        shell.write(f"in/{split}-{label}.txt", [f"very {label}"] * 6)
+    shell.run("classify-sentiment", shell.folder / "in", "words")
+    shell.run("label-texts", shell.out, shell.write("new.txt", ["rather neg", "POS"]))
+    labels = spark.read.parquet(f"{shell.out}/labels").select("line_no", "bayes", "logistic")
+    assert sorted(labels.collect()) == [(0, "neg", "neg"), (1, "pos", "pos")]
+    assert (shell.folder / "shared").exists()
+    assert not any(path.is_file() for path in (shell.folder / "shared").rglob("*"))
+
+
 def test_corpus_commands(spark, shell):
     corpus = shell.write("corpus.txt", ["The/at dog/nn ./.", "", "A/at dog/nn"])
     shell.run("number-sentences", corpus)

@@ -8,6 +8,7 @@ import pytest
 from emberkit.operators.communities import blocks
 from emberkit.operators.communities.influence import influence_curves, spread_influence
 from emberkit.operators.communities.moves import local_moves
+from emberkit.operators.vectors import kmeans
 from emberkit.plans import communities, communities_sql
 from emberkit.plans.vector_sql import is_usable
 from emberkit.runtime import small_table
@@ -133,9 +134,51 @@ def test_second_level(tables, friends, attrs, first_levels):
     assert sorted(tables.run(communities.attributed_communities_two_level)) == sorted(expected)
 
 
-@pytest.mark.parametrize("task_rows", [1_000_000, 16], ids=["whole sample", "refined"])
-def test_kmeans_settles_with_k_clusters(tables, friends, attrs, dorms, limit_tasks, task_rows):
-    limit_tasks(task_rows)
+def test_oversize_networks_get_the_same_friendship_communities(
+    spark, friends, first_levels, limit_tasks
+):
+    vertices = [(network, v, None, 1.0) for network, graph in friends.items() for v in graph]
+    edges = [(n, v, u, 1) for n, graph in friends.items() for v in graph for u in graph[v] if v < u]
+    limit_tasks(max(Counter(network for network, *_ in edges).values()) + 1)
+    schema = "network string, vertex bigint, attrs array<double>, alpha double"
+    found = local_moves(
+        small_table(spark, vertices, schema),
+        small_table(spark, edges, f"{SCHEMAS['links']}, weight bigint"),
+    )
+    found = grouped(found.select("network", "vertex", "community").collect())
+    assert all(dict(found[network]) == first_levels[1, network] for network in friends)
+
+
+def test_directed_closeness(tables, friends):
+    listed = grouped(tables.sql("SELECT network, src, dst FROM links"), 2)
+    expected = []
+    for network, graph in friends.items():
+        onward = {member: set(listed[network, member]) & graph[member] for member in graph}
+        for member in graph:
+            hops = hops_from(onward, member)
+            expected.append((member, network, len(hops) - 1, sum(hops.values())))
+    assert_same_rows([row[:4] for row in tables.run(communities.directed_closeness)], expected)
+
+
+def test_dorm_hub_friendships(tables):
+    rows = tables.check(communities.dorm_hub_friendships, communities_sql.DORM_HUB_FRIENDSHIPS)
+    assert {row.linked for row in rows} == {True, False}
+
+
+def test_oversize_groups_get_the_same_clusters(tables, limit_tasks):
+    in_tasks = tables.run(communities.attribute_kmeans)
+    limit_tasks(16)
+    assert_same_rows(tables.run(communities.attribute_kmeans), in_tasks)
+
+
+def test_kmeans_that_does_not_settle_is_an_error(tables, limit_tasks, monkeypatch):
+    limit_tasks(16)
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(Exception, match="did not settle"):
+        tables.run(communities.attribute_kmeans)
+
+
+def test_kmeans_settles_with_k_clusters(tables, friends, attrs, dorms):
     rows = tables.run(communities.attribute_kmeans)
     assert sorted(row.member_id for row in rows) == sorted(attrs)
     restless = 0
@@ -201,7 +244,7 @@ def test_influence_spreads_as_fast_as_tossing_every_coin(spark):
                 run.update(u for u in turned_to if 0 <= u < size and random.random() < 0.75)
 
 
-def test_influence_comparison(spark, tables, friends, first_levels, tmp_path):
+def test_influence_comparison(spark, tables, friends, attrs, first_levels, tmp_path):
     curves = grouped(sorted(tables.run(communities.influence_comparison, tmp_path)), 2)
     written = spark.read.parquet(f"{tmp_path}/clusterings")
     clusters = grouped(written.select("network", "clustering", "community").collect(), 2)
@@ -215,4 +258,7 @@ def test_influence_comparison(spark, tables, friends, first_levels, tmp_path):
         assert list(influenced) == sorted(influenced) and influenced[-1] <= size
         assert coverage == pytest.approx([count / size for count in influenced])
         assert influenced[0] == len(set(clusters[network, kind]))
-        assert kind != "graph" or influenced[0] == len(set(first_levels[1, network].values()))
+        k = len(set(first_levels[1, network].values()))
+        described = [tuple(unit(attrs[m]).round(9)) for m in friends[network] if m in attrs]
+        by_attributes = min(k, len(set(described))) + (len(described) < size)
+        assert influenced[0] == (k if kind == "graph" else by_attributes)

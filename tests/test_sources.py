@@ -8,7 +8,7 @@ from emberkit.operators.graph.edges import graph_sizes, neighbour_lists
 from emberkit.operators.text.corpus import rechunk
 from emberkit.sources.delimited import read_catalog
 from emberkit.sources.graph_files import EDGE_LIST_DIALECTS, read_adjacency_lists, read_edge_list
-from emberkit.sources.lines import read_lines, read_word_stream
+from emberkit.sources.lines import read_lines, read_tagged_sentences, read_word_stream
 
 
 @pytest.fixture
@@ -55,3 +55,13 @@ def test_catalog_files_lose_their_header_and_bad_bytes(spark, tmp_path):
     feeds = {feed: f"{tmp_path}/{feed}" for feed in ("actors", "aliases")}
     rows = read_catalog(spark, feeds).dropna(subset="subject_id").drop("line_no").collect()
     assert sorted(rows) == [("actors", 1, None, "jos_x\tName"), ("aliases", 5, 6, "6")]
+
+
+def test_tagged_sentences_are_named_by_file_and_line(spark, tmp_path):
+    (tmp_path / "news").write_text("The/at Jury/nn-tl\n./.\nsaid/vbd a/b/c\n")
+    (tmp_path / "tales").write_text("Once/rb\n")
+    assert sorted(read_tagged_sentences(spark, str(tmp_path)).collect()) == [
+        ("news_SENT_0", ["the/at", "jury/nn"]),
+        ("news_SENT_2", ["said/vb"]),
+        ("tales_SENT_0", ["once/rb"]),
+    ]

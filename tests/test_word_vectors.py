@@ -1,12 +1,15 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from emberkit.operators.vectors.neighbours import approximate_neighbours
+from emberkit.operators.vectors.neighbours import approximate_neighbours, file_in_cells
 from emberkit.plans import word_vectors, word_vectors_sql
+from emberkit.plans.vector_sql import is_usable
 from emberkit.runtime import small_table
 from emberkit.sources.vector_files import read_word_vectors
 from tests.neighbours import assert_near_neighbours
-from tests.support import text_of
+from tests.support import assert_same_rows, grouped, text_of, unit
 
 
 def test_most_similar_words(tables, limit_tasks):
@@ -63,3 +66,29 @@ def test_neighbours_among_shapeless_vectors_and_many_copies(spark, count):
         small_table(spark, rows, "id bigint, v array<double>"), "id", "v"
     )
     assert_near_neighbours(found.collect(), dict(rows))
+
+
+def test_the_share_of_pairs_compared_falls_as_the_table_grows(spark):
+    def share(count: int) -> float:
+        vectors = np.random.default_rng(0).normal(size=(count, 8)).tolist()
+        rows = [(i, [i], vec) for i, vec in enumerate(vectors)]
+        table = small_table(spark, rows, "query bigint, ids array<bigint>, vec array<double>")
+        searched = [row.cells for row in file_in_cells(table, 10, 0.97).select("cells").collect()]
+        sizes = Counter(cells[0] for cells in searched)
+        return sum(sizes[cell] for cells in searched for cell in cells) / count**2
+
+    assert share(16_000) < share(1_000) / 2
+
+
+def test_candidates_for_whole_word_lists(tables):
+    known = tables.sql(f"SELECT word, vec FROM word_vectors WHERE {is_usable('vec', 32)}")
+    units = {word: unit(vec) for word, vec in known}
+    lists = grouped(tables.sql("SELECT DISTINCT list_name, line FROM word_lists"))
+    liked, disliked = (units.keys() & lists[name] for name in ("positive", "negative"))
+    axis = unit(sum(map(units.get, liked)) - sum(map(units.get, disliked)))
+    expected = []
+    for name, sign in (("positive", 1), ("negative", -1)):
+        scores = {word: sign * axis @ units[word] for word in units.keys() - liked - disliked}
+        best = sorted(scores, key=lambda word: (-round(scores[word], 9), word))[:10]
+        expected += [(name, place, word, scores[word]) for place, word in enumerate(best, 1)]
+    assert_same_rows(tables.run(word_vectors.sentiment_list_candidates), expected)
