@@ -1,6 +1,7 @@
 """Session settings, task sizing, and intermediate tables that outlive an executor."""
 
 import math
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -9,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -168,6 +169,21 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+class _WithCode:
+    """Unpickles as ``value``, on a worker that need not have the classes of ``value`` installed."""
+
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of this library. A worker keeps one copy of it for all of its tasks."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps at the same time, and return their results in order."""
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
