@@ -19,7 +19,7 @@ from emberkit.llm.packing_plan import Plan
 from emberkit.llm.tokens import TOKEN, Encoder
 from emberkit.llm.words import byte_strings, slices
 from emberkit.operators.ordering import collect_in_order, numbered
-from emberkit.runtime import Stored
+from emberkit.runtime import Stored, broadcast_object
 
 _LENGTH_CLASSES = 256
 
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, window: int, end_id:
     is. A null or empty text is the single id ``end_id``. Repeated rows and null ids are encoded
     like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    encoder = broadcast_object(docs.sparkSession, Encoder(tokenizer_file))
 
     def cut(batches):
         for batch in slices(batches):

@@ -20,7 +20,7 @@ from emberkit.llm.documents import keyed_texts
 from emberkit.llm.levenshtein import LexiconAutomaton
 from emberkit.llm.words import Words, byte_strings, joined_bytes, lists, map_texts
 from emberkit.operators.learning.saved import SavedModel
-from emberkit.runtime import Stored
+from emberkit.runtime import Stored, broadcast_object
 
 # English cues, by what they say about a term near them.
 REPORTING = ("call", "called", "calling", "calls", "quote", "said", "says", "term", "word", "wrote")
@@ -114,9 +114,8 @@ class Lexicon(SavedModel):
         A text without hits, such as a null or empty one, scores 0. Repeated rows and null ids are
         scored like any other. Other columns are ignored, and an empty table gives no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (self.automaton(), np.array(self.weights, float), pa.array(self.innocent, pa.string()))
-        )
+        lookups = self.automaton(), np.array(self.weights), pa.array(self.innocent, pa.string())
+        shared = broadcast_object(docs.sparkSession, lookups)
 
         def scores(texts: pa.Array) -> dict:
             automaton, weights, innocent = shared.value
