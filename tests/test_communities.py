@@ -134,19 +134,23 @@ def test_second_level(tables, friends, attrs, first_levels):
     assert sorted(tables.run(communities.attributed_communities_two_level)) == sorted(expected)
 
 
-def test_oversize_networks_get_the_same_friendship_communities(
-    spark, friends, first_levels, limit_tasks
-):
-    vertices = [(network, v, None, 1.0) for network, graph in friends.items() for v in graph]
-    edges = [(n, v, u, 1) for n, graph in friends.items() for v in graph for u in graph[v] if v < u]
-    limit_tasks(max(Counter(network for network, *_ in edges).values()) + 1)
+def test_oversize_edge_lists_get_the_same_communities(spark, limit_tasks):
+    random, ids = Random(1), range(0, 80, 2)
+    attrs = {v: [float(i in (v % 3, 3 + random.randrange(4))) for i in range(24)] for v in ids[1:]}
+    pairs = [pair for pair in combinations(ids[:-1], 2) if random.random() < 0.2]
+    vertices = [(str(alpha), v, attrs.get(v), alpha) for alpha in communities.ALPHAS for v in ids]
+    edges = [(str(alpha), *pair, 1) for alpha in communities.ALPHAS for pair in pairs]
+    limit_tasks(200)
     schema = "network string, vertex bigint, attrs array<double>, alpha double"
     found = local_moves(
         small_table(spark, vertices, schema),
         small_table(spark, edges, f"{SCHEMAS['links']}, weight bigint"),
+        max_passes=3,
     )
     found = grouped(found.select("network", "vertex", "community").collect())
-    assert all(dict(found[network]) == first_levels[1, network] for network in friends)
+    weights = {v: {a + b - v: 1 for a, b in pairs if v in (a, b)} for v in ids}
+    for alpha in communities.ALPHAS:
+        assert dict(found[str(alpha)]) == sequential_communities(weights, attrs, alpha, passes=3)
 
 
 def test_directed_closeness(tables, friends):
