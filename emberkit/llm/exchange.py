@@ -9,7 +9,7 @@ and returns its result. Each step runs it from the start with the answers so far
 between steps, so a lost task is simply run again.
 
 A message holds about ``block_bytes / corpus bytes`` of a block's questions. On very large corpora,
-raise ``block_bytes`` as far as memory allows (a task needs some 50 times as much).
+raise ``block_bytes`` as far as memory allows (a task needs 30 to 100 times as much).
 """
 
 import math

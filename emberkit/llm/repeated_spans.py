@@ -28,6 +28,7 @@ from emberkit.llm.words import byte_strings, joined_bytes, lists
 _CUT = np.dtype([("trigger", "<i8"), ("far", "u1"), ("near", "u1"), ("doc", "<i8")])
 
 _REPEATED, _CROWDED = 1, 2
+_CUTS_AT_ONCE = 200_000
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -60,6 +61,18 @@ def _first_copies(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)), which
 
 
+def _first_copies_nearby(
+    parser: Parser, data: np.ndarray, cuts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_first_copies` by stretches, since a run of one letter has a cut at every byte."""
+    firsts, places = [], []
+    for start in range(0, max(1, len(cuts)), _CUTS_AT_ONCE):
+        first, which = _first_copies(parser.entries(data, cuts[start : start + _CUTS_AT_ONCE]))
+        places.append(which + sum(map(len, firsts)))
+        firsts.append(first + start)
+    return np.concatenate(firsts), np.concatenate(places)
+
+
 def _for_all_copies(masks: np.ndarray, cuts: np.ndarray, first: np.ndarray, which: np.ndarray):
     """Extend the masks of first copies: a copy in a later document repeats all of its suffixes."""
     whole = (2 << cuts["far"].astype(np.int64)) - (1 << cuts["near"].astype(np.int64))
@@ -112,13 +125,14 @@ def _clean_block(block: Block, parser: Parser) -> Dialogue:
     kinds = yield from count_min.add_and_estimate(block, triggers)
 
     cuts, crowded = cuts[kinds >= _REPEATED], kinds[kinds >= _REPEATED] == _CROWDED
-    first, which = _first_copies(parser.entries(data, cuts))
+    first, which = _first_copies_nearby(parser, data, cuts)
     masks = yield from _ask_shards(block, parser, data, cuts[first], crowded[first])
 
     masks = _for_all_copies(masks, cuts, first, which)
-    bits = np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little"))
-    cut, back = np.divmod(bits, 8 * MASK.itemsize)
-    return _without_spans(block, data, bounds, np.sort(cuts["trigger"][cut] - back), parser.depth)
+    copied, places = np.zeros(len(data), bool), cuts["trigger"].copy()
+    for back in range(int(masks.max(initial=0)).bit_length()):
+        copied[places[(masks >> back & 1) > 0] - back] = True
+    return _without_spans(block, data, bounds, np.flatnonzero(copied), parser.depth)
 
 
 def remove_repeated_spans(

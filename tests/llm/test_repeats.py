@@ -66,6 +66,14 @@ def test_spans_in_texts_of_two_letters(spark):
     assert counted(span_rows(found)) == counted(without_spans(rows, 15))
 
 
+def test_very_long_and_monotonous_texts(spark):
+    rows = [(1, "a" * 300_000, None), (2, "la " * 200_000 + "a" * 300_000 + " la" * 99, None)]
+    rows.append((3, "end " + "la " * 200_000 + "end", None))
+    docs = frame(spark, rows)
+    assert counted(span_rows(remove_repeated_spans(docs))) == counted(without_spans(rows, 50))
+    assert counted(remove_repeated_windows(docs).collect()) == counted(without_windows(rows, 13))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "a b", None), (2, "a b", None)]])
 def test_tables_without_any_window(spark, rows):
     docs = frame(spark, rows)
