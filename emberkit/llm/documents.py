@@ -37,6 +37,15 @@ def by_id() -> list[Column]:
     return [F.isnull("doc_id").alias("nameless"), *map(F.col, ROW_KEY)]
 
 
+def stored_order() -> Column:
+    """A key that sorts the rows of a file scan as they were written."""
+    return F.struct(
+        F.substring_index(F.input_file_name(), "/", -1).alias("file"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
 def rows_named(docs: DataFrame, chosen: DataFrame, order: str | None = None) -> DataFrame:
     """For each row of ``chosen``, the whole row of ``docs`` that its :data:`ROW_KEY` names.
 

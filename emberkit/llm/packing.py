@@ -1,37 +1,45 @@
 """Packing tokenised documents into training sequences with little padding.
 
 Three steps: :func:`cut_pieces` tokenises, :func:`place_pieces` gives each piece a sequence and an
-offset, and :func:`assemble` joins the ids. Only a histogram of lengths leaves the cluster. Token
-ids are held as bytes, little-endian with 32 bits each. Sequences are numbered by their make-up, so
-shuffle them for training.
+offset, and :func:`assemble` joins the ids. Only the plan, whose size is bounded by the window,
+leaves the cluster. Token ids are held as bytes, little-endian with 32 bits each.
+
+Sequences are numbered by their make-up, so shuffle them for training. To keep a curriculum, pack it
+:func:`in_phases` and shuffle only within each phase.
 """
 
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberkit.functions.arrays import concatenated_ranges
+from emberkit.functions.numbers import quotient
 from emberkit.llm.documents import texts
-from emberkit.llm.packing_plan import Plan
+from emberkit.llm.packing_plan import Plan, sequences_of
 from emberkit.llm.tokens import TOKEN, Encoder
 from emberkit.llm.words import byte_strings, slices
 from emberkit.operators.ordering import collect_in_order, numbered
-from emberkit.runtime import Stored, broadcast_object
+from emberkit.runtime import Stored, broadcast_object, materialize, spread
 
 _LENGTH_CLASSES = 256
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, window: int, end_id: int) -> DataFrame:
-    """``(doc_id, start, length, doc_tokens, ids)``: each document's ids and ``end_id``, in pieces.
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str | Path, window: int, end_id: int, *carried: Column | str
+) -> DataFrame:
+    """``(doc_id, start, length, ids, doc_tokens)``: each document's ids and ``end_id``, in pieces.
 
     A document is cut only if it exceeds the window: into full windows and a rest, however long it
     is. A null or empty text is the single id ``end_id``. Repeated rows and null ids are encoded
-    like any other. Other columns are ignored, and an empty table gives no rows.
+    like any other. Columns that are not ``carried`` along are ignored, and an empty table gives no
+    rows.
     """
     encoder = broadcast_object(docs.sparkSession, Encoder(tokenizer_file))
+    extra = docs.select(*carried).schema
 
     def cut(batches):
         for batch in slices(batches):
@@ -46,37 +54,71 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, window: int, end_id:
                     "doc_id": batch["doc_id"].take(doc),
                     "start": start,
                     "length": length,
-                    "doc_tokens": counts[doc],
                     "ids": byte_strings(ids, length * TOKEN.itemsize),
+                    "doc_tokens": counts[doc],
+                    **{name: batch[name].take(doc) for name in extra.names},
                 }
             )
 
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return texts(docs).mapInArrow(cut, schema)
+    schema = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
+    return texts(docs, *carried).mapInArrow(cut, StructType([*StructType.fromDDL(schema), *extra]))
 
 
-def place_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
+def in_phases(pieces: DataFrame, order: str, phases: int = 16, smallest: int = 500) -> DataFrame:
+    """Replace column ``order`` by ``phase``, which cuts the pieces in that order into equal parts.
+
+    There are fewer ``phases`` if one would have fewer than ``smallest`` pieces to combine.
+    """
+    ranked = numbered(materialize(pieces), [order], "_rank", size="_count")
+    count = F.greatest(F.least(quotient("_count", smallest), F.lit(phases)), F.lit(1))
+    phase = quotient(F.col("_rank") * count, F.col("_count"))
+    return ranked.withColumn("phase", phase).drop(order, "_rank", "_count")
+
+
+def _planned_slots(pieces: DataFrame, window: int, depth: int) -> np.ndarray:
+    """The slots of a :class:`Plan` for each ``phase``, with ranks and sequences running on."""
+
+    def plan_phase(lengths):
+        histogram = np.zeros(window + 1, np.int64)
+        histogram[lengths["length"].to_numpy()] = lengths["count"].to_numpy()
+        plan = Plan(histogram, -(-window // _LENGTH_CLASSES), depth)
+        totals = np.array([histogram.sum(), plan.sequences, 0])
+        columns = [lengths["phase"][:1], [totals], [plan.slots.ravel()]]
+        return pa.table(columns, ["phase", "totals", "slots"])
+
+    histograms = spread(pieces.groupBy("phase", "length").count(), "phase").groupBy("phase")
+    schema = "phase bigint, totals array<bigint>, slots array<bigint>"
+    slots, before = [np.zeros((0, 3), np.int64)], np.zeros(3, np.int64)
+    for plan in sorted(histograms.applyInArrow(plan_phase, schema).collect()):
+        slots.append(np.reshape(plan.slots, (-1, 3)) + before)
+        before += plan.totals
+    return np.concatenate(slots)
+
+
+def place_pieces(
+    pieces: DataFrame, window: int, depth: int = 3, phase: str | None = None
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` between 1 and ``window``.
 
-    ``depth`` is the most pieces in a combination of the least-squares fit. Pieces of one length are
-    ranked by their other columns, across the cluster, so a rerun places them alike and a very
-    common length needs no large task. Columns with the two new names are replaced.
+    ``depth`` is the most pieces in a combination of the least-squares fit. If ``phase`` names a
+    column with a few whole numbers, each of them is packed on its own, and in their order.
+
+    Pieces of one length are ranked by their other columns, across the cluster, so a rerun places
+    them alike and a very common length needs no large task. Columns with the two new names are
+    replaced.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    stored = Stored(pieces.select("length", F.struct("*").alias("piece")))
-    histogram = np.zeros(window + 1, np.int64)
-    length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
-    for fitting, count in stored.frame.groupBy(length).count().collect():
-        histogram[fitting] = count
-    if histogram[0]:
-        raise ValueError(f"{histogram[0]} pieces have no length between 1 and {window}")
-    plan = Plan(histogram, -(-window // _LENGTH_CLASSES), depth)
+    part = (F.col(phase) if phase else F.lit(0)).cast("bigint").alias("phase")
+    rows = pieces.drop("sequence_id", "offset").select(part, "length", F.struct("*").alias("piece"))
+    stored = Stored(rows, fitting=F.count_if(F.col("length").between(1, window)))
+    if misfits := stored.rows - stored.metrics["fitting"]:
+        raise ValueError(f"{misfits} pieces have no length between 1 and {window}")
+    slots = pieces.sparkSession.sparkContext.broadcast(_planned_slots(stored.frame, window, depth))
 
     @F.arrow_udf("bigint")
     def sequence_of(ranks: pa.Array) -> pa.Array:
-        return pa.array(plan.sequences_of(ranks.to_numpy()))
+        return pa.array(sequences_of(ranks.to_numpy(), slots.value))
 
-    ranked = numbered(stored.frame, [F.desc("length"), "piece"], "rank")
+    ranked = numbered(stored.frame, ["phase", F.desc("length"), "piece"], "rank")
     stored.discard()
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("rank"))
     return ranked.withColumn("sequence_id", sequence_of("rank")).select(

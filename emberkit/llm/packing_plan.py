@@ -77,7 +77,8 @@ class Plan:
 
     The window is the last length of the histogram. Pieces are ranked from 0, longest first. For
     the fit, lengths are rounded up to classes of ``grain``, and a sequence has ``depth`` pieces at
-    most.
+    most. A row ``(rank, sequence, uses)`` of ``slots`` says that the pieces from that rank on go to
+    the sequences from that one on, ``uses`` to each.
     """
 
     def __init__(self, histogram: np.ndarray, grain: int, depth: int):
@@ -89,7 +90,7 @@ class Plan:
         while left.any():
             pattern = _greedy_pattern(left)
             self._repeat(pattern, left[max(pattern)], left, ends)
-        self._slots.sort()
+        self.slots = np.array(sorted(self._slots), np.int64).reshape(-1, 3)
 
     def _repeat(self, pattern: Counter, times: int, left: np.ndarray, ends: np.ndarray) -> None:
         """Fill up to ``times`` sequences. Kind k has ``left[k]`` free ranks before ``ends[k]``."""
@@ -111,8 +112,9 @@ class Plan:
             self._repeat(Counter(pattern[pattern > 0].tolist()), times, left, class_ends)
         return np.clip(ends - (class_ends - left)[class_of], 0, histogram)
 
-    def sequences_of(self, ranks: np.ndarray) -> np.ndarray:
-        """The sequence, numbered from 0, of the piece with each rank."""
-        first_ranks, first_sequences, uses = np.array(self._slots, np.int64).reshape(-1, 3).T
-        slot = np.searchsorted(first_ranks, ranks, side="right") - 1
-        return first_sequences[slot] + (ranks - first_ranks[slot]) // uses[slot]
+
+def sequences_of(ranks: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The sequence, numbered from 0, in which a plan's ``slots`` put the piece with each rank."""
+    first_ranks, first_sequences, uses = slots.T
+    slot = np.searchsorted(first_ranks, ranks, side="right") - 1
+    return first_sequences[slot] + (ranks - first_ranks[slot]) // uses[slot]

@@ -7,13 +7,13 @@ The tables are ``documents (doc_id, text, source)``, ``labels (doc_id, quality,
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberkit.llm.curriculum import Mix, mix_sources
 from emberkit.llm.digest_index import DigestIndex
 from emberkit.llm.examples import is_held_out, training_examples
-from emberkit.llm.packing import cut_pieces, place_pieces
+from emberkit.llm.packing import cut_pieces, in_phases, place_pieces
 from emberkit.llm.page_archive import archived_pages, page_chunks
 from emberkit.llm.quality_model import Ftrl
 from emberkit.llm.repeated_spans import remove_repeated_spans
@@ -57,22 +57,32 @@ def exact_copies_of(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
         return index.add(docs)
 
 
-def mix_of(docs: DataFrame) -> Mix:
-    """A curriculum that starts with all sources alike, and tilts to average ``SOURCE_WEIGHTS``."""
+def tilting_schedule(docs: DataFrame) -> DataFrame:
+    """A schedule that starts with all sources alike, and tilts to average ``SOURCE_WEIGHTS``."""
     sources = numbered(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number")
     mean = F.lit(list(SOURCE_WEIGHTS))[(F.col("number") % len(SOURCE_WEIGHTS)).cast("int")]
     start = F.lit(sum(SOURCE_WEIGHTS) / len(SOURCE_WEIGHTS))
-    schedule = sources.select("source", F.array(start, 2 * mean - start).alias("weights"))
-    return mix_sources(docs, schedule, MIX_VOLUME, MIX_EPOCHS)
+    return sources.select("source", F.array(start, 2 * mean - start).alias("weights"))
 
 
-def packing_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` is packed. The folder defaults to ``$TOKENIZER_DIR``."""
-    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_ID).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return place_pieces(pieces, SEQUENCE_TOKENS)
+def mix_of(docs: DataFrame, schedule: DataFrame | None = None) -> Mix:
+    """The mix of ``docs`` under a schedule, by default the :func:`tilting_schedule`."""
+    return mix_sources(docs, schedule or tilting_schedule(docs), MIX_VOLUME, MIX_EPOCHS)
+
+
+def default_tokenizer(folder: str | None = None) -> Path:
+    """The word vocabulary in ``folder``, by default ``$TOKENIZER_DIR``."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
+def packing_of(docs: DataFrame, order: Column | None = None) -> DataFrame:
+    """Where each piece of ``docs`` is packed; in phases, if they have an ``order`` to keep."""
+    carried = [] if order is None else [order.alias("order")]
+    pieces = cut_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, END_ID, *carried)
+    pieces = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    if order is None:
+        return place_pieces(pieces, SEQUENCE_TOKENS)
+    return place_pieces(in_phases(pieces, "order"), SEQUENCE_TOKENS, phase="phase")
 
 
 def _verdicts(scores: DataFrame, threshold: float) -> DataFrame:

@@ -6,11 +6,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emberkit.llm import queries
+from emberkit.llm.documents import stored_order
 from emberkit.llm.packing import assemble, cut_pieces, place_pieces
-from emberkit.llm.packing_plan import Plan, combinations, repeat_counts
+from emberkit.llm.packing_plan import Plan, combinations, repeat_counts, sequences_of
 from emberkit.llm.tokens import Encoder
 from tests.llm.corpus import counted, frame, odd_rows
 from tests.support import grouped
@@ -42,6 +44,7 @@ def filled_lengths(placed) -> list[int]:
 def test_encoder_equals_its_tokenizer(name):
     texts = [row[1] or "" for row in odd_rows()]
     texts += ["e ́ ΟΔΟΣ İ it 's\x1c\x85x", "<|endoftext|> a<|endoftext|>b", "   "]
+    texts += [" ".join(f"{c} A{c}b{c}. {c}," for c in map(chr, range(0x250)))]
     tokenizer, encoder = Tokenizer.from_file(vocabulary(name)), Encoder(vocabulary(name))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     for _ in range(2):
@@ -69,6 +72,16 @@ def test_only_a_power_of_two_goes_unpadded(spark, text, ending):
     assert ids[len(text.split()) :].tolist() == ending
 
 
+def test_phases_keep_the_stored_order(spark, tmp_path, many_partitions):
+    rows = [(i, "word " * (i * 37 % 900), None) for i in range(2_000)]
+    frame(spark, rows).orderBy(F.desc("doc_id")).write.parquet(f"{tmp_path}/docs")
+    placed = queries.packing_of(spark.read.parquet(f"{tmp_path}/docs"), stored_order()).collect()
+    assert all(row.phase == (1_999 - row.doc_id) // 500 for row in placed)
+    phases = sorted({(row.sequence_id, row.phase) for row in placed})
+    assert phases == list(enumerate(sorted(phase for _, phase in phases)))
+    assert max(filled_lengths(placed)) <= 4_096
+
+
 def test_empty_table(spark):
     assert queries.packing_of(frame(spark, [])).collect() == []
 
@@ -94,7 +107,7 @@ def test_plans_leave_little_padding(middle, count):
     drawn = np.random.default_rng(1).lognormal(np.log(middle), 1, count).astype(int)
     lengths = np.sort(drawn % 4_096 + 1)[::-1]
     plan = Plan(np.bincount(lengths, minlength=4_097), 16, 3)
-    filled = np.bincount(plan.sequences_of(np.arange(count)), lengths)
+    filled = np.bincount(sequences_of(np.arange(count), plan.slots), lengths)
     assert len(filled) == plan.sequences and 0 < filled.min() and filled.max() <= 4_096
     assert filled.mean() > 0.99 * 4_096
 
