@@ -2,13 +2,18 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder
 and read again as the next stage's documents. All but the last return the columns of ``documents``.
+
+Extra columns pass through unchanged, whatever they are called, and an empty table stays empty. A
+null text counts as empty: it is not toxic, one such row survives deduplication, and the mix has no
+use for it. A null id ranks last, and a null source is a source. Repeated rows pass the toxicity
+filter and are then reduced to one. Texts of any length are read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberkit.llm import queries
-from emberkit.llm.documents import ROW_KEY, rows_named
+from emberkit.llm.documents import ROW_KEY, rows_named, stored_order
 from emberkit.llm.simhash import near_duplicates
 from emberkit.runtime import materialize
 
@@ -35,8 +40,11 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, repeats included, with their places in the sequences."""
-    return queries.packing_of(docs)
+    """The pieces of every row, repeats included, with their places in the sequences.
+
+    The rows are packed in phases of their stored order, so the sequences follow the curriculum.
+    """
+    return queries.packing_of(docs, stored_order())
 
 
 STAGES = [
