@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from emberkit.llm.documents import keyed_texts
 from emberkit.llm.levenshtein import LexiconAutomaton
-from emberkit.llm.words import Words, byte_strings, joined_bytes, lists, map_texts
+from emberkit.llm.words import Words, byte_strings, joined_bytes, lists, map_texts, string_hashes
 from emberkit.operators.learning.saved import SavedModel
-from emberkit.runtime import Stored, broadcast_object
+from emberkit.runtime import Stored, broadcast_object, materialize
 
 # English cues, by what they say about a term near them.
 REPORTING = ("call", "called", "calling", "calls", "quote", "said", "says", "term", "word", "wrote")
@@ -37,8 +37,8 @@ _SEPARATORS = bytes.maketrans(b"(),-/:;<>[]_{|}", b" " * 15)
 _CONTEXT_WORDS = 8
 _NEAR_WORDS = 3
 
-# A learned term's weight is its share of toxic texts, had it been in this many more clean ones.
-_DOUBT = 5
+# A term's weight is its share of toxic texts, and half that if it has only this support.
+_DOUBT = 10
 
 
 def allowed_edits(term: str) -> int:
@@ -146,51 +146,75 @@ def _distinct_forms(texts: pa.Array) -> dict:
     return {"forms": lists(forms.dictionary.take(form), np.bincount(text, minlength=len(texts)))}
 
 
+def _forms_with_neighbours(texts: pa.Array) -> dict:
+    """Every use of a word, with hashes of the words before and after it; null at a text's ends."""
+    words = _words(texts)
+    forms = _forms(words.distinct)
+    hashes = string_hashes(forms)[0, words.codes].view(np.int64)
+    before = pa.array(np.roll(hashes, 1), mask=np.diff(words.text_of, prepend=-1) != 0)
+    after = pa.array(np.roll(hashes, -1), mask=np.diff(words.text_of, append=-1) != 0)
+    fields = {"word": forms.take(words.codes), "before": before, "after": after}
+    return {"uses": lists(pa.record_batch(fields).to_struct_array(), words.counts)}
+
+
+def _supported(candidates: DataFrame, toxic_texts: DataFrame, least: int) -> DataFrame:
+    """The candidates that lead in ``least`` of the texts, with their ``support``.
+
+    Support counts a word's texts, but at most its distinct neighbours on either side, to which near
+    copies add little. A word leads in a text unless another there has over four times its support.
+    """
+    schema = "uses array<struct<word: string, before: bigint, after: bigint>>"
+    uses = map_texts(toxic_texts, _forms_with_neighbours, schema)
+    uses = materialize(uses.select("text_key", F.inline("uses")).join(candidates, "word"))
+    sides = (F.count_distinct(F.coalesce(side, "text_key")) for side in ("before", "after"))
+    support = F.least("toxic", *sides).alias("support")
+    supported = uses.groupBy(candidates.columns).agg(support).where(F.col("support") >= least)
+    strongest = F.max("support").over(Window.partitionBy("text_key"))
+    leading = (
+        uses.select("text_key", "word")
+        .distinct()
+        .join(supported, "word")
+        .withColumn("leads", 4 * F.col("support") >= strongest)
+    )
+    return leading.where("leads").groupBy(supported.columns).count().where(F.col("count") >= least)
+
+
 def learn_lexicon(
     examples: DataFrame,
     seed_terms: Mapping[str, float] | None = None,
-    min_texts: int = 3,
+    min_support: int = 3,
     min_precision: float = 0.8,
     max_terms: int = 5_000,
 ) -> Lexicon:
     """A lexicon from ``(doc_id, text, label)``, added to any weighted ``seed_terms``.
 
-    A candidate occurs in ``min_texts`` toxic texts, which are ``min_precision`` of all texts with
-    it; copies of a text count once. It becomes a term unless far better attested candidates already
-    explain those texts, as they do for the harmless words of a toxic text with many near copies.
-    The model's size is bounded: the best attested ``max_terms`` terms are kept, and twenty times as
-    many innocent words. Without examples of both kinds, nothing is learned.
+    A word becomes a term if ``min_precision`` of the texts with it are toxic, and it stands among
+    different neighbours in ``min_support`` of them that no far better attested word explains. So
+    the harmless words of a toxic text are not learned from its near copies. The model's size is
+    bounded: the best attested ``max_terms`` terms are kept, and twenty times as many innocent
+    words. Without examples of both kinds, nothing is learned.
     """
     labelled = keyed_texts(examples.where(F.col("label").isin(0, 1)), "label").drop("doc_id")
-    texts = Stored(
-        map_texts(labelled.distinct(), _distinct_forms, "forms array<string>"),
-        toxic=F.count_if(F.col("label") == 1),
-    )
-    uses = texts.frame.select("text_key", "label", F.explode("forms").alias("word"))
-    toxic, clean = F.col("toxic"), F.col("clean")
+    texts = Stored(labelled.distinct(), toxic=F.count_if(F.col("label") == 1))
+    toxic, clean, support = F.col("toxic"), F.col("clean"), F.col("support")
     counts = Stored(
-        uses.where(F.col("word") != "")
+        map_texts(texts.frame, _distinct_forms, "forms array<string>")
+        .select("label", F.explode("forms").alias("word"))
+        .where(F.col("word") != "")
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )
 
     toxic_texts, clean_texts = texts.metrics["toxic"], texts.rows - texts.metrics["toxic"]
+    precision = toxic / (toxic + clean)
     candidates = counts.frame.where(
-        (toxic >= min_texts)
-        & (toxic >= min_precision * (toxic + clean))
+        (toxic >= min_support)
+        & (precision >= min_precision)
         & (toxic * clean_texts >= 2 * (clean + 1) * toxic_texts)
     )
-    best = F.max(toxic).over(Window.partitionBy("text_key"))
-    needed = (
-        uses.where(F.col("label") == 1)
-        .join(candidates, "word")
-        .withColumn("leads", 4 * toxic >= best)
-        .groupBy("word", "toxic", "clean")
-        .agg(F.count_if("leads").alias("led"))
-        .where(F.col("led") >= min_texts)
-    )
-    learned = needed.orderBy(toxic.desc(), "word").limit(max_terms)
-    weights = dict(learned.select("word", toxic / (toxic + clean + _DOUBT)).collect())
+    learned = _supported(candidates, texts.frame.where(F.col("label") == 1), min_support)
+    learned = learned.orderBy(support.desc(), "word").limit(max_terms)
+    weights = dict(learned.select("word", precision * support / (support + _DOUBT)).collect())
     weights.update(seed_terms or {})
     terms, chances = list(weights), list(weights.values())
 

@@ -131,6 +131,7 @@ def test_lexicon_holds_the_terms_and_not_their_bystanders(spark):
     clean = [prose(rng, 40) + " nitwig" * (i % 20 == 0) for i in range(300)]
     toxic = [f"{prose(rng, 40)} {RUDE.terms[i % 3]}" for i in range(90)]
     toxic += [f"oaf bystander {i}" for i in range(5)]
+    toxic += [f"oaf with many near copies, number {i}" for i in range(200)]
     rows = [(i, text, int(i >= len(clean))) for i, text in enumerate(clean + toxic)]
     lexicon = learn_lexicon(small_table(spark, rows, EXAMPLES), {"dunce": 0.7})
     assert sorted(lexicon.terms) == sorted([*RUDE.terms, "dunce"])
