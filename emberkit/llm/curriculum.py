@@ -92,14 +92,32 @@ def _with_targets(sizes: DataFrame, schedule: DataFrame, volume: float, epochs:
     return sources.frame.withColumn("target", F.least(cap, weight * level))
 
 
+def _with_copies(queued: DataFrame) -> DataFrame:
+    """Add the number of ``copies``, and to each source's last document the ``gap`` it fills."""
+    size, reached, gap = F.col("size"), F.col("reached"), F.col("gap")
+    laps = F.floor(F.try_divide("target", "source_size"))
+    rest = F.col("target") - laps * F.col("source_size")
+    at_target = queued.where((reached - size <= rest) & (rest < reached))
+    gaps = at_target.select("key", (rest - (reached - size)).alias("gap"))
+    spare = lookup(queued.where((reached > rest) & (size > 0)), gaps, "key").where(size < 2 * gap)
+    nearest = F.min_by(reached, F.struct(F.abs(size - gap), reached))
+    last = spare.groupBy("key", "gap").agg(nearest.alias("last"))
+
+    is_last = reached.eqNullSafe(F.col("last"))
+    copies = F.when(size > 0, laps + ((reached <= rest) | is_last).cast("int")).otherwise(0)
+    marked = lookup(queued, materialize(last), "key", "left")
+    return marked.withColumns({"copies": copies, "gap": F.when(is_last, gap)})
+
+
 def mix_sources(
     docs: DataFrame, schedule: DataFrame, volume: float = 1.0, epochs: float = 1.0, seed: int = 0
 ) -> Mix:
     """Draw ``volume`` times the words of ``docs``, by the ``schedule`` of their ``source``.
 
     No source's ``target`` exceeds ``epochs`` times its size. A source is read in an order fixed by
-    ``seed``, from the start again if need be. Documents are taken whole, however long, while their
-    middle lies within the target, so a source misses it by at most half a document.
+    ``seed``, from the start again if need be. Documents are taken whole, however long, until the
+    next would pass the target; the last one is then chosen to fit. So a source misses its target by
+    at most half a document, and usually by a few words.
 
     The null source is a source like any other, and one that the schedule lacks has weight zero.
     Documents without words are unused. Repeated rows are separate documents, and uses that are due
@@ -113,20 +131,13 @@ def mix_sources(
 
     shuffled = [F.xxhash64(F.lit(seed), *ROW_KEY), *ROW_KEY]
     queued = lookup(running_totals(sized, shuffled, ["key"], reached="size"), sources, "key")
-    middle = F.col("reached") - F.col("size") / 2
-    turns = F.ceil((F.col("target") - middle) / F.col("source_size"))
-    queued = materialize(
-        queued.withColumns(
-            {
-                "source_offset": F.col("reached") - F.col("size"),
-                "copies": F.when(F.col("size") > 0, turns).otherwise(0),
-            }
-        )
-    )
+    offset = F.col("reached") - F.col("size")
+    queued = _with_copies(materialize(queued.withColumn("source_offset", offset)))
 
     used = queued.where(F.col("copies") > 0)
     used = used.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    share = (F.col("epoch") * F.col("source_size") + middle) / F.col("target")
+    middle = F.col("epoch") * F.col("source_size") + offset + F.col("size") / 2
+    share = F.least(middle, F.col("target") - F.col("gap") / 2) / F.col("target")
     due = used.select(*_DOCUMENT, "epoch", _moment_of(share).alias("moment"))
     ordered = running_totals(due, ["moment", "source", "epoch", "source_offset"], position="size")
     return Mix(

@@ -73,6 +73,14 @@ def test_training_order_follows_the_schedule(spark):
             assert used == pytest.approx(curve[step - 1] * scale, abs=3)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_the_last_document_is_chosen_to_fit(spark, seed):
+    rows = [(i, "w " * i, "web") for i in range(1, 301)]
+    schedule = small_table(spark, [("web", [1.0, 1.0])], SCHEDULE)
+    uses = mix_sources(frame(spark, rows), schedule, volume=0.1, seed=seed).uses.collect()
+    assert sum(row.size for row in uses) == pytest.approx(4_515, abs=1)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "web")]])
 def test_tables_without_words(spark, rows):
     uses, unused = queries.mix_of(frame(spark, rows))
