@@ -16,7 +16,7 @@ from emberkit import plans
 from emberkit.functions.text import tagged_tokens, words
 from emberkit.functions.vectors import is_usable
 from emberkit.operators.ads.policies import POLICIES
-from emberkit.operators.graph.closeness import exact_closeness
+from emberkit.operators.graph.closeness import exact_closeness, outward_closeness
 from emberkit.operators.graph.edges import VERTEX, number_vertices, simple_edges
 from emberkit.operators.text.corpus import rechunk, tagged_lines
 from emberkit.operators.text.embedding import Training, learn_word_vectors
@@ -26,6 +26,7 @@ from emberkit.plans import (
     ads,
     auctions,
     communities,
+    corpus,
     listening,
     movies,
     networks,
@@ -174,8 +175,9 @@ def recommend_to(spark: SparkSession, args: Arguments, output: Output) -> None:
     catalog = delimited.read_catalog(spark, {"artists": args.artists})
     users = small_table(spark, [(user,) for user in args.users], "user_id bigint")
     saved = Output(spark, args.saved)
-    picks = listening.run_saved_recommendations(users, catalog, saved, args.count)
-    output.report("recommendations", picks.orderBy("user_id", "place"))
+    picks = listening.run_saved_recommendations(users, catalog, saved, output, args.count)
+    shown = picks.drop("user_factors", "artist_factors")
+    output.report("recommendations", shown.orderBy("user_id", "place"))
 
 
 _MOVIE_FEEDS = ("movies", "directors", "actors", "genres")
@@ -228,9 +230,11 @@ def articulation(spark: SparkSession, args: Arguments, output: Output) -> None:
 def closeness(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Rank the vertices of a graph by exact closeness."""
     links, names = number_vertices(read_edge_list(spark, args.edges, ids="string"))
-    edges = materialize(links if args.directed else simple_edges(links))
-    ranking = _with_names(exact_closeness(names, edges, args.directed), names)
-    output.report("closeness", ranking.orderBy("network", "place"))
+    if args.directed:
+        scored, order = outward_closeness(materialize(links.distinct()), None), F.desc("closeness")
+    else:
+        scored, order = exact_closeness(names, materialize(simple_edges(links))), "place"
+    output.report("closeness", _with_names(scored, names).orderBy("network", order, "vertex"))
 
 
 _ATTRIBUTES = _option("attributes", help="numeric CSV with a header; row i describes vertex i")
@@ -300,10 +304,9 @@ def classify_sentiment(spark: SparkSession, args: Arguments, output: Output) ->
     _option("texts", help="text with one document per line"),
 )
 def label_texts(spark: SparkSession, args: Arguments, output: Output) -> None:
-    """Label new texts with saved sentiment models."""
+    """Score new texts with saved sentiment models; a text's id is its line number from 0."""
     posts = read_lines(spark, args.texts).toDF("post_id", "body")
-    labels = sentiment.run_saved_word_models(posts, Output(spark, args.saved))
-    output.table("labels", labels.withColumnRenamed("post_id", "line_no"))
+    sentiment.run_saved_word_models(posts, Output(spark, args.saved), output)
 
 
 _CORPUS = _option("corpus", help="plain or compressed text")
@@ -321,30 +324,44 @@ def number_sentences(spark: SparkSession, args: Arguments, output: Output) -> No
         output.table("sentences", tagged_lines(read_lines(spark, args.corpus)))
 
 
-@_command(
-    _CORPUS,
-    _option(
-        "--layout",
-        choices=("lines", "stream", "tagged"),
-        default="lines",
-        help="a sentence per line, one unbroken stream of words, or lines of WORD/TAG pieces",
-    ),
-    *_settings_options(Training),
+_LAYOUT = _option(
+    "--layout",
+    choices=("lines", "stream", "tagged"),
+    default="lines",
+    help="a sentence per line, one unbroken stream of words, or lines of WORD/TAG pieces",
 )
-def train_words(spark: SparkSession, args: Arguments, output: Output) -> None:
-    """Learn word vectors from a corpus, and write them and their counts as text."""
+
+
+def _corpus_sentences(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.layout == "stream":
         sentences = rechunk(read_word_stream(spark, args.corpus)).drop("size")
     else:
         cut = tagged_tokens if args.layout == "tagged" else words
         sentences = read_lines(spark, args.corpus).select("line_no", cut("line"))
-    sentences = materialize(sentences.toDF("sentence_id", "words"))
-    vectors = learn_word_vectors(sentences, _settings(Training, args)).toDF(
-        "word", "frequency", "vec"
-    )
+    return sentences.toDF("sentence_id", "words")
+
+
+@_command(_CORPUS, _LAYOUT, *_settings_options(Training))
+def train_words(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Learn word vectors from a corpus, and write them and their counts as a table and as text."""
+    sentences = materialize(_corpus_sentences(spark, args))
+    model = output.table("word_vectors", learn_word_vectors(sentences, _settings(Training, args)))
+    vectors = model.withColumnRenamed("occurrences", "frequency")
     write_word_vectors(vectors, args.size, output.path("vectors"), output.path("vocabulary"))
 
 
+@_command(
+    _option("saved", help="the output folder of train-words or update-words"),
+    _CORPUS,
+    _LAYOUT,
+    *_settings_options(Training),
+)
+def update_words(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Go on learning saved word vectors from new text; their size and vocabulary stay."""
+    saved, settings = Output(spark, args.saved), _settings(Training, args)
+    corpus.run_model_update(_corpus_sentences(spark, args), saved, settings, output)
+
+
 @_command(
     _option("vectors", help=_VECTORS_HELP),
     _option("like", nargs="+", help="words that the answer should resemble"),

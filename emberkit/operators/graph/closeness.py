@@ -1,5 +1,7 @@
 """Closeness centrality: one divided by the sum of hops to every vertex that can be reached."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,24 +9,27 @@ from emberkit.functions.numbers import quotient
 from emberkit.operators.graph.components import component_roots
 from emberkit.operators.graph.degrees import degrees
 from emberkit.operators.graph.distances import HopSearch
-from emberkit.operators.graph.edges import EDGE, VERTEX, both_directions, without_loops
+from emberkit.operators.graph.edges import (
+    EDGE,
+    VERTEX,
+    both_directions,
+    induced_subgraph,
+    without_loops,
+)
 from emberkit.operators.ordering import numbered
 from emberkit.operators.skew import lookup
-from emberkit.runtime import Stored, materialize
+from emberkit.runtime import Stored, materialize, max_task_rows
 
 
-def exact_closeness(vertices: DataFrame, edges: DataFrame, directed: bool = False) -> DataFrame:
+def exact_closeness(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(network, vertex, reachable, distance_sum, closeness, place)``, searching from everywhere.
 
     ``closeness`` is null for a vertex without neighbours. ``place`` ranks a network's vertices
-    from 1 by falling closeness, nulls last and ties to the smaller id. If ``directed``, a vertex
-    reaches others only along edges from ``src`` to ``dst``.
+    from 1 by falling closeness, nulls last and ties to the smaller id.
     """
     slots = numbered(vertices.select(*VERTEX), ["vertex"], "slot", ["network"])
     sources = Stored(slots, largest=F.zeroifnull(F.max("slot")) + 1)
-    # Searches run backwards, so that a vertex hears from all those that it can reach.
-    arcs = edges.select("network", "dst", "src").toDF(*EDGE) if directed else both_directions(edges)
-    sums = HopSearch(arcs).distance_sums(sources.frame)
+    sums = HopSearch(both_directions(edges)).distance_sums(sources.frame)
     scored = sums.select(
         *VERTEX,
         (F.col("sources") - 1).alias("reachable"),
@@ -70,3 +75,36 @@ def estimated_closeness(links: DataFrame, pivots: int = 128) -> DataFrame:
     return lookup(ranked, corrections, component).join(sums, VERTEX).select(
         *VERTEX, reachable.alias("reachable"), F.try_divide(F.lit(1), total).alias("closeness")
     )
+
+
+def outward_closeness(links: DataFrame, pivots: int | None = 2_048) -> DataFrame:
+    """``(network, vertex, reachable, closeness)`` when a link leads only from src to dst.
+
+    ``links`` are complete and distinct. A vertex is judged by the pivots that it reaches, a random
+    sample of its component. Vertices that reach too few for a good estimate can reach only each
+    other, so they are searched again among themselves with a denser sample, until every vertex is
+    a pivot. A short reach thus comes out exact, and with no number of ``pivots`` every reach does.
+    """
+    order, component = [F.xxhash64("vertex"), "vertex"], ["network", "root"]
+    ranked = numbered(component_roots(links), order, "slot", component, size="size")
+    waiting, found = Stored(ranked, size=F.max("size")), []
+    sampled = pivots = pivots or waiting.metrics["size"] or 1
+    # Searches run backwards, so that a vertex hears from all the pivots that it can reach.
+    arcs = without_loops(links).select("network", "dst", "src").toDF(*EDGE)
+    while True:
+        is_pivot = F.col("slot") < sampled
+        scale = F.greatest(F.col("size") / sampled, F.lit(1.0))
+        # A task gets a copy of the graph for each few pivots, so dense samples go by joins sooner.
+        limit = max(1, max_task_rows(links.sparkSession) * pivots // sampled)
+        search = HopSearch(arcs, waiting.frame.select(*VERTEX, "root"), limit)
+        sums = search.distance_sums(waiting.frame.where(is_pivot))
+        judged = materialize(waiting.frame.join(sums, VERTEX, "left"))
+        settled = (scale == 1) | (F.zeroifnull("sources") >= pivots / 3)
+        reachable = F.round((F.col("sources") - is_pivot.cast("int")) * scale).cast("bigint")
+        closeness = F.try_divide(F.lit(1), F.col("hops") * scale)
+        found.append(judged.where(settled).select(*VERTEX, reachable, closeness))
+        waiting = Stored(judged.where(~settled).select(ranked.columns))
+        if not waiting.rows:
+            return reduce(DataFrame.union, found).toDF(*VERTEX, "reachable", "closeness")
+        arcs = materialize(induced_subgraph(arcs, waiting.frame.select(*VERTEX)))
+        sampled *= 8

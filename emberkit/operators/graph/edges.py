@@ -102,7 +102,16 @@ def delete_vertices(links: DataFrame, deleted: DataFrame) -> DataFrame:
 def has_edge(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``linked`` to ``(network, src, dst)`` pairs: whether an edge joins the two ends."""
     arcs = both_directions(edges.select(*EDGE)).withColumn("linked", F.lit(True))
-    return pairs.join(arcs, EDGE, "left").fillna(False, "linked")
+    return lookup(pairs, arcs.distinct(), EDGE, "left").fillna(False, "linked")
+
+
+def look_up_pairs(pairs: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """:func:`has_edge`, and ``known``: whether both ends are among the distinct ``nodes``."""
+    listed = nodes.select(*VERTEX, F.lit(True).alias("known"))
+    for end in ("src", "dst"):
+        pairs = lookup(pairs, at_end(listed, end), ["network", end], "left")
+    known = F.isnotnull("src_known") & F.isnotnull("dst_known")
+    return has_edge(pairs.withColumn("known", known).drop("src_known", "dst_known"), edges)
 
 
 def graph_sizes(links: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from emberkit.functions.arrays import unit_rows
 from emberkit.functions.text import strip, words
-from emberkit.functions.vectors import add, cosine, entrywise, unit
+from emberkit.functions.vectors import add, cosine, entrywise, norm, unit
 from emberkit.operators.ordering import collect_in_order, running_totals
+from emberkit.operators.skew import lookup
 from emberkit.operators.vectors.nearest import best, candidates
 from emberkit.runtime import materialize
 
@@ -53,23 +54,44 @@ def nearest_words(asked: DataFrame, vectors: DataFrame, k: int = 10) -> DataFram
     return ranked.toDF("word", "place", "neighbour", "similarity")
 
 
+def section_terms(lines: DataFrame) -> DataFrame:
+    """``(question, word, sign)``: for each section, its lines' b and d less their a and c."""
+    opens = F.col("line").startswith(SECTION_MARK).cast("int")
+    counted = running_totals(lines.withColumn("opens", opens), ["line_no"], section="opens")
+    name = F.concat(F.lit("section_"), "line_no").alias("question")
+    names = counted.where(F.col("opens") == 1).select("section", name)
+    asked = lookup(questions(counted), names, "section")
+    placed = asked.select("question", F.posexplode("words").alias("position", "word"))
+    return placed.select("question", "word", (F.col("position") % 2 * 2 - 1).alias("sign"))
+
+
 def nearest_to_lists(terms: DataFrame, vectors: DataFrame, width: int, k: int = 10) -> DataFrame:
-    """``(question, place, word, score)`` for questions of any number of words.
+    """``(question, place, word, similarity, added, subtracted)`` for lists of any length.
 
     ``terms`` holds ``(question, word, sign)``, with sign 1 for a word that the answer should
     resemble and -1 for one that it should not. Answers are scored by their cosine with the signed
-    sum of unit vectors. Unknown words are ignored, and a question's words never answer it.
+    sum of unit vectors, unless that cancels out. Unknown words are ignored, repeats all count, and
+    a question's own words never answer it.
     """
-    signed = F.transform(unit("vec"), lambda x: x * F.col("sign")).alias("signed")
-    known = terms.join(vectors, "word").select(F.col("question").alias("query"), signed)
-    asked = known.groupBy("query").agg(
-        entrywise("sum", "signed", width).alias("vec"), (F.count("*") + k).alias("wanted")
+    added, subtracted = F.col("added"), F.col("subtracted")
+    given = terms.groupBy(F.col("question").alias("query"), F.col("word").alias("item")).agg(
+        F.count_if(F.col("sign") > 0).alias("added"),
+        F.count_if(F.col("sign") < 0).alias("subtracted"),
+    )
+    items = vectors.select("word", "vec").toDF("item", "vec")
+    signed = F.transform(unit("vec"), lambda x: x * (added - subtracted))
+    targets = given.join(items, "item").withColumn("vec", signed).groupBy("query")
+    targets = targets.agg(
+        entrywise("sum", "vec", width).alias("vec"),
+        (F.count("*") + k).alias("wanted"),
+        F.sum(added).alias("added"),
+        F.sum(subtracted).alias("subtracted"),
     )
-    items = vectors.withColumnRenamed("word", "item")
-    found = candidates(materialize(asked), items, decimals=DECIMALS)
-    given = terms.select("question", "word").toDF("query", "item")
-    ranked = best(found.join(given, ["query", "item"], "anti"), k)
-    return ranked.selectExpr("query AS question", "place", "item AS word", "score")
+    asked = materialize(targets.where(norm("vec") >= 10.0**-DECIMALS))
+    found = candidates(asked, items, decimals=DECIMALS).join(given, ["query", "item"], "anti")
+    answers = best(found, k).join(asked, "query")
+    answers = answers.select("query", "place", "item", "score", added, subtracted)
+    return answers.toDF("question", "place", "word", "similarity", "added", "subtracted")
 
 
 def most_similar(

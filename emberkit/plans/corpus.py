@@ -1,6 +1,8 @@
 """Corpus jobs over ``posts`` and ``documents``: vocabulary, sentences and word-vector training."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberkit.functions.text import tagged_tokens, words
@@ -14,16 +16,16 @@ from emberkit.operators.text.corpus import (
     vocabulary,
     word_counts,
 )
-from emberkit.operators.text.embedding import Training, learn_word_vectors
+from emberkit.operators.text.embedding import Training, learn_word_vectors, update_word_vectors
 from emberkit.operators.text.lexicon import sentiment_lexicon
 from emberkit.runtime import materialize
 from emberkit.sources.outputs import Output
 from emberkit.sources.tables import read_table
 
 
-def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post as one sentence; a post delivered twice counts once."""
-    posts = read_table(spark, data_dir, "posts").select("post_id", "body").distinct()
+def _sentences(spark: SparkSession, data_dir: str, chosen: Column | str = "true") -> DataFrame:
+    """Each ``chosen`` post as one sentence; a post delivered twice counts once."""
+    posts = read_table(spark, data_dir, "posts").where(chosen).select("post_id", "body").distinct()
     return posts.select(F.col("post_id").alias("sentence_id"), words("body").alias("words"))
 
 
@@ -53,15 +55,55 @@ def context_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumnRenamed("sentence_id", "post_id")
 
 
+def _with_sentiment(vectors: DataFrame, data_dir: str) -> DataFrame:
+    lexicon = sentiment_lexicon(read_table(vectors.sparkSession, data_dir, "word_lists"))
+    return vectors.join(lexicon, "word", "left")
+
+
+def _save_word_vectors(
+    sentences: DataFrame, settings: Training, data_dir: str, output: Output
+) -> DataFrame:
+    marked = _with_sentiment(learn_word_vectors(materialize(sentences), settings), data_dir)
+    return output.table("word_vectors", marked.select("word", "occurrences", "sentiment", "vec"))
+
+
+def run_model_update(
+    sentences: DataFrame, saved: Output, settings: Training, output: Output
+) -> DataFrame:
+    """Go on learning the ``word_vectors`` in ``saved``, and save them again in the same form."""
+    model = saved.read("word_vectors")
+    size = model.agg(F.max(F.size("vec"))).first()[0] or settings.size
+    updated = update_word_vectors(materialize(sentences), model, replace(settings, size=size))
+    return output.table("word_vectors", updated)
+
+
 def word_vector_training(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Word vectors learned from the posts; word-list words are marked, to judge them by."""
-    sentences = materialize(_sentences(spark, data_dir))
-    lexicon = sentiment_lexicon(read_table(spark, data_dir, "word_lists"))
-    marked = learn_word_vectors(sentences, Training()).join(lexicon, "word", "left")
-    described = marked.select("word", "occurrences", "sentiment", "vec")
-    return Output(spark, out_dir).table("word_vectors", described)
+    output = Output(spark, out_dir)
+    return _save_word_vectors(_sentences(spark, data_dir), Training(), data_dir, output)
+
+
+def word_vector_training_cbow(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The same, learned by predicting each word from the sum of those around it."""
+    settings, output = Training(architecture="cbow"), Output(spark, out_dir)
+    return _save_word_vectors(_sentences(spark, data_dir), settings, data_dir, output)
+
+
+def saved_word_model_update(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """A model of the posts with a split, before and after it also learns those without one."""
+    output, is_new = Output(spark, out_dir), F.isnull("split")
+    saved = Output(spark, output.path("saved"))
+    old = _save_word_vectors(_sentences(spark, data_dir, ~is_new), Training(), data_dir, saved)
+    updated = run_model_update(_sentences(spark, data_dir, is_new), saved, Training(), output)
+    both = old.toDF("word", "old_occurrences", "sentiment", "old_vec").join(updated, "word")
+    added = (F.col("occurrences") - F.col("old_occurrences")).alias("new_occurrences")
+    return both.select("word", "old_occurrences", added, "sentiment", "old_vec", "vec")
 
 
 def numbered_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,20 @@ nodes AS (
 SELECT *, row_number() OVER (ORDER BY node_type || ':' || name) - 1 AS node_id FROM nodes
 """
 
+RATINGS_IN_GRAPH = f"""
+WITH nodes AS MATERIALIZED ({GRAPH_NODES}),
+edges AS MATERIALIZED (FROM ({GRAPH_EDGES}) WHERE src_type = 'user'),
+asked AS (
+    SELECT line_no, split, 'u' || user_id AS user_node, 'm' || movie_id || '_' || stars AS star_node
+    FROM ({VALID_RATINGS})
+)
+SELECT *,
+       user_node IN (SELECT name FROM nodes WHERE node_type = 'user')
+           AND star_node IN (SELECT name FROM nodes WHERE node_type = 'movie-rating') AS known,
+       EXISTS (FROM edges WHERE src_name = user_node AND dst_name = star_node) AS linked
+FROM asked
+"""
+
 BASELINE_CONFUSION = f"""
 WITH guesses AS (
     SELECT movie_id, floor(avg(stars) + 0.5) AS guess

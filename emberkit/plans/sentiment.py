@@ -114,19 +114,21 @@ def run_word_models(posts: DataFrame, lists: DataFrame, output: Output) -> DataF
     )
 
 
-def run_saved_word_models(posts: DataFrame, saved: Output) -> DataFrame:
-    """``(post_id, bayes, logistic, pos_chance)`` by the models that ``run_word_models`` saved."""
+def run_saved_word_models(posts: DataFrame, saved: Output, output: Output) -> DataFrame:
+    """Write the scores of ``(post_id, body)`` under the models that ``run_word_models`` saved."""
     if not saved.has("models/bayes") or not saved.has("models/logistic"):
         raise ValueError(f"{saved.folder} holds no fitted models")
     bayes = BernoulliBayes.load(saved.spark, saved.path("models/bayes"))
     logistic = LogisticModel.load(saved.spark, saved.path("models/logistic"))
-    words = saved.spark.read.parquet(saved.path("words"))
-    verdicts = [
-        F.when(model.predicts_one(), "pos").otherwise("neg").alias(name)
-        for name, model in (("bayes", bayes), ("logistic", logistic))
-    ]
-    encoded = _with_ones(encode_words(tokenised(posts), words))
-    return encoded.select("post_id", *verdicts, logistic.probability().alias("pos_chance"))
+    scores = _with_ones(encode_words(tokenised(posts), saved.read("words"))).select(
+        "post_id",
+        F.size("indices").alias("matched"),
+        (1 / (1 + F.exp(bayes.score(0) - bayes.score(1)))).alias("bayes_probability"),
+        F.when(bayes.predicts_one(), "pos").otherwise("neg").alias("bayes_label"),
+        logistic.probability().alias("logistic_probability"),
+        F.when(logistic.predicts_one(), "pos").otherwise("neg").alias("logistic_label"),
+    )
+    return output.table("scores", scores)
 
 
 def _test_vectors(
@@ -181,18 +183,22 @@ def sentiment_word_models(
     return run_word_models(*_inputs(spark, data_dir), Output(spark, out_dir))
 
 
-def saved_model_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every post labelled by the word models in ``out_dir``, which are fitted only if missing.
+def sentiment_saved_model_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every post scored by the word models that an earlier run, made here first, has saved.
 
     There are no rows if the training posts lack a class, so that no model can be fitted.
     """
-    (posts, lists), saved = _inputs(spark, data_dir), Output(spark, out_dir)
-    if not saved.has("comparison"):
-        run_word_models(posts, lists, saved)
-    if not saved.has("models/bayes"):
-        schema = "post_id bigint, bayes string, logistic string, pos_chance double"
+    (posts, lists), output = _inputs(spark, data_dir), Output(spark, out_dir)
+    saved = Output(spark, output.path("saved"))
+    if run_word_models(posts, lists, saved).isEmpty():
+        schema = (
+            "post_id bigint, matched int, bayes_probability double, bayes_label string, "
+            "logistic_probability double, logistic_label string"
+        )
         return small_table(spark, [], schema)
-    return run_saved_word_models(posts, saved)
+    return run_saved_word_models(posts.select("post_id", "body"), saved, output)
 
 
 def sentiment_doc_vector_models(

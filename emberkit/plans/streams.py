@@ -21,6 +21,7 @@ from emberkit.streaming.jobs import StreamJob
 from emberkit.streaming.prices import LiveForecast
 from emberkit.streaming.sentiment import (
     AuthorSentiment,
+    BatchHistory,
     PostLabels,
     SentimentHistory,
     SentimentTotals,
@@ -52,6 +53,13 @@ def stream_sentiment_history(
     return _count_words(spark, data_dir, out_dir, SentimentHistory)
 
 
+def stream_sentiment_batch_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The same as a numbered series without gaps, in which empty intervals count zero."""
+    return _count_words(spark, data_dir, out_dir, BatchHistory)
+
+
 def stream_sentiment_event_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -41,3 +41,23 @@ PLAY_TOTALS = f"""
 SELECT user_id, artist_id, count(*) AS entries, sum(play_count)::BIGINT AS total_plays
 FROM ({CANONICAL_PLAYS}) GROUP BY ALL
 """
+
+BATCH_HISTORY = f"""
+WITH counted AS (
+    SELECT time_bucket(INTERVAL 10 SECOND, received_at) AS interval_start, count(*) AS messages
+    FROM posts GROUP BY ALL
+),
+series AS (
+    SELECT unnest(generate_series(min(interval_start), max(interval_start), INTERVAL 10 SECOND))
+        AS interval_start
+    FROM counted
+)
+SELECT row_number() OVER so_far - 1 AS batch_no, interval_start AS batch_start,
+       coalesce(messages, 0) AS messages,
+       coalesce(h.positive, 0) AS positive, coalesce(h.negative, 0) AS negative,
+       coalesce(sum(h.positive) OVER so_far, 0)::BIGINT AS positive_total,
+       coalesce(sum(h.negative) OVER so_far, 0)::BIGINT AS negative_total
+FROM series LEFT JOIN counted USING (interval_start)
+LEFT JOIN ({SENTIMENT_HISTORY}) h USING (interval_start)
+WINDOW so_far AS (ORDER BY interval_start)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberkit.functions.text import tagged_tokens, words
 from emberkit.operators.ordering import running_totals
-from emberkit.runtime import materialize
+from emberkit.runtime import hadoop_path, materialize
 
 
 def in_file_order(scan: DataFrame, name: str = "line_no", by: Sequence[str] = ()) -> DataFrame:
@@ -40,16 +40,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return in_file_order(spark.read.text(path)).withColumnRenamed("value", "line")
 
 
-def read_tagged_sentences(spark: SparkSession, path: str) -> DataFrame:
-    """``(tag, words)`` of files with a sentence of ``WORD/TAG`` pieces on each line.
+def read_tagged_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file, line_no, tag, tokens)`` of files with a sentence of ``WORD/TAG`` pieces per line.
 
-    A tag names the file and the line in it from 0, as in ``news_SENT_7``. Lines without a usable
-    piece are counted but left out.
+    A tag names the file, without extension, and the line in it from 0, as in ``news_SENT_7``. Lines
+    without a usable piece are counted but left out. Subfolders are skipped.
     """
-    scan = spark.read.text(path).withColumn("file", F.col("_metadata.file_name"))
-    tag = F.concat_ws("_SENT_", "file", "line_no").alias("tag")
-    sentences = in_file_order(scan, by=["file"]).select(tag, tagged_tokens("value").alias("words"))
-    return sentences.where(F.size("words") > 0)
+    files, path = hadoop_path(spark, folder)
+    paths = [status.getPath().toString() for status in files.listStatus(path) if status.isFile()]
+    scan = spark.read.text(paths, lineSep="\n").withColumn("name", F.col("_metadata.file_name"))
+    # Spark gives the name in the escaped form of a URL's path, where a plus stands for itself.
+    name = F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
+    file = F.regexp_replace(name, r"\.[^.]*(\.gz|\.bz2)?$", "")
+    sentences = in_file_order(scan, by=["name"]).select(
+        file.alias("file"),
+        "line_no",
+        F.concat_ws("_SENT_", file, "line_no").alias("tag"),
+        tagged_tokens("value").alias("tokens"),
+    )
+    return sentences.where(F.size("tokens") > 0)
 
 
 def read_word_stream(spark: SparkSession, path: str) -> DataFrame:

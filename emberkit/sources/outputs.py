@@ -31,6 +31,12 @@ class Output:
         files, marker = hadoop_path(self.spark, f"{self.path(name)}/_SUCCESS")
         return files.exists(marker)
 
+    def read(self, name: str) -> DataFrame:
+        """The table ``name`` that an earlier run wrote; raises ValueError if there is none."""
+        if not self.has(name):
+            raise ValueError(f"{self.folder} holds no table {name}")
+        return self.spark.read.parquet(self.path(name))
+
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return a reader of it."""
         frame.write.partitionBy(*partition_by).parquet(self.path(name))

@@ -1,17 +1,20 @@
 """Sentiment of a stream of posts: word counts in total, by time and by author, and labels."""
 
 import logging
+from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from emberkit.functions.numbers import quotient
 from emberkit.functions.text import has_token, tokens
 from emberkit.functions.times import epoch_seconds, floor_seconds, from_epoch_seconds
 from emberkit.operators.learning.bayes import BernoulliBayes, bayes_predictions
 from emberkit.operators.ordering import running_totals
 from emberkit.operators.text.features import encode_words
 from emberkit.operators.text.lexicon import SENTIMENTS, classify_pieces, sentiment_counts
+from emberkit.runtime import Stored
 from emberkit.sources.tables import SCHEMAS
 from emberkit.streaming.jobs import StreamJob, UpsertJob
 from emberkit.streaming.sinks import BatchTable, KeyedTable
@@ -56,6 +59,68 @@ class SentimentTotals(StreamJob):
         return latest.agg(*totals).unpivot([], list(SENTIMENTS), "sentiment", "words")
 
 
+class BatchHistory(StreamJob):
+    """An unbroken series of arrival intervals with their word counts and running totals.
+
+    An interval is appended to ``history`` once a later post has arrived, and so are the empty ones
+    between. The latest interval stays open, and is the only state. A post that comes out of order
+    counts for the open interval.
+    """
+
+    _COUNTS = ("messages", *SENTIMENTS)
+
+    def __init__(self, lexicon: DataFrame, folder: str):
+        super().__init__(lexicon.sparkSession, folder)
+        self._lexicon = lexicon
+        schema = (
+            "batch_no bigint, batch_start timestamp_ntz, messages bigint, positive bigint, "
+            "negative bigint, positive_total bigint, negative_total bigint"
+        )
+        self.history = BatchTable(self.spark, f"{folder}/history", schema)
+        self._open = BatchTable(self.spark, f"{folder}/open", f"{schema}, second bigint")
+
+    def _arrivals(self, posts: DataFrame, before: Row | None) -> Stored:
+        """The counts of each interval with a post, by its first ``second``."""
+        second = floor_seconds("received_at", INTERVAL_SECONDS).cast("bigint")
+        timed = posts.withColumn("second", F.greatest(second, F.lit(before and before.second)))
+        pieces = classify_pieces(timed, self._lexicon, ["second"])
+        counts = pieces.groupBy("second").agg(*sentiment_counts()).toDF("second", *self._COUNTS)
+        return Stored(counts, first=F.min("second"), last=F.max("second"))
+
+    def _count(self, posts: DataFrame, batch_id: int) -> None:
+        still_open = self._open.batch(batch_id - 1)
+        arrivals = self._arrivals(posts, before := still_open.first())
+        if not arrivals.rows:
+            self._open.append(still_open, batch_id)
+            return
+        carried = defaultdict(int, before.asDict() if before else {})
+        first, last = carried.get("second", arrivals.metrics["first"]), arrivals.metrics["last"]
+        seconds = self.spark.range(first, last + 1, INTERVAL_SECONDS).toDF("second")
+        number = quotient(F.col("second") - first, INTERVAL_SECONDS)
+        counts = {
+            name: F.zeroifnull(name) + F.when(number == 0, carried[name]).otherwise(0)
+            for name in self._COUNTS
+        }
+        series = seconds.join(arrivals.frame, "second", "left").withColumns(counts)
+        totals = {f"{name}_total": name for name in SENTIMENTS}
+        series = running_totals(series, ["second"], **totals).withColumns(
+            {
+                "batch_no": number + carried["batch_no"],
+                "batch_start": from_epoch_seconds(F.col("second")),
+                **{t: F.col(t) + (carried[t] - carried[name]) for t, name in totals.items()},
+            }
+        )
+        self.history.append(series.where(F.col("second") < last), batch_id)
+        self._open.append(series.where(F.col("second") == last), batch_id)
+
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        return [self._each_batch(stream.select("received_at", "body"), self._count, "append")]
+
+    def result(self) -> DataFrame:
+        parts = self.history.read(), self._open.batch(self._open.last_id())
+        return parts[0].select(self.history.columns).union(parts[1].select(self.history.columns))
+
+
 class _WordCounts(UpsertJob):
     """An upserted aggregation of the posts' positive and negative words."""
 

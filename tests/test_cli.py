@@ -104,6 +104,7 @@ def test_artist_commands(spark, shell):
     assert sorted(names) == sorted([(f"Band {i}",) for i in range(8)] * 9)
     shell.run("recommend-to", shell.out, artists, 4, 99, "--count", 2)
     assert shell.report("recommendations", "user_id", "place") == [("4", "1"), ("4", "2")]
+    assert shell.report("unknown_users", "user_id") == [("99",)]
     shell.run("rank-sweep", plays, aliases, "--ranks", 2)
     assert shell.report("ranks", "model_rank", "chosen") == [("2", "true")]
 
@@ -167,7 +168,8 @@ def test_new_texts_are_labelled_and_only_outputs_remain(spark, shell, settings):
         shell.write(f"in/{split}-{label}.txt", [f"very {label}"] * 6)
     shell.run("classify-sentiment", shell.folder / "in", "words")
     shell.run("label-texts", shell.out, shell.write("new.txt", ["rather neg", "POS"]))
-    labels = spark.read.parquet(f"{shell.out}/labels").select("line_no", "bayes", "logistic")
+    scores = spark.read.parquet(f"{shell.out}/scores")
+    labels = scores.select("post_id", "bayes_label", "logistic_label")
     assert sorted(labels.collect()) == [(0, "neg", "neg"), (1, "pos", "pos")]
     assert (shell.folder / "shared").exists()
     assert not any(path.is_file() for path in (shell.folder / "shared").rglob("*"))
@@ -182,6 +184,21 @@ def test_corpus_commands(spark, shell):
     assert text_of(shell.out / "vocabulary") == ["dog/nn 2", "a/at 1", "the/at 1"]
 
 
+def test_an_updated_word_model_can_be_updated_again(spark, shell):
+    text, small = shell.write("text.txt", ["a b c a"] * 9), ("--epochs", 1, "--size", 4)
+    shell.run("train-words", text, *small)
+    for _ in range(2):
+        shell.run("update-words", shell.out, shell.write("new.txt", ["a new b"]), "--epochs", 1)
+    model = spark.read.parquet(f"{shell.out}/word_vectors").collect()
+    assert sorted(row[:2] for row in model) == [("a", 20), ("b", 11), ("c", 9)]
+    assert all(len(row.vec) == 4 for row in model)
+
+
+def test_directed_closeness_command(shell):
+    shell.run("closeness", shell.write("arcs.csv", ["a,b", "b,c"]), "--directed")
+    assert shell.report("closeness", "vertex", "reachable") == [("a", "2"), ("b", "1"), ("c", "0")]
+
+
 def test_word_vector_commands(shell):
     vectors = shell.write("vectors.txt", VECTORS)
     shell.run("similar-words", vectors, "king", "woman", "--unlike", "man", "--method", "multiply")

@@ -153,17 +153,6 @@ def test_oversize_edge_lists_get_the_same_communities(spark, limit_tasks):
         assert dict(found[str(alpha)]) == sequential_communities(weights, attrs, alpha, passes=3)
 
 
-def test_directed_closeness(tables, friends):
-    listed = grouped(tables.sql("SELECT network, src, dst FROM links"), 2)
-    expected = []
-    for network, graph in friends.items():
-        onward = {member: set(listed[network, member]) & graph[member] for member in graph}
-        for member in graph:
-            hops = hops_from(onward, member)
-            expected.append((member, network, len(hops) - 1, sum(hops.values())))
-    assert_same_rows([row[:4] for row in tables.run(communities.directed_closeness)], expected)
-
-
 def test_dorm_hub_friendships(tables):
     rows = tables.check(communities.dorm_hub_friendships, communities_sql.DORM_HUB_FRIENDSHIPS)
     assert {row.linked for row in rows} == {True, False}

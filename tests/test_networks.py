@@ -156,6 +156,33 @@ def test_closeness_estimate_copes_with_long_tails(spark, tmp_path):
     assert_closeness_is_close(Tables(spark, write_table(tmp_path, "links", links)))
 
 
+def outward_sums(links) -> dict:
+    """Each ``(network, vertex)`` with the number of vertices that it reaches, and their hops."""
+    graph = {(network, end): set() for network, *ends in links for end in ends}
+    for network, src, dst in links:
+        graph[network, src].add((network, dst))
+    return {v: (len(hops := hops_from(graph, v)) - 1, sum(hops.values())) for v in graph}
+
+
+def test_exact_directed_closeness(spark, tables):
+    links = tables.sql("FROM links WHERE src IS NOT NULL AND dst IS NOT NULL")
+    expected = [(*v, n, 1 / hops if n else None) for v, (n, hops) in outward_sums(links).items()]
+    found = networks.directed_closeness(spark, tables.folder, exact=True)
+    assert_same_rows(found.collect(), expected)
+
+
+def test_directed_closeness_is_close_for_long_and_short_reach(spark, tmp_path):
+    random = Random(0)
+    links = [("n", v, random.randrange(v)) for v in range(1, 1_500)]
+    links += [("n", v, random.randrange(4_500)) for v in [*range(1_500, 4_500)] * 3]
+    true = outward_sums(links)
+    found = networks.directed_closeness(spark, write_table(tmp_path, "links", links)).collect()
+    assert len(found) == len(true) and any(row.reachable != true[row[:2]][0] for row in found)
+    for row in found:
+        reach, hops = true[row[:2]]
+        assert row[2:] == (pytest.approx((reach, 1 / hops), rel=0.1) if reach else (0, None))
+
+
 def test_restart_walks_visit_as_often_as_expected(tables, graphs):
     found = grouped(tables.run(networks.restart_walk_visits))
     for network, graph in graphs.items():

@@ -58,10 +58,13 @@ def test_catalog_files_lose_their_header_and_bad_bytes(spark, tmp_path):
 
 
 def test_tagged_sentences_are_named_by_file_and_line(spark, tmp_path):
-    (tmp_path / "news").write_text("The/at Jury/nn-tl\n./.\nsaid/vbd a/b/c\n")
-    (tmp_path / "tales").write_text("Once/rb\n")
+    (tmp_path / "drafts").mkdir()
+    (tmp_path / "drafts/skipped").write_text("Never/rb\n")
+    assert read_tagged_sentences(spark, str(tmp_path)).collect() == []
+    (tmp_path / "news").write_text("The/at\rJury/nn-tl\n./.\n\nsaid/vbd a/b/c\n")
+    (tmp_path / "a+b c.txt").write_text("Once/rb\n")
     assert sorted(read_tagged_sentences(spark, str(tmp_path)).collect()) == [
-        ("news_SENT_0", ["the/at", "jury/nn"]),
-        ("news_SENT_2", ["said/vb"]),
-        ("tales_SENT_0", ["once/rb"]),
+        ("a+b c", 0, "a+b c_SENT_0", ["once/rb"]),
+        ("news", 0, "news_SENT_0", ["the/at", "jury/nn"]),
+        ("news", 3, "news_SENT_3", ["said/vb"]),
     ]

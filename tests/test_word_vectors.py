@@ -80,15 +80,26 @@ def test_the_share_of_pairs_compared_falls_as_the_table_grows(spark):
     assert share(16_000) < share(1_000) / 2
 
 
-def test_candidates_for_whole_word_lists(tables):
+def test_answers_to_whole_word_lists(tables):
     known = tables.sql(f"SELECT word, vec FROM word_vectors WHERE {is_usable('vec', 32)}")
     units = {word: unit(vec) for word, vec in known}
-    lists = grouped(tables.sql("SELECT DISTINCT list_name, line FROM word_lists"))
-    liked, disliked = (units.keys() & lists[name] for name in ("positive", "negative"))
-    axis = unit(sum(map(units.get, liked)) - sum(map(units.get, disliked)))
+    terms, section = [], None
+    lines = tables.sql("SELECT line_no, list_name, line FROM word_lists ORDER BY line_no")
+    for number, name, line in lines:
+        if name in ("positive", "negative"):
+            terms += [(q, line, 1 if q == name else -1) for q in ("positive", "negative")]
+        elif name == "analogies" and line.startswith(": "):
+            section = f"section_{number}"
+        elif name == "analogies" and section and len(pieces := line.lower().split()) == 4:
+            terms += [(section, *term) for term in zip(pieces, (-1, 1, -1, 1))]
+
     expected = []
-    for name, sign in (("positive", 1), ("negative", -1)):
-        scores = {word: sign * axis @ units[word] for word in units.keys() - liked - disliked}
-        best = sorted(scores, key=lambda word: (-round(scores[word], 9), word))[:10]
-        expected += [(name, place, word, scores[word]) for place, word in enumerate(best, 1)]
-    assert_same_rows(tables.run(word_vectors.sentiment_list_candidates), expected)
+    for question, signed in grouped(term for term in terms if term[1] in units).items():
+        target, signs = sum(sign * units[word] for word, sign in signed), [s for _, s in signed]
+        if np.linalg.norm(target) >= 1e-9:
+            scores = {word: unit(target) @ units[word] for word in units.keys() - dict(signed)}
+            best = sorted(scores, key=lambda word: (-round(scores[word], 9), word))[:10]
+            counts = signs.count(1), signs.count(-1)
+            expected += [(question, i, w, scores[w], *counts) for i, w in enumerate(best, 1)]
+    assert len(expected) > 20
+    assert_same_rows(tables.run(word_vectors.signed_word_list_answers), expected)
