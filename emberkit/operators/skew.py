@@ -11,16 +11,25 @@ from emberkit.runtime import Stored, is_broadcast, materialize, max_task_rows, s
 _LONGEST_SEQUENCE = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    at_most: float | None = None,
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with a ``table`` that has few rows per key.
 
     ``how`` is "inner", "left" or "semi". A table whose size allows it is broadcast. Otherwise
     ``rows`` is first counted, and the keys with more rows than a task may hold are salted.
     Adaptive execution cannot be relied on for this: it does not split a join with an aggregate.
+    A caller that knows every key to have ``at_most`` rows saves the count if those fit a task.
     """
     on = [on] if isinstance(on, str) else on
     if rows.isStreaming or is_broadcast(table) or is_broadcast(table := materialize(table)):
         return rows.join(table, on, how)
+    if at_most is not None and at_most <= max_task_rows(rows.sparkSession):
+        return rows.join(table, on, how)
     salts = F.ceil(F.count("*") / max_task_rows(rows.sparkSession)).alias("_salts")
     hot = Stored(rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1))
     if not hot.rows:
