@@ -9,7 +9,10 @@ the examples updates its own copy of the state, one example at a time, and Spark
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -120,37 +123,48 @@ class Ftrl:
         value = np.insert(value, np.cumsum(sizes), 1).astype(np.float32)
         return {"columns": lists(column, sizes + 1), "values": lists(value, sizes + 1)}
 
-    def _epoch(self, shard: pa.Table, start: np.ndarray) -> pa.Table:
-        """What one pass over ``shard`` adds to the state ``start``."""
-        z, n = state = start.copy()
-        shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
-        for label, *row in zip(shard["label"].to_pylist(), shard["columns"], shard["values"]):
-            at, values = (entries.values.to_numpy() for entries in row)
-            weights, squares = self._weights(z[at], n[at]), n[at]
-            gradient = (_chance(weights @ values) - label) * values
-            n[at] = squares + gradient**2
-            z[at] += gradient - (np.sqrt(n[at]) - np.sqrt(squares)) / self.alpha * weights
-        changed = np.flatnonzero(n != start[1])
-        return pa.table([changed, *(state - start)[:, changed]], ["feature", "z", "n"])
-
-    def fit(self, examples: DataFrame) -> QualityModel:
-        """Train on all ``(doc_id, text, label)``. Without any, every text scores 0.5."""
+    def _learn(self, state: np.ndarray, label: int, at: np.ndarray, values: np.ndarray) -> None:
+        """Update the two rows of ``state`` for one example."""
+        z, n = state
+        weights, squares = self._weights(z[at], n[at]), n[at]
+        gradient = (_chance(weights @ values) - label) * values
+        n[at] = squares + gradient**2
+        z[at] += gradient - (np.sqrt(n[at]) - np.sqrt(squares)) / self.alpha * weights
+
+    def _epoch(self, start: np.ndarray, batches: Iterator) -> Iterator[pa.RecordBatch]:
+        """What a pass over each shard adds to the state ``start``, times the shard's examples."""
+        examples = chain.from_iterable(
+            zip(some["shard"].to_pylist(), some["label"], some["columns"], some["values"])
+            for some in batches
+        )
+        for _, shard in groupby(examples, itemgetter(0)):
+            state, seen = start.copy(), 0
+            for _, label, *row in shard:
+                self._learn(state, label.as_py(), *(entries.values.to_numpy() for entries in row))
+                seen += 1
+            changed = np.flatnonzero(state[1] != start[1])
+            changes = (state - start)[:, changed] * seen
+            yield pa.record_batch([changed, *changes.astype(np.float32)], ["feature", "z", "n"])
+
+    def _shards(self, examples: DataFrame) -> Stored:
+        """Sparse rows, stored shard by shard in training order, so no epoch shuffles them."""
         labelled = keyed_texts(examples.where(F.col("label").isin(0, 1)), "label")
-        labelled = labelled.select("text", "label", F.xxhash64(*ROW_KEY).alias("draw"))
+        count = max(1, math.ceil(labelled.count() / self.shard_examples))
+        shard = bucket(count, *ROW_KEY).cast("int")
+        dealt = deal(labelled.withColumn("shard", shard), "shard", count)
+        ordered = dealt.sortWithinPartitions("shard", F.xxhash64(*ROW_KEY), "label").drop(*ROW_KEY)
         schema = "columns array<int>, values array<float>"
-        rows = Stored(map_texts(labelled, self._sparse_rows, schema))
-        count = max(1, math.ceil(rows.rows / self.shard_examples))
-        sharded = rows.frame.withColumn("shard", bucket(count, "draw").cast("int"))
-        shards = deal(sharded, "shard", count).groupBy("shard")
+        return Stored(map_texts(ordered, self._sparse_rows, schema))
 
-        state = np.zeros((2, 2**self.bits + 1))
+    def fit(self, examples: DataFrame) -> QualityModel:
+        """Train on all ``(doc_id, text, label)``. Without any, every text scores 0.5."""
+        rows, state = self._shards(examples), np.zeros((2, 2**self.bits + 1))
         for _ in range(self.epochs):
-            changes = shards.applyInArrow(
-                lambda shard: self._epoch(shard, state), "feature bigint, z double, n double"
-            )
+            schema = "feature bigint, z float, n float"
+            changes = rows.frame.mapInArrow(lambda batches: self._epoch(state, batches), schema)
             summed = changes.groupBy("feature").sum("z", "n").toArrow()
             changed, *sums = (column.to_numpy() for column in summed.columns)
-            state[:, changed] += np.stack(sums) / count
+            state[:, changed] += np.stack(sums) / rows.rows
         rows.discard()
         *weights, intercept = self._weights(*state).tolist()
         return QualityModel(weights, intercept, self.order)
