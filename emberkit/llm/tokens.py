@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from emberkit.llm.words import Words, byte_strings, joined_bytes
 
@@ -17,15 +16,18 @@ TOKEN = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 64
 _WORDS_PER_CALL = 2_000
-_PROBE = "It's  12 o'clock,\tMüller\r\n said .\x0b\x0c End "
+
+_LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PROBE = "It's  12 o'clock,\tÖtzi\r\n said .\x0b\x0c Größe, CamelCase ÀÞàÿ. "
 
 
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Then each
-    distinct word is encoded once and remembered, which is several times faster than encoding the
-    texts. Broadcast the encoder, and a worker keeps its words from one task to the next.
+    A lower-casing tokenizer with word ends gives a word the same ids wherever it stands. Then each
+    distinct word is encoded once and remembered, which is many times faster than encoding the
+    texts. A probe tells whether the tokenizer is of that kind; any other gets whole texts.
+    Broadcast the encoder, and a worker keeps its words from one task to the next.
     """
 
     def __init__(self, tokenizer_file: str | Path):
@@ -40,34 +42,60 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        return self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
+    def goes_by_words(self) -> bool:
+        """Whether encoding word by word gives the tokenizer's own result."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + " ".join(token.content for token in added)
+        return self._by_words(pa.array([probe]))[0].tolist() == self._ids(probe)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: Sequence[str]) -> list[bytes]:
+    def _any_words(self, words: Sequence[str]) -> tuple[list[int], np.ndarray]:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        spelled = byte_strings(np.array(encoded.ids, TOKEN), counts * TOKEN.itemsize).to_pylist()
-        if len(self._known) < _REMEMBERED_WORDS:
-            pairs = zip(words, spelled)
-            self._known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
-        return spelled
+        return encoded.ids, np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` laid end to end, and how many of them each text has."""
-        if not self._drops_white_space:
-            each = [np.array(self._ids(text), TOKEN) for text in texts.to_pylist()]
-            return np.concatenate(each), np.array([len(ids) for ids in each])
+    def _plain_words(self, words: Sequence[str]) -> tuple[list[int], np.ndarray]:
+        """Lower-case Latin words need no normalising or splitting, and go straight to the model."""
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        ((spelled, _),) = to_bytes.pre_tokenize_str(",".join(words))
+        tokens = list(map(self._tokenizer.model.tokenize, spelled.split(",")))
+        return [token.id for word in tokens for token in word], np.array(list(map(len, tokens)))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word as bytes, learning the words that are new."""
+        words = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(found, None))
+        plain = np.array(pc.match_substring_regex(distinct.take(new), f"^[{_LATIN_LETTERS}]+$"))
+        for places, encode in ((new[plain], self._plain_words), (new[~plain], self._any_words)):
+            for start in range(0, len(places), _WORDS_PER_CALL):
+                some = places[start : start + _WORDS_PER_CALL]
+                ids, counts = encode(words[some].tolist())
+                found[some] = byte_strings(np.array(ids, TOKEN), counts * TOKEN.itemsize)
+        short = new[pc.binary_length(distinct).to_numpy()[new] <= _LONGEST_REMEMBERED]
+        short = short[: _REMEMBERED_WORDS - len(self._known)]
+        self._known.update(zip(words[short], found[short]))
+        return pa.array(found, pa.binary())
 
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # A Latin word is looked up in lower case, and apart from a full stop or comma after it.
         words = Words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        spelled = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(spelled, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            spelled[some] = np.array(self._learn(distinct[some].tolist()), object)
-        of_words = pa.array(spelled, pa.binary()).take(words.codes)
-        counts = words.per_text(pc.binary_length(of_words).to_numpy() // TOKEN.itemsize)
-        return np.frombuffer(joined_bytes(of_words), TOKEN), counts
+        latin = pc.match_substring_regex(words.distinct, f"^[{_LATIN_LETTERS}]+[.,]?$")
+        stems = pc.if_else(latin, pc.ascii_rtrim(words.distinct, ".,"), words.distinct)
+        last = pc.utf8_slice_codeunits(words.distinct, -1)
+        marks = pc.if_else(pc.equal(stems, words.distinct), "", last)
+        parts = pa.concat_arrays([pc.if_else(latin, pc.utf8_lower(stems), stems), marks])
+        parts = parts.dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        ids = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
+        ids = ids.take(words.codes)
+        counts = words.per_text(pc.binary_length(ids).to_numpy() // TOKEN.itemsize)
+        return np.frombuffer(joined_bytes(ids), TOKEN), counts
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` laid end to end, and how many of them each text has."""
+        if self.goes_by_words:
+            return self._by_words(texts)
+        each = [np.array(self._ids(text), TOKEN) for text in texts.to_pylist()]
+        return np.concatenate(each), np.array([len(ids) for ids in each])

@@ -47,6 +47,7 @@ def test_encoder_equals_its_tokenizer(name):
     texts += [" ".join(f"{c} A{c}b{c}. {c}," for c in map(chr, range(0x250)))]
     tokenizer, encoder = Tokenizer.from_file(vocabulary(name)), Encoder(vocabulary(name))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.goes_by_words == name.startswith("word")
     for _ in range(2):
         ids, counts = encoder.encode(pa.array(texts))
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
