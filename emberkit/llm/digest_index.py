@@ -77,13 +77,16 @@ class DigestIndex:
             )
         )
         best = F.min(F.struct("shortness", *by_id(), "row")).alias("best")
-        groups = Stored(rows.groupBy("digest").agg(best, F.count("*").alias("group_size")))
+        groups = Stored(
+            rows.groupBy("digest").agg(best, F.count("*").alias("group_size")),
+            largest=F.max("group_size"),
+        )
         proposed = groups.frame.select("digest", F.col("best.doc_id").alias("keep_id"))
         self.unseen(proposed).write.insertInto(self._table)
 
         holders = materialize(groups.frame.join(self.entries().hint("merge"), "digest"))
         groups.discard()
         kept = (F.col("row") == F.col("best.row")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        return lookup(rows, holders, "digest").select(
+        return lookup(rows, holders, "digest", at_most=groups.metrics["largest"]).select(
             *ROW_KEY, "keep_id", "group_size", kept.alias("kept"), "digest"
         )

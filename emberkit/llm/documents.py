@@ -54,10 +54,8 @@ def rows_named(docs: DataFrame, chosen: DataFrame, order: str | None = None) ->
     """
     small_fields = F.to_json(F.col("row").withField("text", F.lit("")))
     place = F.row_number().over(Window.partitionBy("key").orderBy(small_fields))
-    rows = docs.select(F.struct(_doc_id(), _text_key()).alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(F.concat_ws(":", _doc_id(), _text_key()), F.struct("*")).toDF("key", "row")
     distinct = rows.withColumn("place", place).where(F.col("place") == 1)
-    wanted = chosen.select(
-        F.struct(*ROW_KEY).alias("key"), (F.col(order) if order else F.lit(0)).alias("order")
-    )
+    wanted = chosen.select(F.concat_ws(":", *ROW_KEY), order or F.lit(0)).toDF("key", "order")
     found = distinct.join(wanted, "key")
     return (found.orderBy("order") if order else found).select("row.*")

@@ -15,7 +15,7 @@ from emberkit.llm.gray_index import spanning_links
 from emberkit.llm.words import Words, joined_bytes, map_texts
 from emberkit.operators.graph.components import component_roots
 from emberkit.operators.skew import lookup
-from emberkit.runtime import materialize
+from emberkit.runtime import Stored, materialize
 
 # The seed of Spark's own xxhash64.
 _SEED = 42
@@ -70,17 +70,18 @@ def near_duplicates(
     id are judged apart. Other columns are ignored, and an empty table gives no rows.
     """
     rows = materialize(fingerprints(docs, shingle))
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.min(F.struct(*by_id())).alias("first"))
-    )
+    first, copies = F.min(F.struct(*by_id())).alias("first"), F.count("*").alias("copies")
+    counted = Stored(rows.groupBy("fingerprint").agg(first, copies), largest=F.max("copies"))
+    distinct = counted.frame
     links = spanning_links(distinct.select(F.col("fingerprint").alias("code")), distance, page_size)
     roots = component_roots(links.withColumn("network", F.lit("")))
     linked = roots.select(F.col("vertex").alias("fingerprint"), "root")
     leaders = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("first").alias("head"))
-    groups = distinct.join(lookup(linked, leaders, "root"), "fingerprint", "left").select(
+    led = lookup(linked, leaders, "root", at_most=counted.rows)
+    groups = distinct.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("head", "first").alias("head")
     )
-    return lookup(rows, groups, "fingerprint").select(
+    return lookup(rows, groups, "fingerprint", at_most=counted.metrics["largest"]).select(
         *ROW_KEY,
         "fingerprint",
         F.col("head.doc_id").alias("component_id"),

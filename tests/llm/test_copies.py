@@ -60,10 +60,13 @@ def test_exact_query_equals_its_sql(sample_tables):
     sample_tables.check(queries.exact_dedup, queries_sql.EXACT_COPIES)
 
 
-def test_decisions_lead_back_to_whole_rows(spark):
+def test_decisions_lead_back_to_whole_rows_in_one_shuffle(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = frame(spark, odd_rows())
     kept = rows_named(docs, queries.exact_copies_of(docs).where("kept"))
     assert kept.dtypes == docs.dtypes
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(key#") == 2 and plan.count("hashpartitioning") == 4
     expected = [(row[0],) for row in exact_copies(odd_rows()) if row[3]]
     rows = kept.collect()
     assert counted(row[:1] for row in rows) == counted(expected)
