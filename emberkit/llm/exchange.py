@@ -8,8 +8,10 @@ The work on a block is written as a generator: it yields :class:`Questions`, is
 and returns its result. Each step runs it from the start with the answers so far. Nothing is held
 between steps, so a lost task is simply run again.
 
-A message holds about ``block_bytes / corpus bytes`` of a block's questions. On very large corpora,
-raise ``block_bytes`` as far as memory allows (a task needs 30 to 100 times as much).
+With n blocks and n shards there are n * n messages, which on a very large corpus would shrink to a
+record each. There they travel through a square grid of relays. A relay bundles what one row of
+blocks asks of one column of shards, so that each task writes and reads only sqrt(n) messages. This
+costs a second shuffle of the questions and never changes an answer.
 """
 
 import math
@@ -22,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import bucket
@@ -33,7 +35,11 @@ BLOCK_BYTES = 4 << 20
 
 _ROW_BYTES = 32
 _WORTHWHILE_BYTES = 1 << 19
-_MESSAGE_SCHEMA = "block int, shard int, payload binary"
+# A message that stands for less text than this costs more than relaying its records does.
+_LEAST_TEXT_PER_MESSAGE = 512
+# In a message to a relay, ``onward`` holds the shard of each record.
+_MESSAGE_SCHEMA = "asker int, asked int, payload binary, onward binary"
+_SHARD = np.dtype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -89,44 +95,103 @@ def _unpack(payload: bytes, kind: np.dtype) -> np.ndarray:
     return records
 
 
-def _messages(block: int, questions: Questions) -> pa.Table:
+def _messages(asker: int, questions: Questions, side: int | None = None) -> pa.Table:
+    """A message for each shard that is asked, or for each relay in a grid with this ``side``."""
     order = np.argsort(questions.shards, kind="stable")
-    shards, starts = np.unique(questions.shards[order], return_index=True)
-    payloads = [_pack(questions.records[order[a:b]]) for a, b in pairwise([*starts, len(order)])]
-    senders = np.full(len(shards), block, np.int32)
-    return pa.table({"block": senders, "shard": shards, "payload": pa.array(payloads, pa.binary())})
+    shards = questions.shards[order].astype(_SHARD, copy=False)
+    receivers = asker // side * side + shards // side if side else shards
+    starts = np.flatnonzero(np.diff(receivers, prepend=-1))
+    cuts = [slice(*bounds) for bounds in pairwise([*starts, len(order)])]
+    payloads = [_pack(questions.records[order[cut]]) for cut in cuts]
+    onward = [_pack(shards[cut]) if side else None for cut in cuts]
+    return pa.table(
+        {
+            "asker": np.full(len(cuts), asker, np.int32),
+            "asked": receivers[starts],
+            "payload": pa.array(payloads, pa.binary()),
+            "onward": pa.array(onward, pa.binary()),
+        }
+    )
+
+
+def _contents(packed: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of all messages laid end to end, and where those of each message end."""
+    parts = [_unpack(payload, kind) for payload in packed.to_pylist()]
+    return np.concatenate([np.empty(0, kind), *parts]), np.cumsum([len(part) for part in parts])
+
+
+def _replies(messages: pa.Table, answers: np.ndarray, ends: np.ndarray) -> pa.Table:
+    payloads = pa.array(map(_pack, np.split(answers, ends[:-1])), pa.binary())
+    addressed = messages.select(["asker", "asked"]).append_column("payload", payloads)
+    return addressed.append_column("onward", pa.nulls(len(messages), pa.binary()))
+
+
+def _answers(shards: np.ndarray, replies: pa.Table, kind: np.dtype) -> np.ndarray:
+    """The contents of ``replies``, in the order of the questions that were put to ``shards``."""
+    heard, _ = _contents(replies.sort_by("asked")["payload"], kind)
+    answers = np.empty(len(shards), kind)
+    answers[np.argsort(shards, kind="stable")] = heard
+    return answers
 
 
-def _answers(questions: Questions, replies: pa.Table, kind: np.dtype) -> np.ndarray:
-    parts = [_unpack(payload, kind) for payload in replies.sort_by("shard")["payload"].to_pylist()]
-    answers = np.empty(len(questions.records), kind)
-    answers[np.argsort(questions.shards, kind="stable")] = np.concatenate([answers[:0], *parts])
-    return answers
+@dataclass(frozen=True)
+class _Routes:
+    """The ways between ``count`` blocks and as many shards; by relays if there is a ``side``."""
+
+    count: int
+    side: int | None
+
+    def grouped(self, frame: DataFrame, key: str) -> GroupedData:
+        return deal(frame, key, self.count).groupBy(key)
+
+    def replies(self, sent: DataFrame, lookup: Lookup) -> DataFrame:
+        """One reply to each message that the blocks have ``sent``."""
+
+        def answer(messages):
+            records, ends = _contents(messages["payload"], lookup.question)
+            return _replies(messages, lookup.answer(records), ends)
 
+        def pass_on(messages):
+            messages = messages.sort_by("asker")
+            shards, _ = _contents(messages["onward"], _SHARD)
+            records, _ = _contents(messages["payload"], lookup.question)
+            return _messages(messages["asked"][0].as_py(), Questions(shards, records))
 
-def _shard_step(lookup: Lookup) -> Callable:
-    def step(messages):
-        asked = [_unpack(payload, lookup.question) for payload in messages["payload"].to_pylist()]
-        bounds = np.cumsum([len(records) for records in asked])[:-1]
-        replies = map(_pack, np.split(lookup.answer(np.concatenate(asked)), bounds))
-        return messages.set_column(2, "payload", pa.array(replies, pa.binary()))
+        def hand_back(messages, replies):
+            messages = messages.sort_by("asker")
+            shards, ends = _contents(messages["onward"], _SHARD)
+            return _replies(messages, _answers(shards, replies, lookup.reply), ends)
 
-    return step
+        received = self.grouped(sent, "asked")
+        if self.side is None:
+            return received.applyInArrow(answer, _MESSAGE_SCHEMA)
+        bundles = received.applyInArrow(pass_on, _MESSAGE_SCHEMA)
+        answered = self.grouped(bundles, "asked").applyInArrow(answer, _MESSAGE_SCHEMA)
+        returned = received.cogroup(self.grouped(answered, "asker"))
+        return returned.applyInArrow(hand_back, _MESSAGE_SCHEMA)
 
 
-def _block_step(work: Callable[[Block], Dialogue], done: Sequence[Lookup], shards: int) -> Callable:
+def _routes(size: int, block_bytes: int, cores: int) -> _Routes:
+    count = max(math.ceil(size / block_bytes), min(cores, size // _WORTHWHILE_BYTES))
+    direct = count == 1 or size >= count**2 * _LEAST_TEXT_PER_MESSAGE
+    return _Routes(count, None if direct else math.isqrt(count - 1) + 1)
+
+
+def _block_step(
+    work: Callable[[Block], Dialogue], done: Sequence[Lookup], routes: _Routes
+) -> Callable:
     def step(rows, replies):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         columns = (rows[name].combine_chunks() for name in ("doc_id", "text"))
-        dialogue = work(Block(*columns, shards))
+        dialogue = work(Block(*columns, routes.count))
         questions = next(dialogue)
         try:
             for turn, lookup in enumerate(done):
                 heard = replies.filter(pc.field("turn") == turn)
-                questions = dialogue.send(_answers(questions, heard, lookup.reply))
+                questions = dialogue.send(_answers(questions.shards, heard, lookup.reply))
         except StopIteration as finished:
             return finished.value
-        return _messages(rows["block"][0].as_py(), questions)
+        return _messages(rows["block"][0].as_py(), questions, routes.side)
 
     return step if done else lambda rows: step(rows, None)
 
@@ -138,24 +203,22 @@ def run_in_blocks(
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The results of ``work`` on all blocks of ``docs``; it must yield once per lookup."""
+    """The results of ``work`` on all blocks of ``docs``; it must yield once per lookup.
+
+    A task needs 30 to 100 times ``block_bytes`` of memory.
+    """
     rows = texts(docs)
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    count = max(math.ceil(size / block_bytes), min(cores, size // _WORTHWHILE_BYTES))
-
-    def grouped(frame: DataFrame, key: str):
-        return deal(frame, key, count).groupBy(key)
-
-    blocks = grouped(rows.withColumn("block", bucket(count, "doc_id", "text").cast("int")), "block")
-    sent = blocks.applyInArrow(_block_step(work, (), count), _MESSAGE_SCHEMA)
+    routes = _routes(size, block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    block = bucket(routes.count, "doc_id", "text").cast("int")
+    blocks = routes.grouped(rows.withColumn("block", block), "block")
+    sent = blocks.applyInArrow(_block_step(work, (), routes), _MESSAGE_SCHEMA)
     heard = None
     for turn, lookup in enumerate(lookups):
-        replies = grouped(sent, "shard").applyInArrow(_shard_step(lookup), _MESSAGE_SCHEMA)
-        replies = replies.withColumn("turn", F.lit(turn))
+        replies = routes.replies(sent, lookup).withColumn("turn", F.lit(turn))
         heard = replies if heard is None else heard.unionByName(replies)
-        sent = blocks.cogroup(grouped(heard, "block")).applyInArrow(
-            _block_step(work, lookups[: turn + 1], count),
+        sent = blocks.cogroup(routes.grouped(heard, "asker")).applyInArrow(
+            _block_step(work, lookups[: turn + 1], routes),
             schema if turn + 1 == len(lookups) else _MESSAGE_SCHEMA,
         )
     return sent

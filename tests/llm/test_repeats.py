@@ -59,6 +59,15 @@ def test_spans_equal_brute_force(spark, length, block_bytes, crowded):
     assert counted(span_rows(found)) == counted(without_spans(odd_rows(), length))
 
 
+def test_relayed_lookups_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr("emberkit.llm.exchange._LEAST_TEXT_PER_MESSAGE", 1 << 30)
+    docs = frame(spark, odd_rows())
+    windows = remove_repeated_windows(docs, 13, 20_000).collect()
+    assert counted(windows) == counted(without_windows(odd_rows(), 13))
+    spans = remove_repeated_spans(docs, 50, 20_000, 10)
+    assert counted(span_rows(spans)) == counted(without_spans(odd_rows(), 50))
+
+
 def test_spans_in_texts_of_two_letters(spark):
     rng = random.Random(3)
     rows = [(i, "".join(rng.choices("a\0", k=rng.randint(0, 90))), None) for i in range(150)]
