@@ -47,14 +47,14 @@ def with_unsold(terms: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def allocate(queries: DataFrame, bids: DataFrame, policy: str) -> DataFrame:
-    """``(query_no, market, advertiser_id, price)`` for every query, under the named policy.
+def _busy_markets(queries: DataFrame, bids: DataFrame) -> DataFrame | None:
+    return oversize_groups(queries.select("market").union(bids.select("market")), ["market"])
 
-    ``bids`` are open bids (see ``open_bids``), and are read more than once. The winner pays its
-    bid and nobody overspends. A query that nobody can pay for has no advertiser and price 0.
-    """
-    serve, terms = partial(_serve, policy=policy_named(policy)), search_terms(queries)
-    busy = oversize_groups(queries.select("market").union(bids.select("market")), ["market"])
+
+def _allocate(
+    queries: DataFrame, bids: DataFrame, policy: Policy, busy: DataFrame | None
+) -> DataFrame:
+    serve, terms = partial(_serve, policy=policy), search_terms(queries)
     if busy is None:
         return serve(terms, bids, ["market"])
     calm = serve(terms.join(busy, "market", "anti"), bids.join(busy, "market", "anti"), ["market"])
@@ -63,9 +63,20 @@ def allocate(queries: DataFrame, bids: DataFrame, policy: str) -> DataFrame:
     return calm.unionByName(with_unsold(terms, sales))
 
 
+def allocate(queries: DataFrame, bids: DataFrame, policy: str) -> DataFrame:
+    """``(query_no, market, advertiser_id, price)`` for every query, under the named policy.
+
+    ``bids`` are open bids (see ``open_bids``), and are read more than once. The winner pays its
+    bid and nobody overspends. A query that nobody can pay for has no advertiser and price 0.
+    """
+    return _allocate(queries, bids, policy_named(policy), _busy_markets(queries, bids))
+
+
 def allocate_each(queries: DataFrame, bids: DataFrame, policies=tuple(POLICIES)) -> DataFrame:
     """The allocations of several policies, told apart by a ``policy`` column."""
-    runs = together(queries.sparkSession, *[partial(allocate, queries, bids, p) for p in policies])
+    chosen, busy = list(map(policy_named, policies)), _busy_markets(queries, bids)
+    steps = [partial(_allocate, queries, bids, policy, busy) for policy in chosen]
+    runs = together(queries.sparkSession, *steps)
     labelled = [run.withColumn("policy", F.lit(policy)) for policy, run in zip(policies, runs)]
     return reduce(DataFrame.unionByName, labelled)
 

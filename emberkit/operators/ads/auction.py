@@ -6,8 +6,10 @@ under the balance policy, and the same step of many independent trials.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from emberkit.operators.ads.policies import Policy
 UNSOLD = -1
 
 _SHORTEST_RUN = 256
+_OFFERS_AT_ONCE = 32_768
 
 
 class Book:
@@ -152,18 +155,32 @@ def sell_by_levelling(book: Book, keyword: int, queries: int) -> dict[int, int]:
     return dict(zip(bids[sold > 0].tolist(), sold[sold > 0].tolist()))
 
 
+def _offers(book: Book, orders: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each row of ``orders``, the bids of all trials laid end to end.
+
+    Yields their accounts, prices and budgets, then each trial's first place and number of bids.
+    None of this depends on the sales, so it is gathered for many rows at once.
+    """
+    bidders = np.diff(book.bounds)
+    first_account = np.arange(orders.shape[1]) * len(book.remaining)
+    filled = bidders[orders].sum(axis=1).cumsum() // _OFFERS_AT_ONCE
+    for rows in np.split(orders, np.flatnonzero(np.diff(filled)) + 1):
+        counts = bidders[rows]
+        bids = concatenated_ranges(book.bounds[rows].ravel(), counts.ravel())
+        accounts = np.tile(first_account, len(rows)).repeat(counts.ravel()) + book.account[bids]
+        prices, budgets = book.price[bids], book.budget[bids]
+        cuts = pairwise([0, *counts.sum(axis=1).cumsum().tolist()])
+        for (a, b), starts, sizes in zip(cuts, counts.cumsum(axis=1) - counts, counts):
+            yield accounts[a:b], prices[a:b], budgets[a:b], starts, sizes
+
+
 def revenue_of_orders(book: Book, orders: np.ndarray, policy: Policy) -> np.ndarray:
     """What each column of keyword numbers would earn, each starting from the book's budgets."""
-    trials, bidders = orders.shape[1], np.diff(book.bounds)
+    trials = orders.shape[1]
     remaining = np.tile(book.remaining, trials)
-    first_account = np.arange(trials) * len(book.remaining)
-    for keywords in orders:
-        counts = bidders[keywords]
-        bids = concatenated_ranges(book.bounds[keywords], counts)
-        accounts = first_account.repeat(counts) + book.account[bids]
-        price, left = book.price[bids], remaining[accounts]
-        scores = np.where(left >= price, policy.score(price, left, book.budget[bids]), -1)
-        starts = counts.cumsum() - counts
+    for accounts, price, budget, starts, counts in _offers(book, orders):
+        left = remaining[accounts]
+        scores = np.where(left >= price, policy.score(price, left, budget), -1)
         best = np.maximum.reduceat(scores, starts)
         tied = (scores >= (best - policy.tolerance).repeat(counts)).nonzero()[0]
         winners = tied[tied.searchsorted(starts[best >= 0])]
