@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -146,17 +146,56 @@ class Stored:
         seen = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
         observed = frame.observe(seen, F.count("*").alias("rows"), *named)
-        observed.write.partitionBy(*partition_by).parquet(self._path)
-        self.frame: DataFrame = spark.read.schema(frame.schema).parquet(self._path)
+        self.frame: DataFrame = self._write(observed, partition_by)
         self.metrics: dict[str, Any] = seen.get
         self.rows: int = self.metrics["rows"]
 
+    def _write(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        frame.write.partitionBy(*keys).parquet(self._path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(self._path)
+
     def discard(self) -> None:
         """Free the folder that this object wrote; loops call it once a state is superseded."""
         files, path = hadoop_path(self.frame.sparkSession, self._path)
         files.delete(path, True)
 
 
+class Bucketed(Stored):
+    """A stored table that is read already partitioned by ``key``, into ``buckets`` partitions.
+
+    Joining or grouping it on that key shuffles only the other side, however often it is done. Each
+    task writes a file for each bucket that it has rows of, so partition narrow rows by key first.
+    """
+
+    def __init__(self, frame: DataFrame, key: str, buckets: int, **metrics: Column):
+        self._key, self._buckets = key, self.limited(buckets)
+        super().__init__(frame, [key], **metrics)
+
+    @staticmethod
+    def limited(buckets: int) -> int:
+        """The nearest number of buckets that Spark can store and make use of."""
+        return min(max(2, buckets), _MOST_PARTITIONS)
+
+    @classmethod
+    def shuffled(cls, frame: DataFrame, key: str, buckets: int, **metrics: Column) -> Self:
+        """The table of rows that lie anywhere, with one file per bucket."""
+        return cls(frame.repartition(cls.limited(buckets), key), key, buckets, **metrics)
+
+    def aligned(self, other: DataFrame) -> DataFrame:
+        """``other`` in this table's partitions, which leaves the planner no reason to move both."""
+        return other.repartition(self._buckets, self._key)
+
+    def _write(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Only the catalog can describe buckets. The reader keeps that description, so the name is
+        # dropped at once; the files of an external table stay.
+        spark, name = frame.sparkSession, f"emberkit_{uuid.uuid4().hex}"
+        frame.write.bucketBy(self._buckets, *keys).saveAsTable(name, "parquet", path=self._path)
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return a reader of the stored result."""
     return Stored(frame).frame

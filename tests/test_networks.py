@@ -224,6 +224,18 @@ def test_walks_step_evenly_and_alike_by_lookups_and_by_joins(spark, limit_tasks)
     assert shares == pytest.approx({-1: 0.4, 1: 0.4, "restart": 0.2}, abs=0.025)
 
 
+def test_a_step_of_oversize_walks_shuffles_only_the_walkers(spark, settings, limit_tasks, capsys):
+    links = small_table(spark, [("n", i, i + 1) for i in range(20)], SCHEMAS["links"])
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    limit_tasks(7)
+    columns = ("start", "seed", "home", "home_degree", "first", "degree")
+    walkers = spark.range(1, 3).selectExpr(*(f"id {name}" for name in columns), "array(id) leg")
+    RandomWalks(vertices(links), links)._step(walkers, 0, restart=0).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    (shuffle,) = (step for step in steps if "Exchange" in step or "Sort" in step)
+    assert "seed" in shuffle and any("Bucketed: true" in step for step in steps)
+
+
 def test_oversize_networks_get_the_same_structural_communities(tables, graphs, limit_tasks):
     in_tasks = tables.run(networks.large_network_communities)
     limit_tasks(max(sum(map(len, graph.values())) for graph in graphs.values()) // 3)
