@@ -72,6 +72,15 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
+def hyperplane_sides(units: np.ndarray, count: int) -> np.ndarray:
+    """For each unit row, its side of each of the first ``count`` of a fixed series of hyperplanes.
+
+    Both are rounded to whole numbers, so the products are exact and alike in every task.
+    """
+    normals = np.random.RandomState(0).standard_normal((count, units.shape[1]))
+    return np.rint(units * 2**20) @ np.rint(normals * 2**10).T > 0
+
+
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for every pair, laid end to end."""
     ends = np.cumsum(lengths)

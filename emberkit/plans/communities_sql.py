@@ -24,6 +24,19 @@ SELECT a.member_id AS member_a, b.member_id AS member_b, network, {_SIMILARITY}
 FROM people a JOIN people b USING (network) WHERE a.member_id < b.member_id
 """
 
+THRESHOLD_PAIRS = f"""
+WITH named AS MATERIALIZED (
+    SELECT member_id, attrs, min(member_id) OVER (PARTITION BY attrs) AS representative
+    FROM members WHERE {is_usable("attrs", 24)}
+),
+heads AS (FROM named WHERE member_id = representative)
+SELECT 'member' AS kind, representative AS member_a, member_id AS member_b, 1::DOUBLE AS similarity
+FROM named
+UNION ALL
+SELECT 'pair', a.member_id, b.member_id, {_SIMILARITY} AS similarity
+FROM heads a JOIN heads b ON a.member_id < b.member_id WHERE round(similarity, 9) >= 0.8
+"""
+
 DORM_SUBGRAPHS = f"""
 WITH {_PEOPLE_AND_FRIENDS}
 SELECT member_id, people.network, dorm, count(dst) AS degree,
