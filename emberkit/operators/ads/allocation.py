@@ -1,18 +1,19 @@
 """Exact allocation of a query log, in arrival order.
 
 Every sale changes who wins the next query of its market, so markets run side by side and each
-market runs in order. A market too busy for one task gets the same result in slices.
+market runs in order. A market too busy for one task gets the same result in slices: many at once
+under the greedy policy, and one after another under those that depend on the exact budgets.
 """
 
 from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberkit.operators.ads.auction import UNSOLD, Book, sell_in_order
+from emberkit.operators.ads.auction import Book
 from emberkit.operators.ads.bids import ADVERTISER, MONEY, from_ticks, in_ticks, search_terms
+from emberkit.operators.ads.epochs import sell_in_epochs
 from emberkit.operators.ads.policies import POLICIES, Policy, policy_named
 from emberkit.operators.ads.slices import sell_in_slices, within_supply
 from emberkit.operators.skew import oversize_groups
@@ -21,22 +22,18 @@ from emberkit.runtime import spread, together
 SALES = f"query_no bigint, market string, advertiser_id bigint, price {MONEY}"
 
 
-def _serve(terms: DataFrame, bids: DataFrame, key: list[str], policy: Policy) -> DataFrame:
-    """One row per query; the ``terms`` and ``bids`` of each ``key`` must fit a task."""
+def serve_in_tasks(terms: DataFrame, bids: DataFrame, key: list[str], policy: Policy) -> DataFrame:
+    """``(query_no, *key, advertiser_id, price)``; the rows of each ``key`` must fit a task."""
 
     def serve_market(log, market_bids):
         log, book = log.sort_by("query_no"), Book(market_bids)
-        keywords = book.numbers(log["keyword"])
-        winners = np.full(len(log), UNSOLD)
-        winners[keywords >= 0] = sell_in_order(book, keywords[keywords >= 0], policy)
-        won = book.bids.select(["advertiser_id", "bid"]).take(pa.array(winners, mask=winners < 0))
-        columns = [log["query_no"], log["market"], won["advertiser_id"], won["bid"].fill_null(0)]
-        return pa.table(columns, ["query_no", "market", "advertiser_id", "price"])
+        won = book.winning_bids(book.numbers(log["keyword"]), policy)
+        asked = log.select(["query_no", *key])
+        return pa.table(asked.columns + won.columns, asked.column_names + won.column_names)
 
+    kept = ", ".join(f"{name} {kind}" for name, kind in terms.select("query_no", *key).dtypes)
     markets = spread(terms, *key).groupBy(*key).cogroup(in_ticks(bids).groupBy(*key))
-    served = markets.applyInArrow(
-        serve_market, "query_no bigint, market string, advertiser_id bigint, price bigint"
-    )
+    served = markets.applyInArrow(serve_market, f"{kept}, advertiser_id bigint, price bigint")
     return served.withColumn("price", from_ticks("price").cast(MONEY))
 
 
@@ -54,12 +51,15 @@ def _busy_markets(queries: DataFrame, bids: DataFrame) -> DataFrame | None:
 def _allocate(
     queries: DataFrame, bids: DataFrame, policy: Policy, busy: DataFrame | None
 ) -> DataFrame:
-    serve, terms = partial(_serve, policy=policy), search_terms(queries)
+    serve, terms = partial(serve_in_tasks, policy=policy), search_terms(queries)
     if busy is None:
         return serve(terms, bids, ["market"])
     calm = serve(terms.join(busy, "market", "anti"), bids.join(busy, "market", "anti"), ["market"])
     terms = terms.join(busy, "market", "semi")
-    sales = sell_in_slices(within_supply(terms, bids), bids, serve, F.lit(1))
+    if policy.by_price_alone:
+        sales = sell_in_epochs(within_supply(terms, bids), bids, serve)
+    else:
+        sales = sell_in_slices(within_supply(terms, bids), bids, serve, F.lit(1))
     return calm.unionByName(with_unsold(terms, sales))
 
 

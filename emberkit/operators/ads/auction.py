@@ -44,6 +44,13 @@ class Book:
         """The number of each keyword, or -1 if nobody bids on it."""
         return pc.index_in(keywords, self._keywords).fill_null(-1).to_numpy()
 
+    def winning_bids(self, keywords: np.ndarray, policy: Policy) -> pa.Table:
+        """Sell queries with these keyword :meth:`numbers`, as ``(advertiser_id, price)`` rows."""
+        winners = np.full(len(keywords), UNSOLD)
+        winners[keywords >= 0] = sell_in_order(self, keywords[keywords >= 0], policy)
+        won = self.bids.select(["advertiser_id", "bid"]).take(pa.array(winners, mask=winners < 0))
+        return pa.table({"advertiser_id": won["advertiser_id"], "price": won["bid"].fill_null(0)})
+
 
 class Auction:
     """Sells single queries under any policy.

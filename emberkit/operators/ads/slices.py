@@ -42,6 +42,18 @@ def circles(bids: DataFrame) -> DataFrame:
     return bids.select(*KEYWORD, vertex).distinct().join(named, ["market", "vertex"]).drop("vertex")
 
 
+def in_slices(orders: DataFrame, bids: DataFrame, key: list[str], rows: Column) -> Stored:
+    """``orders`` stored by ``slice``: a run within one ``key`` that fits a task with its bids."""
+    limit = max_task_rows(orders.sparkSession)
+    # Where the whole book is too large for a task, an order counts as much as the bids it needs.
+    load = F.when(F.col("count") <= limit, rows).otherwise(F.col("bidders"))
+    loaded = lookup(orders, bids.groupBy(*key).count(), key).withColumn("load", load)
+    summed = running_totals(loaded, ["query_no"], key, through="load")
+    number = quotient(F.col("through") - F.col("load"), limit).alias("slice")
+    sliced = summed.select(*orders.columns, number)
+    return Stored(sliced, ["slice"], last=F.zeroifnull(F.max("slice")))
+
+
 def sell_in_slices(
     orders: DataFrame,
     bids: DataFrame,
@@ -53,17 +65,10 @@ def sell_in_slices(
     An order has ``market``, ``keyword``, ``bidders`` and a ``query_no`` that gives its turn, and
     yields at most ``rows`` rows of sales, each with its ``advertiser_id`` and ``price``.
     """
-    spark, limit = orders.sparkSession, max_task_rows(orders.sparkSession)
+    spark = orders.sparkSession
     bids = materialize(bids.join(orders.select(*KEYWORD).distinct(), KEYWORD, "semi"))
     circle_of = materialize(circles(bids))
-    books = lookup(bids, circle_of, KEYWORD).groupBy(*CIRCLE).count()
-    # Where the whole book is too large for a task, an order counts as much as the bids it needs.
-    load = F.when(F.col("count") <= limit, rows).otherwise(F.col("bidders"))
-    loaded = lookup(lookup(orders, circle_of, KEYWORD), books, CIRCLE).withColumn("load", load)
-    summed = running_totals(loaded, ["query_no"], CIRCLE, through="load")
-    number = quotient(F.col("through") - F.col("load"), limit).alias("slice")
-    sliced = summed.select(*orders.columns, "circle", number)
-    log = Stored(sliced, ["slice"], last=F.zeroifnull(F.max("slice")))
+    log = in_slices(*(lookup(table, circle_of, KEYWORD) for table in (orders, bids)), CIRCLE, rows)
 
     folder, spent = scratch_folder(spark, "sales"), None
     for turn in range(log.metrics["last"] + 1):

@@ -1,36 +1,124 @@
-"""Serving ads from a stream of search queries."""
+"""Serving ads from a stream of search queries, with the budgets as keyed state.
 
+The key is a *circle*: keywords of one market that are connected by shared bidders. Its state is two
+maps, from keyword to bids and from advertiser to remaining budget. A batch reads only the entries
+of the keywords that it has queries for, and writes only those of the advertisers that it charged,
+so its cost follows the batch and not the bid book. Map state needs the RocksDB state store.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from emberkit.operators.ads.allocation import SALES, allocate
-from emberkit.operators.ads.bids import ADVERTISER, MONEY, charge, spending
+from emberkit.operators.ads.allocation import SALES
+from emberkit.operators.ads.auction import Book
+from emberkit.operators.ads.bids import KEYWORD, MONEY, from_ticks, in_ticks, search_terms
+from emberkit.operators.ads.policies import Policy, policy_named
+from emberkit.operators.ads.slices import CIRCLE, circles
+from emberkit.operators.skew import lookup
+from emberkit.runtime import materialize
 from emberkit.streaming.jobs import StreamJob
 from emberkit.streaming.sinks import BatchTable
 
+# A keyword's bids are kept as one block of bytes, with a record of this type for each.
+_BID = np.dtype([("advertiser_id", "<i8"), ("bid", "<i8"), ("budget", "<i8")])
+_SOLD = "query_no bigint, market string, advertiser_id bigint, price bigint"
+_ROWS_AT_ONCE = 100_000
+
+
+class _Accounts(StatefulProcessor):
+    """Sells the queries of one circle in a batch, and keeps its accounts in ticks."""
+
+    def __init__(self, policy: Policy):
+        self._policy = policy
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        text, block, number = (
+            StructType().add("value", kind) for kind in (StringType(), BinaryType(), LongType())
+        )
+        self._bids = handle.getMapState("bids", text, block)
+        self._remaining = handle.getMapState("remaining", number, number)
+
+    def _bids_on(self, keyword: str) -> np.ndarray:
+        stored = self._bids.getValue((keyword,))
+        return np.frombuffer(stored[0] if stored else b"", _BID)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        """Open the accounts of some of a circle's bids; a large book arrives in several parts."""
+        records = initialState[list(_BID.names)].to_records(index=False).astype(_BID)
+        for keyword, rows in initialState.groupby("keyword").indices.items():
+            block = self._bids_on(keyword).tobytes() + records[rows].tobytes()
+            self._bids.updateValue((keyword,), (block,))
+        accounts = initialState[["advertiser_id", "remaining"]].drop_duplicates()
+        for advertiser, remaining in accounts.to_numpy().tolist():
+            self._remaining.updateValue((advertiser,), (remaining,))
+
+    def _book(self, keywords: list[str]) -> Book:
+        offers = [self._bids_on(keyword) for keyword in keywords]
+        bids = np.concatenate(offers)
+        advertisers, account = np.unique(bids["advertiser_id"], return_inverse=True)
+        left = [self._remaining.getValue((advertiser,))[0] for advertiser in advertisers.tolist()]
+        owner = np.repeat(np.arange(len(keywords)), [len(offer) for offer in offers])
+        columns = {name: bids[name] for name in _BID.names}
+        columns["keyword"] = pa.array(keywords).take(owner)
+        return Book(pa.table({**columns, "remaining": np.array(left, np.int64)[account]}))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator:
+        codes, arrivals = {}, []
+        for part in rows:
+            asked = [codes.setdefault(keyword, len(codes)) for keyword in part["keyword"]]
+            arrivals.append(np.stack([part["query_no"], asked]))
+        book = self._book(list(codes))
+        numbers, asked = np.hstack(arrivals)
+        keywords, opening = book.numbers(pa.array(list(codes))), book.remaining.copy()
+
+        order = np.argsort(numbers)
+        for start in range(0, len(order), _ROWS_AT_ONCE):
+            due = order[start : start + _ROWS_AT_ONCE]
+            won = book.winning_bids(keywords[asked[due]], self._policy)
+            sales = won.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+            yield sales.assign(query_no=numbers[due], market=key[0])
+
+        accounts = np.column_stack([np.unique(book.bids["advertiser_id"]), book.remaining])
+        for advertiser, remaining in accounts[book.remaining != opening].tolist():
+            self._remaining.updateValue((advertiser,), (remaining,))
+
+    def close(self) -> None:
+        pass
+
 
 class AdServer(StreamJob):
     """Allocates queries that arrive in order, exactly as if they were one stored log.
 
-    What each advertiser has spent by the end of a batch is stored under the batch's number. A
-    batch that runs again starts from the batch before, so nobody is charged twice.
+    The open ``bids`` enter the state with the first batch; resume with the same ones. A batch that
+    runs again starts from the state of the batch before, so nobody is charged twice. To put them in
+    order, a task holds two numbers for each query of its circle in the batch, so limit the batches
+    of a source with a backlog, as by ``maxBytesPerTrigger``.
     """
 
     def __init__(self, bids: DataFrame, policy: str, folder: str):
         super().__init__(bids.sparkSession, folder)
-        self._opening, self._policy = bids, policy
+        self._accounts = _Accounts(policy_named(policy))
+        self._circles = materialize(circles(bids))
+        self._opening = lookup(in_ticks(bids), self._circles, KEYWORD)
         self._sales = BatchTable(self.spark, f"{folder}/allocations", SALES)
-        schema = f"market string, advertiser_id bigint, price {MONEY}"
-        self._spent = BatchTable(self.spark, f"{folder}/spent", schema)
-
-    def _serve(self, queries: DataFrame, batch_id: int) -> None:
-        spent = self._spent.batch(batch_id - 1).drop("batch_id")
-        self._sales.append(allocate(queries, charge(self._opening, spent), self._policy), batch_id)
-        paid = self._sales.batch(batch_id).select(*ADVERTISER, "price")
-        self._spent.append(spending(paid.union(spent)), batch_id)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        return [self._each_batch(stream, self._serve, "append")]
+        terms = search_terms(stream)
+        wanted = terms.join(self._circles, KEYWORD).groupBy(*CIRCLE)
+        sold = wanted.transformWithStateInPandas(
+            self._accounts, _SOLD, "append", "none", self._opening.groupBy(*CIRCLE)
+        )
+        unwanted = terms.join(self._circles, KEYWORD, "anti")
+        sales = sold.union(unwanted.select("query_no", "market", F.lit(None), F.lit(0)))
+        priced = sales.withColumn("price", from_ticks("price").cast(MONEY))
+        return [self._each_batch(priced, self._sales.append, "append")]
 
     def result(self) -> DataFrame:
         return self._sales.read().drop("batch_id")
