@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import bucket
@@ -66,17 +66,25 @@ def split_by_size(
     return frame.join(oversize, list(by), "anti"), frame.join(oversize, list(by), "semi")
 
 
-def number_copies(frame: DataFrame, name: str) -> DataFrame:
-    """Add column ``name``, which numbers the copies of each distinct row from 0.
+def explode_range(frame: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row with column ``name`` counting from ``first`` up to ``last``.
 
-    Copies are counted and then generated again, in pieces if there are many, so the result is
-    the same for any row order and a row repeated a billion times is still shared among tasks.
+    Long ranges are generated in pieces, so even a billion numbers are shared among tasks.
     """
     piece = min(_LONGEST_SEQUENCE, max_task_rows(frame.sparkSession))
-    counted = frame.groupBy(*frame.columns).agg((F.count("*") - 1).alias("_last"))
-    few = counted.where(F.col("_last") < piece).withColumn("_first", F.lit(0))
-    firsts = F.explode(F.sequence(F.lit(0), "_last", F.lit(piece)))
-    many = counted.where(F.col("_last") >= piece).withColumn("_first", firsts)
-    pieces = few.unionByName(spread(many, *frame.columns, "_first"))
+    ranges = frame.withColumns({"_first": first.cast("bigint"), "_last": last})
+    is_short = F.col("_last") - F.col("_first") < piece
+    firsts = F.explode(F.sequence("_first", "_last", F.lit(piece)))
+    cut = ranges.where(~is_short).withColumn("_first", firsts)
+    pieces = ranges.where(is_short).unionByName(spread(cut, *frame.columns, "_first"))
     numbers = F.sequence("_first", F.least("_last", F.col("_first") + (piece - 1)))
     return pieces.select(*frame.columns, F.explode(numbers).alias(name))
+
+
+def number_copies(frame: DataFrame, name: str) -> DataFrame:
+    """Add column ``name``, which numbers the copies of each distinct row from 0.
+
+    Copies are counted and then generated again, so the result is the same for any row order.
+    """
+    counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+    return explode_range(counted, F.lit(0), F.col("_copies") - 1, name).drop("_copies")

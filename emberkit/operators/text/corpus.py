@@ -62,6 +62,14 @@ def subsample(sentences: DataFrame, vocab: DataFrame, seed: int = 1) -> DataFram
     )
 
 
+def known_tokens(sentences: DataFrame, known: DataFrame) -> DataFrame:
+    """``(sentence_id, position, word)`` of the ``known`` words, numbered from 0 without gaps."""
+    placed = sentences.select("sentence_id", F.posexplode("words").alias("position", "word"))
+    closed_up = F.row_number().over(Window.partitionBy("sentence_id").orderBy("position")) - 1
+    kept = lookup(placed, known.select("word"), "word", "semi")
+    return kept.select("sentence_id", closed_up.alias("position"), "word")
+
+
 def _neighbourhoods(sentences: DataFrame, known: DataFrame, offsets: Sequence[int]) -> DataFrame:
     """A row per ``known`` word, with in ``others`` the known words at ``offsets`` from it."""
     placed = sentences.select("sentence_id", F.posexplode("words").alias("position", "word"))

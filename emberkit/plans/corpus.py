@@ -9,6 +9,7 @@ from emberkit.functions.text import tagged_tokens, words
 from emberkit.operators.text.corpus import (
     context_groups,
     context_pairs,
+    known_tokens,
     rechunk,
     subsample,
     tagged_lines,
@@ -17,7 +18,9 @@ from emberkit.operators.text.corpus import (
     word_counts,
 )
 from emberkit.operators.text.embedding import Training, learn_word_vectors, update_word_vectors
+from emberkit.operators.text.gradients import NOISE_WORDS
 from emberkit.operators.text.lexicon import sentiment_lexicon
+from emberkit.operators.text.noise import NoiseTable
 from emberkit.runtime import materialize
 from emberkit.sources.outputs import Output
 from emberkit.sources.tables import read_table
@@ -55,6 +58,15 @@ def context_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumnRenamed("sentence_id", "post_id")
 
 
+def noise_word_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five other words for each vocabulary word of the posts, as counter-examples to learn from."""
+    sentences = materialize(_sentences(spark, data_dir))
+    noise = NoiseTable(word_counts(sentences))
+    tokens = materialize(known_tokens(sentences, noise.words))
+    drawn = noise.draw(tokens, ["sentence_id", "position"], NOISE_WORDS)
+    return drawn.withColumnRenamed("sentence_id", "post_id")
+
+
 def _with_sentiment(vectors: DataFrame, data_dir: str) -> DataFrame:
     lexicon = sentiment_lexicon(read_table(vectors.sparkSession, data_dir, "word_lists"))
     return vectors.join(lexicon, "word", "left")
