@@ -3,8 +3,10 @@
 import json
 from collections.abc import Iterable
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberkit.functions.numbers import is_finite
 
@@ -74,3 +76,22 @@ def entrywise(aggregate: str, column: str, width: int) -> Column:
 def constant_vector(values: Iterable[float]) -> Column:
     """Finite ``values`` as one array literal, passed to Spark in a single call."""
     return F.from_json(F.lit(json.dumps([float(x) for x in values])), "array<double>")
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Ascending ``indices`` with their ``values`` as a vector of Spark ML."""
+    # A vector's JSON form is the one way to make sparse vectors without leaving the JVM.
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
+def sparse_entries(vector: Column | str) -> tuple[Column, Column]:
+    """The ``indices`` and ``values`` of the non-zero entries of a vector of Spark ML."""
+    parts = F.unwrap_udt(vector)
+    values = parts["values"]
+    places = F.coalesce(parts["indices"], F.transform(values, lambda _, place: place))
+    return (
+        F.filter(places, lambda _, place: values[place] != 0).alias("indices"),
+        F.array_remove(values, 0.0).alias("values"),
+    )

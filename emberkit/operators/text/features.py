@@ -1,6 +1,9 @@
 """Choosing the words that tell two classes apart, and encoding documents by them."""
 
 import json
+import math
+from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,25 +41,36 @@ def remove_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     return by_document.agg(F.count("word").alias("token_count"), kept.alias("kept"))
 
 
+def _by_class() -> list[Column]:
+    return [F.count_if(F.col("label") == label).alias(f"{label}_docs") for label in ("pos", "neg")]
+
+
+def class_sizes(train: DataFrame) -> list[int]:
+    """The numbers of documents labelled pos and neg."""
+    return list(train.agg(*_by_class()).first())
+
+
 def discriminative_words(
-    train: DataFrame, stop_words: DataFrame, min_percent: float = 1, ratio: float = 2
+    train: DataFrame,
+    stop_words: DataFrame,
+    min_share: float = 0.01,
+    ratio: float = 2,
+    sizes: Sequence[int] | None = None,
 ) -> DataFrame:
     """``(word, pos_docs, neg_docs)`` from ``(words, label)`` documents labelled pos or neg.
 
-    A word qualifies if it is no stop word, is in ``min_percent`` of either class's documents,
+    A word qualifies if it is no stop word, is in ``min_share`` of either class's documents,
     and is in ``ratio`` times as many documents of one class as of the other. At most
-    ``200 / min_percent`` times the mean document length of words can qualify, however large the
-    corpus, so models over them stay small.
+    ``2 / min_share`` times the mean document length of words can qualify, however large the
+    corpus, so models over them stay small. A caller that has the :func:`class_sizes` may pass them.
     """
-    by_class = [
-        F.count_if(F.col("label") == label).alias(f"{label}_docs") for label in ("pos", "neg")
-    ]
-    all_pos, all_neg = train.agg(*by_class).first()
+    share = Fraction(str(min_share))
+    least_pos, least_neg = (math.ceil(share * size) for size in sizes or class_sizes(train))
     held = train.select("label", F.explode(F.array_distinct("words")).alias("word"))
     pos, neg = F.col("pos_docs"), F.col("neg_docs")
-    common = (100 * pos >= min_percent * all_pos) | (100 * neg >= min_percent * all_neg)
+    common = (pos >= least_pos) | (neg >= least_neg)
     one_sided = (pos >= ratio * neg) | (neg >= ratio * pos)
-    chosen = held.groupBy("word").agg(*by_class).where(common & one_sided)
+    chosen = held.groupBy("word").agg(*_by_class()).where(common & one_sided)
     return chosen.join(stop_words, "word", "anti")
 
 

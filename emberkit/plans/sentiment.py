@@ -1,8 +1,10 @@
 """Sentiment jobs over ``posts``: word features, document vectors, and classifiers on either."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,16 @@ from emberkit.operators.text.lexicon import (
     sentiment_lexicon,
     word_list,
 )
-from emberkit.runtime import materialize, small_table, together
+from emberkit.operators.text.stages import Tokeniser, WordSelector, text_pipeline
+from emberkit.operators.text.tuning import Trial, best_trials, cross_validate, with_folds
+from emberkit.runtime import Stored, materialize, small_table, together
 from emberkit.sources.outputs import Output
 from emberkit.sources.tables import WORD_VECTOR_WIDTH, read_known_words, read_table
 
 LABELS = ("pos", "neg")
 JOINT_TRAINING = Training(size=100, window=10, epochs=5, min_count=1)
+MIN_SHARES = (0.005, 0.01, 0.02)
+FOLDS = 3
 
 _OUTCOMES = ["tp", "fn", "fp", "tn", "accuracy"]
 
@@ -123,7 +129,7 @@ def run_saved_word_models(posts: DataFrame, saved: Output, output: Output) -> Da
     scores = _with_ones(encode_words(tokenised(posts), saved.read("words"))).select(
         "post_id",
         F.size("indices").alias("matched"),
-        (1 / (1 + F.exp(bayes.score(0) - bayes.score(1)))).alias("bayes_probability"),
+        bayes.probability().alias("bayes_probability"),
         F.when(bayes.predicts_one(), "pos").otherwise("neg").alias("bayes_label"),
         logistic.probability().alias("logistic_probability"),
         F.when(logistic.predicts_one(), "pos").otherwise("neg").alias("logistic_label"),
@@ -131,6 +137,64 @@ def run_saved_word_models(posts: DataFrame, saved: Output, output: Output) -> Da
     return output.table("scores", scores)
 
 
+def _tuning_table(
+    spark: SparkSession, trials: Sequence[Trial], tested: dict[Trial, float | None]
+) -> DataFrame:
+    shares = [Decimal(str(trial.min_share)) for trial in trials]
+    places = max([3, *(-share.as_tuple().exponent for share in shares)])
+    schema = (
+        f"model string, min_share decimal({places + 1},{places}), fold_documents array<bigint>, "
+        "fold_features array<bigint>, fold_correct array<bigint>, mean_accuracy double, "
+        "chosen boolean, test_accuracy double"
+    )
+    rows = [
+        (t.model, share, t.documents, t.features, t.correct, t.accuracy, t in tested, tested.get(t))
+        for t, share in zip(trials, shares)
+    ]
+    return small_table(spark, rows, schema)
+
+
+def run_model_tuning(
+    posts: DataFrame,
+    lists: DataFrame,
+    output: Output,
+    shares: Sequence[float] = MIN_SHARES,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """Cross-validate the ``shares``, and save each model's best chain as ``models/<model>``.
+
+    A chain is one ``PipelineModel`` from raw text to label, fitted to all training posts. It is
+    loaded again to be tested. There are no rows if a label has fewer training posts than ``folds``.
+    """
+    if folds < 2 or not shares or not all(0 < share <= 1 for share in shares):
+        raise ValueError("tuning needs two or more folds, and shares above 0 and at most 1")
+    spark = output.spark
+    labelled = posts.where(F.col("label").isin(*LABELS) & has_token("body"))
+    texts = labelled.select("post_id", "split", "label", "body").distinct()
+    test = _examples(texts, "test")
+    train = Stored(_examples(texts, "train"), pos=F.zeroifnull(F.sum("label")))
+    if min(train.metrics["pos"], train.rows - train.metrics["pos"]) < folds:
+        return _tuning_table(spark, [], {})
+
+    stop_words = sorted(word for (word,) in word_list(lists, "stop").dropna().collect())
+    dealt = with_folds(train.frame, "post_id", folds)
+    documents = materialize(Tokeniser().transform(dealt).select("words", "label", "fold"))
+    trials = cross_validate(documents, folds, shares, WordSelector(stopWords=stop_words))
+
+    def save_and_test(trial: Trial) -> float | None:
+        path = output.path(f"models/{trial.model}")
+        text_pipeline(trial.model, trial.min_share, stop_words).fit(train.frame).save(path)
+        said = PipelineModel.load(path).transform(test)
+        is_right = (F.col("predicted") == "pos") == (F.col("label") == 1)
+        return said.agg(F.avg(is_right.cast("int"))).first()[0]
+
+    best = best_trials(trials)
+    tested = dict(zip(best, together(spark, *[partial(save_and_test, trial) for trial in best])))
+    table = output.table("tuning", _tuning_table(spark, trials, tested))
+    output.report("tuning", table.drop("fold_documents", "fold_features", "fold_correct"))
+    return table
+
+
 def _test_vectors(
     documents: DataFrame, vectors: DataFrame, width: int, output: Output
 ) -> DataFrame:
@@ -201,6 +265,17 @@ def sentiment_saved_model_scoring(
     return run_saved_word_models(posts.select("post_id", "body"), saved, output)
 
 
+def sentiment_model_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    shares: Sequence[float] = MIN_SHARES,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """How common a word should be to get selected, judged for each model by cross-validation."""
+    return run_model_tuning(*_inputs(spark, data_dir), Output(spark, out_dir), shares, folds)
+
+
 def sentiment_doc_vector_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
