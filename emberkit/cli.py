@@ -8,7 +8,9 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from emberkit import plans
 from emberkit.functions.text import tagged_tokens, words
 from emberkit.functions.vectors import is_usable
 from emberkit.operators.ads.policies import POLICIES
-from emberkit.operators.graph.closeness import exact_closeness, outward_closeness
+from emberkit.operators.graph.closeness import exact_closeness
 from emberkit.operators.graph.edges import VERTEX, number_vertices, simple_edges
+from emberkit.operators.graph.outward import outward_closeness
 from emberkit.operators.text.corpus import rechunk, tagged_lines
 from emberkit.operators.text.embedding import Training, learn_word_vectors
 from emberkit.operators.text.lexicon import sentiment_lexicon
@@ -181,20 +184,37 @@ def recommend_to(spark: SparkSession, args: Arguments, output: Output) -> None:
 
 
 _MOVIE_FEEDS = ("movies", "directors", "actors", "genres")
-
-
-@_command(
-    *[_option(split, help="tab-separated ratings with a header") for split in ("train", "test")],
+_MOVIE_OPTIONS = [
     *[_option(feed, help="tab-separated with a header: movie, name") for feed in _MOVIE_FEEDS],
     *_settings_options(movies.WalkSettings),
-)
+]
+_RATINGS_HELP = "tab-separated ratings with a header"
+
+
+def _movie_catalog(spark: SparkSession, args: Arguments) -> DataFrame:
+    feeds = {feed: getattr(args, feed) for feed in _MOVIE_FEEDS}
+    return materialize(delimited.read_catalog(spark, feeds))
+
+
+@_command(*[_option(split, help=_RATINGS_HELP) for split in ("train", "test")], *_MOVIE_OPTIONS)
 def predict_stars(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Predict movie ratings by embedding random walks."""
-    catalog = delimited.read_catalog(spark, {feed: getattr(args, feed) for feed in _MOVIE_FEEDS})
     train = delimited.read_ratings(spark, args.train, "train")
     test = delimited.read_ratings(spark, args.test, "test")
     settings = _settings(movies.WalkSettings, args)
-    movies.run_star_prediction(materialize(catalog), train, test, settings, output)
+    movies.run_star_prediction(_movie_catalog(spark, args), train, test, settings, output)
+
+
+@_command(
+    _option("ratings", help=_RATINGS_HELP),
+    *_MOVIE_OPTIONS,
+    _option("--count", type=int, default=5, help="movies per user"),
+)
+def recommend_movies(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Recommend named movies that they have not rated to every user."""
+    train = materialize(delimited.read_ratings(spark, args.ratings, "train"))
+    catalog, settings = _movie_catalog(spark, args), _settings(movies.WalkSettings, args)
+    movies.run_movie_recommendations(catalog, train, settings, output, args.count)
 
 
 @_command(
@@ -252,11 +272,26 @@ def _attributed_graph(spark: SparkSession, args: Arguments) -> tuple[DataFrame,
     _option("alpha", type=float, help="0 weighs attributes only, 1 friendships only"),
     _ATTRIBUTES,
     _FRIENDSHIPS,
+    _option("--large", action="store_true", help="move all members at once, not one by one"),
 )
 def find_communities(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Find communities from friendships and attributes, and write them as community files."""
-    vertices, edges, _ = _attributed_graph(spark, args)
-    communities.run_attributed_communities(vertices, edges, [args.alpha], output)
+    vertices, edges, width = _attributed_graph(spark, args)
+    if args.large:
+        communities.run_large_communities(vertices, edges, [args.alpha], width, output)
+    else:
+        communities.run_attributed_communities(vertices, edges, [args.alpha], output)
+
+
+@_command(
+    _option("threshold", type=float, help="least similarity: 1 / (2 - cosine)"),
+    _ATTRIBUTES,
+    _option("--exact", action="store_true", help="compare all pairs, so that none is missed"),
+)
+def similar_members(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Write the groups of members with equal attributes, and the pairs of similar groups."""
+    vertices = communities.member_vertices(*delimited.read_attributes(spark, args.attributes))
+    communities.run_threshold_pairs(materialize(vertices), args.threshold, output, args.exact)
 
 
 @_command(_ATTRIBUTES, _FRIENDSHIPS, _option("communities", help="community files"))
@@ -274,10 +309,21 @@ def _known_words(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     return materialize(vectors).where(is_usable("vec", width)), width
 
 
+_TEXT_SETS = _option("folder", help="holds <train|test>-<pos|neg>.txt, one document per line")
+_STOP_WORDS = _option("--stop-words", help="one per line (default: Spark's English list)")
+
+
+def _stop_list(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.stop_words:
+        return delimited.read_word_lists(spark, {"stop": args.stop_words})
+    english = [("stop", word) for word in StopWordsRemover.loadDefaultStopWords("english")]
+    return small_table(spark, english, "list_name string, line string")
+
+
 @_command(
-    _option("folder", help="holds <train|test>-<pos|neg>.txt, one document per line"),
+    _TEXT_SETS,
     _option("method", choices=("words", "doc-vectors", "pretrained")),
-    _option("--stop-words", help="one per line, for method words (default: Spark's English list)"),
+    _STOP_WORDS,
     _option("--vectors", help=f"{_VECTORS_HELP}, for method pretrained"),
 )
 def classify_sentiment(spark: SparkSession, args: Arguments, output: Output) -> None:
@@ -289,14 +335,32 @@ def classify_sentiment(spark: SparkSession, args: Arguments, output: Output) ->
         sentiment.run_doc_vector_models(posts, output)
     elif args.method == "pretrained":
         sentiment.run_pretrained_models(posts, *_known_words(spark, args.vectors), output)
-    elif args.stop_words:
-        lists = delimited.read_word_lists(spark, {"stop": args.stop_words})
-        sentiment.run_word_models(posts, lists, output)
     else:
-        english = [("stop", word) for word in StopWordsRemover.loadDefaultStopWords("english")]
-        sentiment.run_word_models(
-            posts, small_table(spark, english, "list_name string, line string"), output
-        )
+        sentiment.run_word_models(posts, _stop_list(spark, args), output)
+
+
+@_command(
+    _TEXT_SETS,
+    _STOP_WORDS,
+    _option("--shares", type=float, nargs="+", default=sentiment.MIN_SHARES),
+    _option("--folds", type=int, default=sentiment.FOLDS),
+)
+def tune_sentiment(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Cross-validate how common a selected word must be, and save each model's best chain."""
+    posts = delimited.read_labelled_texts(spark, args.folder)
+    sentiment.run_model_tuning(posts, _stop_list(spark, args), output, args.shares, args.folds)
+
+
+@_command(
+    _option("chain", help="models/bayes or models/logistic in the output of tune-sentiment"),
+    _option("texts", help="text with one document per line"),
+)
+def apply_chain(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Label new texts with one saved chain; a text's id is its line number from 0."""
+    posts = read_lines(spark, args.texts).toDF("post_id", "body")
+    labelled = PipelineModel.load(args.chain).transform(posts)
+    chance = vector_to_array("probability")[1].alias("probability")
+    output.table("labels", labelled.select("post_id", chance, "predicted"))
 
 
 @_command(

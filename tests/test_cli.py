@@ -118,6 +118,14 @@ def test_predict_stars(shell):
     assert shell.report("confusion", "cases") == [("0",)] * 24 + [("1",)]
 
 
+def test_recommend_movies(spark, shell):
+    names = shell.write("names.tsv", ["id\tname", "1\tfirst", "2\tsecond"])
+    ratings = shell.write("ratings.tsv", ["user\tmovie\trating", "7\t1\t4", "8\t1\t5", "8\t2\t2"])
+    shell.run("recommend-movies", ratings, *[names] * 4, "--walks", 3, "--length", 8, "--size", 4)
+    (pick,) = spark.read.parquet(f"{shell.out}/recommendations").collect()
+    assert pick[:4] == (7, 1, 2, "second")
+
+
 def test_graph_commands(shell):
     edges = shell.write("edges.txt", NAMED_EDGES)
     shell.run("degrees", edges)
@@ -140,6 +148,25 @@ def test_community_commands(shell):
     assert ("1", "2", "2") in shell.report("curves", "timestep", "graph", "attributes")
 
 
+def test_commands_for_large_networks(spark, shell):
+    attributes = shell.write("attributes.csv", ["a,b", "1,0", "0,1", "1,0", "0.1,1"])
+    shell.run("find-communities", 0, attributes, shell.write("edges.txt", ["0 1"]), "--large")
+    assert text_of(shell.out / "communities") == ["0,2", "1,3"]
+    shell.run("similar-members", 0.9, attributes, "--exact")
+    assert spark.read.parquet(f"{shell.out}/pairs").select("a", "b").collect() == [(1, 3)]
+
+
+def test_a_tuned_chain_labels_new_texts(spark, shell):
+    for split, label in product(("train", "test"), ("pos", "neg")):
+        shell.write(f"in/{split}-{label}.txt", [f"very {label}"] * 4)
+    shell.run("tune-sentiment", shell.folder / "in", "--shares", 0.1, 0.5, "--folds", 2)
+    choices = set(shell.report("tuning", "min_share", "chosen"))
+    assert choices == {("0.100", "false"), ("0.500", "true")}
+    shell.run("apply-chain", shell.out / "models/bayes", shell.write("new.txt", ["so neg", "POS"]))
+    labels = spark.read.parquet(f"{shell.out}/labels").drop("probability")
+    assert sorted(labels.collect()) == [(0, "neg"), (1, "pos")]
+
+
 @pytest.mark.parametrize("method", ["words", "pretrained"])
 def test_classify_sentiment(shell, method):
     for split, (label, word) in product(
