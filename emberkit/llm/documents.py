@@ -32,6 +32,11 @@ def keyed_texts(docs: DataFrame, *extra: Column | str) -> DataFrame:
     return texts(docs, _text_key(), *extra)
 
 
+def id_checksum() -> Column:
+    """The CRC-32 of ``doc_id`` as text, by which documents are put into fixed folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def by_id() -> list[Column]:
     """Struct fields that order rows by id, null last, and rows of one id by their texts."""
     return [F.isnull("doc_id").alias("nameless"), *map(F.col, ROW_KEY)]

@@ -4,17 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import uniform
-from emberkit.llm.documents import keyed_texts
+from emberkit.llm.documents import id_checksum, keyed_texts
 
 MAX_EXAMPLES = 50_000
 
-_FOLDS = 5
 
-
-def is_held_out() -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text is divisible by five; false for a null id."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS
-    return fold.eqNullSafe(0)
+def is_held_out(folds: int = 5, fold: int = 0) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves ``fold`` modulo ``folds``; false for null."""
+    return (id_checksum() % folds).eqNullSafe(fold)
 
 
 def training_examples(

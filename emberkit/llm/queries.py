@@ -1,28 +1,35 @@
 """The operators with their production settings, over a folder of Parquet tables.
 
-The tables are ``documents (doc_id, text, source)``, ``labels (doc_id, quality, toxic)`` and
-``pages (page_id, url, html)``. Each query reports on every row, with digests in place of texts.
+The tables are ``documents (doc_id, text, source)``, ``labels (doc_id, quality, toxic)``,
+``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding, label)``. Each query reports on
+every row, with digests in place of texts.
 """
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberkit.llm.class_model import fit_class_model
 from emberkit.llm.curriculum import Mix, mix_sources
 from emberkit.llm.digest_index import DigestIndex
 from emberkit.llm.examples import is_held_out, training_examples
 from emberkit.llm.packing import cut_pieces, in_phases, place_pieces
 from emberkit.llm.page_archive import archived_pages, page_chunks
+from emberkit.llm.periodic_runs import collapse_runs, longest_run
 from emberkit.llm.quality_model import Ftrl
 from emberkit.llm.repeated_spans import remove_repeated_spans
 from emberkit.llm.repeated_windows import remove_repeated_windows
 from emberkit.llm.rule_cascade import Cascade
 from emberkit.llm.simhash import near_duplicates
 from emberkit.llm.toxicity import learn_lexicon
+from emberkit.llm.vector_codes import fit_codebooks
 from emberkit.llm.warc import read_archives, write_archives
 from emberkit.operators.ordering import numbered
+from emberkit.operators.skew import lookup
+from emberkit.runtime import materialize
 from emberkit.sources.outputs import Output
 
 QUALITY_THRESHOLD = 0.3
@@ -166,3 +173,50 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = Output(spark, out_dir).path("archives")
     write_archives(page_chunks(read_table(spark, data_dir, "pages")), folder)
     return archived_pages(read_archives(spark, folder)).drop("url")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all and of the rest."""
+    lines = F.transform(
+        "runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    )
+    return collapse_runs(docs).withColumn("longest", longest_run("runs")).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.sha2(F.array_join(F.array_append(lines, ""), "\n"), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under word classes learned from those not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(folds=7, fold=2)
+    model = fit_class_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.counts.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of eight bytes, with its error and that of all with its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = fit_codebooks(vectors)
+    # Wrapped in a struct, the null label joins with itself.
+    codes = materialize(books.encode(vectors, F.struct("label").alias("label")))
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    spelled = ",".join(str(value) for book in books.entries for entry in book for value in entry)
+    return lookup(codes, by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(spelled.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

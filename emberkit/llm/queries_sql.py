@@ -32,3 +32,48 @@ SELECT doc_id,
     count(*) OVER (PARTITION BY text_sha256) AS group_size, doc_id = keep_id AS kept, text_sha256
 FROM digests
 """
+
+
+def _assignment(turn: int) -> str:
+    return f"""
+distances{turn} AS (
+    SELECT vec_id, part, entry, sum((x - y) * (x - y)) AS error
+    FROM components JOIN books{turn} USING (part, place) GROUP BY ALL),
+nearest{turn} AS MATERIALIZED (
+    FROM distances{turn}
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1)"""
+
+
+def _refinement(turn: int) -> str:
+    return f"""{_assignment(turn)},
+means{turn} AS (
+    SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+    FROM nearest{turn} JOIN components USING (vec_id, part) GROUP BY ALL),
+books{turn + 1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(mean, y) AS y
+    FROM books{turn} LEFT JOIN means{turn} USING (part, entry, place))"""
+
+
+VECTOR_CODES = f"""
+WITH kept AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS rank FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+numbered AS (
+    SELECT vec_id, rank, len(embedding) // 8 AS width, unnest(embedding)::DOUBLE AS value,
+        generate_subscripts(embedding, 1) - 1 AS place
+    FROM kept),
+components AS MATERIALIZED (
+    SELECT vec_id, rank, place // width AS part, place, floor(4096 * value)::BIGINT AS x
+    FROM numbered),
+books0 AS MATERIALIZED (SELECT part, rank AS entry, place, x AS y FROM components WHERE rank < 16),
+{",".join(map(_refinement, range(6)))},
+{_assignment(6)},
+codes AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+        sum(error)::BIGINT AS error
+    FROM nearest6 GROUP BY vec_id)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(y::VARCHAR, ',' ORDER BY part, entry, place)) FROM books6)
+        AS codebooks_sha256
+FROM codes JOIN kept USING (vec_id)
+"""

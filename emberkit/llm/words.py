@@ -14,11 +14,11 @@ from pyspark.sql.types import StructType
 _SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes of ``text``, plus at most one long text."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``size`` bytes of ``text``, plus one text at the end."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        number = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
+        number = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
         for start, end in pairwise([*np.flatnonzero(np.diff(number, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
 
