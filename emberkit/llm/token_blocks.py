@@ -11,6 +11,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from emberkit.llm.documents import ROW_KEY, keyed_texts
 from emberkit.llm.words import Words, byte_strings, joined_bytes, lists, slices
 from emberkit.runtime import Bucketed, deal
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 # The token that ends every text. No word is empty, so it cannot be mistaken for one.
 END = ""
 
@@ -40,6 +42,8 @@ _BLOCK_SCHEMA = (
     "bundles array<struct<shard: int, words: string, counts: binary>>"
 )
 
+Result = TypeVar("Result")
+
 
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers from 0, compressed byte plane by byte plane in the width that they need."""
@@ -81,35 +85,49 @@ def _as_one_list(rows: pa.RecordBatch) -> pa.ListArray:
     return lists(rows.to_struct_array(), np.array([len(rows)]))
 
 
+def _tidied(result: Result) -> Result:
+    """Hand back the memory that making ``result`` took. Arrow would keep it from NumPy for good."""
+    pa.default_memory_pool().release_unused()
+    return result
+
+
+def _codes(texts: pa.Array, before: str, ended: bool) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's number of tokens, the codes of ``before`` and of these, and their vocabulary."""
+    words = _tidied(Words(pc.ascii_lower(texts)))
+    named = pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([END, before])])
+    vocabulary = named.dictionary_encode()
+    end, context = vocabulary.indices[-2:].to_numpy()
+    tokens = np.insert(words.codes, np.cumsum(words.counts), end) if ended else words.codes
+    return words.counts + ended, np.append(context, tokens), vocabulary.dictionary
+
+
+def _bundled(vocabulary: pa.Array, tokens: np.ndarray, shards: int) -> dict:
+    """The columns ``shards`` and ``bundles`` of a block. A word's shard is Spark's hash of it."""
+    spelled = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(42)), np.uint64)
+    shard_of = hashes.view(np.int64) % shards
+    order, (asked, sizes) = np.argsort(shard_of, kind="stable"), np.unique_counts(shard_of)
+    counts = np.bincount(tokens, minlength=len(vocabulary)).astype("<u4")[order]
+    bundles = {
+        "shard": asked.astype(np.int32),
+        "words": pc.binary_join(lists(vocabulary.take(order), sizes), " "),
+        "counts": byte_strings(counts, sizes * counts.itemsize),
+    }
+    return {"shards": [pack(shard_of)], "bundles": _as_one_list(pa.record_batch(bundles))}
+
+
 def _encode(batches: Iterable[pa.RecordBatch], size: int, shards: int) -> Iterator[pa.RecordBatch]:
-    before, hashed = END, partial(xxhash.xxh64_intdigest, seed=42)
-    first_block = TaskContext.get().partitionId() << 32
+    before, first_block = END, TaskContext.get().partitionId() << 32
     for block, (rows, ended) in enumerate(_segments(batches, size), first_block):
-        words = Words(pc.ascii_lower(rows["text"]))
-        named = pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([END, before])])
-        vocabulary = named.dictionary_encode()
-        end, context = vocabulary.indices[-2:].to_pylist()
-        tokens = np.insert(words.codes, np.cumsum(words.counts), end) if ended else words.codes
-        codes, vocabulary = np.append(context, tokens), vocabulary.dictionary
+        lengths, codes, vocabulary = _tidied(_codes(rows["text"], before, ended))
         before = vocabulary[codes[-1]].as_py()
-
-        spelled = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        shard_of = np.fromiter(map(hashed, spelled), np.uint64).view(np.int64) % shards
-        order, (asked, sizes) = np.argsort(shard_of, kind="stable"), np.unique_counts(shard_of)
-        counts = np.bincount(tokens, minlength=len(vocabulary)).astype("<u4")[order]
-        bundles = {
-            "shard": asked.astype(np.int32),
-            "words": pc.binary_join(lists(vocabulary.take(order), sizes), " "),
-            "counts": byte_strings(counts, sizes * counts.itemsize),
-        }
         yield pa.record_batch(
             {
                 "block": [block],
                 "owners": _as_one_list(rows.select(_OWNER)),
-                "lengths": [pack(words.counts + ended)],
+                "lengths": [pack(lengths)],
                 "codes": [pack(codes)],
-                "shards": [pack(shard_of)],
-                "bundles": _as_one_list(pa.record_batch(bundles)),
+                **_tidied(_bundled(vocabulary, codes[1:], shards)),
             }
         )
 
@@ -164,8 +182,9 @@ class TokenBlocks:
 
     def word_counts(self) -> DataFrame:
         """``(word, count)`` of all tokens."""
-        bundles = self._bundles("words", "counts")
-        return bundles.applyInArrow(_count_words, "word string, count bigint")
+        return self._bundles("words", "counts").applyInArrow(
+            lambda bundles: _tidied(_count_words(bundles)), "word string, count bigint"
+        )
 
     def map(
         self, table: DataFrame, missing: int, work: Callable[[Block], pa.Table], schema: str
@@ -184,7 +203,7 @@ class TokenBlocks:
         shard = bucket(self._shards, "word").cast("int").alias("shard")
         known = self._by_shard(table.select("word", "value", shard))
         answers = self._bundles("block", "words").cogroup(known).applyInArrow(
-            lambda bundles, words: _answer(bundles, words, missing),
+            lambda bundles, words: _tidied(_answer(bundles, words, missing)),
             "block bigint, shard int, values binary",
         )
         blocks = self._stored.frame.drop("bundles").groupBy("block")

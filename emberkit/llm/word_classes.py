@@ -5,7 +5,7 @@ grid of *tiles*, each with the pairs of two stripes. In a step, a tile is sent t
 two stripes and counts every word's neighbours by class. Each stripe adds up these counts, and moves
 its words to the classes that raise the likelihood most. Moves that are made together can disturb
 each other, so only a part of the words has its turn in a step. The tiles are never shuffled again,
-and all that reaches the driver is a count for each pair of classes.
+and all that reaches the driver is a count for each stripe and for each pair of classes.
 """
 
 import math
