@@ -10,6 +10,12 @@ from emberkit.operators.ordering import running_totals
 from emberkit.runtime import hadoop_path, materialize
 
 
+def sortable_name(path: Column | str) -> Column:
+    """``path`` with the numbers of part files padded, as Spark pads them to five digits only."""
+    padded = F.regexp_replace(path, r"\bpart-(\d{5,})", "part-00000$1")
+    return F.regexp_replace(padded, r"\bpart-0*(\d{10})(?!\d)", "part-$1")
+
+
 def in_file_order(scan: DataFrame, name: str = "line_no", by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a file scan from 0, by file name and then by place in the file.
 
@@ -28,7 +34,8 @@ def in_file_order(scan: DataFrame, name: str = "line_no", by: Sequence[str] = ()
     splits = placed.groupBy(*by, *split).agg(
         F.count("*").alias("_lines"), F.max("_serial").alias("_last")
     )
-    shifts = running_totals(splits, split, by, _through="_lines").select(
+    order = [sortable_name("_file"), *split]
+    shifts = running_totals(splits, order, by, _through="_lines").select(
         *split, (F.col("_through") - F.col("_last") - 1).alias("_shift")
     )
     number = (F.col("_serial") + F.col("_shift")).alias(name)

@@ -68,3 +68,10 @@ def test_tagged_sentences_are_named_by_file_and_line(spark, tmp_path):
         ("news", 0, "news_SENT_0", ["the/at", "jury/nn"]),
         ("news", 3, "news_SENT_3", ["said/vb"]),
     ]
+
+
+def test_part_files_keep_their_order_beyond_five_digits(spark, tmp_path):
+    numbers = ["00002", "10001", "99999", "100000", "1000000"]
+    for number in numbers:
+        (tmp_path / f"part-{number}-c000.txt").write_text(number)
+    assert sorted(read_lines(spark, str(tmp_path)).collect()) == list(enumerate(numbers))
