@@ -33,7 +33,6 @@ _CHUNK_SCHEMA = (
 )
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
-_LONGEST_HEAD = 1 << 20
 _LINE_END = b"\r\n"
 
 
@@ -103,10 +102,10 @@ def _header(headers: dict[str, str], name: str) -> str:
     return next((value for key, value in headers.items() if key.lower() == name.lower()), "")
 
 
-def _read_head(stream: BinaryIO, limit: int) -> bytes:
-    """Lines up to and including the first empty one, but at most ``limit`` bytes."""
+def _read_head(stream: BinaryIO, limit: int | None = None) -> bytes:
+    """Lines of any length up to and including the first empty one, or until ``limit`` bytes."""
     head = bytearray()
-    while line := stream.readline(limit - len(head)):
+    while line := stream.readline(-1 if limit is None else limit - len(head)):
         head += line
         if not line.strip(_LINE_END):
             break
@@ -115,15 +114,15 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
 
 def _read_headers(stream: BinaryIO, archive: str) -> dict[str, str] | None:
     """The headers of the next record, or None at the end of the archive."""
-    while (version := stream.readline(_LONGEST_HEAD)) in (_LINE_END, b"\n"):
+    while (version := stream.readline(_ROW_BYTES)) in (_LINE_END, b"\n"):
         pass
     if not version:
         return None
-    head = _read_head(stream, _LONGEST_HEAD).decode(errors="replace")
+    head = _read_head(stream).decode(errors="replace") if version.startswith(b"WARC/") else ""
     unfolded = head.replace("\r\n ", " ").replace("\r\n\t", " ")
     fields = (line.partition(":") for line in unfolded.split("\n"))
     headers = {name: value.strip() for name, colon, value in fields if colon}
-    if not version.startswith(b"WARC/") or not _header(headers, "Content-Length").isdecimal():
+    if not _header(headers, "Content-Length").isdecimal():
         raise ValueError(f"{archive} has no record where one should start")
     return headers
 
@@ -132,7 +131,7 @@ def _read_chunks(stream: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[d
     while (headers := _read_headers(stream, archive)) is not None:
         left, http_head = int(_header(headers, "Content-Length")), b""
         if _header(headers, "Content-Type").startswith("application/http"):
-            http_head = _read_head(stream, min(left, _LONGEST_HEAD))
+            http_head = _read_head(stream, left)
         left -= len(http_head)
         record_id, digest, done = _header(headers, "WARC-Record-ID"), hashlib.sha1(), 0
         for number in count():
@@ -160,7 +159,8 @@ def _batches(chunks: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
     held, size = [], 0
     for chunk in chunks:
         held.append(chunk)
-        size += len(chunk["data"]) + _ROW_BYTES
+        size += len(chunk["data"]) + len(chunk["http_head"] or b"") + _ROW_BYTES
+        size += sum(map(len, (chunk["headers"] or {}).values()))
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0

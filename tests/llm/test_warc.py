@@ -93,6 +93,16 @@ def test_archives_of_other_writers(spark, tmp_path):
     assert found[0].headers["X-Note"] == "two lines"
 
 
+def test_heads_of_several_megabytes_are_read_whole(spark, tmp_path):
+    url, head = "http://example.org/" + "a" * 2**21, b"HTTP/1.1 200\r\nX: %s\r\n\r\n" % bytes(2**21)
+    write_archives(page_chunks(frame(spark, [(1, url, "page")], PAGES)), tmp_path / "own")
+    assert archived_pages(read_archives(spark, tmp_path / "own")).first().url == url
+    typed = record(head + b"body").replace(b"X-Note:", b"Content-Type: application/http\r\nX-Note:")
+    (tmp_path / "other.warc").write_bytes(typed)
+    (chunk,) = read_archives(spark, tmp_path / "other.warc").collect()
+    assert (chunk.http_head, chunk.data) == (head, b"body")
+
+
 # Both archives are deliberately corrupt.
 @pytest.mark.parametrize(
     "content, complaint", [(record(b"cut", 99), "ends inside"), (b"junk\r\n", "has no record")]
