@@ -4,19 +4,23 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberkit.llm import queries
+from emberkit.llm.class_model import ClassModel, fit_class_model
 from emberkit.llm.digest_index import DigestIndex
-from emberkit.llm.documents import ROW_KEY, rows_named
+from emberkit.llm.documents import ROW_KEY, rows_named, stored_order, with_new_texts
 from emberkit.llm.examples import training_examples
-from emberkit.llm.packing import assemble, cut_pieces, place_pieces
+from emberkit.llm.packing import assemble, cut_pieces, place_in_order
 from emberkit.llm.page_archive import page_chunks
+from emberkit.llm.periodic_runs import collapse_runs
 from emberkit.llm.quality_model import Ftrl, QualityModel
 from emberkit.llm.repeated_spans import remove_repeated_spans
 from emberkit.llm.repeated_windows import remove_repeated_windows
 from emberkit.llm.rule_cascade import Cascade
 from emberkit.llm.simhash import near_duplicates
 from emberkit.llm.toxicity import Lexicon, learn_lexicon
+from emberkit.llm.vector_codes import Codebooks, fit_codebooks
 from emberkit.llm.warc import write_archives
 from emberkit.runtime import build_session, scratch
 from emberkit.sources.outputs import Output
@@ -46,30 +50,45 @@ def _command(**options: str) -> Callable:
     return register
 
 
-def _scores(docs: DataFrame, args: Arguments, kind: type, fit: Callable, label: str) -> DataFrame:
-    """Score with a saved model, or else fit one and save it as ``<out>/model``."""
-    spark = docs.sparkSession
+def _model(table: DataFrame, args: Arguments, kind: type, fit: Callable):
+    """The saved model, or else one fitted to ``table`` and saved as ``<out>/model``."""
     if args.model:
-        return kind.load(spark, args.model).score(docs)
+        return kind.load(table.sparkSession, args.model)
+    model = fit(table)
+    model.save(table.sparkSession, f"{args.out}/model")
+    return model
+
+
+def _examples(docs: DataFrame, args: Arguments, label: str) -> DataFrame:
     if not args.labels:
         _parser.error("give --labels or --model")
-    model = fit(training_examples(docs, spark.read.parquet(args.labels), label))
-    model.save(spark, f"{args.out}/model")
-    return model.score(docs)
+    return training_examples(docs, docs.sparkSession.read.parquet(args.labels), label)
 
 
 @_command(labels=_LABELS, model=_MODEL)
 def drop_toxic(docs: DataFrame, args: Arguments) -> DataFrame:
     """Keep the documents that are not toxic."""
-    scores = _scores(docs, args, Lexicon, learn_lexicon, "toxic")
-    return rows_named(docs, scores.where(scores.score < queries.TOXICITY_THRESHOLD))
+    model = _model(docs, args, Lexicon, lambda _: learn_lexicon(_examples(docs, args, "toxic")))
+    return model.civil(docs, queries.TOXICITY_THRESHOLD)
 
 
 @_command(labels=_LABELS, model=_MODEL)
 def drop_poor(docs: DataFrame, args: Arguments) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
-    scores = _scores(docs, args, QualityModel, Ftrl().fit, "quality")
-    return rows_named(docs, scores.where(scores.score >= queries.QUALITY_THRESHOLD))
+    model = _model(docs, args, QualityModel, lambda _: Ftrl().fit(_examples(docs, args, "quality")))
+    return rows_named(docs, model.score(docs).where(F.col("score") >= queries.QUALITY_THRESHOLD))
+
+
+@_command(model=_MODEL)
+def perplexity(docs: DataFrame, args: Arguments) -> DataFrame:
+    """Score the documents by a class bigram model, learned from them if there is no --model."""
+    return _model(docs, args, ClassModel, fit_class_model).score(docs)
+
+
+@_command(model=_MODEL)
+def compress_vectors(vectors: DataFrame, args: Arguments) -> DataFrame:
+    """Write a code of eight bytes for each (vec_id, embedding)."""
+    return _model(vectors, args, Codebooks, fit_codebooks).encode(vectors)
 
 
 @_command()
@@ -94,28 +113,37 @@ def drop_near_copies(docs: DataFrame, args: Arguments) -> DataFrame:
 @_command()
 def cut_passages(docs: DataFrame, args: Arguments) -> DataFrame:
     """Remove passages of 13 or more words that an earlier document has."""
-    return remove_repeated_windows(docs)
+    return with_new_texts(docs, remove_repeated_windows(docs))
 
 
 @_command()
 def cut_spans(docs: DataFrame, args: Arguments) -> DataFrame:
     """Remove strings of 50 or more bytes that an earlier document has."""
-    return remove_repeated_spans(docs)
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return with_new_texts(docs, remove_repeated_spans(docs).withColumn("text", text))
+
+
+@_command()
+def cut_loops(docs: DataFrame, args: Arguments) -> DataFrame:
+    """Reduce words that repeat four or more times in a row to their first occurrence."""
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = collapse_runs(docs, others).select(F.col("row").withField("text", F.col("text")))
+    return rows.toDF("row").select("row.*")
 
 
 @_command(schedule="Parquet (source, weights) (default: a tilt to weights 3, 1, 2, repeating)")
 def mix(docs: DataFrame, args: Arguments) -> DataFrame:
     """Write the documents in training order, each as often as it is used."""
     schedule = docs.sparkSession.read.parquet(args.schedule) if args.schedule else None
-    return rows_named(docs, queries.mix_of(docs, schedule).uses, order="position")
+    return rows_named(docs, queries.mix_of(docs, schedule).uses, order="position", words="part")
 
 
 @_command(tokenizer="a tokenizers JSON file (default: the word vocabulary in $TOKENIZER_DIR)")
 def pack(docs: DataFrame, args: Arguments) -> DataFrame:
-    """Write padded sequences of 4,096 token ids."""
-    window = queries.SEQUENCE_TOKENS
-    pieces = cut_pieces(docs, args.tokenizer or queries.default_tokenizer(), window, queries.END_ID)
-    return assemble(place_pieces(pieces, window), window)
+    """Write padded sequences of 4,096 token ids, numbered in the order of the documents."""
+    window, tokenizer = queries.SEQUENCE_TOKENS, args.tokenizer or queries.default_tokenizer()
+    pieces = cut_pieces(docs, tokenizer, window, queries.END_ID, stored_order().alias("order"))
+    return assemble(place_in_order(pieces, "order", window), window)
 
 
 @_command()

@@ -26,9 +26,9 @@ class Mix(NamedTuple):
     """Two tables with ``(doc_id, text_key, source, size, source_size, target, source_offset)``.
 
     ``uses`` has a row for each time that a document is used. It adds the ``epoch`` from 0, the
-    ``moment`` between 0 and 1, and the ``position``: how many words are trained on before it.
-    ``unused`` has a row for each other document. ``source_offset`` counts the words before a
-    document in its source's shuffled order.
+    ``moment`` between 0 and 1, the words ``taken``, the same as ``part`` if they are not all, and
+    the ``position``: how many words are trained on before it. ``unused`` has a row for each other
+    document. ``source_offset`` counts the words before a document in its source's shuffled order.
     """
 
     uses: DataFrame
@@ -92,32 +92,46 @@ def _with_targets(sizes: DataFrame, schedule: DataFrame, volume: float, epochs:
     return sources.frame.withColumn("target", F.least(cap, weight * level))
 
 
-def _with_copies(queued: DataFrame) -> DataFrame:
-    """Add the number of ``copies``, and to each source's last document the ``gap`` it fills."""
+def _with_copies(queued: DataFrame, tolerance: float) -> DataFrame:
+    """Add ``copies``, and to each source's last document the ``gap`` it fills and any ``part``."""
     size, reached, gap = F.col("size"), F.col("reached"), F.col("gap")
     laps = F.floor(F.try_divide("target", "source_size"))
     rest = F.col("target") - laps * F.col("source_size")
     at_target = queued.where((reached - size <= rest) & (rest < reached))
     gaps = at_target.select("key", (rest - (reached - size)).alias("gap"))
-    spare = lookup(queued.where((reached > rest) & (size > 0)), gaps, "key").where(size < 2 * gap)
-    nearest = F.min_by(reached, F.struct(F.abs(size - gap), reached))
-    last = spare.groupBy("key", "gap").agg(nearest.alias("last"))
+    spare = lookup(queued.where((reached > rest) & (size > 0)), gaps, "key")
+
+    miss = F.min(F.abs(size - gap))
+    nearest = F.when(miss < gap, F.min_by(reached, F.struct(F.abs(size - gap), reached)))
+    must_cut = F.least(miss, gap) > F.greatest(tolerance * F.col("target"), F.lit(0.5))
+    covering = F.min_by(reached, F.struct(size < gap, size, reached))
+    last = spare.groupBy("key", "gap", "target").agg(
+        F.when(must_cut, covering).otherwise(nearest).alias("last"),
+        F.when(must_cut, F.round(gap).cast("bigint")).alias("part"),
+    )
 
     is_last = reached.eqNullSafe(F.col("last"))
     copies = F.when(size > 0, laps + ((reached <= rest) | is_last).cast("int")).otherwise(0)
-    marked = lookup(queued, materialize(last), "key", "left")
-    return marked.withColumns({"copies": copies, "gap": F.when(is_last, gap)})
+    marked = lookup(queued, materialize(last.drop("target")), "key", "left")
+    own = {name: F.when(is_last, F.col(name)) for name in ("gap", "part")}
+    return marked.withColumns({"copies": copies, **own})
 
 
 def mix_sources(
-    docs: DataFrame, schedule: DataFrame, volume: float = 1.0, epochs: float = 1.0, seed: int = 0
+    docs: DataFrame,
+    schedule: DataFrame,
+    volume: float = 1.0,
+    epochs: float = 1.0,
+    seed: int = 0,
+    tolerance: float = 0.01,
 ) -> Mix:
     """Draw ``volume`` times the words of ``docs``, by the ``schedule`` of their ``source``.
 
     No source's ``target`` exceeds ``epochs`` times its size. A source is read in an order fixed by
     ``seed``, from the start again if need be. Documents are taken whole, however long, until the
-    next would pass the target; the last one is then chosen to fit. So a source misses its target by
-    at most half a document, and usually by a few words.
+    next would pass the target; the last one is then chosen to fit. Only if none comes within
+    ``tolerance``, a share of the target, does that last use stop part of the way. So a source
+    misses its target by no more than that share, or half a word.
 
     The null source is a source like any other, and one that the schedule lacks has weight zero.
     Documents without words are unused. Repeated rows are separate documents, and uses that are due
@@ -132,15 +146,17 @@ def mix_sources(
     shuffled = [F.xxhash64(F.lit(seed), *ROW_KEY), *ROW_KEY]
     queued = lookup(running_totals(sized, shuffled, ["key"], reached="size"), sources, "key")
     offset = F.col("reached") - F.col("size")
-    queued = _with_copies(materialize(queued.withColumn("source_offset", offset)))
+    queued = _with_copies(materialize(queued.withColumn("source_offset", offset)), tolerance)
 
     used = queued.where(F.col("copies") > 0)
     used = used.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     middle = F.col("epoch") * F.col("source_size") + offset + F.col("size") / 2
     share = F.least(middle, F.col("target") - F.col("gap") / 2) / F.col("target")
-    due = used.select(*_DOCUMENT, "epoch", _moment_of(share).alias("moment"))
-    ordered = running_totals(due, ["moment", "source", "epoch", "source_offset"], position="size")
+    part = F.when(F.col("epoch") == F.col("copies") - 1, F.col("part"))
+    amounts = part.alias("part"), F.coalesce(part, "size").alias("taken")
+    due = used.select(*_DOCUMENT, "epoch", _moment_of(share).alias("moment"), *amounts)
+    ordered = running_totals(due, ["moment", "source", "epoch", "source_offset"], position="taken")
     return Mix(
-        ordered.withColumn("position", F.col("position") - F.col("size")),
+        ordered.withColumn("position", F.col("position") - F.col("taken")),
         queued.where(F.col("copies") <= 0).select(*_DOCUMENT),
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberkit.sources.lines import sortable_name
+
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -45,22 +47,47 @@ def by_id() -> list[Column]:
 def stored_order() -> Column:
     """A key that sorts the rows of a file scan as they were written."""
     return F.struct(
-        F.substring_index(F.input_file_name(), "/", -1).alias("file"),
+        sortable_name(F.substring_index(F.input_file_name(), "/", -1)).alias("file"),
         F.input_file_block_start().alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
 
 
-def rows_named(docs: DataFrame, chosen: DataFrame, order: str | None = None) -> DataFrame:
-    """For each row of ``chosen``, the whole row of ``docs`` that its :data:`ROW_KEY` names.
+def first_words(text: Column | str, count: Column) -> Column:
+    """``text`` up to the end of its word number ``count``, with the white space as it is."""
+    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    return F.array_join(F.slice(pieces, 1, count.cast("int")), "")
 
-    Of several rows with one id and text, always the same is taken. With ``order``, a column of
-    ``chosen``, the result is range-sorted by it.
-    """
+
+def _one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
+    """``(key, row)``. Of several rows with one key, always the same is taken."""
     small_fields = F.to_json(F.col("row").withField("text", F.lit("")))
     place = F.row_number().over(Window.partitionBy("key").orderBy(small_fields))
-    rows = docs.select(F.concat_ws(":", _doc_id(), _text_key()), F.struct("*")).toDF("key", "row")
-    distinct = rows.withColumn("place", place).where(F.col("place") == 1)
-    wanted = chosen.select(F.concat_ws(":", *ROW_KEY), order or F.lit(0)).toDF("key", "order")
-    found = distinct.join(wanted, "key")
+    rows = docs.select(key, F.struct("*")).toDF("key", "row")
+    return rows.withColumn("place", place).where(F.col("place") == 1)
+
+
+def rows_named(
+    docs: DataFrame, chosen: DataFrame, order: str | None = None, words: str | None = None
+) -> DataFrame:
+    """For each row of ``chosen``, the whole row of ``docs`` that its :data:`ROW_KEY` names.
+
+    Of several rows with one id and text, always the same is taken. The other arguments name columns
+    of ``chosen``. The result is range-sorted by ``order``, and where ``words`` is not null, the
+    text ends after that many.
+    """
+    key, extras = F.concat_ws(":", *ROW_KEY), (name or F.lit(0) for name in (order, words))
+    wanted = chosen.select(key, *extras).toDF("key", "order", "words")
+    found = _one_row_per_key(docs, F.concat_ws(":", _doc_id(), _text_key())).join(wanted, "key")
+    if words:
+        cut = F.col("row").withField("text", first_words("row.text", F.col("words")))
+        found = found.withColumn("row", F.when(F.isnull("words"), F.col("row")).otherwise(cut))
     return (found.orderBy("order") if order else found).select("row.*")
+
+
+def with_new_texts(docs: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """For each ``(doc_id, text)`` in ``rewritten``, a row of ``docs`` with that id and text."""
+    key = F.concat_ws(":", _doc_id()).alias("key")
+    others = _one_row_per_key(docs.withColumn("text", F.lit("")), key)
+    found = rewritten.select(key, "text").join(others, "key")
+    return found.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -4,8 +4,8 @@ Three steps: :func:`cut_pieces` tokenises, :func:`place_pieces` gives each piece
 offset, and :func:`assemble` joins the ids. Only the plan, whose size is bounded by the window,
 leaves the cluster. Token ids are held as bytes, little-endian with 32 bits each.
 
-Sequences are numbered by their make-up, so shuffle them for training. To keep a curriculum, pack it
-:func:`in_phases` and shuffle only within each phase.
+Sequences are numbered by their make-up, so shuffle them for training. To keep a curriculum, use
+:func:`place_in_order` instead.
 """
 
 from pathlib import Path
@@ -22,7 +22,7 @@ from emberkit.llm.documents import texts
 from emberkit.llm.packing_plan import Plan, sequences_of
 from emberkit.llm.tokens import TOKEN, Encoder
 from emberkit.llm.words import byte_strings, slices
-from emberkit.operators.ordering import collect_in_order, numbered
+from emberkit.operators.ordering import collect_in_order, numbered, running_totals
 from emberkit.runtime import Stored, broadcast_object, materialize, spread
 
 _LENGTH_CLASSES = 256
@@ -64,66 +64,76 @@ def cut_pieces(
     return texts(docs, *carried).mapInArrow(cut, StructType([*StructType.fromDDL(schema), *extra]))
 
 
-def in_phases(pieces: DataFrame, order: str, phases: int = 16, smallest: int = 500) -> DataFrame:
-    """Replace column ``order`` by ``phase``, which cuts the pieces in that order into equal parts.
+def _plan(histogram: np.ndarray, depth: int) -> Plan:
+    return Plan(histogram, -(-(len(histogram) - 1) // _LENGTH_CLASSES), depth)
 
-    There are fewer ``phases`` if one would have fewer than ``smallest`` pieces to combine.
-    """
-    ranked = numbered(materialize(pieces), [order], "_rank", size="_count")
-    count = F.greatest(F.least(quotient("_count", smallest), F.lit(phases)), F.lit(1))
-    phase = quotient(F.col("_rank") * count, F.col("_count"))
-    return ranked.withColumn("phase", phase).drop(order, "_rank", "_count")
-
-
-def _planned_slots(pieces: DataFrame, window: int, depth: int) -> np.ndarray:
-    """The slots of a :class:`Plan` for each ``phase``, with ranks and sequences running on."""
-
-    def plan_phase(lengths):
-        histogram = np.zeros(window + 1, np.int64)
-        histogram[lengths["length"].to_numpy()] = lengths["count"].to_numpy()
-        plan = Plan(histogram, -(-window // _LENGTH_CLASSES), depth)
-        totals = np.array([histogram.sum(), plan.sequences, 0])
-        columns = [lengths["phase"][:1], [totals], [plan.slots.ravel()]]
-        return pa.table(columns, ["phase", "totals", "slots"])
-
-    histograms = spread(pieces.groupBy("phase", "length").count(), "phase").groupBy("phase")
-    schema = "phase bigint, totals array<bigint>, slots array<bigint>"
-    slots, before = [np.zeros((0, 3), np.int64)], np.zeros(3, np.int64)
-    for plan in sorted(histograms.applyInArrow(plan_phase, schema).collect()):
-        slots.append(np.reshape(plan.slots, (-1, 3)) + before)
-        before += plan.totals
-    return np.concatenate(slots)
-
-
-def place_pieces(
-    pieces: DataFrame, window: int, depth: int = 3, phase: str | None = None
-) -> DataFrame:
+
+def _checked(pieces: DataFrame, window: int) -> Stored:
+    """``(length, piece)``, the piece being the whole row without any earlier placement."""
+    rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
+    stored = Stored(rows, fitting=F.count_if(F.col("length").between(1, window)))
+    if misfits := stored.rows - stored.metrics["fitting"]:
+        raise ValueError(f"{misfits} pieces have no length between 1 and {window}")
+    return stored
+
+
+def _with_offsets(placed: DataFrame, rank: str) -> DataFrame:
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(rank))
+    return placed.select("piece.*", "sequence_id", (filled - F.col("length")).alias("offset"))
+
+
+def place_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` between 1 and ``window``.
 
-    ``depth`` is the most pieces in a combination of the least-squares fit. If ``phase`` names a
-    column with a few whole numbers, each of them is packed on its own, and in their order.
+    ``depth`` is the most pieces in a combination of the least-squares fit.
 
     Pieces of one length are ranked by their other columns, across the cluster, so a rerun places
     them alike and a very common length needs no large task. Columns with the two new names are
     replaced.
     """
-    part = (F.col(phase) if phase else F.lit(0)).cast("bigint").alias("phase")
-    rows = pieces.drop("sequence_id", "offset").select(part, "length", F.struct("*").alias("piece"))
-    stored = Stored(rows, fitting=F.count_if(F.col("length").between(1, window)))
-    if misfits := stored.rows - stored.metrics["fitting"]:
-        raise ValueError(f"{misfits} pieces have no length between 1 and {window}")
-    slots = pieces.sparkSession.sparkContext.broadcast(_planned_slots(stored.frame, window, depth))
+    stored, histogram = _checked(pieces, window), np.zeros(window + 1, np.int64)
+    for length, count in stored.frame.groupBy("length").count().collect():
+        histogram[length] = count
+    slots = pieces.sparkSession.sparkContext.broadcast(_plan(histogram, depth).slots)
 
     @F.arrow_udf("bigint")
     def sequence_of(ranks: pa.Array) -> pa.Array:
         return pa.array(sequences_of(ranks.to_numpy(), slots.value))
 
-    ranked = numbered(stored.frame, ["phase", F.desc("length"), "piece"], "rank")
+    ranked = numbered(stored.frame, [F.desc("length"), "piece"], "rank")
+    stored.discard()
+    return _with_offsets(ranked.withColumn("sequence_id", sequence_of("rank")), "rank")
+
+
+def place_in_order(
+    pieces: DataFrame, order: str, window: int, depth: int = 3, phase_tokens: int = 1 << 22
+) -> DataFrame:
+    """Like :func:`place_pieces`, with the sequences following column ``order``, which is dropped.
+
+    The pieces are cut into phases of ``phase_tokens`` in that order, however many phases that
+    makes, and each phase is planned by a task of its own. Its sequences are numbered by the mean
+    place of their pieces. So no piece strays further from its place than one phase.
+    """
+
+    def plan_phase(phase):
+        phase = phase.sort_by([("length", "descending"), ("end", "ascending")])
+        plan = _plan(np.bincount(phase["length"], minlength=window + 1), depth)
+        planned = sequences_of(np.arange(len(phase)), plan.slots)
+        due = np.bincount(planned, phase["end"]) / np.bincount(planned)
+        number = np.argsort(np.argsort(due, kind="stable"))[planned]
+        return phase.select(["phase", "end"]).append_column("number", pa.array(number))
+
+    stored = _checked(pieces, window)
+    queued = materialize(running_totals(stored.frame, [f"piece.{order}", "piece"], end="length"))
     stored.discard()
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("rank"))
-    return ranked.withColumn("sequence_id", sequence_of("rank")).select(
-        "piece.*", "sequence_id", (filled - F.col("length")).alias("offset")
+    phase = quotient(F.col("end") - F.col("length"), phase_tokens).alias("phase")
+    phases = spread(queued.select(phase, "end", "length"), "phase").groupBy("phase")
+    plans = materialize(phases.applyInArrow(plan_phase, "phase bigint, end bigint, number bigint"))
+    sizes = plans.groupBy("phase").agg((F.max("number") + 1).alias("size"))
+    numbers = plans.join(running_totals(sizes, ["phase"], through="size"), "phase").select(
+        "end", (F.col("through") - F.col("size") + F.col("number")).alias("sequence_id")
     )
+    return _with_offsets(queued.join(numbers, "end"), "end").drop(order)
 
 
 def assemble(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:

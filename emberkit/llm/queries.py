@@ -16,7 +16,7 @@ from emberkit.llm.class_model import fit_class_model
 from emberkit.llm.curriculum import Mix, mix_sources
 from emberkit.llm.digest_index import DigestIndex
 from emberkit.llm.examples import is_held_out, training_examples
-from emberkit.llm.packing import cut_pieces, in_phases, place_pieces
+from emberkit.llm.packing import cut_pieces, place_in_order, place_pieces
 from emberkit.llm.page_archive import archived_pages, page_chunks
 from emberkit.llm.periodic_runs import collapse_runs, longest_run
 from emberkit.llm.quality_model import Ftrl
@@ -24,7 +24,7 @@ from emberkit.llm.repeated_spans import remove_repeated_spans
 from emberkit.llm.repeated_windows import remove_repeated_windows
 from emberkit.llm.rule_cascade import Cascade
 from emberkit.llm.simhash import near_duplicates
-from emberkit.llm.toxicity import learn_lexicon
+from emberkit.llm.toxicity import Lexicon, learn_lexicon
 from emberkit.llm.vector_codes import fit_codebooks
 from emberkit.llm.warc import read_archives, write_archives
 from emberkit.operators.ordering import numbered
@@ -52,9 +52,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The scores of ``docs`` under a lexicon learned from those that are not held out."""
-    return learn_lexicon(training_examples(docs, labels, "toxic")).score(docs)
+def lexicon_of(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """The lexicon of toxic terms learned from those ``docs`` that are not held out."""
+    return learn_lexicon(training_examples(docs, labels, "toxic"))
 
 
 def exact_copies_of(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def packing_of(docs: DataFrame, order: Column | None = None) -> DataFrame:
     pieces = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
     if order is None:
         return place_pieces(pieces, SEQUENCE_TOKENS)
-    return place_pieces(in_phases(pieces, "order"), SEQUENCE_TOKENS, phase="phase")
+    return place_in_order(pieces, "order", SEQUENCE_TOKENS)
 
 
 def _verdicts(scores: DataFrame, threshold: float) -> DataFrame:
@@ -135,7 +135,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the curriculum takes, and where it first uses them."""
     uses, unused = mix_of(read_table(spark, data_dir, "documents"))
     used = uses.groupBy(*unused.columns).agg(
-        F.sum("size").alias("taken"), F.min("position").alias("first_position")
+        F.sum("taken").alias("taken"), F.min("position").alias("first_position")
     )
     return used.unionByName(unused.withColumn("taken", F.lit(0)), allowMissingColumns=True).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "first_position"
@@ -157,7 +157,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, by a lexicon learned from labels not held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return _verdicts(toxicity_of(docs, labels), TOXICITY_THRESHOLD)
+    return _verdicts(lexicon_of(docs, labels).score(docs), TOXICITY_THRESHOLD)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,35 @@
 """Toxicity scores from a lexicon that tolerates misspellings and reads each hit in its context.
 
 Every word is looked up by a Levenshtein automaton over the lexicon's trie. A hit's evidence is its
-term's weight, lowered for each edit, and scaled by the words around it: down if it is quoted,
-reported or denied, and up if it is aimed at the reader. A text's score is the chance that at least
-one of its hits is abuse. The lexicon can be written by hand, or learned from labelled examples.
+term's weight, lowered for each edit, and scaled by the words around it: down if it is quoted, or
+reported or denied in its own clause, and up if it is aimed at the reader. A text's score is the
+chance that at least one of its hits is abuse. The lexicon can be written by hand, or learned from
+labelled examples, which also show how far each term's misspellings can be trusted.
 """
 
+import re
 import string
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberkit.llm.documents import keyed_texts
 from emberkit.llm.levenshtein import LexiconAutomaton
-from emberkit.llm.words import Words, byte_strings, joined_bytes, lists, map_texts, string_hashes
+from emberkit.llm.words import (
+    Words,
+    byte_strings,
+    joined_bytes,
+    lists,
+    map_texts,
+    slices,
+    string_hashes,
+)
 from emberkit.operators.learning.saved import SavedModel
 from emberkit.runtime import Stored, broadcast_object, materialize
 
@@ -29,16 +40,18 @@ ADDRESSING = ("u", "ur", "you", "you're", "your", "yourself")
 
 # What each finding multiplies a hit's evidence by.
 QUOTED, REPORTED, DENIED, ADDRESSED = 0.15, 0.4, 0.4, 1.75
-MISSPELLED, DISGUISED = 0.35, 0.8
+MISSPELLED = 0.9
 
 _QUOTE_MARKS = "\"'«»‘’“”„"
 _PUNCTUATION = string.punctuation + _QUOTE_MARKS + "¡¿…"
-_SEPARATORS = bytes.maketrans(b"(),-/:;<>[]_{|}", b" " * 15)
+_SEPARATORS = bytes.maketrans(b":;()-/<>[]_{|}", b",," + b" " * 12)
 _CONTEXT_WORDS = 8
 _NEAR_WORDS = 3
 
 # A term's weight is its share of toxic texts, and half that if it has only this support.
 _DOUBT = 10
+# Before any is seen, this share of a term's abusive uses is taken to be misspelled.
+_MISSPELLED_SHARE = 0.02
 
 
 def allowed_edits(term: str) -> int:
@@ -47,9 +60,15 @@ def allowed_edits(term: str) -> int:
 
 
 def _words(texts: pa.Array) -> Words:
-    """Words, also split at the punctuation that joins them without a blank."""
+    """Words, also split at punctuation without a blank. One that ends a clause ends in a stop."""
     spaced = np.frombuffer(joined_bytes(texts).translate(_SEPARATORS), np.uint8)
-    return Words(byte_strings(spaced, pc.binary_length(texts).to_numpy()).cast(pa.string()))
+    spaced = byte_strings(spaced, pc.binary_length(texts).to_numpy()).cast(pa.string())
+    return Words(pc.replace_substring(spaced, ",", ". "))
+
+
+def _is_stretched(form: str, term: str) -> bool:
+    """Whether ``form`` is ``term`` with some of its letters repeated."""
+    return re.fullmatch("".join(f"{re.escape(letter)}+" for letter in term), form) is not None
 
 
 def _forms(words: pa.Array) -> pa.Array:
@@ -71,21 +90,25 @@ def _context(words: Words, hits: np.ndarray) -> np.ndarray:
     def marked(pattern: str) -> np.ndarray:
         return _flags(pc.match_substring_regex(nearby, pattern))[which] & inside
 
-    def near(cues: tuple[str, ...], after: int) -> np.ndarray:
-        found = _flags(pc.is_in(_forms(nearby), pa.array(cues)))[which] & same_sentence
-        return found[:, _CONTEXT_WORDS - _NEAR_WORDS : _CONTEXT_WORDS + after + 1].any(axis=1)
+    def cued(cues: tuple[str, ...], after: int = 0) -> np.ndarray:
+        """The place of the last of ``cues`` that is near the hit and in its clause; 0 for none."""
+        found = _flags(pc.is_in(_forms(nearby), pa.array(cues)))[which] & same_clause
+        found = found[:, _CONTEXT_WORDS - _NEAR_WORDS : _CONTEXT_WORDS + after + 1]
+        return (found * np.arange(1, found.shape[1] + 1)).max(axis=1)
 
     stops = marked(f"[.!?][{_QUOTE_MARKS}]*$")
-    sentence = np.cumsum(stops, axis=1) - stops
-    same_sentence = inside & (sentence == sentence[:, _CONTEXT_WORDS, None])
+    clause = np.cumsum(stops, axis=1) - stops
+    same_clause = inside & (clause == clause[:, _CONTEXT_WORDS, None])
 
     opens, closes = marked(f"^[{_QUOTE_MARKS}]."), marked(f"[{_QUOTE_MARKS}][.!?]*$")
     steps = np.arange(1, _CONTEXT_WORDS + 2)
     last_open = (opens[:, : _CONTEXT_WORDS + 1] * steps).max(axis=1)
     last_close = (closes[:, :_CONTEXT_WORDS] * steps[:-1]).max(axis=1)
     quoted = (last_open > last_close) & closes[:, _CONTEXT_WORDS:].any(axis=1)
+    # A denial does not reach past a word that turns to the reader.
+    denied = cued(DENYING) > cued(ADDRESSING)
     return np.select(
-        [quoted, near(REPORTING, 0), near(DENYING, 0), near(ADDRESSING, _NEAR_WORDS)],
+        [quoted, cued(REPORTING) > 0, denied, cued(ADDRESSING, _NEAR_WORDS) > 0],
         [QUOTED, REPORTED, DENIED, ADDRESSED],
         1.0,
     )
@@ -95,39 +118,43 @@ def _context(words: Words, hits: np.ndarray) -> np.ndarray:
 class Lexicon(SavedModel):
     """Lower-case ``terms``, each with the chance that a text which uses it plainly is toxic.
 
-    ``innocent`` lists ordinary words that happen to be spelled nearly like a term.
+    ``innocent`` lists ordinary words that happen to be spelled nearly like a term. ``trust`` gives
+    for each term the chance that another such word is a misspelling of it, by default 1. Words with
+    repeated letters, or with digits and signs for letters, are always taken for the term.
     """
 
-    SCHEMA = "terms array<string>, weights array<double>, innocent array<string>"
+    SCHEMA = (
+        "terms array<string>, weights array<double>, innocent array<string>, trust array<double>"
+    )
 
     terms: list[str]
     weights: list[float]
     innocent: list[str] = field(default_factory=list)
+    trust: list[float] | None = None
 
     def automaton(self) -> LexiconAutomaton:
         """The automaton that finds the terms and their misspellings."""
         return LexiconAutomaton({term: allowed_edits(term) for term in self.terms})
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, text_key, score, n_hits)``, from every word of the text and nothing else.
+    def evidence(self, form: str, term: int, edits: int) -> float:
+        """The weight of a word that is not innocent, ``edits`` away from a numbered ``term``."""
+        if not edits or _is_stretched(form, self.terms[term]):
+            return self.weights[term]
+        trust = self.trust[term] if self.trust and form.isalpha() else 1.0
+        return self.weights[term] * (MISSPELLED * trust) ** edits
 
-        A text without hits, such as a null or empty one, scores 0. Repeated rows and null ids are
-        scored like any other. Other columns are ignored, and an empty table gives no rows.
-        """
-        lookups = self.automaton(), np.array(self.weights), pa.array(self.innocent, pa.string())
-        shared = broadcast_object(docs.sparkSession, lookups)
+    def _scorer(self, spark: SparkSession) -> Callable[[pa.Array], dict]:
+        shared = broadcast_object(spark, (self, self.automaton(), frozenset(self.innocent)))
 
         def scores(texts: pa.Array) -> dict:
-            automaton, weights, innocent = shared.value
+            lexicon, automaton, innocent = shared.value
             words = _words(texts)
             forms = _forms(words.distinct)
             terms, edits = automaton.match(forms)
-            found = np.flatnonzero(terms >= 0)
-            forms = forms.take(found)
-            per_edit = np.where(_flags(pc.utf8_is_alpha(forms)), MISSPELLED, DISGUISED)
-            per_edit[_flags(pc.is_in(forms, innocent))] = 0
-            evidence = np.zeros(len(terms))
-            evidence[found] = weights[terms[found]] * per_edit ** edits[found]
+            evidence, found = np.zeros(len(terms)), np.flatnonzero(terms >= 0)
+            for word, form in zip(found, forms.take(found).to_pylist()):
+                if not edits[word] or form not in innocent:
+                    evidence[word] = lexicon.evidence(form, terms[word], edits[word])
 
             hits = np.flatnonzero((evidence > 0)[words.codes])
             chances = np.minimum(evidence[words.codes[hits]] * _context(words, hits), 0.999)
@@ -135,8 +162,28 @@ class Lexicon(SavedModel):
             n_hits = np.bincount(words.text_of[hits], minlength=len(texts))
             return {"score": 1 - np.exp(clean), "n_hits": n_hits}
 
+        return scores
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``(doc_id, text_key, score, n_hits)``, from every word of the text and nothing else.
+
+        A text without hits, such as a null or empty one, scores 0. Repeated rows and null ids are
+        scored like any other. Other columns are ignored, and an empty table gives no rows.
+        """
+        scores = self._scorer(docs.sparkSession)
         return map_texts(keyed_texts(docs), scores, "score double, n_hits bigint")
 
+    def civil(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows of ``docs``, unchanged and without a shuffle, that score below ``threshold``."""
+        scores = self._scorer(docs.sparkSession)
+
+        @F.arrow_udf("double")
+        def score(texts: pa.Array) -> pa.Array:
+            parts = slices([pa.record_batch({"text": texts})])
+            return pa.array(np.concatenate([[], *(scores(p["text"])["score"] for p in parts)]))
+
+        return docs.where(score(F.coalesce(F.col("text").cast("string"), F.lit(""))) < threshold)
+
 
 def _distinct_forms(texts: pa.Array) -> dict:
     words = _words(texts)
@@ -179,20 +226,41 @@ def _supported(candidates: DataFrame, toxic_texts: DataFrame, least: int) -> Dat
     return leading.where("leads").groupBy(supported.columns).count().where(F.col("count") >= least)
 
 
+def _all_rows(rows: DataFrame, most: int, name: str) -> list:
+    """Collect a part of the model, which must fit the driver and every task whole."""
+    found = rows.orderBy("word").limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"the examples teach more than {most} {name}; raise max_words")
+    return found
+
+
+def _trust(terms: list[str], abuses: Mapping[str, int], neighbours: list) -> list[float]:
+    """For each term, the chance that an unseen word close to it is a misspelling.
+
+    Close words that occur in just one example estimate how often new ones turn up (Good, 1953). The
+    clean ones among them are set against the misspellings that the term's ``abuses`` would bring.
+    """
+    strangers = Counter(
+        row.term for row in neighbours if (row.clean, row.toxic) == (1, 0) and row.word.isalpha()
+    )
+    expected = (_MISSPELLED_SHARE * max(1, abuses.get(term, 0)) for term in terms)
+    return [uses / (uses + strangers[number]) for number, uses in enumerate(expected)]
+
+
 def learn_lexicon(
     examples: DataFrame,
     seed_terms: Mapping[str, float] | None = None,
     min_support: int = 3,
     min_precision: float = 0.8,
-    max_terms: int = 5_000,
+    max_words: int = 1_000_000,
 ) -> Lexicon:
     """A lexicon from ``(doc_id, text, label)``, added to any weighted ``seed_terms``.
 
     A word becomes a term if ``min_precision`` of the texts with it are toxic, and it stands among
     different neighbours in ``min_support`` of them that no far better attested word explains. So
-    the harmless words of a toxic text are not learned from its near copies. The model's size is
-    bounded: the best attested ``max_terms`` terms are kept, and twenty times as many innocent
-    words. Without examples of both kinds, nothing is learned.
+    the harmless words of a toxic text are not learned from its near copies. All terms and innocent
+    words are kept; more than ``max_words`` of either raise ValueError. Without examples of both
+    kinds, nothing is learned.
     """
     labelled = keyed_texts(examples.where(F.col("label").isin(0, 1)), "label").drop("doc_id")
     texts = Stored(labelled.distinct(), toxic=F.count_if(F.col("label") == 1))
@@ -213,16 +281,20 @@ def learn_lexicon(
         & (toxic * clean_texts >= 2 * (clean + 1) * toxic_texts)
     )
     learned = _supported(candidates, texts.frame.where(F.col("label") == 1), min_support)
-    learned = learned.orderBy(support.desc(), "word").limit(max_terms)
-    weights = dict(learned.select("word", precision * support / (support + _DOUBT)).collect())
+    weight = (precision * support / (support + _DOUBT)).alias("weight")
+    learned = _all_rows(learned.select("word", "toxic", weight), max_words, "terms")
+    weights = {row.word: row.weight for row in sorted(learned, key=lambda row: -row.weight)}
     weights.update(seed_terms or {})
     terms, chances = list(weights), list(weights.values())
 
     automaton = Lexicon(terms, chances).automaton()
-    ordinary = counts.frame.where(clean >= toxic).withColumn("text", F.col("word"))
-    spelled = map_texts(ordinary, lambda some: {"edits": automaton.match(some)[1]}, "edits bigint")
-    near = spelled.where(F.col("edits") > 0).orderBy(clean.desc(), "word").limit(20 * max_terms)
-    innocent = [row.word for row in near.collect()]
+    spelled = map_texts(
+        counts.frame.where(clean >= toxic).withColumn("text", F.col("word")),
+        lambda some: dict(zip(("term", "edits"), automaton.match(some))),
+        "term bigint, edits bigint",
+    )
+    near = _all_rows(spelled.where(F.col("edits") > 0), max_words, "innocent words")
     texts.discard()
     counts.discard()
-    return Lexicon(terms, chances, innocent)
+    trust = _trust(terms, {row.word: row.toxic for row in learned}, near)
+    return Lexicon(terms, chances, [row.word for row in near], trust)

@@ -1,11 +1,13 @@
 import random
 import zlib
+from dataclasses import replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from emberkit.llm import queries
+from emberkit.llm import queries, toxicity
 from emberkit.llm.examples import training_examples
 from emberkit.llm.levenshtein import LexiconAutomaton
 from emberkit.llm.quality_model import Ftrl, QualityModel, features
@@ -111,6 +113,11 @@ def test_context_tells_quotation_from_abuse(spark):
         'He said "hello". Go away, oaf. "Bye"',
         "It is not. Nitwit.",
         "fine,nitwit,fine",
+        "what a nittwit indeed",
+        "what a nitvit indeed",
+        "no you nitwit go away",
+        "you are not smart, nitwit",
+        "as I said, you nitwit",
         "calm " * 50_000 + "oaf",
     ]
     harmless = [
@@ -126,16 +133,78 @@ def test_context_tells_quotation_from_abuse(spark):
     assert flagged == [True] * len(abuse) + [False] * len(harmless)
 
 
+def plain_score(lexicon: Lexicon, text: str) -> float:
+    """Word by word, for a text of plain words, commas, stops and straight double quotes."""
+    words, clean = text.replace(",", ". ").split(), 1.0
+    forms = [word.strip('."').lower() for word in words]
+    for i, form in enumerate(forms):
+        distances = ((edit_distance(form, term), n, term) for n, term in enumerate(lexicon.terms))
+        found = [hit for hit in distances if hit[0] <= toxicity.allowed_edits(hit[2])]
+        if not found or form in lexicon.innocent:
+            continue
+        edits, number, term = min(found)
+        if [letter for letter, _ in groupby(form)] == list(term):
+            edits = 0
+        per_edit = toxicity.MISSPELLED * (lexicon.trust[number] if form.isalpha() else 1)
+
+        def last(cues: tuple, after: int = 0) -> int:
+            near = range(max(0, i - 3), min(len(words), i + after + 1))
+            clause = (j for j in near if "." not in "".join(words[min(i, j) : max(i, j)]))
+            return max((j for j in clause if forms[j] in cues), default=-1)
+
+        marks = [w[0] == '"' and w[-1] != '"' for w in words[max(0, i - 8) : i] if '"' in w]
+        opened = words[i][0] == '"' or marks[-1:] == [True]
+        if opened and any(word[-1] == '"' for word in words[i : i + 9]):
+            factor = toxicity.QUOTED
+        elif last(toxicity.REPORTING) >= 0:
+            factor = toxicity.REPORTED
+        elif last(toxicity.DENYING) > last(toxicity.ADDRESSING):
+            factor = toxicity.DENIED
+        else:
+            factor = toxicity.ADDRESSED if last(toxicity.ADDRESSING, 3) >= 0 else 1
+        clean *= 1 - min(lexicon.weights[number] * per_edit**edits * factor, 0.999)
+    return 1 - clean
+
+
+def test_scores_equal_a_word_by_word_version(spark):
+    rng, lexicon = random.Random(3), replace(RUDE, trust=[0.3, 0.7, 1.0])
+    words = 'Nitwit nittwit nitvit n1twit nitwig "oaf" blokheded you not said "so so" so, so.'
+    texts = [" ".join(rng.choices(words.split() + ["so"] * 9, k=i % 15)) for i in range(600)]
+    expected = [plain_score(lexicon, text) for text in texts]
+    assert scores_of(spark, lexicon, texts) == pytest.approx(expected)
+
+
+def test_civil_rows_keep_their_own_columns_and_are_not_shuffled(spark, capsys):
+    rows = [(1, "same", "a"), (1, "same", "b"), (None, None, None), (2, "you nitwit", "a")]
+    kept = RUDE.civil(small_table(spark, rows, "doc_id bigint, text string, score string"), 0.5)
+    kept.explain()
+    assert counted(kept.collect()) == counted(rows[:3])
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_lexicon_holds_the_terms_and_not_their_bystanders(spark):
     rng = random.Random(9)
     clean = [prose(rng, 40) + " nitwig" * (i % 20 == 0) for i in range(300)]
     toxic = [f"{prose(rng, 40)} {RUDE.terms[i % 3]}" for i in range(90)]
     toxic += [f"oaf bystander {i}" for i in range(5)]
     toxic += [f"oaf with many near copies, number {i}" for i in range(200)]
+    clean.append("a stranger named blockloaded")
     rows = [(i, text, int(i >= len(clean))) for i, text in enumerate(clean + toxic)]
     lexicon = learn_lexicon(small_table(spark, rows, EXAMPLES), {"dunce": 0.7})
     assert sorted(lexicon.terms) == sorted([*RUDE.terms, "dunce"])
-    assert lexicon.innocent == ["nitwig"]
+    assert lexicon.innocent == ["blockloaded", "nitwig"]
+    trust = dict(zip(lexicon.terms, lexicon.trust))
+    assert trust["blockheaded"] < 0.5 and trust["nitwit"] == 1
+
+
+def test_thousands_of_terms_are_all_kept_or_refused(spark):
+    rng = random.Random(0)
+    terms = sorted({"".join(rng.choices("abcdefghijklmnop", k=4)) for _ in range(6_000)})
+    rows = [(i, f"{i} {term} {i}", 1) for i, term in enumerate(terms * 3)]
+    examples = small_table(spark, rows + [(-i, f"calm {i}", 0) for i, *_ in rows], EXAMPLES)
+    assert sorted(learn_lexicon(examples).terms) == [term for term in terms if term != "calm"]
+    with pytest.raises(ValueError, match="more than 5000 terms"):
+        learn_lexicon(examples, max_words=5_000)
 
 
 @pytest.mark.parametrize(

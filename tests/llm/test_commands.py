@@ -13,12 +13,29 @@ def run(spark, tmp_path):
     return result
 
 
+@pytest.mark.parametrize("command", ["apply-rules", "drop-near-copies", "cut-spans", "cut-loops"])
+def test_results_outlive_the_command_with_all_their_columns(spark, run, tmp_path, command):
+    frame(spark, odd_rows()).write.parquet(f"{tmp_path}/docs")
+    result = run(command, tmp_path / "docs", "out")
+    assert result.collect() and result.dtypes == frame(spark, []).dtypes
+
+
+def test_cutting_mixing_and_packing_follow_each_other(spark, run, tmp_path):
+    frame(spark, odd_rows()).write.parquet(f"{tmp_path}/docs")
+    assert run("cut-passages", tmp_path / "docs", "cut").count() == len(odd_rows())
+    mixed = run("mix", tmp_path / "cut/result", "mixed").collect()
+    sequences = run("pack", tmp_path / "mixed/result", "packed").collect()
+    assert {i for row in sequences for i in row.doc_ids} == {row.doc_id for row in mixed}
+
+
 @pytest.mark.parametrize(
-    "command", ["apply-rules", "drop-near-copies", "cut-passages", "cut-spans", "mix", "pack"]
+    "command, table", [("perplexity", "documents"), ("compress-vectors", "embeddings")]
 )
-def test_results_outlive_the_command(spark, run, tmp_path, command):
-    frame(spark, odd_rows()).write.parquet(f"{tmp_path}/docs")
-    assert run(command, tmp_path / "docs", "out").collect()
+def test_a_saved_model_describes_every_row_alike(sample_tables, run, tmp_path, command, table):
+    rows = f"{sample_tables.folder}/{table}.parquet"
+    learned = sorted(run(command, rows, "first").collect())
+    saved = sorted(run(command, rows, "second", "--model", tmp_path / "first/model").collect())
+    assert learned == saved and len(saved) == len(sample_tables.sql(f"FROM {table}"))
 
 
 def test_a_second_batch_meets_the_index_of_the_first(spark, run, tmp_path):

@@ -1,13 +1,17 @@
+import os
 from collections import Counter
 from itertools import accumulate, cycle
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from emberkit.llm import queries
 from emberkit.llm.curriculum import mix_sources
+from emberkit.llm.documents import rows_named
 from emberkit.runtime import small_table
 from tests.llm.corpus import counted, frame, odd_rows, words_of
+from tests.support import Tables
 
 SCHEDULE = "source string, weights array<double>"
 
@@ -35,8 +39,9 @@ def check_mix(found, rows):
         own = [row for row in found if row.source == source]
         assert all(row.source_size == sizes[source] for row in own)
         assert all(row.target == pytest.approx(target) for row in own)
-        assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
+        assert all(0 <= row.taken <= 2 * row.size for row in own)
+        assert sum(row.taken not in (0, row.size, 2 * row.size) for row in own) <= 1
+        assert sum(row.taken for row in own) == pytest.approx(target, rel=0.01, abs=0.5)
 
 
 def test_odd_rows_meet_their_targets_however_they_are_split(spark, tmp_path, settings):
@@ -49,9 +54,18 @@ def test_odd_rows_meet_their_targets_however_they_are_split(spark, tmp_path, set
     assert counted(queries.curriculum_mix(spark, tmp_path).collect()) == counted(found)
 
 
-def test_query_meets_its_targets(sample_tables):
-    rows = sample_tables.sql("SELECT doc_id, text, source FROM documents")
-    check_mix(sample_tables.run(queries.curriculum_mix), rows)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_query_meets_its_targets(spark, scale):
+    tables = Tables(spark, Path(os.environ["TEST_DATA_DIR"], scale))
+    rows = tables.sql("SELECT doc_id, text, source FROM documents")
+    check_mix(tables.run(queries.curriculum_mix), rows)
+
+
+def test_a_document_that_dominates_its_source_is_used_in_part(spark):
+    text = " one\ttwo \n three" * 100
+    docs = frame(spark, [(1, text, "web")])
+    mixed = rows_named(docs, queries.mix_of(docs).uses, "position", "part")
+    assert [row.text for row in mixed.collect()] == [text, text[: len(text) // 2]]
 
 
 def test_training_order_follows_the_schedule(spark):

@@ -5,13 +5,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emberkit.llm import queries
 from emberkit.llm.documents import stored_order
-from emberkit.llm.packing import assemble, cut_pieces, place_pieces
+from emberkit.llm.packing import assemble, cut_pieces, place_in_order, place_pieces
 from emberkit.llm.packing_plan import Plan, combinations, repeat_counts, sequences_of
 from emberkit.llm.tokens import Encoder
 from tests.llm.corpus import counted, frame, odd_rows
@@ -73,14 +73,20 @@ def test_only_a_power_of_two_goes_unpadded(spark, text, ending):
     assert ids[len(text.split()) :].tolist() == ending
 
 
-def test_phases_keep_the_stored_order(spark, tmp_path, many_partitions):
-    rows = [(i, "word " * (i * 37 % 900), None) for i in range(2_000)]
-    frame(spark, rows).orderBy(F.desc("doc_id")).write.parquet(f"{tmp_path}/docs")
-    placed = queries.packing_of(spark.read.parquet(f"{tmp_path}/docs"), stored_order()).collect()
-    assert all(row.phase == (1_999 - row.doc_id) // 500 for row in placed)
-    phases = sorted({(row.sequence_id, row.phase) for row in placed})
-    assert phases == list(enumerate(sorted(phase for _, phase in phases)))
-    assert max(filled_lengths(placed)) <= 4_096
+def test_any_number_of_phases_keeps_the_stored_order(spark, tmp_path, many_partitions):
+    lengths = [1 + i * 37 % 60 for i in range(2_000)]
+    # The rows lie in files whose numbers outgrow five digits.
+    for start in range(0, 2_000, 500):
+        rows = {"doc_id": range(-start, -start - 500, -1), "length": lengths[start : start + 500]}
+        pq.write_table(pa.table(rows), tmp_path / f"part-{99_998 + start // 500}-c000.parquet")
+    pieces = spark.read.parquet(str(tmp_path)).withColumn("order", stored_order())
+    placed = place_in_order(pieces, "order", 64, phase_tokens=1_500).collect()
+
+    starts = [0, *accumulate(lengths)]
+    phases = sorted({(row.sequence_id, starts[-row.doc_id] // 1_500) for row in placed})
+    assert phases == list(enumerate(sorted(phase for _, phase in phases))) and phases[-1][1] == 40
+    assert len(placed) == 2_000 and max(filled_lengths(placed)) <= 64
+    assert sum(lengths) >= 0.95 * 64 * len(phases)
 
 
 def test_empty_table(spark):

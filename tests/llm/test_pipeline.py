@@ -26,7 +26,11 @@ def ids(rows) -> Counter:
 
 
 def check_stages(docs, civil, unique, distinct, mixed, pieces):
-    assert set(docs) >= set(civil) >= set(unique) >= set(distinct) >= set(mixed)
+    assert set(docs) >= set(civil) >= set(unique) >= set(distinct)
+    partial = set(mixed) - set(distinct)
+    assert len({row.source for row in partial}) == len(partial)
+    for part in partial:
+        assert any(row[::2] == part[::2] and row.text.startswith(part.text) for row in distinct)
     assert ids(unique) == ids(row for row in exact_copies(civil) if row[3])
     assert ids(distinct) == ids(row for row in near_copies(unique) if row[0] == row[2])
     assert set(Counter(mixed).values()) <= {1, 2}
