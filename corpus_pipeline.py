@@ -10,18 +10,17 @@ filter and are then reduced to one. Texts of any length are read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberkit.llm import queries
 from emberkit.llm.documents import ROW_KEY, rows_named, stored_order
 from emberkit.llm.simhash import near_duplicates
-from emberkit.runtime import materialize
+from emberkit.runtime import Stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a lexicon learned from the labels does not reject."""
-    scores = queries.toxicity_of(docs, queries.read_table(spark, sf_dir, "labels"))
-    return rows_named(docs, scores.where(F.col("score") < queries.TOXICITY_THRESHOLD))
+    lexicon = queries.lexicon_of(docs, queries.read_table(spark, sf_dir, "labels"))
+    return lexicon.civil(docs, queries.TOXICITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as many times as the curriculum uses it."""
-    return rows_named(docs, queries.mix_of(docs).uses, order="position")
+    """The documents in training order, each as many times as the curriculum uses it.
+
+    Where whole documents would miss a source's target by over 1%, its last use ends at the target.
+    """
+    return rows_named(docs, queries.mix_of(docs).uses, order="position", words="part")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``, and return the last one's result."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs, before = queries.read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        written = Stored(stage(spark, docs, sf_dir))
+        if before:
+            before.discard()
+        docs, before = written.frame, written
     return docs
