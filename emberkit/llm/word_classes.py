@@ -96,9 +96,10 @@ def _merge_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class _Step:
-    """One step of the exchange among ``width`` classes, the reserved ones included."""
+    """One step of the exchange of ``words`` among ``width`` classes, reserved ones included."""
 
     number: int
+    words: int
     width: int
     stripes: int
 
@@ -133,16 +134,15 @@ class _Step:
             rows.append(dict(zip(("cells", "counts"), packed), stripe=stripe))
         return pa.Table.from_pylist(rows, _MESSAGE)
 
-    def _barred(self, pairs: np.ndarray, words: np.ndarray, uses: np.ndarray) -> np.ndarray:
-        """Which classes each word may not enter: an empty one is open to about one word a step.
+    def _barred(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Which classes each word may not enter: an empty one is open to one drawn word only.
 
-        Every word would gain a little by having it alone, and all would lose by meeting there.
+        Every word would gain a little by having it alone, and all would lose by meeting there. The
+        draw is even in the logarithm of the words' numbers, and so favours common words.
         """
-        empty = np.flatnonzero(pairs.sum(axis=1) == 0)
-        draws = hash_longs(self.number, words[:, None], empty) % 2**53 / 2**53
-        barred = np.zeros((len(words), self.width), bool)
-        barred[:, empty] = draws >= _TURNS * uses[:, None] / pairs.sum()
-        return barred
+        draws = hash_longs(self.number, np.arange(self.width)) % 2**53 / 2**53
+        heirs = (RESERVED * (self.words / RESERVED) ** draws).astype(np.int64)
+        return (pairs.sum(axis=1) == 0) & (words[:, None] != heirs)
 
     def _exchange(self, pairs: np.ndarray, stripe: pa.Table, messages: pa.Table) -> pa.Table:
         """The stripe's row with each mover in its best class, ties to the lower."""
@@ -156,7 +156,7 @@ class _Step:
             words, rows = (part[start : start + _WORDS_AT_ONCE] for part in (movers, neighbours))
             after, before = np.split(rows[:, :-1], 2, axis=1)
             gains = exchange_gains(pairs, classes[words], after, before, rows[:, -1] / 2)
-            gains[self._barred(pairs, first + words * self.stripes, rows.sum(axis=1) / 2)] = 0
+            gains[self._barred(pairs, first + words * self.stripes)] = 0
             best = RESERVED + gains[:, RESERVED:].argmax(axis=1)
             worthwhile = gains[np.arange(len(words)), best] > _LEAST_GAIN
             classes[words[worthwhile]] = best[worthwhile]
@@ -234,7 +234,7 @@ def cluster_words(
     numbers = words.sparkSession.range(stripes).select(F.col("id").cast("int").alias("stripe"))
     state, best = Stored(numbers.withColumn("classes", dealt("stripe"))), None
     for number in range(sweeps * _TURNS + 1):
-        step = _Step(number, width, stripes)
+        step = _Step(number, size, width, stripes)
         messages = bigrams.counted(state.frame, step)
         pairs = _class_pairs(messages.frame, width)
         if best is None or log_likelihood(pairs) > log_likelihood(best[1]):
