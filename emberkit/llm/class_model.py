@@ -149,6 +149,8 @@ def fit_class_model(
 
     of_number, pairs = cluster_words(corpus, common.union(fixed), classes, sweeps)
     corpus.discard()
-    clustered = materialize(common.join(of_number, "number").select("word", "count", "class"))
+    # The classes are stored so compactly that the planner would broadcast far too many of them.
+    clustered = common.join(of_number.hint("merge"), "number")
+    clustered = materialize(clustered.select("word", "count", "class"))
     counts = ClassCounts(pairs.tolist(), vocabulary.rows, vocabulary.metrics["rare"])
     return ClassModel(clustered.union(fixed), counts)
