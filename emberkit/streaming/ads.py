@@ -4,9 +4,14 @@ The key is a *circle*: keywords of one market that are connected by shared bidde
 maps, from keyword to bids and from advertiser to remaining budget. A batch reads only the entries
 of the keywords that it has queries for, and writes only those of the advertisers that it charged,
 so its cost follows the batch and not the bid book. Map state needs the RocksDB state store.
+
+A stream cannot be sorted, so a circle puts its own queries in order. A backlog that is too long
+for a task waits in a third map as sorted runs, and is gone from it when the batch ends.
 """
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,7 +27,7 @@ from emberkit.operators.ads.bids import KEYWORD, MONEY, from_ticks, in_ticks, se
 from emberkit.operators.ads.policies import Policy, policy_named
 from emberkit.operators.ads.slices import CIRCLE, circles
 from emberkit.operators.skew import lookup
-from emberkit.runtime import materialize
+from emberkit.runtime import materialize, max_task_rows
 from emberkit.streaming.jobs import StreamJob
 from emberkit.streaming.sinks import BatchTable
 
@@ -30,13 +35,52 @@ from emberkit.streaming.sinks import BatchTable
 _BID = np.dtype([("advertiser_id", "<i8"), ("bid", "<i8"), ("budget", "<i8")])
 _SOLD = "query_no bigint, market string, advertiser_id bigint, price bigint"
 _ROWS_AT_ONCE = 100_000
+_PAGE_ROWS = 1_000
+
+
+class _Queue:
+    """Puts ``(query_no, keyword)`` pairs of numbers in order, holding few of them in memory.
+
+    Whenever ``limit`` have gathered, they are sorted and moved to the map ``pages``.
+    """
+
+    def __init__(self, pages, limit: int):
+        self._pages, self._limit = pages, limit
+        self._fresh: list[tuple[int, int]] = []
+        self._runs: list[range] = []
+
+    def extend(self, queries: Iterable[tuple[int, int]]) -> None:
+        for query in queries:
+            if len(self._fresh) == self._limit:
+                self._set_aside()
+            self._fresh.append(query)
+
+    def _set_aside(self) -> None:
+        run, self._fresh = np.array(sorted(self._fresh), np.int64), []
+        pages = np.split(run, range(_PAGE_ROWS, len(run), _PAGE_ROWS))
+        first = self._runs[-1].stop if self._runs else 0
+        for number, page in enumerate(pages, first):
+            self._pages.updateValue((number,), (page.tobytes(),))
+        self._runs.append(range(first, first + len(pages)))
+
+    def _take(self, run: range) -> Iterator[tuple[int, int]]:
+        for number in run:
+            page = np.frombuffer(self._pages.getValue((number,))[0], np.int64)
+            self._pages.removeKey((number,))
+            yield from zip(map(int, page[::2]), map(int, page[1::2]))
+
+    def drain(self) -> Iterator[np.ndarray]:
+        """The queries in order, some at a time: a row of their numbers and one of keywords."""
+        merged = heapq.merge(sorted(self._fresh), *map(self._take, self._runs))
+        while due := list(islice(merged, min(self._limit, _ROWS_AT_ONCE))):
+            yield np.array(due, np.int64).T
 
 
 class _Accounts(StatefulProcessor):
     """Sells the queries of one circle in a batch, and keeps its accounts in ticks."""
 
-    def __init__(self, policy: Policy):
-        self._policy = policy
+    def __init__(self, policy: Policy, task_rows: int):
+        self._policy, self._task_rows = policy, task_rows
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         text, block, number = (
@@ -44,6 +88,7 @@ class _Accounts(StatefulProcessor):
         )
         self._bids = handle.getMapState("bids", text, block)
         self._remaining = handle.getMapState("remaining", number, number)
+        self._backlog = handle.getMapState("backlog", number, block)
 
     def _bids_on(self, keyword: str) -> np.ndarray:
         stored = self._bids.getValue((keyword,))
@@ -70,20 +115,17 @@ class _Accounts(StatefulProcessor):
         return Book(pa.table({**columns, "remaining": np.array(left, np.int64)[account]}))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator:
-        codes, arrivals = {}, []
+        codes, queue = {}, _Queue(self._backlog, self._task_rows)
         for part in rows:
             asked = [codes.setdefault(keyword, len(codes)) for keyword in part["keyword"]]
-            arrivals.append(np.stack([part["query_no"], asked]))
+            queue.extend(zip(part["query_no"].tolist(), asked))
         book = self._book(list(codes))
-        numbers, asked = np.hstack(arrivals)
         keywords, opening = book.numbers(pa.array(list(codes))), book.remaining.copy()
 
-        order = np.argsort(numbers)
-        for start in range(0, len(order), _ROWS_AT_ONCE):
-            due = order[start : start + _ROWS_AT_ONCE]
-            won = book.winning_bids(keywords[asked[due]], self._policy)
+        for numbers, asked in queue.drain():
+            won = book.winning_bids(keywords[asked], self._policy)
             sales = won.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
-            yield sales.assign(query_no=numbers[due], market=key[0])
+            yield sales.assign(query_no=numbers, market=key[0])
 
         accounts = np.column_stack([np.unique(book.bids["advertiser_id"]), book.remaining])
         for advertiser, remaining in accounts[book.remaining != opening].tolist():
@@ -97,14 +139,13 @@ class AdServer(StreamJob):
     """Allocates queries that arrive in order, exactly as if they were one stored log.
 
     The open ``bids`` enter the state with the first batch; resume with the same ones. A batch that
-    runs again starts from the state of the batch before, so nobody is charged twice. To put them in
-    order, a task holds two numbers for each query of its circle in the batch, so limit the batches
-    of a source with a backlog, as by ``maxBytesPerTrigger``.
+    runs again starts from the state of the batch before, so nobody is charged twice. A task holds
+    ``max_task_rows`` queries of a batch, and one page for every further run of that length.
     """
 
     def __init__(self, bids: DataFrame, policy: str, folder: str):
         super().__init__(bids.sparkSession, folder)
-        self._accounts = _Accounts(policy_named(policy))
+        self._accounts = _Accounts(policy_named(policy), max_task_rows(self.spark))
         self._circles = materialize(circles(bids))
         self._opening = lookup(in_ticks(bids), self._circles, KEYWORD)
         self._sales = BatchTable(self.spark, f"{folder}/allocations", SALES)
