@@ -4,6 +4,7 @@ A run lies within one document, so this is a single pass over the texts, without
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from emberkit.functions.numbers import quotient
 from emberkit.llm.basic_factors import find_runs
 from emberkit.llm.documents import texts
+from emberkit.llm.long_runs import LongText
 from emberkit.llm.words import Words, lists, map_texts
 
+_LONG_BYTES = 4 << 20
 _RUN = ("start", "length", "period")
 _SCHEMA = (
     "n_words bigint, n_removed bigint, "
@@ -23,7 +26,7 @@ _SCHEMA = (
 )
 
 
-def _collapse(some: pa.Array, min_length: int, min_repeats: int) -> dict:
+def _collapse_short(some: pa.Array, min_length: int, min_repeats: int) -> dict:
     words = Words(some)
     start, length, period = find_runs(words.codes, words.text_of, min_length, min_repeats)
     depth = np.zeros(len(words.flat) + 1, np.int32)
@@ -43,6 +46,24 @@ def _collapse(some: pa.Array, min_length: int, min_repeats: int) -> dict:
     }
 
 
+def _collapse_long(one: pa.Array, min_length: int, min_repeats: int) -> dict:
+    words = LongText(one[0].as_buffer())
+    start, length, period = words.runs(min_length, min_repeats)
+    n_removed, text = words.without(start + period, start + length)
+    runs = lists(pa.StructArray.from_arrays([start, length, period], _RUN), np.array([len(start)]))
+    return {"n_words": [words.count], "n_removed": [n_removed], "runs": runs, "text": text}
+
+
+def _collapse(some: pa.Array, min_length: int, min_repeats: int) -> dict:
+    """Short texts are searched together, and each long one alone, window by window."""
+    is_long, parts = pc.binary_length(some).to_numpy() > _LONG_BYTES, []
+    for start, end in pairwise([0, *np.flatnonzero(is_long[:-1] | is_long[1:]) + 1, len(some)]):
+        collapse = _collapse_long if is_long[start] else _collapse_short
+        parts.append(pa.record_batch(collapse(some[start:end], min_length, min_repeats)))
+    whole = pa.concat_batches(parts) if len(parts) > 1 else parts[0]
+    return dict(zip(whole.column_names, whole.columns))
+
+
 def collapse_runs(
     docs: DataFrame, *carried: Column | str, min_length: int = 6, min_repeats: int = 4
 ) -> DataFrame:
@@ -54,8 +75,9 @@ def collapse_runs(
     in any run after that run's first period. ``text`` holds the others, joined by single spaces.
 
     Null and empty texts have no runs and stay empty. A long text is searched whole, for periods of
-    any length. Repeated rows and null ids each get a row. Columns that are not ``carried`` along
-    are ignored, whatever their names, and an empty table gives no rows.
+    any length, in a few times its size of memory. Repeated rows and null ids each get a row.
+    Columns that are not ``carried`` along are ignored, whatever their names, and an empty table
+    gives no rows.
     """
     if min_repeats < 3:
         raise ValueError("a run must repeat its period at least three times")

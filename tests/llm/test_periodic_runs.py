@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from emberkit.llm.basic_factors import find_runs
+from emberkit.llm.long_runs import LongText
 from emberkit.llm.periodic_runs import collapse_runs
 from emberkit.llm.queries import run_report
 from tests.llm.corpus import counted, frame, odd_rows, prose, words_of
@@ -69,6 +70,44 @@ def test_runs_equal_brute_force_on_small_alphabets(min_length, min_repeats):
     ]
 
 
+@pytest.mark.parametrize("min_length, min_repeats", [(6, 4), (1, 3), (40, 5)])
+@pytest.mark.parametrize("window", [9, 70])
+def test_windows_and_anchors_find_the_same_runs(monkeypatch, window, min_length, min_repeats):
+    monkeypatch.setattr("emberkit.llm.long_runs._PIECE_BYTES", 100)
+    rng = random.Random(window)
+
+    def nested(depth: int) -> list[str]:
+        if not depth:
+            # Words that begin and end alike, so that their bytes agree further than they do.
+            return rng.choices(["a", "aa", "ab", "ba", "é"], k=rng.randint(1, 4))
+        return nested(depth - 1) * rng.randint(1, 5) + nested(rng.randrange(depth))
+
+    texts = [[], ["a"], *(nested(0) + nested(3)[rng.randrange(3) :] for _ in range(60))]
+    for period, lead in product(range(1, 36), (0, 3, 8)):
+        stretch = [f"w{i}" for i in range(period)] * min_repeats
+        texts.append([f"x{i}" for i in range(lead)] + stretch + ["y"] * (lead % 2))
+    for words in texts:
+        text = LongText("".join(rng.choice([" ", "\n", " \t"]) + word for word in words).encode())
+        start, length, period = found = text.runs(min_length, min_repeats, window)
+        runs = plain_runs(words, min_length, min_repeats)
+        assert list(map(tuple, found.T.tolist())) == runs
+        removed, (rest,) = text.without(start + period, start + length)
+        assert rest.as_py() == collapsed(words, runs)
+        assert removed == len(words) - len(words_of(rest.as_py()))
+
+
+def test_a_long_text_among_short_ones_of_a_batch(spark):
+    long = "go " * 1_500_000 + "stop"
+    rows = [(1, "a " * 6, None), (2, long, None), (3, "b", None), (4, " " * len(long), None)]
+    found = collapse_runs(frame(spark, rows).coalesce(1).sortWithinPartitions("doc_id")).collect()
+    assert found == [
+        (1, 6, 5, [(0, 6, 1)], "a"),
+        (2, 1_500_001, 1_499_999, [(0, 1_500_000, 1)], "go stop"),
+        (3, 1, 0, [], "b"),
+        (4, 0, 0, [], ""),
+    ]
+
+
 def test_odd_rows_collapse_as_by_brute_force(spark):
     found = collapse_runs(frame(spark, looping_rows()), "source").collect()
     expected = []
