@@ -1,7 +1,7 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) that grows with the corpus.
 
 The sketch is cut into shards by hash, so it is never broadcast and never fills up. A block's own
-sketch is sparse: a 32-bit key, which fixes a cell in every row, and the amount to add there. A
+sketch is sparse: a 27-bit key, which fixes a cell in every row, and the amount to add there. A
 shard merges the sketches of all blocks by adding them, and reads each key's estimate as the least
 of its cells. Collisions only ever add, so no estimate is below the true count.
 """
@@ -14,6 +14,9 @@ from emberkit.llm.exchange import Block, Lookup, Questions
 
 _UPDATE = np.dtype([("key", "<u4"), ("amount", "<u4")])
 
+# In a shard of 600,000 keys, about one in 200 meets another by chance.
+_KEY_BITS = 27
+
 # One odd multiplier for each row of the sketch.
 _ROW_HASHES = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -45,8 +48,10 @@ def add_and_estimate(
     block: Block, hashes: np.ndarray
 ) -> Generator[Questions, np.ndarray, np.ndarray]:
     """Add a block's 64-bit ``hashes`` to the :func:`sketch`, and return its answer for each."""
-    distinct, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    keys = (hashes % 2**_KEY_BITS).view(np.int64)
+    addresses = block.shard_of(hashes).astype(np.int64) << _KEY_BITS | keys
+    distinct, which, counts = np.unique(addresses, return_inverse=True, return_counts=True)
     updates = np.empty(len(distinct), _UPDATE)
-    updates["key"], updates["amount"] = distinct.astype(np.uint32), counts
-    reached = yield Questions(block.shard_of(distinct), updates)
+    updates["key"], updates["amount"] = distinct % 2**_KEY_BITS, counts
+    reached = yield Questions(distinct >> _KEY_BITS, updates)
     return reached[which]

@@ -1,22 +1,22 @@
 """Corpus-wide lookups for the billions of windows in a corpus, without a row per window.
 
-Documents are dealt into blocks of bounded size. A block sends each shard its questions as one
-compressed array, and gets the answers back in the same order, so neither ids nor positions travel.
-The texts are shuffled once, and Spark reads that shuffle again for every step.
+Documents are cut into blocks of bounded size where they are read. The blocks are stored once,
+compressed and in buckets, so no text is shuffled. A block sends its questions to the shards as
+compressed arrays, and gets the answers back in the same order, so neither ids nor positions travel.
 
 The work on a block is written as a generator: it yields :class:`Questions`, is sent their answers,
 and returns its result. Each step runs it from the start with the answers so far. Nothing is held
 between steps, so a lost task is simply run again.
 
-With n blocks and n shards there are n * n messages, which on a very large corpus would shrink to a
-record each. There they travel through a square grid of relays. A relay bundles what one row of
-blocks asks of one column of shards, so that each task writes and reads only sqrt(n) messages. This
-costs a second shuffle of the questions and never changes an answer.
+With n blocks and n shards, n * n direct messages would shrink to a record each on a large corpus.
+So at every size they travel through a square grid of relays. A relay bundles what one row of blocks
+asks of one column of shards, and each task writes and reads only about sqrt(n) messages.
 """
 
 import math
-from collections.abc import Callable, Generator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,22 +24,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from emberkit.functions.numbers import bucket
+from emberkit.functions.arrays import hash_longs
 from emberkit.llm.documents import texts
-from emberkit.runtime import deal
+from emberkit.runtime import Bucketed, deal, materialize
 
 BLOCK_BYTES = 4 << 20
 
 _ROW_BYTES = 32
 _WORTHWHILE_BYTES = 1 << 19
-# A message that stands for less text than this costs more than relaying its records does.
-_LEAST_TEXT_PER_MESSAGE = 512
+_COMPRESSION = 3
 # In a message to a relay, ``onward`` holds the shard of each record.
-_MESSAGE_SCHEMA = "asker int, asked int, payload binary, onward binary"
-_SHARD = np.dtype(np.int32)
+_MESSAGE_SCHEMA = "asker bigint, asked int, payload binary, onward binary"
+_ONWARD = np.dtype([("shard", "<u4")])
 
 
 @dataclass(frozen=True)
@@ -62,11 +62,22 @@ class Block:
 
 
 class Questions(NamedTuple):
-    """Records of one fixed-width type, and the shard to which each goes."""
+    """Records of one fixed-width type, and the shard to which each goes.
+
+    A first field of unsigned numbers is their *key*. Keys are sent in order, as small differences.
+    """
 
     shards: np.ndarray
     records: np.ndarray
 
+    def order(self) -> np.ndarray:
+        """The order of sending: by shard, then by the first 32 bits of the key."""
+        ranks = self.shards.astype(np.uint64) << np.uint64(32)
+        if key := _key_of(self.records.dtype):
+            keys = self.records[key]
+            ranks |= keys >> 8 * max(0, keys.itemsize - 4)
+        return np.argsort(ranks, kind="stable")
+
 
 class Lookup(NamedTuple):
     """What a shard does: ``answer`` maps all of its ``question`` records to one ``reply`` each."""
@@ -79,10 +90,19 @@ class Lookup(NamedTuple):
 Dialogue = Generator[Questions, np.ndarray, pa.Table]
 
 
+def _key_of(kind: np.dtype) -> str | None:
+    return kind.names[0] if kind.names and kind[0].kind == "u" else None
+
+
 def _pack(records: np.ndarray) -> bytes:
-    """Field after field, which compresses far better than record after record."""
-    fields = [records[name] for name in records.dtype.names or ()] or [records]
-    return zstandard.compress(b"".join(field.tobytes() for field in fields), 1)
+    """Field after field, and a key's differences byte plane by byte plane. Each is coded apart."""
+    parts = [records[name] for name in records.dtype.names or ()] or [records]
+    if _key_of(records.dtype):
+        steps = np.diff(parts[0], prepend=parts[0].dtype.type(0))
+        parts[:1] = steps.view(np.uint8).reshape(-1, steps.itemsize).T
+    coder = zstandard.ZstdCompressor(_COMPRESSION).compressobj(records.nbytes)
+    end_block = partial(coder.flush, zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join(coder.compress(part.tobytes()) + end_block() for part in parts) + coder.flush()
 
 
 def _unpack(payload: bytes, kind: np.dtype) -> np.ndarray:
@@ -91,22 +111,27 @@ def _unpack(payload: bytes, kind: np.dtype) -> np.ndarray:
         return np.frombuffer(data, kind)
     records = np.empty(len(data) // kind.itemsize, kind)
     for name, (field, offset) in kind.fields.items():
-        records[name] = np.frombuffer(data, field, len(records), offset * len(records))
+        values = np.frombuffer(data, field, len(records), offset * len(records))
+        if name == _key_of(kind):
+            planes = values.view(np.uint8).reshape(field.itemsize, -1)
+            values = np.cumsum(np.stack(list(planes), axis=1).view(field), dtype=field)
+        records[name] = values
     return records
 
 
 def _messages(asker: int, questions: Questions, side: int | None = None) -> pa.Table:
     """A message for each shard that is asked, or for each relay in a grid with this ``side``."""
-    order = np.argsort(questions.shards, kind="stable")
-    shards = questions.shards[order].astype(_SHARD, copy=False)
-    receivers = asker // side * side + shards // side if side else shards
+    order = questions.order()
+    receivers = shards = questions.shards[order].astype(np.int32, copy=False)
+    if side:
+        receivers = int(hash_longs(asker)[0]) % side * side + shards // side
     starts = np.flatnonzero(np.diff(receivers, prepend=-1))
     cuts = [slice(*bounds) for bounds in pairwise([*starts, len(order)])]
-    payloads = [_pack(questions.records[order[cut]]) for cut in cuts]
-    onward = [_pack(shards[cut]) if side else None for cut in cuts]
+    payloads = [_pack(questions.records.take(order[cut])) for cut in cuts]
+    onward = [_pack(shards[cut].view(_ONWARD)) if side else None for cut in cuts]
     return pa.table(
         {
-            "asker": np.full(len(cuts), asker, np.int32),
+            "asker": np.full(len(cuts), asker, np.int64),
             "asked": receivers[starts],
             "payload": pa.array(payloads, pa.binary()),
             "onward": pa.array(onward, pa.binary()),
@@ -126,74 +151,103 @@ def _replies(messages: pa.Table, answers: np.ndarray, ends: np.ndarray) -> pa.Ta
     return addressed.append_column("onward", pa.nulls(len(messages), pa.binary()))
 
 
-def _answers(shards: np.ndarray, replies: pa.Table, kind: np.dtype) -> np.ndarray:
-    """The contents of ``replies``, in the order of the questions that were put to ``shards``."""
+def _answers(questions: Questions, replies: pa.Table, kind: np.dtype) -> np.ndarray:
+    """The contents of ``replies``, in the order of the ``questions``."""
     heard, _ = _contents(replies.sort_by("asked")["payload"], kind)
-    answers = np.empty(len(shards), kind)
-    answers[np.argsort(shards, kind="stable")] = heard
+    answers = np.empty(len(questions.shards), kind)
+    answers[questions.order()] = heard
     return answers
 
 
 @dataclass(frozen=True)
 class _Routes:
-    """The ways between ``count`` blocks and as many shards; by relays if there is a ``side``."""
+    """The ways from about ``count`` blocks to as many shards, and back."""
 
     count: int
-    side: int | None
 
-    def grouped(self, frame: DataFrame, key: str) -> GroupedData:
-        return deal(frame, key, self.count).groupBy(key)
+    @property
+    def side(self) -> int:
+        return math.isqrt(self.count - 1) + 1
+
+    def _by_relay(self, messages: DataFrame, key: str) -> GroupedData:
+        numbered = messages.withColumn(key, F.col(key).cast("int"))
+        return deal(numbered, key, self.side**2).groupBy(key)
 
     def replies(self, sent: DataFrame, lookup: Lookup) -> DataFrame:
         """One reply to each message that the blocks have ``sent``."""
 
+        def bundled(messages: pa.Table) -> tuple[Questions, np.ndarray]:
+            onward, ends = _contents(messages["onward"], _ONWARD)
+            records, _ = _contents(messages["payload"], lookup.question)
+            return Questions(onward["shard"], records), ends
+
+        def pass_on(messages):
+            questions, _ = bundled(messages.sort_by("asker"))
+            return _messages(messages["asked"][0].as_py(), questions)
+
         def answer(messages):
             records, ends = _contents(messages["payload"], lookup.question)
             return _replies(messages, lookup.answer(records), ends)
 
-        def pass_on(messages):
-            messages = messages.sort_by("asker")
-            shards, _ = _contents(messages["onward"], _SHARD)
-            records, _ = _contents(messages["payload"], lookup.question)
-            return _messages(messages["asked"][0].as_py(), Questions(shards, records))
-
         def hand_back(messages, replies):
-            messages = messages.sort_by("asker")
-            shards, ends = _contents(messages["onward"], _SHARD)
-            return _replies(messages, _answers(shards, replies, lookup.reply), ends)
-
-        received = self.grouped(sent, "asked")
-        if self.side is None:
-            return received.applyInArrow(answer, _MESSAGE_SCHEMA)
-        bundles = received.applyInArrow(pass_on, _MESSAGE_SCHEMA)
-        answered = self.grouped(bundles, "asked").applyInArrow(answer, _MESSAGE_SCHEMA)
-        returned = received.cogroup(self.grouped(answered, "asker"))
+            questions, ends = bundled(messages := messages.sort_by("asker"))
+            return _replies(messages, _answers(questions, replies, lookup.reply), ends)
+
+        received = self._by_relay(sent, "asked")
+        bundles = deal(received.applyInArrow(pass_on, _MESSAGE_SCHEMA), "asked", self.count)
+        answered = bundles.groupBy("asked").applyInArrow(answer, _MESSAGE_SCHEMA)
+        returned = received.cogroup(self._by_relay(answered, "asker"))
         return returned.applyInArrow(hand_back, _MESSAGE_SCHEMA)
 
 
 def _routes(size: int, block_bytes: int, cores: int) -> _Routes:
-    count = max(math.ceil(size / block_bytes), min(cores, size // _WORTHWHILE_BYTES))
-    direct = count == 1 or size >= count**2 * _LEAST_TEXT_PER_MESSAGE
-    return _Routes(count, None if direct else math.isqrt(count - 1) + 1)
+    return _Routes(max(math.ceil(size / block_bytes), min(cores, size // _WORTHWHILE_BYTES)))
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables that each end with the text that fills ``size`` bytes."""
+    held, room = [], size
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
+        before, start = np.append(0, np.cumsum(sizes)), 0
+        while start < len(batch):
+            end = min(len(batch), int(before.searchsorted(before[start] + room)))
+            held.append(batch[start:end])
+            start, room = end, room - (before[end] - before[start])
+            if room <= 0:
+                yield pa.Table.from_batches(held)
+                held, room = [], size
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _as_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """``(block, rows)``: a number of its own, and its sorted rows as a compressed Arrow stream."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _COMPRESSION), use_threads=False)
+    for block, rows in enumerate(_gathered(batches, size), TaskContext.get().partitionId() << 32):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+            stream.write_table(rows.sort_by("doc_id"))
+        yield pa.record_batch({"block": [block], "rows": [sink.getvalue().to_pybytes()]})
 
 
 def _block_step(
     work: Callable[[Block], Dialogue], done: Sequence[Lookup], routes: _Routes
 ) -> Callable:
-    def step(rows, replies):
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        columns = (rows[name].combine_chunks() for name in ("doc_id", "text"))
-        dialogue = work(Block(*columns, routes.count))
+    def step(stored, replies):
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        rows = pa.ipc.open_stream(stored["rows"][0].as_buffer(), options=options).read_all()
+        dialogue = work(Block(*(column.combine_chunks() for column in rows.columns), routes.count))
         questions = next(dialogue)
         try:
             for turn, lookup in enumerate(done):
                 heard = replies.filter(pc.field("turn") == turn)
-                questions = dialogue.send(_answers(questions.shards, heard, lookup.reply))
+                questions = dialogue.send(_answers(questions, heard, lookup.reply))
         except StopIteration as finished:
             return finished.value
-        return _messages(rows["block"][0].as_py(), questions, routes.side)
+        return _messages(stored["block"][0].as_py(), questions, routes.side)
 
-    return step if done else lambda rows: step(rows, None)
+    return step if done else lambda stored: step(stored, None)
 
 
 def run_in_blocks(
@@ -210,14 +264,17 @@ def run_in_blocks(
     rows = texts(docs)
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     routes = _routes(size, block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
-    block = bucket(routes.count, "doc_id", "text").cast("int")
-    blocks = routes.grouped(rows.withColumn("block", block), "block")
+    cut = partial(_as_blocks, size=math.ceil(size / routes.count))
+    stored = Bucketed(rows.mapInArrow(cut, "block bigint, rows binary"), "block", routes.count)
+    blocks = stored.frame.groupBy("block")
     sent = blocks.applyInArrow(_block_step(work, (), routes), _MESSAGE_SCHEMA)
     heard = None
     for turn, lookup in enumerate(lookups):
-        replies = routes.replies(sent, lookup).withColumn("turn", F.lit(turn))
+        # Once its small replies are stored, nothing depends on a turn's large shuffles any more.
+        replies = materialize(routes.replies(sent, lookup)).withColumn("turn", F.lit(turn))
         heard = replies if heard is None else heard.unionByName(replies)
-        sent = blocks.cogroup(routes.grouped(heard, "asker")).applyInArrow(
+        addressed = stored.aligned(heard.withColumnRenamed("asker", "block")).groupBy("block")
+        sent = blocks.cogroup(addressed).applyInArrow(
             _block_step(work, lookups[: turn + 1], routes),
             schema if turn + 1 == len(lookups) else _MESSAGE_SCHEMA,
         )

@@ -1,4 +1,4 @@
-"""Questions reach their shards and answers come back in order, directly or through relays."""
+"""Questions reach their shards and answers come back in order, by one plan at every size."""
 
 import random
 from collections import Counter
@@ -29,9 +29,9 @@ def word_frequencies(docs, block_bytes):
     return run_in_blocks(docs, work, [lookup], "doc_id bigint, counts array<bigint>", block_bytes)
 
 
-@pytest.mark.parametrize("block_bytes, relayed", [(8_000, False), (2_000, True)])
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 8_000, 2_000])
 @pytest.mark.parametrize("vocabulary", [1, 500])
-def test_every_question_gets_its_own_answer(spark, block_bytes, relayed, vocabulary):
+def test_every_question_gets_its_own_answer(spark, block_bytes, vocabulary):
     draw = random.Random(0)
     words = [[f"w{draw.randrange(vocabulary):03}" for _ in range(n)] for n in range(85)]
     docs = spark.createDataFrame(enumerate(map(" ".join, words)), "doc_id bigint, text string")
@@ -41,7 +41,19 @@ def test_every_question_gets_its_own_answer(spark, block_bytes, relayed, vocabul
 
     assert dict(found.collect()) == {i: [counts[w] for w in text] for i, text in enumerate(words)}
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("+- Exchange ") == (5 if relayed else 3)
+    assert plan.count("+- Exchange ") == 1 and "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("key", ["<u4", "<u8", "S5"])
+def test_records_survive_packing_in_any_order(key):
+    kind = np.dtype([("key", key), ("doc", "<i8")])
+    records = np.frombuffer(np.random.default_rng(0).bytes(1_000 * kind.itemsize), kind)
+    assert exchange._unpack(exchange._pack(records), kind).tobytes() == records.tobytes()
+
+
+def test_blocks_are_filled_across_batches():
+    batches = [pa.record_batch({"text": ["x" * 68] * rows}) for rows in (3, 1, 12, 2)]
+    assert [len(rows) for rows in exchange._gathered(batches, 450)] == [5, 5, 5, 3]
 
 
 @pytest.mark.parametrize("corpus_bytes", [10**9, 3 * 10**10, 10**12, 10**14])

@@ -59,9 +59,9 @@ def test_spans_equal_brute_force(spark, length, block_bytes, crowded):
     assert counted(span_rows(found)) == counted(without_spans(odd_rows(), length))
 
 
-def test_relayed_lookups_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr("emberkit.llm.exchange._LEAST_TEXT_PER_MESSAGE", 1 << 30)
-    docs = frame(spark, odd_rows())
+def test_row_order_and_batches_change_nothing(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    docs = frame(spark, odd_rows()).coalesce(1).sortWithinPartitions("text")
     windows = remove_repeated_windows(docs, 13, 20_000).collect()
     assert counted(windows) == counted(without_windows(odd_rows(), 13))
     spans = remove_repeated_spans(docs, 50, 20_000, 10)
@@ -90,12 +90,13 @@ def test_tables_without_any_window(spark, rows):
     assert counted(span_rows(remove_repeated_spans(docs))) == counted(without_spans(rows, 50))
 
 
-def test_texts_are_shuffled_once(spark, sample_tables):
+def test_texts_are_never_shuffled(spark, sample_tables):
     docs = queries.read_table(spark, sample_tables.folder, "documents")
     cleaned = remove_repeated_windows(docs)
     cleaned.collect()
     plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1
+    blocks, shuffled = plan.split("Exchange ")
+    assert "rows:binary" in blocks and "rows:binary" not in shuffled and "text:string" not in plan
 
 
 def test_a_crowded_sketch_only_overestimates():
