@@ -35,6 +35,7 @@ from emberkit.plans import (
     networks,
     prices,
     sentiment,
+    vector_chains,
 )
 from emberkit.runtime import build_session, materialize, scratch, small_table
 from emberkit.sources import delimited
@@ -352,7 +353,26 @@ def tune_sentiment(spark: SparkSession, args: Arguments, output: Output) -> None
 
 
 @_command(
-    _option("chain", help="models/bayes or models/logistic in the output of tune-sentiment"),
+    _TEXT_SETS,
+    _option("kinds", nargs="+", choices=("joint", "mean", "frozen"), help="of document vectors"),
+    _option("--vectors", help=f"{_VECTORS_HELP}, for the kinds mean and frozen"),
+)
+def fit_vector_chains(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Fit sentiment models on document vectors, and save each as one chain from text to label."""
+    path, width = None, 0
+    if args.vectors:
+        known, width = _known_words(spark, args.vectors)
+        output.table("word_vectors", known)
+        path = output.path("word_vectors")
+    available = vector_chains.standard_vectors(path, width)
+    if not available.keys() >= set(args.kinds):
+        raise ValueError("the kinds mean and frozen need --vectors")
+    posts = delimited.read_labelled_texts(spark, args.folder)
+    vector_chains.run_vector_chains(posts, {kind: available[kind] for kind in args.kinds}, output)
+
+
+@_command(
+    _option("chain", help="a model that tune-sentiment or fit-vector-chains saved"),
     _option("texts", help="text with one document per line"),
 )
 def apply_chain(spark: SparkSession, args: Arguments, output: Output) -> None:

@@ -167,6 +167,19 @@ def test_a_tuned_chain_labels_new_texts(spark, shell):
     assert sorted(labels.collect()) == [(0, "neg"), (1, "pos")]
 
 
+def test_a_chain_of_document_vectors_labels_new_texts(spark, shell):
+    for split, label in product(("train", "test"), ("pos", "neg")):
+        shell.write(f"in/{split}-{label}.txt", [label, f"very {label}"])
+    vectors = shell.write("vectors.txt", ["4 2", "pos 1 0", "neg -1 0", "very 0 1", "fab 2 0"])
+    with pytest.raises(SystemExit):
+        shell.run("fit-vector-chains", shell.folder / "in", "mean")
+    shell.run("fit-vector-chains", shell.folder / "in", "mean", "--vectors", vectors)
+    new = shell.write("new.txt", ["so neg", "FAB"])
+    shell.run("apply-chain", shell.out / "models/mean/logistic", new)
+    labels = spark.read.parquet(f"{shell.out}/labels").drop("probability")
+    assert sorted(labels.collect()) == [(0, "neg"), (1, "pos")]
+
+
 @pytest.mark.parametrize("method", ["words", "pretrained"])
 def test_classify_sentiment(shell, method):
     for split, (label, word) in product(
