@@ -1,60 +1,212 @@
 """Exact deduplication against a persistent index of digests, in DataFrame operations alone.
 
-The index is a Parquet table, bucketed and sorted by digest. A new batch is reduced to one row per
-digest, sort-merge anti-joined with the index, and what is new is appended. The index is never
-shuffled or rewritten, and no text is ever shuffled.
+The index is a few *runs*: Parquet tables that are bucketed and sorted by digest, with one file per
+bucket. A new batch is reduced to one row per digest and sort-merge anti-joined with the runs, and
+what is left is appended as another run. The joins neither shuffle nor sort the index, and no text
+is ever shuffled. Runs of equally many batches are merged, so their number grows as a logarithm.
 """
 
-import hashlib
+import uuid
+from functools import reduce
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from emberkit.functions.numbers import bucket
 from emberkit.llm.documents import BLANKS, ROW_KEY, by_id, keyed_texts
 from emberkit.operators.skew import lookup
 from emberkit.runtime import Stored, hadoop_path, materialize
 
+# Without this setting, Spark sorts even a bucket that it knows to be one sorted file.
+_TRUST_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+_MERGED_AT_ONCE = 4
+_COMPLETE = "_COMPLETE"
+
+
+class _Run(NamedTuple):
+    """The folder with the entries of the batches numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
+def _rank(holder: Column) -> Column:
+    """Orders holders by the rule for keeping: the longest text, then the smallest id, null last."""
+    fields = -holder["length"], F.isnull(holder["keep_id"]), holder["keep_id"]
+    return F.struct(*[field.alias(f"by{place}") for place, field in enumerate(fields)])
+
+
+def _holder() -> Column:
+    return F.struct("keep_id", "length")
+
 
 class DigestIndex:
     """The digests of all texts seen so far, each with the id of the document that holds it.
 
     Opening ``folder`` creates the index there or resumes it. ``buckets`` (by default the number of
     shuffle partitions) counts only on creation; choose it for the size that the index will reach.
-    One writer may use an index at a time.
+    One writer may use an index at a time. A run counts only once it is complete, so a failed job
+    leaves the index as it was after its last whole batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        files, path = hadoop_path(spark, str(folder))
-        folder = files.makeQualified(path).toString()
+        self._files, path = hadoop_path(spark, str(folder))
+        self._spark, self._folder = spark, self._files.makeQualified(path).toString()
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         layout = spark.range(1, numPartitions=1).select(F.lit(buckets).alias("buckets"))
-        layout.write.mode("ignore").parquet(f"{folder}/layout")
-        self.buckets: int = spark.read.schema(layout.schema).parquet(f"{folder}/layout").first()[0]
-        self._spark = spark
-        self._table = f"emberkit_digests_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
-        location = f"{folder}/digests".replace("\\", "\\\\").replace("'", "\\'")
-        files.mkdirs(hadoop_path(spark, f"{folder}/digests")[1])
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint) "
-            f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{location}'"
-        )
-
-    def __enter__(self) -> "DigestIndex":
+        layout.write.mode("ignore").parquet(f"{self._folder}/layout")
+        saved = spark.read.schema(layout.schema).parquet(f"{self._folder}/layout")
+        self.buckets: int = saved.first()[0]
+        self._files.mkdirs(self._located(f"{self._folder}/runs"))
+        self._runs = {run: self._read(run) for run in self._live_runs()}
+        self._trusted_before = spark.conf.get(_TRUST_ORDER)
+        spark.conf.set(_TRUST_ORDER, True)
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure) -> None:
-        """Take the index out of the session's catalog. Its files stay."""
-        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+        """Give the session its own setting for sorted buckets back. The files stay."""
+        self._spark.conf.set(_TRUST_ORDER, self._trusted_before)
+
+    def _located(self, path: str):
+        return hadoop_path(self._spark, path)[1]
+
+    def _run_folders(self) -> list[str]:
+        listed = self._files.listStatus(self._located(f"{self._folder}/runs"))
+        return sorted(f"{self._folder}/runs/{entry.getPath().getName()}" for entry in listed)
+
+    def _live_runs(self) -> list[_Run]:
+        """The complete runs that no other one covers, oldest first."""
+        # An index that was begun as a single table has that table as its oldest run.
+        single = f"{self._folder}/digests"
+        found = [_Run(0, 0, single)] if self._files.exists(self._located(single)) else []
+        for path in self._run_folders():
+            if self._files.exists(self._located(f"{path}/{_COMPLETE}")):
+                first, last, _ = path.rpartition("/")[2].split("-")
+                found.append(_Run(int(first), int(last), path))
+        live = []
+        for run in sorted(found, key=lambda run: (run.first, -run.last)):
+            if not live or run.first > live[-1].last:
+                live.append(run)
+        return live
+
+    def _read(self, run: _Run) -> DataFrame:
+        """Only the catalog can describe buckets, but a reader outlives the table's name."""
+        name = f"emberkit_{uuid.uuid4().hex}"
+        location = run.path.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE {name} (digest binary, keep_id bigint, length int) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        try:
+            return self._spark.table(name)
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
+
+    def _write(self, entries: DataFrame, first: int, last: int) -> int:
+        """Add ``entries``, which lie in the index's partitions, as a run; return their number."""
+        name, seen = uuid.uuid4().hex, Observation()
+        run = _Run(first, last, f"{self._folder}/runs/{first:08}-{last:08}-{name}")
+        writer = entries.observe(seen, F.count("*").alias("rows")).write
+        writer = writer.bucketBy(self.buckets, "digest").sortBy("digest")
+        writer.saveAsTable(f"emberkit_{name}", "parquet", path=run.path)
+        self._spark.sql(f"DROP TABLE emberkit_{name}")
+        if rows := seen.get["rows"]:
+            self._files.create(self._located(f"{run.path}/{_COMPLETE}")).close()
+            self._runs[run] = self._read(run)
+        return rows
+
+    def _newest(self, runs: list[_Run]) -> DataFrame:
+        dated = (self._runs[run].withColumn("batch", F.lit(run.last)) for run in runs)
+        rows = reduce(DataFrame.union, dated).repartition(self.buckets, "digest")
+        newest = rows.groupBy("digest").agg(F.max_by(_holder(), "batch").alias("holder"))
+        return newest.select("digest", "holder.*")
+
+    def _merge_equal_runs(self) -> None:
+        while len(runs := list(self._runs)[-_MERGED_AT_ONCE:]) == _MERGED_AT_ONCE:
+            if len({run.last - run.first for run in runs}) > 1:
+                return
+            self._write(self._newest(runs), runs[0].first, runs[-1].last)
+            for run in runs:
+                del self._runs[run]
+
+    def _sides(self) -> list[DataFrame]:
+        """Each run as ``(indexed, held)`` for a sort-merge join, oldest first."""
+        columns = F.col("digest").alias("indexed"), _holder().alias("held")
+        return [run.select(*columns).hint("merge") for run in self._runs.values()]
 
     def entries(self) -> DataFrame:
-        """``(digest, keep_id)``, partitioned by digest as it is read."""
-        return self._spark.table(self._table)
+        """``(digest, keep_id, length)``: each text's holder, and the code points of its copy."""
+        if not self._runs:
+            return self._spark.createDataFrame([], "digest binary, keep_id bigint, length int")
+        return self._newest(list(self._runs))
+
+    def obsolete(self) -> list[str]:
+        """The folders of merged, empty and unfinished runs, which the owner may delete."""
+        live = {run.path for run in self._runs}
+        return [path for path in self._run_folders() if path not in live]
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The rows of ``digests`` whose ``digest`` is not in the index, in its partitioning."""
+    def unseen(self, digests: DataFrame, or_better: bool = False) -> DataFrame:
+        """The rows of ``digests`` whose ``digest`` is not in the index, in its partitioning.
+
+        With ``or_better``, also those whose ``length`` and ``keep_id`` beat the holder's.
+        """
+        known = F.col("digest") == F.col("indexed")
+        if or_better:
+            known &= _rank(F.col("held")) <= _rank(_holder())
         aligned = digests.repartition(self.buckets, "digest")
-        return aligned.join(self.entries().hint("merge"), "digest", "anti")
+        return reduce(lambda left, run: left.join(run, known, "anti"), self._sides(), aligned)
+
+    def append(self, entries: DataFrame, or_better: bool = False) -> int:
+        """Add the :meth:`unseen` of ``entries``, whose digests differ; return their number."""
+        number = max((run.last for run in self._runs), default=-1) + 1
+        fresh = self.unseen(entries.select("digest", "keep_id", "length"), or_better)
+        added = self._write(fresh, number, number)
+        self._merge_equal_runs()
+        return added
+
+    def _with_holders(self, digests: DataFrame) -> DataFrame:
+        found = digests.repartition(self.buckets, "digest")
+        found = found.withColumn("keep_id", F.lit(None).cast("bigint"))
+        for run in self._sides():
+            newer = F.when(F.isnull("indexed"), F.col("keep_id")).otherwise(F.col("held.keep_id"))
+            met = found.join(run, F.col("digest") == F.col("indexed"), "left")
+            found = met.select(*digests.columns, newer.alias("keep_id"))
+        return found
+
+    def _ingest(self, docs: DataFrame, batches: int, or_better: bool) -> DataFrame:
+        rows = materialize(
+            keyed_texts(docs).select(
+                *ROW_KEY,
+                F.unhex(F.sha2(F.regexp_replace("text", BLANKS, ""), 256)).alias("digest"),
+                (-F.length("text")).alias("shortness"),
+                F.monotonically_increasing_id().alias("row"),
+            )
+        )
+        best = F.min(F.struct("shortness", *by_id(), "row")).alias("best")
+        by_batch = rows.groupBy("digest", bucket(batches, "doc_id").alias("batch"))
+        groups = Stored(by_batch.agg(best, F.count("*").alias("copies")))
+        proposed = groups.frame.withColumns(
+            {"keep_id": F.col("best.doc_id"), "length": -F.col("best.shortness")}
+        )
+        for batch in range(batches):
+            self.append(proposed.where(F.col("batch") == batch), or_better)
+
+        holds = F.col("best.doc_id").eqNullSafe(F.col("keep_id"))
+        decided = self._with_holders(groups.frame).groupBy("digest").agg(
+            F.max("keep_id").alias("keep_id"),
+            F.sum("copies").alias("group_size"),
+            F.min(F.when(holds, F.col("best")))["row"].alias("kept_row"),
+        )
+        holders = Stored(decided, largest=F.max("group_size"))
+        groups.discard()
+        kept = F.col("row").eqNullSafe(F.col("kept_row")).alias("kept")
+        found = lookup(rows, holders.frame, "digest", at_most=holders.metrics["largest"])
+        return found.select(*ROW_KEY, "keep_id", "group_size", kept, "digest")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch, and return ``(doc_id, text_key, keep_id, group_size, kept, digest)``.
@@ -68,25 +220,15 @@ class DigestIndex:
         ignored, and an empty batch changes nothing. Adding a batch again, as after a failure,
         gives the same result and no further entries.
         """
-        rows = materialize(
-            keyed_texts(docs).select(
-                *ROW_KEY,
-                F.unhex(F.sha2(F.regexp_replace("text", BLANKS, ""), 256)).alias("digest"),
-                (-F.length("text")).alias("shortness"),
-                F.monotonically_increasing_id().alias("row"),
-            )
-        )
-        best = F.min(F.struct("shortness", *by_id(), "row")).alias("best")
-        groups = Stored(
-            rows.groupBy("digest").agg(best, F.count("*").alias("group_size")),
-            largest=F.max("group_size"),
-        )
-        proposed = groups.frame.select("digest", F.col("best.doc_id").alias("keep_id"))
-        self.unseen(proposed).write.insertInto(self._table)
+        return self._ingest(docs, 1, or_better=False)
 
-        holders = materialize(groups.frame.join(self.entries().hint("merge"), "digest"))
-        groups.discard()
-        kept = (F.col("row") == F.col("best.row")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        return lookup(rows, holders, "digest", at_most=groups.metrics["largest"]).select(
-            *ROW_KEY, "keep_id", "group_size", kept.alias("kept"), "digest"
-        )
+    def backfill(self, docs: DataFrame, batches: int) -> DataFrame:
+        """Like :meth:`add`, for a whole corpus that is committed in ``batches`` of its ids.
+
+        Here a row that beats a text's holder takes over from it. So the best copy stays wherever it
+        lies, for any number of batches, and a job that is run again appends only what is missing.
+        ``group_size`` counts the rows of all batches.
+        """
+        if batches < 1:
+            raise ValueError("a corpus needs at least one batch")
+        return self._ingest(docs, batches, or_better=True)

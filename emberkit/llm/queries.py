@@ -34,6 +34,7 @@ from emberkit.sources.outputs import Output
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
+INDEX_BATCHES = 3
 
 # Mean weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -58,10 +59,10 @@ def lexicon_of(docs: DataFrame, labels: DataFrame) -> Lexicon:
 
 
 def exact_copies_of(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Add ``docs`` to the index in ``<out_dir>/digest_index``, by default a new one."""
+    """Feed ``docs`` in batches to the index in ``<out_dir>/digest_index``, by default a new one."""
     spark = docs.sparkSession
     with DigestIndex(spark, Output(spark, out_dir).path("digest_index")) as index:
-        return index.add(docs)
+        return index.backfill(docs, INDEX_BATCHES)
 
 
 def tilting_schedule(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from emberkit.functions.numbers import bucket
 from emberkit.llm import gray_index, queries, queries_sql
 from emberkit.llm.digest_index import DigestIndex
 from emberkit.llm.documents import rows_named
@@ -15,6 +16,7 @@ from emberkit.runtime import small_table
 from tests.llm.corpus import counted, frame, odd_rows, rank, words_of
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
+ENTRIES = "digest binary, keep_id bigint, length int"
 
 
 def exact_copies(rows):
@@ -56,6 +58,50 @@ def test_only_the_batch_is_shuffled_for_the_anti_join(spark, tmp_path):
     assert plan.count("Exchange") == 1
 
 
+def test_no_run_of_the_index_is_sorted_again(spark, tmp_path):
+    with DigestIndex(spark, tmp_path, buckets=3) as index:
+        index.backfill(frame(spark, odd_rows()), 3)
+        unseen = index.unseen(spark.range(9).select(F.unhex(F.hex("id")).alias("digest")))
+        plan = unseen._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(step) for step in ("SortMergeJoin", "Sort [", "Exchange")] == [3, 1, 1]
+
+
+@pytest.mark.parametrize("batches", [2, 5])
+def test_batches_keep_the_best_copy_and_the_anti_join_removes_others(spark, tmp_path, batches):
+    docs, expected = frame(spark, odd_rows()), counted(exact_copies(odd_rows()))
+    for _ in range(2):
+        with DigestIndex(spark, tmp_path, buckets=2) as index:
+            found = index.backfill(docs, batches)
+            assert counted(found.select(*DECISION, "digest").collect()) == expected
+    offered = found.select("digest", bucket(batches, "doc_id")).distinct().count()
+    runs = [run for run in (tmp_path / "runs").iterdir() if run.name[:8] == run.name[9:17]]
+    appended = spark.read.parquet(*map(str, runs)).count()
+    assert len({row[-1] for row in expected}) <= appended < offered
+
+
+def test_runs_are_merged_and_an_unfinished_one_is_ignored(spark, tmp_path):
+    with DigestIndex(spark, tmp_path, buckets=2) as index:
+        for number in range(5):
+            entries = [(b"always", number, 6), (bytes([number]), number, 1)]
+            assert index.append(small_table(spark, entries, ENTRIES)) == (1 if number else 2)
+        assert len(index.obsolete()) == 4
+    # A run without its mark, as a job that failed would leave it.
+    small_table(spark, [(b"lost", 9, 4)], ENTRIES).write.parquet(f"{tmp_path}/runs/5-5-unfinished")
+    with DigestIndex(spark, tmp_path) as index:
+        holders = dict(index.entries().select("digest", "keep_id").collect())
+        assert holders == {b"always": 0, **{bytes([number]): number for number in range(5)}}
+        assert len(index.obsolete()) == 5
+
+
+def test_an_index_begun_as_a_single_table_is_resumed(spark, tmp_path):
+    old = small_table(spark, [(hashlib.sha256(b"old").digest(), 5, 3)], ENTRIES).drop("length")
+    old.write.bucketBy(2, "digest").saveAsTable("single", "parquet", path=f"{tmp_path}/digests")
+    spark.sql("DROP TABLE single")
+    with DigestIndex(spark, tmp_path, buckets=2) as index:
+        found = index.add(frame(spark, [(1, "o l d", None), (2, "new", None)]))
+        assert sorted(found.select(*DECISION).collect()) == [(1, 5, 1, False), (2, 2, 1, True)]
+
+
 def test_exact_query_equals_its_sql(sample_tables):
     sample_tables.check(queries.exact_dedup, queries_sql.EXACT_COPIES)
 
