@@ -2,13 +2,13 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import quotient
 from emberkit.llm.warc import CHUNK_BYTES
-from emberkit.operators.skew import lookup
-from emberkit.runtime import materialize
+from emberkit.operators.skew import explode_range, lookup
+from emberkit.runtime import Stored, materialize
 
 _PAGE_ID = "Emberkit-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -28,14 +28,29 @@ def _captures(pages: DataFrame) -> DataFrame:
     return rows.withColumn("capture", F.sha2(F.to_json(F.struct("page_id", "url", "content")), 256))
 
 
-def _originals(captures: DataFrame, revisit_from: int) -> DataFrame:
-    """``(capture, original)`` for the captures whose payload is shared and large enough."""
-    large = captures.where(F.length("payload") >= revisit_from)
-    large = materialize(large.select("page_id", "capture", "content"))
-    last = F.max(F.struct("page_id", "capture"))["capture"]
-    groups = large.groupBy("content").agg(last.alias("original"), F.count("*").alias("pages"))
-    shared = lookup(large, groups.where(F.col("pages") > 1), "content")
-    return materialize(shared.select("capture", "original").distinct())
+def _described(captures: DataFrame, *carried: str) -> DataFrame:
+    size, sha1 = F.length("payload").cast("bigint").alias("size"), F.sha1("payload").alias("sha1")
+    return captures.select("page_id", "url", "content", "capture", size, sha1, *carried)
+
+
+def _exceptions(captures: DataFrame, revisit_from: int) -> Stored:
+    """The records of revisits and repeated rows, numbered by ``copy``, from their digests alone.
+
+    ``original`` is the capture that a revisit refers to, and null for a response.
+    """
+    described = _described(captures)
+    distinct = Stored(described.groupBy(described.columns).agg(F.count("*").alias("copies")))
+    last = F.max(F.struct("page_id", "capture"))["capture"].alias("original")
+    large = distinct.frame.where(F.col("size") >= revisit_from).groupBy("content")
+    shared = large.agg(last, F.sum("copies").alias("pages")).where("pages > 1").drop("pages")
+    is_other = F.col("original") != F.col("capture")
+    special = lookup(distinct.frame, shared, "content", "left")
+    special = materialize(special.where(is_other | (F.col("copies") > 1)))
+    distinct.discard()
+    records = explode_range(special, F.lit(1), F.col("copies"), "copy")
+    original = F.when(is_other | (F.col("copy") > 1), F.col("original"))
+    responses = F.count_if(F.isnull("original"))
+    return Stored(records.withColumn("original", original), responses=responses)
 
 
 def _record_id(capture: str, copy: Column) -> Column:
@@ -51,57 +66,88 @@ def _target_uri() -> Column:
     return uri
 
 
-def page_chunks(
-    pages: DataFrame,
-    revisit_from: int = 1_000,
-    chunk_bytes: int = CHUNK_BYTES,
-    captured_at: datetime | None = None,
-) -> DataFrame:
-    """The chunk table of one WARC record for each ``(page_id, url, html)``, ready to be written.
-
-    Of equal payloads of at least ``revisit_from`` bytes, the page with the largest id is a response
-    and the others are revisits that refer to it. Pages are shuffled once, and never by payload.
-
-    A null html is an empty payload, and a long one takes several chunks. A null url is written as
-    ``about:blank``. A null id counts as the smallest, and ties go by a digest of the row. Repeated
-    rows each get a record. Other columns are ignored, and an empty table gives no rows.
-    """
-    captures = _captures(pages)
-    copy = F.row_number().over(Window.partitionBy("capture").orderBy("capture"))
-    records = captures.withColumn("copy", copy)
-    records = records.join(_originals(captures, revisit_from), "capture", "left")
-
-    is_original = (F.col("original") == F.col("capture")) & (F.col("copy") == 1)
-    revisits = F.isnotnull("original") & ~is_original
-    stored = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
-    http_head = F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary")
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC)
+def _heads(records: DataFrame, date: datetime, *carried: str) -> DataFrame:
+    """``(capture, record_id, headers, http_head, sha1)`` of records as in :func:`_exceptions`."""
+    revisits = F.isnotnull("original")
+    http_head = F.format_string(_HTTP_HEAD, "size").cast("binary")
+    stored_bytes = F.when(revisits, 0).otherwise(F.col("size"))
     headers = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id("capture", F.col("copy")),
         "WARC-Date": F.lit(f"{date:%Y-%m-%dT%H:%M:%SZ}"),
         "WARC-Target-URI": _target_uri(),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1("payload")),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
         "WARC-Profile": F.when(revisits, _REVISIT_PROFILE),
         "WARC-Refers-To": F.when(revisits, _record_id("original", F.lit(1))),
         _PAGE_ID: F.col("page_id").cast("string"),
         "Content-Type": F.lit("application/http; msgtype=response"),
-        "Content-Length": (F.length(http_head) + F.length(stored).cast("bigint")).cast("string"),
+        "Content-Length": (F.length(http_head) + stored_bytes).cast("string"),
     }
     named = F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values()))
-    records = records.select(
+    return records.select(
+        "capture",
         headers["WARC-Record-ID"].alias("record_id"),
         F.map_filter(named, lambda _, value: value.isNotNull()).alias("headers"),
         http_head.alias("http_head"),
-        stored.alias("stored"),
+        "sha1",
+        *carried,
     )
 
-    last_byte = F.greatest(F.length("stored") - 1, F.lit(0))
-    numbers = F.sequence(F.lit(0), quotient(last_byte, chunk_bytes))
-    pieces = F.transform(numbers, lambda n: F.substring("stored", n * chunk_bytes + 1, chunk_bytes))
-    chunks = records.select("*", F.posexplode(pieces).alias("chunk_no", "data")).drop("stored")
-    is_first = F.col("chunk_no") == 0
-    return chunks.withColumns({c: F.when(is_first, F.col(c)) for c in ("headers", "http_head")})
+
+def _cut(rows: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Replace ``payload`` by ``(chunk_no, is_last, data)``, which are cut one row at a time."""
+    last = quotient(F.greatest(F.length("payload") - 1, F.lit(0)), chunk_bytes)
+    number = F.col("chunk_no")
+    numbered = rows.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last)))
+    data = F.substring("payload", number * chunk_bytes + 1, chunk_bytes)
+    return numbered.withColumns({"is_last": number == last, "data": data}).drop("payload")
+
+
+def _chunk_rows(chunks: DataFrame, *carried: str) -> DataFrame:
+    """Leave the heads to a record's first chunk, and the digest to its last."""
+    heads = (F.when(F.col("chunk_no") == 0, F.col(n)).alias(n) for n in ("headers", "http_head"))
+    digest = F.when(F.col("is_last"), F.col("sha1")).alias("sha1_so_far")
+    return chunks.select("record_id", "chunk_no", *heads, "data", digest, *carried)
+
+
+def page_chunks(
+    pages: DataFrame,
+    revisit_from: int = 1_000,
+    chunk_bytes: int = CHUNK_BYTES,
+    captured_at: datetime | None = None,
+) -> DataFrame:
+    """The chunk table of one WARC record for each ``(page_id, url, html)``, ready to be written.
+
+    Of equal payloads of at least ``revisit_from`` bytes, the page with the largest id is a response
+    and the others are revisits that refer to it. That is decided on digests, in a first scan. A
+    second scan cuts the payloads. While the revisits' keys are few enough to broadcast, chunks stay
+    in the task that cut them. Otherwise they are shuffled by page, as are those of repeated rows.
+
+    A null html is an empty payload, and a long one takes several chunks. A null url is written as
+    ``about:blank``. A null id counts as the smallest, and ties go by a digest of the row. Repeated
+    rows each get a record. Other columns are ignored, and an empty table gives no rows.
+    """
+    captures, date = _captures(pages), (captured_at or datetime.now(UTC)).astimezone(UTC)
+    special = _exceptions(captures, revisit_from)
+
+    as_first = {"copy": F.lit(1), "original": F.lit(None).cast("string")}
+    plain = _heads(_described(captures, "payload").withColumns(as_first), date, "payload")
+    # The planner would move an anti-join ahead of the cut, where it would shuffle whole payloads.
+    marks = special.frame.where("copy = 1").select("capture", F.lit(True).alias("special"))
+    marked = _chunk_rows(_cut(plain, chunk_bytes), "capture").join(marks, "capture", "left")
+    chunks = marked.where(F.isnull("special")).drop("capture", "special")
+
+    bare = {"chunk_no": F.lit(0), "is_last": F.lit(False), "data": F.lit(b"")}
+    revisits = _heads(special.frame.dropna(subset="original"), date).withColumns(bare)
+    chunks = chunks.unionByName(_chunk_rows(revisits))
+    if not special.metrics["responses"]:
+        return chunks
+    repeated = special.frame.where(F.isnull("original"))
+    wanted = repeated.where("copy = 1").select("capture")
+    cuts = _cut(captures.select("capture", "payload"), chunk_bytes).join(wanted, "capture")
+    filled = lookup(repeated, cuts.dropDuplicates(["capture", "chunk_no"]), "capture")
+    filled = _heads(filled, date, "chunk_no", "is_last", "data")
+    return chunks.unionByName(_chunk_rows(filled).repartition("record_id"))
 
 
 def archived_pages(chunks: DataFrame) -> DataFrame:

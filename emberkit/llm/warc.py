@@ -51,11 +51,14 @@ def _write_record(archive: BinaryIO, chunks: Iterator[dict], level: int) -> None
         raise ValueError(f"a header of record {first['record_id']} holds a line break")
     with gzip.GzipFile("", "wb", level, archive, mtime=0) as member:
         member.write("\r\n".join([*lines, "", ""]).encode())
-        length = member.write(first["http_head"] or b"")
+        length, digest = member.write(first["http_head"] or b""), hashlib.sha1()
         for number, chunk in enumerate(chain([first], chunks)):
             if chunk["chunk_no"] != number:
                 raise ValueError(f"record {first['record_id']} needs exactly one chunk {number}")
             length += member.write(chunk["data"] or b"")
+            digest.update(chunk["data"] or b"")
+            if chunk.get("sha1_so_far") not in (None, digest.hexdigest()):
+                raise ValueError(f"record {first['record_id']} fails its digest at chunk {number}")
         if str(length) != _header(headers, "Content-Length"):
             raise ValueError(f"record {first['record_id']} has {length} bytes, not as declared")
         member.write(2 * _LINE_END)
@@ -64,8 +67,9 @@ def _write_record(archive: BinaryIO, chunks: Iterator[dict], level: int) -> None
 def write_archives(chunks: DataFrame, folder: str, level: int = 4) -> DataFrame:
     """Write an archive per partition into the new ``folder``; return ``(archive, records)``.
 
-    All chunks of a record must lie in one partition. A file takes its name only once it is
-    complete, so a task that is lost and run again leaves no partial or second archive.
+    All chunks of a record must lie in one partition. Where a chunk has a ``sha1_so_far``, the bytes
+    written up to its end must match it. A file takes its name only once it is complete, so a task
+    that is lost and run again leaves no partial or second archive.
     """
     files, path = hadoop_path(chunks.sparkSession, str(folder))
     if files.exists(path):
@@ -87,7 +91,8 @@ def write_archives(chunks: DataFrame, folder: str, level: int = 4) -> DataFrame:
         store.move(draft, f"{place}/{name}")
         yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [records]})
 
-    ordered = chunks.select("record_id", "chunk_no", "headers", "http_head", "data")
+    digests = {"sha1_so_far"}.intersection(chunks.columns)
+    ordered = chunks.select("record_id", "chunk_no", "headers", "http_head", "data", *digests)
     ordered = ordered.sortWithinPartitions("record_id", "chunk_no")
     return materialize(ordered.mapInArrow(write, "archive string, records bigint"))
 

@@ -4,10 +4,12 @@ import re
 import tracemalloc
 
 import pytest
+from pyspark.sql import functions as F
 
 from emberkit.llm import queries, warc
 from emberkit.llm.page_archive import archived_pages, page_chunks
 from emberkit.llm.warc import read_archives, write_archives
+from emberkit.runtime import materialize
 from tests.llm.corpus import counted, frame
 from tests.support import grouped
 
@@ -64,6 +66,34 @@ def test_round_trip_in_small_chunks(spark, tmp_path, many_partitions):
     assert counted(copied.drop("url").collect()) == counted(described(ODD_PAGES))
 
 
+def test_only_chunks_are_shuffled_where_nothing_can_be_broadcast(
+    spark, tmp_path, settings, limit_tasks
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    limit_tasks(5)
+    pages = ODD_PAGES + [(20, "u", "short")] * 30 + [(21, "u", "z" * 2_000)] * 30
+    chunks = page_chunks(frame(spark, pages, PAGES).transform(materialize), chunk_bytes=700)
+    plan = spark._jvm.PythonSQLUtils.explainString(chunks._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("payload#" in row or "html#" in row for row in shuffled)
+    write_archives(chunks, tmp_path / "out")
+    found = archived_pages(read_archives(spark, tmp_path / "out")).drop("url")
+    assert counted(found.collect()) == counted(described(pages))
+
+
+def test_distinct_rows_with_few_revisits_are_not_shuffled(spark):
+    pages = materialize(frame(spark, list(dict.fromkeys(ODD_PAGES)), PAGES))
+    plan = page_chunks(pages)._jdf.queryExecution().executedPlan().toString()
+    assert "partitioning" not in plan
+
+
+def test_a_chunk_that_fails_its_digest_is_not_written(spark, tmp_path):
+    # The payload is deliberately corrupted after it was cut.
+    chunks = page_chunks(frame(spark, [(1, None, "right")], PAGES))
+    with pytest.raises(Exception, match="fails its digest"):
+        write_archives(chunks.withColumn("data", F.lit(b"wrong")), tmp_path / "out")
+
+
 def test_files_follow_the_format(spark, tmp_path):
     write_archives(page_chunks(frame(spark, ODD_PAGES, PAGES)), tmp_path / "out")
     rest = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").iterdir())
