@@ -1,6 +1,6 @@
 """Counts over whole texts, on which quality rules decide. For use inside tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import numpy as np
@@ -9,9 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from emberkit.llm.documents import WORD
-from emberkit.llm.words import Words, covered
+from emberkit.llm.words import Words, covered, is_long, segments
 
 _REPEAT_WINDOW = 3
+_WINDOWS_AT_ONCE = 1 << 20
 
 
 class Texts:
@@ -25,6 +26,12 @@ class Texts:
         """The words of all texts."""
         return Words(self.strings)
 
+    def segments(self) -> Iterable[Words]:
+        """The same words, of which a long text holds only some at a time."""
+        if is_long(self.strings):
+            return (words for words, _ in segments(self.strings))
+        return [self.words]
+
     @cached_property
     def lines(self) -> tuple[pa.Array, np.ndarray]:
         """The lines that hold a word, and the number of each one's text."""
@@ -39,7 +46,7 @@ class Texts:
 
 
 def _sum_over_words(amount: Callable[[pa.Array], pa.Array]) -> Callable:
-    return lambda texts: texts.words.per_text(np.asarray(amount(texts.words.flat)))
+    return lambda texts: sum(w.per_text(np.asarray(amount(w.flat))) for w in texts.segments())
 
 
 def _matches(pattern: str) -> Callable:
@@ -62,8 +69,44 @@ def _repeated_lines(texts: Texts) -> np.ndarray:
     return texts.count_lines(pd.Series(text_of << 32 | codes).duplicated())
 
 
+def _grown(names: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    keys = names.astype(np.int64)
+    keys <<= 32
+    keys |= codes[: len(names)]
+    return keys
+
+
+def _found_twice(keys: np.ndarray) -> np.ndarray:
+    """The ``keys`` that repeat and are not negative, in order; sorts ``keys`` in place."""
+    keys.sort()
+    again = (keys[1:] == keys[:-1]) & (keys[1:] >= 0)
+    again[1:] &= ~again[:-1]
+    return keys[1:][again]
+
+
+def _repeated_in_long_text(texts: Texts) -> int:
+    """The same growth in 16 bytes a word. A window that does not repeat has the name -1."""
+    encoded = pa.chunked_array([words.flat for words in texts.segments()]).dictionary_encode()
+    codes = np.concatenate([np.empty(0, np.int32), *(part.indices for part in encoded.chunks)])
+    del encoded
+    names = codes[: max(0, len(codes) - _REPEAT_WINDOW + 1)].copy()
+    for place in range(1, _REPEAT_WINDOW):
+        repeated = np.append(_found_twice(_grown(names, codes[place:])), np.iinfo(np.int64).max)
+        for start in range(0, len(names), _WINDOWS_AT_ONCE):
+            some = names[start : start + _WINDOWS_AT_ONCE]
+            keys, which = np.unique(_grown(some, codes[start + place :]), return_inverse=True)
+            found = np.searchsorted(repeated, keys)
+            some[:] = np.where(repeated[found] == keys, found, -1)[which]
+    inside = np.zeros(len(codes), bool)
+    for place in range(_REPEAT_WINDOW):
+        inside[place : place + len(names)] |= names >= 0
+    return np.count_nonzero(inside)
+
+
 def _words_in_repeated_windows(texts: Texts) -> np.ndarray:
     """Windows grow a word at a time, and only those that still repeat in their text grow on."""
+    if is_long(texts.strings):
+        return np.array([_repeated_in_long_text(texts)])
     words = texts.words
     starts = words.window_starts(_REPEAT_WINDOW)
     names = words.text_of[starts]
@@ -75,7 +118,7 @@ def _words_in_repeated_windows(texts: Texts) -> np.ndarray:
 
 
 MEASURES: dict[str, Callable[[Texts], np.ndarray]] = {
-    "n_words": lambda texts: texts.words.counts,
+    "n_words": lambda texts: sum(words.counts for words in texts.segments()),
     "word_chars": _sum_over_words(pc.utf8_length),
     "n_letter_words": _sum_over_words(_has_letter),
     "n_upper_words": _sum_over_words(pc.utf8_is_upper),

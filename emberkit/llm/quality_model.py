@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import bucket
 from emberkit.llm.documents import ROW_KEY, keyed_texts
-from emberkit.llm.words import Words, joined_bytes, lists, map_texts, string_hashes, window_hashes
+from emberkit.llm.words import (
+    Words,
+    joined_bytes,
+    lists,
+    map_texts,
+    segments,
+    string_hashes,
+    window_hashes,
+)
 from emberkit.operators.learning.saved import SavedModel
 from emberkit.runtime import Stored, deal
 
@@ -51,19 +59,30 @@ def _shapes(words: Words) -> np.ndarray:
     return pd.util.hash_array(shape[words.codes] * 2 + (np.diff(words.codes, prepend=-1) == 0))
 
 
-def features(texts: pa.Array, bits: int, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of n-grams up to ``order``, as ``(row, column, value)`` sorted by row."""
-    words = Words(texts)
+def _cells(words: Words, first: int, bits: int, order: int) -> np.ndarray:
+    """Row and column, in one number, of each n-gram that ends at word ``first`` or later."""
     readings = string_hashes(pc.utf8_lower(words.distinct))[0][words.codes], _shapes(words)
     cells = []
     for width in range(1, order + 1):
-        starts = words.window_starts(width)
+        starts = words.window_starts(width)[max(0, first - width + 1) :]
         for hashes in readings:
             column = window_hashes(hashes, width)[starts] >> np.uint64(64 - bits)
             cells.append(words.text_of[starts] << bits | column.view(np.int64))
-    cell, counts = np.unique(np.concatenate(cells), return_counts=True)
+    return np.concatenate(cells)
+
+
+def features(texts: pa.Array, bits: int, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse matrix of n-grams up to ``order``, as ``(row, column, value)`` sorted by row."""
+    tallies = (
+        (*np.unique_counts(_cells(words, own.start, bits, order)), words.counts - own.start)
+        for words, own in segments(texts, before=order)
+    )
+    cell, counts, n_words = next(tallies)
+    for more_cells, more_counts, more_words in tallies:
+        cell, place = np.unique(np.append(cell, more_cells), return_inverse=True)
+        counts, n_words = np.bincount(place, np.append(counts, more_counts)), n_words + more_words
     row = cell >> bits
-    return row, cell & (2**bits - 1), np.sqrt(counts / words.counts[row])
+    return row, cell & (2**bits - 1), np.sqrt(counts / n_words[row])
 
 
 def _chance(margin):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberkit.llm.documents import ROW_KEY, by_id, keyed_texts
 from emberkit.llm.gray_index import spanning_links
-from emberkit.llm.words import Words, joined_bytes, map_texts
+from emberkit.llm.words import Words, joined_bytes, map_texts, segments
 from emberkit.operators.graph.components import component_roots
 from emberkit.operators.skew import lookup
 from emberkit.runtime import Stored, materialize
@@ -23,8 +23,8 @@ _SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
-def _fingerprints(texts: pa.Array, shingle: int) -> dict[str, np.ndarray]:
-    words = Words(pc.ascii_lower(texts))
+def _margins(words: Words, shingle: int) -> np.ndarray:
+    """For each text and bit, how many more of its shingles' hashes have the bit set than clear."""
     short = (words.counts > 0) & (words.counts < shingle)
     first = np.append(words.window_starts(shingle), (np.cumsum(words.counts) - words.counts)[short])
     text = words.text_of[first]
@@ -36,11 +36,17 @@ def _fingerprints(texts: pa.Array, shingle: int) -> dict[str, np.ndarray]:
     hashes = map(xxhash.xxh64_intdigest, map(spaced.__getitem__, cuts), repeat(_SEED))
     hash_bytes = np.fromiter(hashes, "<u8", len(first)).view(np.uint8).reshape(-1, 8)
 
+    count = len(words.counts)
     votes = [
-        np.bincount(text * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+        np.bincount(text * 256 + byte, minlength=count * 256).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hash_bytes.T
     ]
-    majority = 2 * np.hstack(votes) > np.bincount(text, minlength=len(texts))[:, None]
+    return 2 * np.hstack(votes) - np.bincount(text, minlength=count)[:, None]
+
+
+def _fingerprints(texts: pa.Array, shingle: int) -> dict[str, np.ndarray]:
+    parts = segments(pc.ascii_lower(texts), before=shingle - 1)
+    majority = sum(_margins(words, shingle) for words, _ in parts) > 0
     return {"fingerprint": np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()}
 
 

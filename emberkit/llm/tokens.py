@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from emberkit.llm.words import Words, byte_strings, joined_bytes
+from emberkit.llm.words import Words, byte_strings, joined_bytes, segments
 
 TOKEN = np.dtype("<u4")
 
@@ -79,8 +79,11 @@ class Encoder:
         return pa.array(found, pa.binary())
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = zip(*(self._of_words(words) for words, _ in segments(texts)))
+        return np.concatenate(ids), sum(counts)
+
+    def _of_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         # A Latin word is looked up in lower case, and apart from a full stop or comma after it.
-        words = Words(texts)
         latin = pc.match_substring_regex(words.distinct, f"^[{_LATIN_LETTERS}]+[.,]?$")
         stems = pc.if_else(latin, pc.ascii_rtrim(words.distinct, ".,"), words.distinct)
         last = pc.utf8_slice_codeunits(words.distinct, -1)

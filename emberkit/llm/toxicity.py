@@ -10,7 +10,7 @@ labelled examples, which also show how far each term's misspellings can be trust
 import re
 import string
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,6 +27,7 @@ from emberkit.llm.words import (
     joined_bytes,
     lists,
     map_texts,
+    segments,
     slices,
     string_hashes,
 )
@@ -59,11 +60,11 @@ def allowed_edits(term: str) -> int:
     return min(2, (len(term) - 1) // 4)
 
 
-def _words(texts: pa.Array) -> Words:
+def _segments(texts: pa.Array, context: int = 0) -> Iterator[tuple[Words, slice]]:
     """Words, also split at punctuation without a blank. One that ends a clause ends in a stop."""
     spaced = np.frombuffer(joined_bytes(texts).translate(_SEPARATORS), np.uint8)
     spaced = byte_strings(spaced, pc.binary_length(texts).to_numpy()).cast(pa.string())
-    return Words(pc.replace_substring(spaced, ",", ". "))
+    return segments(pc.replace_substring(spaced, ",", ". "), context, context)
 
 
 def _is_stretched(form: str, term: str) -> bool:
@@ -146,9 +147,9 @@ class Lexicon(SavedModel):
     def _scorer(self, spark: SparkSession) -> Callable[[pa.Array], dict]:
         shared = broadcast_object(spark, (self, self.automaton(), frozenset(self.innocent)))
 
-        def scores(texts: pa.Array) -> dict:
+        def tally(words: Words, own: slice) -> tuple[np.ndarray, np.ndarray]:
+            """For each text, the log of the chance that no hit is abuse, and the number of hits."""
             lexicon, automaton, innocent = shared.value
-            words = _words(texts)
             forms = _forms(words.distinct)
             terms, edits = automaton.match(forms)
             evidence, found = np.zeros(len(terms)), np.flatnonzero(terms >= 0)
@@ -156,10 +157,14 @@ class Lexicon(SavedModel):
                 if not edits[word] or form not in innocent:
                     evidence[word] = lexicon.evidence(form, terms[word], edits[word])
 
-            hits = np.flatnonzero((evidence > 0)[words.codes])
+            hits = own.start + np.flatnonzero((evidence > 0)[words.codes[own]])
             chances = np.minimum(evidence[words.codes[hits]] * _context(words, hits), 0.999)
-            clean = np.bincount(words.text_of[hits], np.log1p(-chances), len(texts))
-            n_hits = np.bincount(words.text_of[hits], minlength=len(texts))
+            text, count = words.text_of[hits], len(words.counts)
+            return np.bincount(text, np.log1p(-chances), count), np.bincount(text, minlength=count)
+
+        def scores(texts: pa.Array) -> dict:
+            tallies = (tally(*segment) for segment in _segments(texts, _CONTEXT_WORDS))
+            clean, n_hits = map(sum, zip(*tallies))
             return {"score": 1 - np.exp(clean), "n_hits": n_hits}
 
         return scores
@@ -186,22 +191,28 @@ class Lexicon(SavedModel):
 
 
 def _distinct_forms(texts: pa.Array) -> dict:
-    words = _words(texts)
-    forms = _forms(words.distinct).dictionary_encode()
-    cells = np.sort(words.text_of << 32 | forms.indices.to_numpy()[words.codes])
-    text, form = np.divmod(cells[np.diff(cells, prepend=-1) > 0], 2**32)
-    return {"forms": lists(forms.dictionary.take(form), np.bincount(text, minlength=len(texts)))}
-
-
-def _forms_with_neighbours(texts: pa.Array) -> dict:
+    found = []
+    for words, _ in _segments(texts):
+        forms = _forms(words.distinct).dictionary_encode()
+        cells = np.sort(words.text_of << 32 | forms.indices.to_numpy()[words.codes])
+        text, form = np.divmod(cells[np.diff(cells, prepend=-1) > 0], 2**32)
+        found.append(lists(forms.dictionary.take(form), np.bincount(text, minlength=len(texts))))
+    if len(found) == 1:
+        return {"forms": found[0]}
+    of_long_text = pa.concat_arrays(found).flatten().unique()
+    return {"forms": lists(of_long_text, np.array([len(of_long_text)]))}
+
+
+def _forms_with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every use of a word, with hashes of the words before and after it; null at a text's ends."""
-    words = _words(texts)
-    forms = _forms(words.distinct)
-    hashes = string_hashes(forms)[0, words.codes].view(np.int64)
-    before = pa.array(np.roll(hashes, 1), mask=np.diff(words.text_of, prepend=-1) != 0)
-    after = pa.array(np.roll(hashes, -1), mask=np.diff(words.text_of, append=-1) != 0)
-    fields = {"word": forms.take(words.codes), "before": before, "after": after}
-    return {"uses": lists(pa.record_batch(fields).to_struct_array(), words.counts)}
+    for batch in slices(batches):
+        for words, own in _segments(batch["text"], 1):
+            forms = _forms(words.distinct)
+            hashes = string_hashes(forms)[0, words.codes].view(np.int64)
+            before = pa.array(np.roll(hashes, 1), mask=np.diff(words.text_of, prepend=-1) != 0)
+            after = pa.array(np.roll(hashes, -1), mask=np.diff(words.text_of, append=-1) != 0)
+            uses = [batch["text_key"].take(words.text_of), forms.take(words.codes), before, after]
+            yield pa.record_batch(uses, ["text_key", "word", "before", "after"])[own]
 
 
 def _supported(candidates: DataFrame, toxic_texts: DataFrame, least: int) -> DataFrame:
@@ -210,9 +221,9 @@ def _supported(candidates: DataFrame, toxic_texts: DataFrame, least: int) -> Dat
     Support counts a word's texts, but at most its distinct neighbours on either side, to which near
     copies add little. A word leads in a text unless another there has over four times its support.
     """
-    schema = "uses array<struct<word: string, before: bigint, after: bigint>>"
-    uses = map_texts(toxic_texts, _forms_with_neighbours, schema)
-    uses = materialize(uses.select("text_key", F.inline("uses")).join(candidates, "word"))
+    schema = "text_key bigint, word string, before bigint, after bigint"
+    uses = toxic_texts.mapInArrow(_forms_with_neighbours, schema)
+    uses = materialize(uses.join(candidates, "word"))
     sides = (F.count_distinct(F.coalesce(side, "text_key")) for side in ("before", "after"))
     support = F.least("toxic", *sides).alias("support")
     supported = uses.groupBy(candidates.columns).agg(support).where(F.col("support") >= least)

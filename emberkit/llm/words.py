@@ -1,5 +1,6 @@
 """Texts and their words as Arrow and NumPy arrays, for use inside tasks."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property
 from itertools import pairwise
@@ -12,14 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 _SLICE_BYTES = 4 << 20
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of up to ``size`` bytes of ``text``, plus one text at the end."""
+    """The same rows in batches of up to ``size`` bytes of ``text``, plus one text at the end.
+
+    A text that alone exceeds ``size`` has a batch to itself.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         number = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
-        for start, end in pairwise([*np.flatnonzero(np.diff(number, prepend=-1)), len(batch)]):
+        opens = (np.diff(number, prepend=-1) > 0) | (sizes > size)
+        for start, end in pairwise([*np.flatnonzero(opens), len(batch)]):
             yield batch.slice(start, end - start)
 
 
@@ -65,11 +71,11 @@ class Words:
     """The words of non-null texts, laid end to end. Words are separated by ASCII white space.
 
     ``flat`` holds the words, ``text_of`` the number of each word's text, and ``counts`` the number
-    of words in each text.
+    of words in each text. The texts may also be given as lists of their words.
     """
 
     def __init__(self, texts: pa.Array):
-        pieces = pc.ascii_split_whitespace(texts)
+        pieces = texts if pa.types.is_list(texts.type) else pc.ascii_split_whitespace(texts)
         filled = pc.binary_length(pieces.flatten()).to_numpy() > 0
         self.flat: pa.Array = pieces.flatten().filter(filled)
         self.text_of: np.ndarray = pc.list_parent_indices(pieces).to_numpy()[filled]
@@ -99,6 +105,43 @@ class Words:
         return np.bincount(self.text_of, amounts, len(self.counts)).astype(np.int64)
 
 
+def is_long(texts: pa.Array, size: int | None = None) -> bool:
+    """Whether ``texts`` is a single text of over ``size`` bytes, by default those of a slice."""
+    return len(texts) == 1 and pc.binary_length(texts)[0].as_py() > (size or _SLICE_BYTES)
+
+
+def _between_blanks(text: pa.Buffer, size: int) -> Iterator[pa.Array]:
+    """``text`` in pieces that end at the first blank after ``size`` bytes."""
+    data, start = np.frombuffer(text, np.uint8), 0
+    while start < len(data):
+        blank = _BLANK.search(text, start + size)
+        end = blank.end() if blank else len(data)
+        yield byte_strings(data[start:end], np.array([end - start])).view(pa.string())
+        start = end
+
+
+def segments(
+    texts: pa.Array, before: int = 0, after: int = 0, size: int | None = None
+) -> Iterator[tuple[Words, slice]]:
+    """The words of ``texts`` in bounded memory, as ``(words, own)`` for one or more segments.
+
+    Only a text that :func:`is_long` takes several. Every word is among the ``own`` of exactly one,
+    and has ``before`` and ``after`` words of context there, as far as its text has them.
+    """
+    if not is_long(texts, size):
+        words = Words(texts)
+        yield words, slice(0, len(words.flat))
+        return
+    held, first = pa.array([], pa.string()), 0
+    for piece in _between_blanks(texts[0].as_buffer(), size or _SLICE_BYTES):
+        more, end = Words(piece).flat, len(held) - after
+        if len(more) and end > max(first, before):
+            yield Words(lists(held, np.array([len(held)]))), slice(first, end)
+            held, first = held[end - before :], before
+        held = pa.concat_arrays([held, more])
+    yield Words(lists(held, np.array([len(held)]))), slice(first, len(held))
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """The 128-bit XXH3 of each string, as a matrix with two rows of 64-bit halves."""
     digests = b"".join(map(xxhash.xxh3_128_digest, strings.cast(pa.binary()).to_numpy(False)))

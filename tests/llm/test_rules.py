@@ -40,7 +40,40 @@ def base_measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def all_measures(text):
+    words, blanks = words_of(text), " \t\f\r"
+    lines = [line.strip(blanks) for line in (text or "").split("\n") if words_of(line)]
+    return {
+        **dict(zip(queries.BASE_MEASURES, base_measures(text))),
+        "n_letter_words": sum(any(map(str.isalpha, word)) for word in words),
+        "n_upper_words": sum(map(str.isupper, words)),
+        "n_placeholders": (text or "").lower().count("lorem ipsum"),
+        "n_lines": len(lines),
+        "n_bullet_lines": sum(line.startswith(("-", "*", "•")) for line in lines),
+        "n_ellipsis_lines": sum(line.endswith(("...", "…")) for line in lines),
+    }
+
+
+def passes_all_rules(text) -> bool:
+    counts = all_measures(text)
+    words, lines = counts["n_words"], counts["n_lines"]
+    return (
+        words >= 50
+        and 2 * counts["n_repeat_words"] <= words
+        and 2 * words <= counts["word_chars"] <= 15 * words
+        and 10 * counts["n_symbols"] <= words
+        and 10 * counts["n_letter_words"] >= 7 * words
+        and 2 * counts["n_upper_words"] <= words
+        and 10 * counts["n_dup_lines"] <= 3 * lines
+        and 10 * counts["n_bullet_lines"] <= 9 * lines
+        and 10 * counts["n_ellipsis_lines"] <= 3 * lines
+        and not counts["n_placeholders"]
+    )
+
+
 def check_report(found, rows):
+    verdicts = ((row[0], passes_all_rules(row[1])) for row in rows)
+    assert counted((row.doc_id, row.kept) for row in found) == counted(verdicts)
     assert counted(row[:-1] for row in found) == counted((r[0], *base_measures(r[1])) for r in rows)
     assert not any(row.kept and row.base_failed for row in found)
 
