@@ -11,13 +11,16 @@ between steps, so a lost task is simply run again.
 With n blocks and n shards, n * n direct messages would shrink to a record each on a large corpus.
 So at every size they travel through a square grid of relays. A relay bundles what one row of blocks
 asks of one column of shards, and each task writes and reads only about sqrt(n) messages.
+
+A text that exceeds a block is cut into overlapping segments, each a block of its own. They keep its
+id, so they take nothing from each other. Only their results are shuffled, to be joined up again.
 """
 
 import math
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberkit.functions.arrays import hash_longs
@@ -37,6 +40,7 @@ BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 32
 _WORTHWHILE_BYTES = 1 << 19
 _COMPRESSION = 3
+_BLOCK_SCHEMA = "block bigint, rows binary"
 # In a message to a relay, ``onward`` holds the shard of each record.
 _MESSAGE_SCHEMA = "asker bigint, asked int, payload binary, onward binary"
 _ONWARD = np.dtype([("shard", "<u4")])
@@ -44,11 +48,16 @@ _ONWARD = np.dtype([("shard", "<u4")])
 
 @dataclass(frozen=True)
 class Block:
-    """Documents in the order of their ids, and the number of shards that they may ask."""
+    """Documents in the order of their ids, and the number of shards that they may ask.
+
+    A segment answers only for its ``own`` words or bytes, which begin at ``offset`` in its text.
+    """
 
     doc_ids: pa.Array
     texts: pa.Array
     shards: int
+    own: slice | None = None
+    offset: int = 0
 
     @property
     def ranks(self) -> np.ndarray:
@@ -87,6 +96,17 @@ class Lookup(NamedTuple):
     answer: Callable[[np.ndarray], np.ndarray]
 
 
+class Segmenting(NamedTuple):
+    """How a long text is worked on in parts.
+
+    ``cut`` maps one text and a size to segments, each with the range that is its own. ``joined``
+    are the aggregates that make one result of theirs, in the order of their ``offset``.
+    """
+
+    cut: Callable[[pa.Array, int], Iterator[tuple[pa.Array, slice]]]
+    joined: Sequence[Column]
+
+
 Dialogue = Generator[Questions, np.ndarray, pa.Table]
 
 
@@ -221,31 +241,55 @@ def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def _stored(block: int, rows: pa.Table) -> pa.RecordBatch:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _COMPRESSION), use_threads=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_table(rows)
+    return pa.record_batch({"block": [block], "rows": [sink.getvalue().to_pybytes()]})
+
+
 def _as_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """``(block, rows)``: a number of its own, and its sorted rows as a compressed Arrow stream."""
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _COMPRESSION), use_threads=False)
     for block, rows in enumerate(_gathered(batches, size), TaskContext.get().partitionId() << 32):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
-            stream.write_table(rows.sort_by("doc_id"))
-        yield pa.record_batch({"block": [block], "rows": [sink.getvalue().to_pybytes()]})
+        yield _stored(block, rows.sort_by("doc_id"))
+
+
+def _as_segments(
+    batches: Iterable[pa.RecordBatch], size: int, cut: Callable
+) -> Iterator[pa.RecordBatch]:
+    """Blocks with negative numbers, whose one row also says which ``whole`` text it is part of."""
+    numbers = count(-1 - (TaskContext.get().partitionId() << 32), -1)
+    for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
+        whole, offset = next(numbers), 0
+        for text, own in cut(row["text"], size):
+            place = {"first": [own.start], "end": [own.stop], "whole": [whole], "offset": [offset]}
+            yield _stored(next(numbers), pa.table({"doc_id": row["doc_id"], "text": text, **place}))
+            offset += own.stop - own.start
 
 
 def _block_step(
     work: Callable[[Block], Dialogue], done: Sequence[Lookup], routes: _Routes
 ) -> Callable:
     def step(stored, replies):
-        options = pa.ipc.IpcReadOptions(use_threads=False)
+        number, options = stored["block"][0].as_py(), pa.ipc.IpcReadOptions(use_threads=False)
         rows = pa.ipc.open_stream(stored["rows"][0].as_buffer(), options=options).read_all()
-        dialogue = work(Block(*(column.combine_chunks() for column in rows.columns), routes.count))
+        block = Block(*(column.combine_chunks() for column in rows.columns[:2]), routes.count)
+        if number < 0:
+            first, end, whole, offset = (column[0].as_py() for column in rows.columns[2:])
+            block = replace(block, own=slice(first, end), offset=offset)
+        dialogue = work(block)
         questions = next(dialogue)
         try:
             for turn, lookup in enumerate(done):
                 heard = replies.filter(pc.field("turn") == turn)
                 questions = dialogue.send(_answers(questions, heard, lookup.reply))
         except StopIteration as finished:
-            return finished.value
-        return _messages(stored["block"][0].as_py(), questions, routes.side)
+            if number >= 0:
+                return finished.value
+            placed = finished.value.append_column("whole", [[whole]])
+            return placed.append_column("offset", [[offset]])
+        return _messages(number, questions, routes.side)
 
     return step if done else lambda stored: step(stored, None)
 
@@ -254,28 +298,40 @@ def run_in_blocks(
     docs: DataFrame,
     work: Callable[[Block], Dialogue],
     lookups: Sequence[Lookup],
+    segmenting: Segmenting,
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The results of ``work`` on all blocks of ``docs``; it must yield once per lookup.
 
-    A task needs 30 to 100 times ``block_bytes`` of memory.
+    A task needs 30 to 100 times ``block_bytes`` of memory, and a few times the longest text.
     """
-    rows = texts(docs)
-    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    routes = _routes(size, block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
-    cut = partial(_as_blocks, size=math.ceil(size / routes.count))
-    stored = Bucketed(rows.mapInArrow(cut, "block bigint, rows binary"), "block", routes.count)
-    blocks = stored.frame.groupBy("block")
-    sent = blocks.applyInArrow(_block_step(work, (), routes), _MESSAGE_SCHEMA)
-    heard = None
+    rows, length = texts(docs), F.octet_length("text")
+    is_long, cores = length > block_bytes, docs.sparkSession.sparkContext.defaultParallelism
+    size, long_texts = rows.agg(F.sum(length + _ROW_BYTES), F.count_if(is_long)).first()
+    routes = _routes(size or 1, block_bytes, cores)
+    cut = partial(_as_blocks, size=math.ceil((size or 1) / routes.count))
+    blocks = rows.where(~is_long).mapInArrow(cut, _BLOCK_SCHEMA)
+    if long_texts:
+        cut = partial(_as_segments, size=block_bytes, cut=segmenting.cut)
+        blocks = blocks.union(rows.where(is_long).mapInArrow(cut, _BLOCK_SCHEMA))
+    stored, heard = Bucketed(blocks, "block", routes.count), []
+
+    def resumed(chosen: str, result: str) -> DataFrame:
+        """What the ``chosen`` blocks say next, given all replies so far."""
+        step = _block_step(work, lookups[: len(heard)], routes)
+        groups = stored.frame.where(chosen).groupBy("block")
+        if heard:
+            replies = reduce(DataFrame.unionByName, heard).withColumnRenamed("asker", "block")
+            groups = groups.cogroup(stored.aligned(replies.where(chosen)).groupBy("block"))
+        return groups.applyInArrow(step, result)
+
     for turn, lookup in enumerate(lookups):
         # Once its small replies are stored, nothing depends on a turn's large shuffles any more.
-        replies = materialize(routes.replies(sent, lookup)).withColumn("turn", F.lit(turn))
-        heard = replies if heard is None else heard.unionByName(replies)
-        addressed = stored.aligned(heard.withColumnRenamed("asker", "block")).groupBy("block")
-        sent = blocks.cogroup(addressed).applyInArrow(
-            _block_step(work, lookups[: turn + 1], routes),
-            schema if turn + 1 == len(lookups) else _MESSAGE_SCHEMA,
-        )
-    return sent
+        answered = materialize(routes.replies(resumed("true", _MESSAGE_SCHEMA), lookup))
+        heard.append(answered.withColumn("turn", F.lit(turn)))
+    if not long_texts:
+        return resumed("true", schema)
+    parts = resumed("block < 0", f"{schema}, whole bigint, offset bigint")
+    joined = parts.repartition("whole").groupBy("whole", "doc_id").agg(*segmenting.joined)
+    return resumed("block >= 0", schema).unionByName(joined.drop("whole"))

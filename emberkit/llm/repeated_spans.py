@@ -9,20 +9,30 @@ them into three kinds:
 * A trigger too common for one shard has its suffixes dealt out singly, by their whole strings.
 """
 
-from collections.abc import Generator
+from collections.abc import Generator, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from emberkit.functions.arrays import concatenated_ranges
 from emberkit.llm import count_min
-from emberkit.llm.exchange import BLOCK_BYTES, Block, Dialogue, Lookup, Questions, run_in_blocks
+from emberkit.llm.exchange import (
+    BLOCK_BYTES,
+    Block,
+    Dialogue,
+    Lookup,
+    Questions,
+    Segmenting,
+    run_in_blocks,
+)
 from emberkit.llm.prefix_free import MASK, Parser
 from emberkit.llm.words import byte_strings, joined_bytes, lists
+from emberkit.operators.ordering import collect_in_order
 
 # The suffixes of one document that start from ``far`` to ``near`` bytes before a trigger.
 _CUT = np.dtype([("trigger", "<i8"), ("far", "u1"), ("near", "u1"), ("doc", "<i8")])
@@ -103,10 +113,15 @@ def _without_spans(block: Block, data: np.ndarray, bounds: np.ndarray, starts, l
     text = np.searchsorted(bounds, starts, side="right") - 1
     opens = (np.diff(text, prepend=-1) > 0) | (np.diff(starts, prepend=0) > length)
     text, begin, end = text[opens], starts[opens], starts[np.roll(opens, -1)] + length
+    if block.own:
+        data = data[block.own]
+        bounds, edges = np.array([0, len(data)]), np.stack([begin, end]) - block.own.start
+        begin, end = edges.clip(*bounds)
+        text, begin, end = (column[begin < end] for column in (text, begin, end))
     runs = np.diff(np.column_stack([begin, end]).ravel(), prepend=0, append=len(data))
     stays = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
-    sizes = np.diff(bounds)
-    spans = pa.StructArray.from_arrays([begin - bounds[text], end - bounds[text]], ["start", "end"])
+    sizes, shift = np.diff(bounds), block.offset - bounds[text]
+    spans = pa.StructArray.from_arrays([begin + shift, end + shift], ["start", "end"])
     return pa.table(
         {
             "doc_id": block.doc_ids,
@@ -135,6 +150,30 @@ def _clean_block(block: Block, parser: Parser) -> Dialogue:
     return _without_spans(block, data, bounds, np.flatnonzero(copied), parser.depth)
 
 
+def _fused(spans: Column) -> Column:
+    """Rising ``spans``, of which those that touch become one."""
+    opening = F.filter(spans, lambda s, i: ~F.get(spans, i - 1)["end"].eqNullSafe(s["start"]))
+    closing = F.filter(spans, lambda s, i: ~F.get(spans, i + 1)["start"].eqNullSafe(s["end"]))
+    return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
+
+
+def _segmenting(length: int) -> Segmenting:
+    """Segments that hold every string of ``length`` over one of their own bytes."""
+
+    def cut(text: pa.Array, size: int) -> Iterator[tuple[pa.Array, slice]]:
+        data = np.frombuffer(text[0].as_buffer(), np.uint8)
+        for start in range(0, len(data), size):
+            before, own = min(start, length - 1), min(size, len(data) - start)
+            part = data[start - before : start + own + length - 1]
+            yield byte_strings(part, np.array([len(part)])), slice(before, before + own)
+
+    # As the argument of a function, the list is built once and not again for each of its spans.
+    spans = F.transform(F.array(F.flatten(collect_in_order("offset", "spans"))), _fused)[0]
+    kept = F.concat_ws("", collect_in_order("offset", F.col("kept").cast("string"))).cast("binary")
+    joined = {"n_bytes": F.sum("n_bytes"), "spans": spans, "kept": kept}
+    return Segmenting(cut, [column.alias(name) for name, column in joined.items()])
+
+
 def remove_repeated_spans(
     docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES, crowded: int = 20_000
 ) -> DataFrame:
@@ -158,4 +197,5 @@ def remove_repeated_spans(
         "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, "
         "kept binary"
     )
-    return run_in_blocks(docs, partial(_clean_block, parser=parser), lookups, schema, block_bytes)
+    work = partial(_clean_block, parser=parser)
+    return run_in_blocks(docs, work, lookups, _segmenting(length), schema, block_bytes)

@@ -6,16 +6,27 @@ document of each. The sketch never underestimates, so no repeat is lost. A block
 windows once, so a passage that a third of the corpus shares costs its shard one record per block.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberkit.llm import count_min
-from emberkit.llm.exchange import BLOCK_BYTES, Block, Dialogue, Lookup, Questions, run_in_blocks
-from emberkit.llm.words import Words, covered, lists, string_hashes, window_hashes
+from emberkit.llm.exchange import (
+    BLOCK_BYTES,
+    Block,
+    Dialogue,
+    Lookup,
+    Questions,
+    Segmenting,
+    run_in_blocks,
+)
+from emberkit.llm.words import Words, covered, lists, segments, string_hashes, window_hashes
+from emberkit.operators.ordering import collect_in_order
 
 _WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc", "<i8")])
 
@@ -53,6 +64,9 @@ def _clean_block(block: Block, width: int) -> Dialogue:
 
     copied = earlier[which] | (windows["doc"] > firsts["doc"][which])
     removed = covered(starts[copied], width, len(words.flat))
+    if block.own:
+        removed = removed[block.own]
+        words = Words(lists(words.flat[block.own], np.array([len(removed)])))
     n_removed = words.per_text(removed)
     kept = lists(words.flat.filter(~removed).cast(pa.string()), words.counts - n_removed)
     return pa.table(
@@ -65,6 +79,18 @@ def _clean_block(block: Block, width: int) -> Dialogue:
     )
 
 
+def _segmenting(width: int) -> Segmenting:
+    """Segments that hold every window over one of their own words."""
+
+    def cut(text: pa.Array, size: int) -> Iterator[tuple[pa.Array, slice]]:
+        for words, own in segments(text, width - 1, width - 1, size):
+            yield pc.binary_join(lists(words.flat, words.counts), " "), own
+
+    sums = [F.sum(name).alias(name) for name in ("n_words", "n_removed")]
+    parts = collect_in_order("offset", F.nullif("text", F.lit("")))
+    return Segmenting(cut, [*sums, F.concat_ws(" ", parts).alias("text")])
+
+
 def remove_repeated_windows(
     docs: DataFrame, width: int = 13, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -81,4 +107,5 @@ def remove_repeated_windows(
         raise ValueError("a window needs at least one word")
     lookups = [count_min.sketch(2), Lookup(_WINDOW, np.dtype(bool), _used_earlier)]
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text string"
-    return run_in_blocks(docs, partial(_clean_block, width=width), lookups, schema, block_bytes)
+    work = partial(_clean_block, width=width)
+    return run_in_blocks(docs, work, lookups, _segmenting(width), schema, block_bytes)

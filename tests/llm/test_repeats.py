@@ -9,7 +9,7 @@ from emberkit.llm import count_min, queries, queries_sql
 from emberkit.llm.prefix_free import Parser
 from emberkit.llm.repeated_spans import _parse, remove_repeated_spans
 from emberkit.llm.repeated_windows import remove_repeated_windows
-from tests.llm.corpus import counted, frame, odd_rows, rank, words_of
+from tests.llm.corpus import counted, frame, odd_rows, prose, rank, words_of
 
 
 def removals(sequences: list[tuple], width: int) -> list[bytearray]:
@@ -83,6 +83,20 @@ def test_very_long_and_monotonous_texts(spark):
     assert counted(remove_repeated_windows(docs).collect()) == counted(without_windows(rows, 13))
 
 
+def test_texts_of_many_blocks_lose_the_same_as_whole_ones(spark):
+    rng = random.Random(8)
+    passages = [prose(rng, rng.randint(8, 40)) for _ in range(60)]
+    texts = [" ".join(rng.choices(passages, k=40)) for _ in range(4)]
+    rows = list(zip([4, 2, 2, None, 9, 9], [*texts, texts[0], texts[0]], [None] * 6))
+    rows += [(5, " " * 4_000, None), (6, "語" * 1_500, None), (7, "語" * 1_000 + " end", None)]
+    rows += [(1, passages[0], None), (8, passages[1], None)]
+    docs = frame(spark, rows)
+    windows = remove_repeated_windows(docs, 13, 2_500).collect()
+    assert counted(windows) == counted(without_windows(rows, 13))
+    spans = span_rows(remove_repeated_spans(docs, 50, 2_500))
+    assert counted(spans) == counted(without_spans(rows, 50))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "a b", None), (2, "a b", None)]])
 def test_tables_without_any_window(spark, rows):
     docs = frame(spark, rows)
