@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberkit.llm import queries
 from emberkit.llm.class_model import ClassModel, fit_class_model
 from emberkit.llm.digest_index import DigestIndex
-from emberkit.llm.documents import ROW_KEY, rows_named, stored_order, with_new_texts
+from emberkit.llm.documents import kept_rows, rows_named, stored_order, with_new_texts
 from emberkit.llm.examples import training_examples
 from emberkit.llm.packing import assemble, cut_pieces, place_in_order
 from emberkit.llm.page_archive import page_chunks
@@ -101,13 +101,13 @@ def apply_rules(docs: DataFrame, args: Arguments) -> DataFrame:
 def drop_copies(docs: DataFrame, args: Arguments) -> DataFrame:
     """Keep one document of each text that the index has not seen."""
     with DigestIndex(docs.sparkSession, args.index or f"{args.out}/index") as index:
-        return rows_named(docs, index.add(docs).where("kept"))
+        return kept_rows(docs, index.add(docs))
 
 
 @_command()
 def drop_near_copies(docs: DataFrame, args: Arguments) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return rows_named(docs, near_duplicates(docs).where("kept").select(*ROW_KEY).distinct())
+    return kept_rows(docs, near_duplicates(docs))
 
 
 @_command()

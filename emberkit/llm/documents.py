@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberkit.runtime import Stored, is_broadcast
 from emberkit.sources.lines import sortable_name
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -85,6 +86,27 @@ def rows_named(
     return (found.orderBy("order") if order else found).select("row.*")
 
 
+def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are ``kept``, by ``decisions`` with a :data:`ROW_KEY` for each row.
+
+    Of several rows with one id and text, always the same one stays. If the keys of the rows that go
+    are measured to be few enough to broadcast, the texts are filtered in their scan. Otherwise they
+    are shuffled once, as in :func:`rows_named`, with the same result.
+    """
+    named, key = F.concat_ws(":", *ROW_KEY).alias("key"), F.concat_ws(":", _doc_id(), _text_key())
+    keys = decisions.groupBy(named).agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
+    losing = Stored(keys.where("NOT kept OR copies > 1"), thinned=F.count_if("kept"))
+    if not is_broadcast(losing.frame):
+        losing.discard()
+        return rows_named(docs, decisions.where("kept").select(*ROW_KEY).distinct())
+    rows = docs.select(key, F.struct("*")).toDF("key", "row")
+    single = rows.join(F.broadcast(losing.frame), "key", "anti").select("row.*")
+    if not losing.metrics["thinned"]:
+        return single
+    repeated = rows.join(F.broadcast(losing.frame.where("kept")), "key", "semi").select("row.*")
+    return single.union(_one_row_per_key(repeated, key).select("row.*"))
+
+
 def with_new_texts(docs: DataFrame, rewritten: DataFrame) -> DataFrame:
     """For each ``(doc_id, text)`` in ``rewritten``, a row of ``docs`` with that id and text."""
     key = F.concat_ws(":", _doc_id()).alias("key")

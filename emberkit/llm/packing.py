@@ -77,9 +77,10 @@ def _checked(pieces: DataFrame, window: int) -> Stored:
     return stored
 
 
-def _with_offsets(placed: DataFrame, rank: str) -> DataFrame:
+def _with_offsets(placed: DataFrame, rank: str, *extra: Column) -> DataFrame:
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(rank))
-    return placed.select("piece.*", "sequence_id", (filled - F.col("length")).alias("offset"))
+    offset = (filled - F.col("length")).alias("offset")
+    return placed.select("piece.*", "sequence_id", offset, *extra)
 
 
 def place_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
@@ -106,13 +107,19 @@ def place_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
 
 
 def place_in_order(
-    pieces: DataFrame, order: str, window: int, depth: int = 3, phase_tokens: int = 1 << 22
+    pieces: DataFrame,
+    order: str,
+    window: int,
+    depth: int = 3,
+    phase_tokens: int = 1 << 22,
+    position: str | None = None,
 ) -> DataFrame:
     """Like :func:`place_pieces`, with the sequences following column ``order``, which is dropped.
 
     The pieces are cut into phases of ``phase_tokens`` in that order, however many phases that
     makes, and each phase is planned by a task of its own. Its sequences are numbered by the mean
-    place of their pieces. So no piece strays further from its place than one phase.
+    place of their pieces. So no piece strays further from its place than one phase. If ``position``
+    is given, a column of that name counts the tokens before each piece in the order.
     """
 
     def plan_phase(phase):
@@ -133,7 +140,8 @@ def place_in_order(
     numbers = plans.join(running_totals(sizes, ["phase"], through="size"), "phase").select(
         "end", (F.col("through") - F.col("size") + F.col("number")).alias("sequence_id")
     )
-    return _with_offsets(queued.join(numbers, "end"), "end").drop(order)
+    extra = [(F.col("end") - F.col("length")).alias(position)] if position else []
+    return _with_offsets(queued.join(numbers, "end"), "end", *extra).drop(order)
 
 
 def assemble(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:

@@ -90,7 +90,8 @@ def packing_of(docs: DataFrame, order: Column | None = None) -> DataFrame:
     pieces = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
     if order is None:
         return place_pieces(pieces, SEQUENCE_TOKENS)
-    return place_in_order(pieces, "order", SEQUENCE_TOKENS)
+    placed = place_in_order(pieces, "order", SEQUENCE_TOKENS, position="position")
+    return placed.withColumn("use_start", F.col("position") - F.col("start")).drop("position")
 
 
 def _verdicts(scores: DataFrame, threshold: float) -> DataFrame:

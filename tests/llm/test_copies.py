@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from emberkit.functions.numbers import bucket
 from emberkit.llm import gray_index, queries, queries_sql
 from emberkit.llm.digest_index import DigestIndex
-from emberkit.llm.documents import rows_named
+from emberkit.llm.documents import kept_rows, keyed_texts, rows_named
 from emberkit.llm.simhash import near_duplicates
-from emberkit.runtime import small_table
+from emberkit.runtime import materialize, small_table
 from tests.llm.corpus import counted, frame, odd_rows, rank, words_of
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
@@ -119,6 +119,19 @@ def test_decisions_lead_back_to_whole_rows_in_one_shuffle(spark, settings):
     assert {row[:3] for row in rows} <= set(odd_rows())
 
 
+def test_few_losers_are_dropped_in_the_scan_and_many_by_a_join(spark, settings):
+    rows = [(1, "a", "x"), (1, "a", "y"), (1, "b", None), (None, None, "x"), (2, "a", "x")]
+    docs = materialize(frame(spark, rows))
+    decisions = keyed_texts(docs).withColumn("kept", ~F.col("doc_id").eqNullSafe(2))
+    unrepeated = kept_rows(docs, decisions.distinct())
+    assert "partitioning" not in unrepeated._jdf.queryExecution().executedPlan().toString()
+    found = kept_rows(docs, decisions)
+    assert found.dtypes == docs.dtypes
+    assert counted(row[:3] for row in found.collect()) == counted([rows[0], *rows[2:4]])
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert counted(kept_rows(docs, decisions).collect()) == counted(found.collect())
+
+
 def fingerprint(text):
     words = [word.encode().lower() for word in words_of(text)]
     shingles = [words[i : i + 3] for i in range(max(len(words) - 2, bool(words)))]
