@@ -12,7 +12,7 @@ filter and are then reduced to one. Texts of any length are read whole.
 from pyspark.sql import DataFrame, SparkSession
 
 from emberkit.llm import queries
-from emberkit.llm.documents import ROW_KEY, rows_named, stored_order
+from emberkit.llm.documents import kept_rows, rows_named, stored_order
 from emberkit.llm.simhash import near_duplicates
 from emberkit.runtime import Stored
 
@@ -25,12 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents whose texts are equal but for white space."""
-    return rows_named(docs, queries.exact_copies_of(docs).where("kept"))
+    return kept_rows(docs, queries.exact_copies_of(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of linked SimHash fingerprints."""
-    return rows_named(docs, near_duplicates(docs).where("kept").select(*ROW_KEY).distinct())
+    return kept_rows(docs, near_duplicates(docs))
 
 
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +45,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """The pieces of every row, repeats included, with their places in the sequences.
 
     The rows are packed in phases of their stored order, so the sequences follow the curriculum.
+    ``use_start`` counts the tokens of all earlier rows, and so tells a document's uses apart.
     """
     return queries.packing_of(docs, stored_order())
 
