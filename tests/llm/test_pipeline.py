@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ def check_stages(docs, civil, unique, distinct, mixed, pieces):
     assert counted((row.doc_id, row.start, row.doc_tokens) for row in pieces) == counted(
         piece[:3] for piece in expected_pieces(mixed, 4_096)
     )
+    uses = sorted({(row.use_start, row.doc_tokens, row.doc_id) for row in pieces})
+    assert Counter(doc_id for *_, doc_id in uses) == ids(mixed)
+    assert all(start + size == following[0] for (start, size, _), following in pairwise(uses))
 
 
 def test_each_stage_takes_effect(spark, sample_tables, tmp_path):
