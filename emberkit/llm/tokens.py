@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from emberkit.llm.words import Words, byte_strings, joined_bytes, segments
+from emberkit.llm.words import Words, byte_strings, joined_bytes, segments, string_hashes
 
 TOKEN = np.dtype("<u4")
 
@@ -21,6 +21,36 @@ _LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PROBE = "It's  12 o'clock,\tÖtzi\r\n said .\x0b\x0c Größe, CamelCase ÀÞàÿ. "
 
 
+class _Remembered:
+    """Words with their ids, in flat arrays that take a fraction of the memory of a dictionary."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        # The words' hashes in rising order, each with the row of its word.
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The ids of each word, or null if it is not remembered."""
+        if not len(self._rows):
+            return pa.nulls(len(words), pa.binary())
+        rows = self._rows.take(self._hashes.searchsorted(hashes), mode="clip")
+        return pc.if_else(pc.equal(self._words.take(rows), words), self._ids.take(rows), None)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember the short ones of some new words, as far as there is room."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        short = short[: _REMEMBERED_WORDS - len(self._rows)]
+        if not len(short):
+            return
+        short = short[np.argsort(hashes[short])]
+        places = self._hashes.searchsorted(hashes[short])
+        self._hashes = np.insert(self._hashes, places, hashes[short])
+        self._rows = np.insert(self._rows, places, len(self._rows) + np.arange(len(short)))
+        self._words = pa.concat_arrays([self._words, words.take(short).cast(pa.string())])
+        self._ids = pa.concat_arrays([self._ids, ids.take(short)])
+        pa.default_memory_pool().release_unused()
+
+
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
@@ -32,7 +62,10 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str | Path):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._known: dict[str, bytes] = {}
+
+    @cached_property
+    def _known(self) -> _Remembered:
+        return _Remembered()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -64,19 +97,23 @@ class Encoder:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word as bytes, learning the words that are new."""
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(found, None))
-        plain = np.array(pc.match_substring_regex(distinct.take(new), f"^[{_LATIN_LETTERS}]+$"))
-        for places, encode in ((new[plain], self._plain_words), (new[~plain], self._any_words)):
+        hashes = string_hashes(distinct)[0]
+        known = self._known.find(distinct, hashes)
+        is_new = known.is_null()
+        new = distinct.filter(is_new)
+        if not len(new):
+            return known
+        found = np.empty(len(new), object)
+        plain = np.array(pc.match_substring_regex(new, f"^[{_LATIN_LETTERS}]+$"))
+        for chosen, encode in ((plain, self._plain_words), (~plain, self._any_words)):
+            places = np.flatnonzero(chosen)
             for start in range(0, len(places), _WORDS_PER_CALL):
                 some = places[start : start + _WORDS_PER_CALL]
-                ids, counts = encode(words[some].tolist())
+                ids, counts = encode(new.take(some).to_pylist())
                 found[some] = byte_strings(np.array(ids, TOKEN), counts * TOKEN.itemsize)
-        short = new[pc.binary_length(distinct).to_numpy()[new] <= _LONGEST_REMEMBERED]
-        short = short[: _REMEMBERED_WORDS - len(self._known)]
-        self._known.update(zip(words[short], found[short]))
-        return pa.array(found, pa.binary())
+        learned = pa.array(found, pa.binary())
+        self._known.add(new, hashes[np.array(is_new)], learned)
+        return pc.replace_with_mask(known, is_new, learned)
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = zip(*(self._of_words(words) for words, _ in segments(texts)))

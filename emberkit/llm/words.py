@@ -27,6 +27,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Itera
         opens = (np.diff(number, prepend=-1) > 0) | (sizes > size)
         for start, end in pairwise([*np.flatnonzero(opens), len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker lives on between tasks, and would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(frame: DataFrame, measure: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
