@@ -46,7 +46,7 @@ def estimated_closeness(links: DataFrame, pivots: int = 128) -> DataFrame:
     search = HopSearch(both_directions(without_loops(links)), roots)
     busiest = F.max(F.struct("degree", "vertex"))["vertex"].alias("vertex")
     hubs = materialize(roots.join(degrees(links), VERTEX).groupBy(*component).agg(busiest))
-    depths = search.reach(hubs.withColumn("slot", F.lit(0))).select(
+    depths = search.distance_sums(hubs.withColumn("slot", F.lit(0))).select(
         *VERTEX, F.col("hops").alias("depth")
     )
 
