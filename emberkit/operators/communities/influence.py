@@ -4,15 +4,18 @@ At every timestep, each vertex influenced earlier turns either to its neighbours
 community or to those outside, and then wins over each of them by chance. All coins are hashes,
 so the first timestep at which an arc succeeds is known as soon as its source is influenced.
 Spreading is therefore an earliest-arrival search that follows an arc once, not once a timestep.
+A network that fits a task is searched there, and a larger one by joins, with the same result.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import uniform
 from emberkit.operators.graph.edges import VERTEX, both_directions, induced_subgraph
-from emberkit.operators.skew import lookup
-from emberkit.runtime import Stored, is_broadcast, materialize
+from emberkit.operators.skew import lookup, oversize_groups
+from emberkit.runtime import Stored, is_broadcast, materialize, task_count
 
 TIMESTEPS = 16
 INSIDE_CHANCE = 0.7
@@ -51,6 +54,44 @@ def _hop(reached: DataFrame, arcs: DataFrame) -> DataFrame:
     return merged.toDF(*VERTEX, "timestep", "source", "fresh")
 
 
+def _spread_by_joins(arcs: DataFrame, seeds: DataFrame, timesteps: int) -> DataFrame:
+    reached = seeds.withColumns(
+        {"timestep": F.lit(1), "source": F.lit(None).cast("bigint"), "fresh": F.lit(True)}
+    )
+    for _ in range(1, timesteps, _HOPS_PER_CHECK):
+        for _ in range(_HOPS_PER_CHECK):
+            reached = _hop(reached, arcs)
+        state = Stored(reached, fresh=F.count_if("fresh"))
+        reached = state.frame
+        if not state.metrics["fresh"]:
+            break
+    return reached.drop("fresh")
+
+
+def _spread_in_tasks(arcs: DataFrame, seeds: DataFrame, timesteps: int, tasks: int) -> DataFrame:
+    def search(links, starts):
+        ids, ends = np.unique(np.concatenate([links["vertex"], links["dst"]]), return_inverse=True)
+        order = np.argsort(links["luck"].to_numpy())
+        (src, dst), successes = ends.reshape(2, -1)[:, order], links["successes"].to_numpy()[order]
+        timestep, source = np.zeros(len(ids), np.int32), np.zeros(len(ids), np.int64)
+        timestep[np.isin(ids, starts["vertex"].to_numpy())] = 1
+        for now in range(2, timesteps + 1):
+            carries = (successes >> now & 1 > 0) & (timestep[src] > 0) & (timestep[dst] == 0)
+            won, first = np.unique(dst[carries], return_index=True)
+            timestep[won], source[won] = now, ids[src[carries][first]]
+        network = links["network"].take(np.zeros(len(ids), np.int32))
+        columns = [network, ids.astype(np.int64), timestep, pa.array(source, mask=timestep == 1)]
+        return pa.table(columns, [*VERTEX, "timestep", "source"]).filter(timestep > 0)
+
+    links, starts = (
+        rows.dropna(subset=VERTEX).toDF(*rows.columns).repartition(tasks, "network")
+        for rows in (arcs, seeds)
+    )
+    networks = links.withColumn("luck", uniform(0, "vertex")).groupBy("network")
+    schema = "network string, vertex bigint, timestep int, source bigint"
+    return networks.cogroup(starts.groupBy("network")).applyInArrow(search, schema)
+
+
 def spread_influence(
     assignment: DataFrame,
     edges: DataFrame,
@@ -70,20 +111,21 @@ def spread_influence(
     successes = _successes(seed, timesteps, inside, transmission).alias("successes")
     arcs = induced_subgraph(both_directions(edges), assignment)
     arcs = arcs.select("network", F.col("src").alias("vertex"), "dst", successes)
-    arcs = materialize(arcs.union(assignment.select(*VERTEX, "vertex", F.lit(0))))
+    arcs = Stored(arcs.union(assignment.select(*VERTEX, "vertex", F.lit(0))))
 
     drawn = F.min_by("vertex", F.xxhash64(F.lit(seed), *VERTEX)).alias("vertex")
-    reached = assignment.groupBy("network", "community").agg(drawn).select(*VERTEX)
-    reached = reached.withColumns(
-        {"timestep": F.lit(1), "source": F.lit(None).cast("bigint"), "fresh": F.lit(True)}
-    )
-    for _ in range(1, timesteps, _HOPS_PER_CHECK):
-        for _ in range(_HOPS_PER_CHECK):
-            reached = _hop(reached, arcs)
-        state = Stored(reached, fresh=F.count_if("fresh"))
-        reached = state.frame
-        if not state.metrics["fresh"]:
-            break
+    seeds = assignment.groupBy("network", "community").agg(drawn).select(*VERTEX)
+    oversize = oversize_groups(arcs.frame, ["network"])
+    tasks = task_count(edges.sparkSession, arcs.rows)
+    if oversize is None:
+        reached = materialize(_spread_in_tasks(arcs.frame, seeds, timesteps, tasks))
+    else:
+        small, (large_arcs, large_seeds) = (
+            [rows.join(oversize, "network", how) for rows in (arcs.frame, seeds)]
+            for how in ("anti", "semi")
+        )
+        by_joins = _spread_by_joins(materialize(large_arcs), large_seeds, timesteps)
+        reached = materialize(_spread_in_tasks(*small, timesteps, tasks)).unionByName(by_joins)
     return assignment.join(reached, VERTEX, "left").select(*VERTEX, "timestep", "source")
 
 
