@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from emberkit.llm import exchange
-from emberkit.llm.exchange import BLOCK_BYTES, Lookup, Questions, run_in_blocks
+from emberkit.llm.exchange import BLOCK_BYTES, Lookup, Questions, Segmenting, run_in_blocks
 from emberkit.llm.words import Words, lists, string_hashes
 
 
@@ -26,7 +26,9 @@ def word_frequencies(docs, block_bytes):
         return pa.table({"doc_id": block.doc_ids, "counts": lists(counts, words.counts)})
 
     lookup = Lookup(np.dtype(np.uint64), np.dtype(np.int64), count)
-    return run_in_blocks(docs, work, [lookup], "doc_id bigint, counts array<bigint>", block_bytes)
+    uncut = Segmenting(lambda text, size: pytest.fail("no text exceeds a block"), [])
+    schema = "doc_id bigint, counts array<bigint>"
+    return run_in_blocks(docs, work, [lookup], uncut, schema, block_bytes)
 
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 8_000, 2_000])
