@@ -48,3 +48,10 @@ def test_the_threshold_is_only_ever_lowered_and_then_restored(spark, settings, m
 def test_recommending_broadcasts_no_large_table(spark, catalog_and_ratings, risks):
     picks = movies.run_movie_recommendations(*catalog_and_ratings, SHORT, Output(spark))
     assert picks.count() == 6 and risks and not any(risks)
+
+
+def test_graded_stars_are_looked_up_without_a_large_broadcast(spark, catalog_and_ratings, risks):
+    catalog, ratings = catalog_and_ratings
+    predictions = movies.run_star_prediction(catalog, ratings, ratings, SHORT, Output(spark))
+    assert not risks[-1]
+    assert sum(row.cases for row in movies.grade_stars(predictions).collect()) == 6
