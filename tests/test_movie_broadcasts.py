@@ -55,3 +55,5 @@ def test_graded_stars_are_looked_up_without_a_large_broadcast(spark, catalog_and
     predictions = movies.run_star_prediction(catalog, ratings, ratings, SHORT, Output(spark))
     assert not risks[-1]
     assert sum(row.cases for row in movies.grade_stars(predictions).collect()) == 6
+    # Nor is there one in building the graph and writing its lists.
+    assert not any(risks)
