@@ -2,8 +2,9 @@
 
 On each level, half of the vertices at a time move to their best neighbouring community, all at
 once, and the result is contracted. Levels follow until no vertex moves at all. A level is computed
-by joins, or by array operations in a task once the graph fits one. Both make the very same moves.
-Vertices only ever move along edges, so no community spans two components.
+in shards of vertices, in one task once the graph fits it, or by joins while a single vertex has too
+many edges for a task. All make the very same moves. Vertices only ever move along edges, so no
+community spans two components.
 """
 
 from itertools import count
@@ -16,6 +17,13 @@ from pyspark.sql import functions as F
 from emberkit.functions.arrays import hash_longs
 from emberkit.functions.numbers import long_hash
 from emberkit.operators.communities.contraction import named_by_smallest
+from emberkit.operators.communities.sharded import (
+    TURNS_PER_LEVEL,
+    best_options,
+    has_turn,
+    level_in_shards,
+    modularity_gain,
+)
 from emberkit.operators.graph.edges import (
     EDGE,
     VERTEX,
@@ -25,18 +33,13 @@ from emberkit.operators.graph.edges import (
     unordered,
     without_loops,
 )
-from emberkit.operators.skew import lookup, split_by_size
+from emberkit.operators.skew import lookup, oversize_groups, split_by_size
 from emberkit.runtime import Stored, materialize, max_task_rows, spread
 
-# Neighbours that move together can miss each other, so each half of the vertices has its own turn.
-_TURNS_PER_LEVEL = 6
 # While a task makes moves, an edge takes the room of this many narrow rows.
 _ROWS_PER_EDGE = 2
-
-
-def _gain(links, total, stays, volume, arcs):
-    """What a community is worth to a vertex, for arrays or columns; ``stays`` is 1 for its own."""
-    return links - (total - stays * volume) * (volume / arcs)
+# A hub may bring this many times the arcs of an ordinary shard into its own.
+_SHARDS_PER_HUB = 4
 
 
 def _level_in_task(
@@ -46,16 +49,11 @@ def _level_in_task(
     (src, dst), weight, size = np.hstack([ends, ends[::-1]]), np.tile(weight, 2), len(ids)
     volume, arcs = np.bincount(src, weight), weight.sum()
     community, moved, luck = np.arange(size), False, hash_longs(level, ids)
-    for turn in range(_TURNS_PER_LEVEL):
-        asked = (hash_longs(level, turn // 2, ids) % 2 == turn % 2)[src] & (src != dst)
-        offers = np.append(np.arange(size) * size + community, (src * size + community[dst])[asked])
-        offers, which = np.unique(offers, return_inverse=True)
-        vertex, option = np.divmod(offers, size)
-        links = np.bincount(which[size:], weight[asked], len(offers))
-        stays = option == community[vertex]
-        gain = _gain(links, np.bincount(community, volume)[option], stays, volume[vertex], arcs)
-        ranked = option[np.lexsort((luck[option], stays, gain, vertex))]
-        before, community = community, ranked[np.diff(vertex, append=size) > 0]
+    for turn in range(TURNS_PER_LEVEL):
+        asked = has_turn(ids, level, turn)[src] & (src != dst)
+        offers = src[asked], community[dst[asked]], weight[asked]
+        totals = np.bincount(community, volume)
+        before, community = community, best_options(community, volume, offers, totals, luck, arcs)
         moved |= (community != before).any()
     return community if moved else None
 
@@ -75,14 +73,15 @@ def _levels_in_task(edges: pa.Table, first_level: int) -> pa.Table:
         ends = np.stack(np.divmod(pairs, len(ids)))
 
 
-def _level_by_joins(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
-    """``(network, vertex, community)`` after one level, and how many moves were made."""
+def _level_by_joins(edges: DataFrame, level: int) -> tuple[DataFrame, DataFrame | None]:
+    """The result of :func:`level_in_shards`, without gathering the edges of any vertex."""
+    edges = materialize(edges)
     arcs = both_directions(edges)
     alone = arcs.groupBy("network", F.col("src").alias("vertex")).agg(
         F.sum("weight").alias("volume"), F.max("arcs").alias("arcs")
     )
     state, moves = Stored(alone.withColumn("community", F.col("vertex"))), 0
-    for turn in range(_TURNS_PER_LEVEL):
+    for turn in range(TURNS_PER_LEVEL):
         may_move = F.pmod(long_hash(level, turn // 2, "src"), 2) == turn % 2
         current = state.frame.drop("previous")
         totals = current.groupBy("network", "community").agg(F.sum("volume").alias("total"))
@@ -97,14 +96,29 @@ def _level_by_joins(edges: DataFrame, level: int) -> tuple[DataFrame, int]:
         )
         options = lookup(by_option.agg(F.sum("links").alias("links")), current, VERTEX)
         stays = (F.col("option") == F.col("community")).cast("int")
-        gain = _gain(F.col("links"), F.col("total"), stays, F.col("volume"), F.col("arcs"))
+        links, total = F.col("links"), F.col("total")
+        gain = modularity_gain(links, total, stays, F.col("volume"), F.col("arcs"))
         choice = F.max_by("option", F.struct(gain, stays, long_hash(level, "option")))
         chosen = options.groupBy(*VERTEX, "volume", "arcs", F.col("community").alias("previous"))
         before, chosen = state, chosen.agg(choice.alias("community"))
         state = Stored(chosen, moves=F.count_if(F.col("community") != F.col("previous")))
         moves += state.metrics["moves"]
         before.discard()
-    return state.frame.select(*VERTEX, "community"), moves
+    moved = state.frame.select(*VERTEX, "community")
+    if not moves:
+        return moved, None
+    ends = induced_subgraph(edges, moved)
+    links = ends.select("network", "src_community", "dst_community", "arcs", "weight")
+    contracted = unordered(links.toDF(*EDGE, "arcs", "weight")).groupBy(*EDGE, "arcs")
+    return moved, materialize(contracted.agg(F.sum("weight").alias("weight")))
+
+
+def _has_oversize_hub(edges: DataFrame) -> bool:
+    limit = _SHARDS_PER_HUB * max_task_rows(edges.sparkSession)
+    _, vast = split_by_size(edges, ["network"], limit)
+    if vast is None:
+        return False
+    return oversize_groups(both_directions(vast), ["network", "src"], limit) is not None
 
 
 def _cluster(edges: DataFrame, level: int) -> DataFrame:
@@ -117,14 +131,10 @@ def _cluster(edges: DataFrame, level: int) -> DataFrame:
     if large is None:
         return finished
 
-    large = materialize(large)
-    moved, moves = _level_by_joins(large, level)
-    if not moves:
+    one_level = _level_by_joins if _has_oversize_hub(large) else level_in_shards
+    moved, contracted = one_level(large, level)
+    if contracted is None:
         return finished.union(moved)
-    ends = induced_subgraph(large, moved)
-    links = ends.select("network", "src_community", "dst_community", "arcs", "weight")
-    contracted = unordered(links.toDF(*EDGE, "arcs", "weight")).groupBy(*EDGE, "arcs")
-    contracted = materialize(contracted.agg(F.sum("weight").alias("weight")))
     above = _cluster(contracted, level + 1).toDF("network", "community", "merged")
     return finished.union(lookup(moved, above, ["network", "community"]).select(*VERTEX, "merged"))
 
