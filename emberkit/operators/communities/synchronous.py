@@ -36,7 +36,7 @@ from emberkit.operators.communities.summaries import (
 from emberkit.operators.graph.edges import both_directions, without_loops
 from emberkit.operators.ordering import numbered
 from emberkit.operators.skew import lookup
-from emberkit.runtime import Stored, materialize, together
+from emberkit.runtime import Stored, materialize, small_broadcasts, together
 
 _TURNS_PER_LEVEL = 8
 # A level ends sooner if no more than this share of the vertices moved while all had a turn.
@@ -221,15 +221,7 @@ def _graded(members: DataFrame, summaries: Stored, arcs: Stored) -> Communities:
     )
 
 
-def synchronous_communities(
-    vertices: DataFrame, edges: DataFrame, alpha: float, width: int
-) -> Communities:
-    """Cluster one graph of ``(vertex, attrs)`` rows and distinct ``(src, dst)`` edges among them.
-
-    ``alpha`` weighs friendships against attributes, which have ``width`` entries or are null. The
-    result is the same for any row order and any cluster. A further level is kept only if it costs
-    nothing of what ``alpha`` asks for: modularity if above 0, and cohesion if below 1.
-    """
+def _best_level(vertices: DataFrame, edges: DataFrame, alpha: float, width: int) -> Communities:
     spark = vertices.sparkSession
     arcs = both_directions(edges.select("src", "dst")).withColumn("weight", F.lit(1).cast("bigint"))
     arcs = _stored_arcs(arcs)
@@ -261,3 +253,17 @@ def synchronous_communities(
                 return found if sum(changes) > 0 else best
         merged = summaries.frame.select("community", "degree_sum", "total")
         best, nodes = found, with_directions(merged.toDF("vertex", "degree", "attrs"))
+
+
+def synchronous_communities(
+    vertices: DataFrame, edges: DataFrame, alpha: float, width: int
+) -> Communities:
+    """Cluster one graph of ``(vertex, attrs)`` rows and distinct ``(src, dst)`` edges among them.
+
+    ``alpha`` weighs friendships against attributes, which have ``width`` entries or are null. The
+    result is the same for any row order and any cluster. A further level is kept only if it costs
+    nothing of what ``alpha`` asks for: modularity if above 0, and cohesion if below 1.
+    """
+    # Every turn joins several new tables of vertices, which would each pass through the driver.
+    with small_broadcasts(vertices.sparkSession):
+        return _best_level(vertices, edges, alpha, width)
