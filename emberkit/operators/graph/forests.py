@@ -2,11 +2,12 @@
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberkit.functions.numbers import quotient
-from emberkit.operators.graph.components import component_roots
+from emberkit.operators.graph.components import component_roots, lowest_connected
 from emberkit.operators.graph.edges import (
     EDGE,
     VERTEX,
@@ -19,19 +20,36 @@ from emberkit.operators.graph.edges import (
 from emberkit.operators.graph.lists import follow_to_end
 from emberkit.operators.ordering import numbered
 from emberkit.operators.skew import lookup
-from emberkit.runtime import Stored, materialize
+from emberkit.runtime import Stored, materialize, max_task_rows
+
+
+def _forest_in_task(links):
+    """``(network, a, b)`` of the links that span one network's pieces; each takes its first."""
+    links = links.sort_by([("a", "ascending"), ("b", "ascending")])
+    ids, ends = np.unique([links["src"].to_numpy(), links["dst"].to_numpy()], return_inverse=True)
+    rows, taken = np.arange(len(links)), np.zeros(len(links), bool)
+    while (apart := ends[0] != ends[1]).any():
+        rows, ends = rows[apart], ends[:, apart]
+        first = np.full(len(ids), len(rows))
+        for end in ends:
+            np.minimum.at(first, end, np.arange(len(rows)))
+        picks = first[first < len(rows)]
+        taken[rows[picks]] = True
+        ends = lowest_connected(*ends[:, picks], len(ids))[ends]
+    return links.select(["network", "a", "b"]).filter(taken)
 
 
 def spanning_forest(edges: DataFrame) -> DataFrame:
     """A subset of ``edges`` that connects the same vertices without a cycle (Boruvka).
 
     Every vertex takes the edge to its smallest neighbour, which cannot close a cycle. The pieces
-    are contracted and the step repeats, at least halving the vertices each time.
+    are contracted and the step repeats, at least halving the vertices each time, until the links
+    that are left fit a task.
     """
     # Columns a and b remember the edge that a link between two pieces stands for.
     graph = Stored(edges.select(*EDGE, "src", "dst").toDF(*EDGE, "a", "b"))
     taken = [edges.select(*EDGE).limit(0)]
-    while graph.rows:
+    while graph.rows > max_task_rows(edges.sparkSession):
         nearest = [F.min_by(name, "dst").alias(name) for name in ("dst", "a", "b")]
         picks = both_directions(graph.frame).groupBy("network", "src").agg(*nearest)
         picks = materialize(unordered(picks).distinct())
@@ -42,7 +60,9 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
         before = graph
         graph = Stored(unordered(without_loops(pieces)).groupBy(*EDGE).agg(*any_one))
         before.discard()
-    return reduce(DataFrame.union, taken)
+    schema = graph.frame.select("network", "a", "b").schema
+    taken.append(graph.frame.groupBy("network").applyInArrow(_forest_in_task, schema))
+    return materialize(reduce(DataFrame.union, taken))
 
 
 def preorder(forest: DataFrame, labels: DataFrame) -> DataFrame:
