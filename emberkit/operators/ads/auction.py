@@ -22,6 +22,7 @@ UNSOLD = -1
 
 _SHORTEST_RUN = 256
 _OFFERS_AT_ONCE = 32_768
+_SHORTEST_STRETCH, _LONGEST_STRETCH = 64, 32_768
 
 
 class Book:
@@ -181,15 +182,31 @@ def _offers(book: Book, orders: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
             yield accounts[a:b], prices[a:b], budgets[a:b], starts, sizes
 
 
+def _payable(book: Book, orders: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+    """Shorter ``orders`` with the same sales, given each trial's row of ``remaining`` budgets.
+
+    A query that nobody can pay for changes nothing, so these go last, and are cut off as far as
+    all trials have them.
+    """
+    solvent = remaining[:, book.account] >= book.price
+    is_open = np.logical_or.reduceat(solvent, book.bounds[:-1], axis=1)
+    payable = is_open[np.arange(len(remaining)), orders]
+    rows = np.argsort(~payable, axis=0, kind="stable")[: payable.sum(axis=0).max()]
+    return np.take_along_axis(orders, rows, axis=0)
+
+
 def revenue_of_orders(book: Book, orders: np.ndarray, policy: Policy) -> np.ndarray:
     """What each column of keyword numbers would earn, each starting from the book's budgets."""
-    trials = orders.shape[1]
-    remaining = np.tile(book.remaining, trials)
-    for accounts, price, budget, starts, counts in _offers(book, orders):
-        left = remaining[accounts]
-        scores = np.where(left >= price, policy.score(price, left, budget), -1)
-        best = np.maximum.reduceat(scores, starts)
-        tied = (scores >= (best - policy.tolerance).repeat(counts)).nonzero()[0]
-        winners = tied[tied.searchsorted(starts[best >= 0])]
-        remaining[accounts[winners]] -= price[winners]
-    return (book.remaining - remaining.reshape(trials, -1)).sum(axis=1)
+    by_trial = np.tile(book.remaining, (orders.shape[1], 1))
+    remaining = by_trial.reshape(-1)
+    stretch = min(max(_SHORTEST_STRETCH, len(book.price)), _LONGEST_STRETCH)
+    for first in range(0, len(orders), stretch):
+        due = _payable(book, orders[first : first + stretch], by_trial)
+        for accounts, price, budget, starts, counts in _offers(book, due):
+            left = remaining[accounts]
+            scores = np.where(left >= price, policy.score(price, left, budget), -1)
+            best = np.maximum.reduceat(scores, starts)
+            tied = (scores >= (best - policy.tolerance).repeat(counts)).nonzero()[0]
+            winners = tied[tied.searchsorted(starts[best >= 0])]
+            remaining[accounts[winners]] -= price[winners]
+    return (book.remaining - by_trial).sum(axis=1)

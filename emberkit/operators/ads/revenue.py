@@ -1,15 +1,16 @@
 """Revenue and competitive ratio of the allocation policies.
 
 In a trial, a market's queries arrive in the order of a hash of the seed, the trial and the query's
-number. Each trial of a busy market is allocated as a market of its own. A small market is not
-copied: one task sorts its log by the same hash for every trial, and sells all of them in step.
+number. A task sorts a market's log by that hash for as many trials as it has room for, and sells
+them in step. A small market thus takes one task for each policy, and a busy one a few. Only if a
+log is too long even for that, each of its trials is allocated in slices, as a market of its own.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberkit.functions.arrays import hash_longs
@@ -18,32 +19,51 @@ from emberkit.operators.ads.allocation import allocate_each
 from emberkit.operators.ads.auction import Book, revenue_of_orders
 from emberkit.operators.ads.bids import from_ticks, in_ticks, search_terms
 from emberkit.operators.ads.policies import POLICIES
-from emberkit.operators.skew import oversize_groups
-from emberkit.runtime import max_task_rows, spread
+from emberkit.runtime import Stored, max_task_rows, spread
 
 # This many trials of a query or a bid take the room of one narrow row.
 _TRIALS_PER_ROW = 10
+# A busy market has tasks to itself, where a query takes four bytes for each trial.
+_ORDERED_PER_ROW = 64
+# Selling fewer trials than this in step is slower than selling them one by one.
+_FEWEST_IN_STEP = 8
 
 
 def _trials_in_step(
-    queries: DataFrame, bids: DataFrame, policies: Sequence[str], trials: int, seed: int
+    queries: DataFrame,
+    bids: DataFrame,
+    policies: Sequence[str],
+    trials: int,
+    seed: int,
+    tasks: int | None = None,
 ) -> DataFrame:
+    """Both inputs say in how many ``shares`` their market's trials are sold.
+
+    Shares that each keep a task busy get the given number of ``tasks``.
+    """
+
     def run(key, log, market_bids):
-        book, policy = Book(market_bids), POLICIES[key[1].as_py()]
+        shares, job = (part.as_py() for part in key[1:])
+        share, policy = job % shares, policies[job // shares]
+        book, own = Book(market_bids), np.arange(share, trials, shares)
         keywords = book.numbers(log["keyword"])
         numbers, keywords = log["query_no"].to_numpy()[keywords >= 0], keywords[keywords >= 0]
-        orders = [keywords[hash_longs(seed, trial, numbers).argsort()] for trial in range(trials)]
-        revenue = revenue_of_orders(book, np.column_stack(orders), policy)
-        labels = {"market": pa.repeat(key[0], trials), "policy": pa.repeat(key[1], trials)}
-        return pa.table({**labels, "trial": np.arange(trials), "revenue": revenue})
-
-    each = F.explode(F.lit(list(policies)))
-    logs, books = (
-        spread(rows.withColumn("policy", each), "market", "policy").groupBy("market", "policy")
-        for rows in (search_terms(queries), in_ticks(bids))
-    )
+        orders = np.empty((len(keywords), len(own)), np.int32)
+        for column, trial in enumerate(own):
+            orders[:, column] = keywords[hash_longs(seed, trial, numbers).argsort()]
+        revenue = revenue_of_orders(book, orders, POLICIES[policy])
+        labels = {"market": pa.repeat(key[0], len(own)), "policy": pa.repeat(policy, len(own))}
+        return pa.table({**labels, "trial": own, "revenue": revenue})
+
+    def by_job(rows: DataFrame) -> GroupedData:
+        key, jobs = ["market", "shares", "job"], F.col("shares") * len(policies)
+        # Renaming gives each side a ``shares`` column of its own.
+        rows = rows.toDF(*rows.columns)
+        copies = rows.withColumn("job", F.explode(F.sequence(F.lit(0), jobs - 1)))
+        return (copies.repartition(tasks, *key) if tasks else spread(copies, *key)).groupBy(*key)
+
     schema = "market string, policy string, trial bigint, revenue bigint"
-    results = logs.cogroup(books).applyInArrow(run, schema)
+    results = by_job(queries).cogroup(by_job(bids)).applyInArrow(run, schema)
     return results.withColumn("revenue", from_ticks("revenue"))
 
 
@@ -68,16 +88,32 @@ def shuffled_revenue(
 
     Markets without queries may have no rows.
     """
-    limit = max_task_rows(queries.sparkSession) * _TRIALS_PER_ROW // max(trials, _TRIALS_PER_ROW)
-    load = queries.select("market").union(bids.select("market"))
-    busy = oversize_groups(load, ["market"], max(1, limit))
-    if busy is None:
-        return _trials_in_step(queries, bids, policies, trials, seed)
-    small, large = (
-        [rows.join(busy, "market", how) for rows in (queries, bids)] for how in ("anti", "semi")
+    room, sides = max_task_rows(queries.sparkSession), (search_terms(queries), in_ticks(bids))
+    limit = max(1, room * _TRIALS_PER_ROW // max(trials, _TRIALS_PER_ROW))
+    asked = queries.select("market", F.lit(True).alias("is_query"))
+    load = asked.union(bids.select("market", F.lit(False))).groupBy("market")
+    per_trial = F.count_if("is_query") / _ORDERED_PER_ROW
+    per_trial += F.count_if(~F.col("is_query")) / _TRIALS_PER_ROW
+    sizes = load.agg(F.count("*").alias("rows"), F.floor(room / per_trial).alias("in_step"))
+    shares = F.when(F.col("in_step") >= _FEWEST_IN_STEP, F.ceil(trials / F.col("in_step")))
+    busy = Stored(
+        sizes.where(F.col("rows") > limit).select("market", shares.cast("int").alias("shares")),
+        shares=F.sum("shares"),
+        oversize=F.count_if(F.isnull("shares")),
     )
-    found = _trials_in_step(*small, policies, trials, seed)
-    return found.unionByName(_trials_as_markets(*large, policies, trials, seed))
+    small = (rows.join(busy.frame, "market", "anti") if busy.rows else rows for rows in sides)
+    whole = (rows.withColumn("shares", F.lit(1)) for rows in small)
+    found = _trials_in_step(*whole, policies, trials, seed)
+    if busy.metrics["shares"]:
+        shared = (rows.join(busy.frame.dropna(), "market") for rows in sides)
+        # With several partitions for each, two long runs rarely share one.
+        tasks = 4 * len(policies) * busy.metrics["shares"]
+        found = _trials_in_step(*shared, policies, trials, seed, tasks).unionByName(found)
+    if busy.metrics["oversize"]:
+        oversize = busy.frame.where(F.isnull("shares"))
+        large = (rows.join(oversize, "market", "semi") for rows in (queries, bids))
+        found = found.unionByName(_trials_as_markets(*large, policies, trials, seed))
+    return found
 
 
 def revenue_report(
